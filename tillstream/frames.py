@@ -36,14 +36,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that a later filter on them does not compute them again.
+def evaluate_once(rows: DataFrame, costly: Sequence[str]) -> DataFrame:
+    """Keep a later filter on the ``costly`` columns from computing them a second time.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it.
-    It never does that with the output of a generator.
+    It never does that with the output of a generator, so the columns are passed through one.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.withColumn("_record", record).select(*rows.columns, F.inline(F.array("_record")))
+    others = [column for column in rows.columns if column not in costly]
+    return rows.select(*others, F.inline(F.array(F.struct(*costly))))
 
 
 def literal_records(records: Sequence[Mapping], schema: str) -> Column:

@@ -21,6 +21,7 @@ _STRICT = {
 }
 _SIGNED_DIGITS = r"\A[+-]?\d+\z"
 _NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_SCIENTIFIC = r"\A-?\d\.\d+E(?:-4|[7-9]|1[0-5])\z"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -48,6 +49,19 @@ def field_types(payload: Column) -> Column:
     return F.transform(F.array(entries), _types_of_first_entries)[0]
 
 
+def is_ambiguous(text: Column, kind: str) -> Column:
+    """Whether converting a field's text to ``kind`` (string, int or double) depends on its JSON type."""
+    if kind == "int":
+        return ~text.rlike(_SIGNED_DIGITS)
+    return text.isin("true", "false") if kind == "double" else text.rlike(_SCIENTIFIC)
+
+
+def to_text(text: Column, json_type: Column) -> Column:
+    """The text of any value. The parser writes a number like 104002175.0 with an exponent; this undoes that."""
+    plain = F.regexp_replace(text.try_cast("decimal(38, 21)").cast("string"), r"(?<=\d)0+\z", "")
+    return F.when(json_type == "number", F.when(text.rlike(_SCIENTIFIC), plain).otherwise(text)).otherwise(text)
+
+
 def to_integer(text: Column, json_type: Column, booleans: bool) -> Column:
     """A 32-bit integer from a number (cut toward zero) or a string of digits, else null."""
     converted = F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("int")).when(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.decoding import INVOICE_PAYLOAD, decode_tolerant
+from tillstream.operators.decoding import invoice_lines
 from tillstream.operators.invoices import rejected_records, valid_lines, validate_records
 from tillstream.operators.messages import invoice_messages
 from tillstream.schemas import INVOICE
-from tillstream.sources.folders import Folder
+from tillstream.sources.parquet import read_parquet
 from tillstream.sources.tables import AppendTable
 from tillstream.sources.topics import Topic
 from tillstream.streaming.ingest import AvroInvoiceJob, invoice_sql_job
@@ -40,7 +40,7 @@ def publish_exports(records: DataFrame, topic: Topic, payload_format: str, quara
 
 def verify_table(spark: SparkSession, path: str, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Print a Parquet table's row count and some whole rows. Returns such rows with the ``row_count``."""
-    table = spark.read.parquet(Folder(spark, path).require("Parquet table").path)
+    table = read_parquet(spark, path)
     row_count = table.count()
     print(f"rows={row_count}")
     table.show(preview_rows, truncate=False)
@@ -66,7 +66,6 @@ def run_route(
     if payload_format == "avro":
         job = AvroInvoiceJob(spark, output, f"{quarantine}/messages", settings, strict).run(messages)
     else:
-        job = invoice_sql_job(AppendTable(spark, output, INVOICE), settings)
-        job.run(decode_tolerant(messages, INVOICE_PAYLOAD))
+        job = invoice_sql_job(AppendTable(spark, output, INVOICE), settings).run(invoice_lines(messages))
     verify_table(spark, output)
     return job.result()

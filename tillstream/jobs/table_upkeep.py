@@ -11,10 +11,15 @@ from tillstream.schemas import INVOICE_COLUMNS, STORED_INVOICE
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import KeyedTable, SnapshotTable
 
+ROWS_PER_FILE = 5_000_000
 
-def invoice_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The table that :func:`merge_exports` maintains: invoice lines with their ``origin``."""
-    return SnapshotTable(spark, path, f"{STORED_INVOICE}, origin string")
+
+def invoice_table(spark: SparkSession, path: str, start_from: DataFrame | None = None) -> SnapshotTable:
+    """The table that :func:`merge_exports` maintains. A new one begins as a copy of ``start_from``."""
+    table = SnapshotTable(spark, path, f"{STORED_INVOICE}, origin string")
+    if start_from is not None and table.last_batch() < 0:
+        table.replace(start_from.withColumn("origin", F.lit("stored")))
+    return table
 
 
 def merge_exports(table: SnapshotTable, exported: DataFrame) -> None:
@@ -25,7 +30,7 @@ def merge_exports(table: SnapshotTable, exported: DataFrame) -> None:
     table.replace(replace_invoices(table.read(), materialize(exported.select(*INVOICE_COLUMNS))))
 
 
-def compact_invoices(lines: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> SnapshotTable:
+def compact_invoices(lines: DataFrame, path: str, max_rows_per_file: int = ROWS_PER_FILE) -> SnapshotTable:
     """Rewrite invoice lines as few large files in one folder per ``invoice_month``, replacing the table there.
 
     The new contents are published only if they have as many rows as ``lines``.

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import with_columns_once
-from tillstream.functions.json_values import field_texts, field_types, to_integer, to_number
+from tillstream.frames import evaluate_once
+from tillstream.functions.json_values import field_texts, field_types, is_ambiguous, to_integer, to_number, to_text
 from tillstream.functions.times import parse_iso_millis
-from tillstream.schemas import INVOICE_FIELDS
+from tillstream.schemas import INVOICE_COLUMNS, INVOICE_FIELDS
 
 
 class JsonField(NamedTuple):
@@ -42,8 +44,9 @@ INVOICE_PAYLOAD = tuple(JsonField(field.column, field.column, field.type) for fi
 
 def decode_tolerant(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
     """Messages that hold a JSON object, with its fields; absent or unusable fields are null."""
-    converted = _convert(messages, payload, booleans=False)
-    return converted.where("_is_object").drop("_is_object", "_texts")
+    columns = [field.column for field in payload]
+    converted = _convert(messages, payload, strict=False).withColumn("is_object", F.col("_texts").isNotNull())
+    return evaluate_once(converted, [*columns, "is_object"]).where("is_object").select(*messages.columns, *columns)
 
 
 def decode_strict(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
@@ -60,6 +63,11 @@ def dead_letters(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame
     return judged.where(F.col("reason").isNotNull()).select(*messages.columns, "reason", "field_name")
 
 
+def invoice_lines(messages: DataFrame) -> DataFrame:
+    """The invoice lines of a JSON invoice topic, decoded tolerantly."""
+    return decode_tolerant(messages, INVOICE_PAYLOAD).select(*INVOICE_COLUMNS)
+
+
 def activity_events(messages: DataFrame) -> DataFrame:
     """Valid activity messages under the column names of the stored activity log."""
     events = decode_strict(messages, ACTIVITY_PAYLOAD)
@@ -86,47 +94,49 @@ def _wide(column: str) -> Column:
     return F.col(column).cast("bigint").alias(column)
 
 
-def _convert(messages: DataFrame, payload: Sequence[JsonField], booleans: bool) -> DataFrame:
-    value = F.col("msg_value")
-    types = field_types(value)
+def _convert(messages: DataFrame, payload: Sequence[JsonField], strict: bool) -> DataFrame:
+    """Add the payload's columns, the struct ``_texts`` and, where it is needed, the map ``_types``."""
+    texts = {field: F.col("_texts")[field.name] for field in payload}
+    doubts = [is_ambiguous(text, field.type) for field, text in texts.items() if field.type != "iso_millis"]
+    if strict:
+        # Only the types tell an absent field from a JSON null.
+        doubts += [text.isNull() for text in texts.values()]
 
     def converted(field: JsonField) -> Column:
-        text = F.col("_texts")[field.name]
+        text, json_type = texts[field], F.col("_types")[field.name]
         match field.type:
             case "string":
-                return text
+                return to_text(text, json_type)
             case "int":
-                return to_integer(text, types[field.name], booleans)
+                return to_integer(text, json_type, booleans=strict)
             case "double":
-                return to_number(text, types[field.name], booleans)
+                return to_number(text, json_type, booleans=strict)
             case "iso_millis":
                 return parse_iso_millis(text)
         raise ValueError(f"Field {field.name} has the unknown type {field.type}.")
 
-    names = list(dict.fromkeys(field.name for field in payload))
-    columns = {field.column: converted(field) for field in payload}
-    parsed = messages.withColumn("_texts", field_texts(value, names))
-    return with_columns_once(parsed, {**columns, "_is_object": F.col("_texts").isNotNull()})
+    value, names = F.col("msg_value"), list(dict.fromkeys(field.name for field in payload))
+    return (
+        messages.withColumn("_texts", field_texts(value, names))
+        .withColumn("_types", F.when(reduce(or_, doubts), field_types(value)))
+        .withColumns({field.column: converted(field) for field in payload})
+    )
 
 
 def _judge(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
-    # A null text is an absent field or a JSON null; only such rows are parsed a second time.
-    has_null = F.array_contains(F.array(*(F.col("_texts")[field.name].isNull() for field in payload)), True)
-    names = F.array(*(F.lit(field.name) for field in payload))
-    absent = F.get(F.array_except(names, F.map_keys(field_types(F.col("msg_value")))), 0)
+    missing = F.get(F.array_except(F.lit([field.name for field in payload]), F.map_keys("_types")), 0)
     unusable = [F.when(F.col(field.column).isNull(), field.name) for field in payload if field.type != "string"]
-    faults = {
-        "_missing": F.when(F.col("_is_object") & has_null, absent),
-        "_bad": F.when(F.col("_is_object"), F.coalesce(*unusable, F.lit(None).cast("string"))),
-    }
+    is_object = F.col("_texts").isNotNull()
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")
-        .when(~F.col("_is_object"), "not_object")
-        .when(F.col("_missing").isNotNull(), "missing_field")
-        .when(F.col("_bad").isNotNull(), "bad_field")
+        .when(~is_object, "not_object")
+        .when(missing.isNotNull(), "missing_field")
+        .when(F.col("field_name").isNotNull(), "bad_field")
     )
-    return (
-        with_columns_once(_convert(messages, payload, booleans=True), faults)
-        .withColumns({"reason": reason, "field_name": F.coalesce("_missing", "_bad")})
-        .drop("_texts", "_is_object", *faults)
+    return evaluate_once(
+        _convert(messages, payload, strict=True)
+        .withColumn("field_name", F.when(is_object, F.coalesce(missing, *unusable)))
+        .withColumn("reason", reason)
+        .drop("_texts", "_types"),
+        [*(field.column for field in payload), "reason", "field_name"],
     )

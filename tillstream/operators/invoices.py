@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tillstream.frames import literal_rows, union_all, with_columns_once
+from tillstream.frames import evaluate_once, literal_rows, union_all
 from tillstream.functions.csv_cells import is_plain_decimal, null_if_missing, whole_part
 from tillstream.functions.numbers import is_finite, sum_or_zero
 from tillstream.functions.times import parse_shop_time
@@ -37,7 +37,8 @@ def validate_records(records: DataFrame) -> DataFrame:
     columns["reason"] = F.coalesce(*(F.when(reduce(or_, checks), reason) for reason, checks in faults.items()))
     kept = [column for column in records.columns if column not in (*INVOICE_COLUMNS, "well_shaped")]
     cells = (null_if_missing(F.col(column)).alias(f"_{column}") for column in INVOICE_COLUMNS)
-    return with_columns_once(records.select(*kept, "well_shaped", *cells), columns).select(*kept, *columns)
+    typed = records.select(*kept, "well_shaped", *cells).withColumns(columns).select(*kept, *columns)
+    return evaluate_once(typed, list(columns))
 
 
 def valid_lines(validated: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.jobs.invoice_routes import publish_exports, run_route, screen_exports, verify_table
-from tillstream.operators.decoding import INVOICE_PAYLOAD, decode_tolerant
+from tillstream.operators.decoding import INVOICE_PAYLOAD, decode_tolerant, invoice_lines
 from tillstream.operators.invoices import rejected_records, validate_records
 from tillstream.plans.workspace import Feed, Workspace, up_to_midpoint
 from tillstream.schemas import INVOICE, INVOICE_COLUMNS, STORED_INVOICE
@@ -65,9 +65,8 @@ def invoice_avro_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_json_topic_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON invoice topic through a SQL insert into a table. Unusable fields become null."""
     work = Workspace(spark, "json-ingest")
-    lines = decode_tolerant(stream_table(spark, data_dir, "invoice_json_topic", in_order=False), INVOICE_PAYLOAD)
-    job = invoice_sql_job(AppendTable(spark, work.output, INVOICE), work.settings)
-    return job.run(lines.select(*INVOICE_COLUMNS)).result()
+    lines = invoice_lines(stream_table(spark, data_dir, "invoice_json_topic", in_order=False))
+    return invoice_sql_job(AppendTable(spark, work.output, INVOICE), work.settings).run(lines).result()
 
 
 def invoice_avro_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

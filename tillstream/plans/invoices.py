@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.frames import materialize
 from tillstream.jobs import table_upkeep
@@ -21,8 +20,8 @@ def invoice_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def invoice_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into a copy of the stored table, replacing whole invoices that were exported again."""
-    table = table_upkeep.invoice_table(spark, Workspace(spark, "export-merge").output)
-    table.replace(read_table(spark, data_dir, "invoice_lines").withColumn("origin", F.lit("stored")))
+    stored = read_table(spark, data_dir, "invoice_lines")
+    table = table_upkeep.invoice_table(spark, Workspace(spark, "export-merge").output, start_from=stored)
     table_upkeep.merge_exports(table, _exported(spark, data_dir))
     return table.read()
 

@@ -119,7 +119,7 @@ def blocked_user_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_block_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a blocking rule the first time a user's live sum passes 500, and list those first breaches."""
     work = Workspace(spark, "threshold-rules")
-    job = ThresholdRuleJob(spark, work.output, work.topic("block-rules"), work.settings, 500.0, POLICY.lifetime)
+    job = ThresholdRuleJob(spark, work.output, work.settings, work.topic("block-rules"), 500.0, POLICY.lifetime)
     return job.run(stream_table(spark, data_dir, "value_log")).result()
 
 

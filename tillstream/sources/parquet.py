@@ -1,4 +1,4 @@
-"""Read stored Parquet tables with a declared schema, as a batch or as a stream."""
+"""Read stored Parquet tables, as a batch or as a stream."""
 
 from __future__ import annotations
 
@@ -39,6 +39,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, in_order: bool
     return stream_parquet(spark, table_path(data_dir, table), TABLES[table], in_order)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table, with the schema that its files have."""
+    return spark.read.parquet(Folder(spark, path).require("Parquet table").path)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, in_order: bool = True) -> DataFrame:
     """Stream a Parquet file, or a folder and all that is added to it, from the beginning.
 

@@ -52,6 +52,8 @@ class UnblockedTotalsJob(BatchwiseJob):
     The input is :func:`events_and_rules`. Users are counted exactly, by remembering who was seen in a minute.
     """
 
+    needs_order = True
+
     KEYS = ("minute_start", "event_type")
     TOTALS = ("accepted_events", "accepted_users", "accepted_amount", "ignored_events")
 
@@ -95,12 +97,14 @@ class ThresholdRuleJob(BatchwiseJob):
     The output table has one row per such user, with the event that did it.
     """
 
+    needs_order = True
+
     def __init__(
         self,
         spark: SparkSession,
         output: str,
-        rules: Topic,
         settings: RunSettings,
+        rules: Topic,
         limit: float = 500.0,
         lifetime: int = VALUE_LIFETIME,
     ):

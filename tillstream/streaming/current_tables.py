@@ -130,6 +130,7 @@ class DeduplicationJob(BatchwiseJob):
     """
 
     output_mode = "update"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, output: str, settings: RunSettings):
         super().__init__(AppendTable(spark, output, ACTIVITY), settings)

@@ -62,7 +62,12 @@ class TimeSpan(NamedTuple):
 
 
 class StreamJob(ABC):
-    """One streaming query with a checkpoint. Starting it again continues where it stopped."""
+    """One streaming query with a checkpoint. Starting it again continues where it stopped.
+
+    A job with ``needs_order`` must not be given a row in a later micro-batch than one that arrived after it.
+    """
+
+    needs_order = False
 
     def __init__(self, spark: SparkSession, settings: RunSettings):
         self.spark = spark

@@ -34,6 +34,8 @@ class UserStatsJob(BatchwiseJob):
     Micro-batch n is written as batch 2n of the output. The odd numbers are left for :meth:`finish`.
     """
 
+    needs_order = True
+
     def __init__(
         self,
         spark: SparkSession,

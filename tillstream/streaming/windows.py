@@ -28,6 +28,8 @@ WINDOW_COUNT = "window_start timestamp, window_end timestamp, total_messages big
 class _MarkedJob(BatchwiseJob):
     """Classifies each batch record by record, carrying the greatest event time from batch to batch."""
 
+    needs_order = True
+
     def __init__(self, table: AppendTable, settings: RunSettings, policy: WindowPolicy):
         super().__init__(table, settings)
         self.policy = policy
@@ -112,6 +114,8 @@ class FinalWindowJob(StreamJob):
     slightly too late may still be counted. After :meth:`run`, ``dropped`` is the number that were not.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, output: str, settings: RunSettings, policy: WindowPolicy = WindowPolicy()):
         super().__init__(spark, settings)
         self.output = output
