@@ -11,6 +11,7 @@ from tests import by_hand
 from tests.support import assert_same_rows, duck, frame, stored, tuples
 from tillstream.operators.baskets import Baskets
 from tillstream.operators.graphs import connected_components, reach_probabilities
+from tillstream.operators.product_graph import page_rank
 from tillstream.plans import activity, sales_sql
 from tillstream.sources.parquet import read_table
 
@@ -21,6 +22,19 @@ def test_large_baskets_give_the_same_results_without_listing_their_pairs(spark,
     assert_same_rows(baskets.neighbour_counts(), duck(odd_dir, sales_sql.PRODUCT_COPURCHASE_RANK).drop("score"))
 
 
+def test_page_rank_does_not_depend_on_which_baskets_count_as_large(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "invoice_lines")
+    assert_same_rows(*(page_rank(Baskets(lines, pair_limit), iterations=3) for pair_limit in (2, 512)))
+
+
+def test_basket_with_the_whole_catalogue_is_never_gone_through_in_pairs(spark):
+    size = 60_000
+    whole = spark.range(size).selectExpr("'all' AS invoice_no", "string(id) AS stock_code", "1 AS quantity")
+    triples = spark.range(size).selectExpr("string(id div 3)", "string(id)", "1")
+    neighbours = Baskets(whole.union(triples), pair_limit=2).neighbour_counts()
+    assert tuples(neighbours.groupBy("neighbours").count()) == [(size - 1, size)]
+
+
 def test_giant_baskets_cost_their_lines_not_their_pairs(spark):
     size = 200_000
     giants = spark.range(2 * size).selectExpr("string(id % 2)", "format_string('%06d', id div 2)", "1")

@@ -1,9 +1,8 @@
 """Products that are bought together.
 
 A *basket* is the set of stock codes with a positive quantity under one invoice number. All results are
-exact and every basket counts, however large. But pairs are only ever listed inside baskets of at most
-``pair_limit`` codes. For the larger ones, products that lie in exactly the same large baskets are handled
-as one *bloc*, so a basket of a million codes costs about as much as its lines, not as its pairs.
+exact and every basket counts, however large. Baskets of at most ``pair_limit`` codes are held as lists.
+Larger ones never are: :mod:`tillstream.operators.large_baskets` adds what they contribute.
 """
 
 from __future__ import annotations
@@ -13,13 +12,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import cached, materialize, union_all
-from tillstream.operators.graphs import connected_components
-from tillstream.operators.skew import fits_broadcast, join_lookup
+from tillstream.frames import materialize, union_all
+from tillstream.operators.large_baskets import LargeBaskets
+from tillstream.operators.skew import find_hot_keys, join_lookup
 
 
 class Baskets:
-    """The baskets of a table of invoice lines, stored once for the analyses below."""
+    """The baskets of a table of invoice lines, stored once for all analyses.
+
+    ``members`` has a row per basket and stock_code, ``sizes`` each basket's size and ``products`` each
+    stock_code's number of baskets. ``count`` is the number of all baskets.
+    """
 
     def __init__(self, lines: DataFrame, pair_limit: int = 512):
         self.pair_limit = pair_limit
@@ -27,19 +30,33 @@ class Baskets:
         self.members = materialize(bought.select(F.col("invoice_no").alias("basket"), "stock_code").distinct())
         self.sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
         self.products = self.members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-        self.count, self._large_count = self.sizes.agg(F.count("*"), F.count_if(F.col("size") > pair_limit)).first()
-        self._large = self.sizes.where(F.col("size") > pair_limit)
+        is_large = F.col("size") > pair_limit
+        self._large_sizes = self.sizes.where(is_large)
+        self.count, self.has_large = self.sizes.agg(F.count("*"), F.count_if(is_large) > 0).first()
+
+    @cached_property
+    def small_members(self) -> DataFrame:
+        """The members of the baskets with at most ``pair_limit`` codes."""
+        if not self.has_large:
+            return self.members
+        return join_lookup(self.members, self._large_sizes, ["basket"], "left_anti")
+
+    @cached_property
+    def large_members(self) -> DataFrame:
+        """The members of all other baskets."""
+        return materialize(join_lookup(self.members, self._large_sizes, ["basket"], "left_semi"))
 
     def pairs(self, min_together: int = 3) -> DataFrame:
         """Pairs code_a < code_b in at least ``min_together`` baskets: that number, and each code's baskets."""
-        pairs = self._listed_pairs()
-        if self._large_count:
-            counted = self._with_large_overlap(pairs).withColumn("together", F.expr("together + shared"))
-            implied = self._pairs_of_blocs(self._overlaps.where(F.col("shared") >= min_together))
-            pairs = union_all(counted, implied).groupBy("code_a", "code_b").agg(F.max("together").alias("together"))
+        if min_together < 2:
+            raise ValueError("min_together must be at least 2, or one large basket alone gives all its pairs.")
+        pairs = self._small_basket_pairs()
+        if self.has_large:
+            pairs = self._large.add_to_pairs(pairs, min_together)
         pairs = materialize(pairs.where(F.col("together") >= min_together))
+        products = materialize(self.products)
         for side in "ab":
-            pairs = join_lookup(pairs, self.products.toDF(f"code_{side}", f"baskets_{side}"), [f"code_{side}"], "inner")
+            pairs = join_lookup(pairs, products.toDF(f"code_{side}", f"baskets_{side}"), [f"code_{side}"], "inner")
         return pairs.select("code_a", "code_b", "together", "baskets_a", "baskets_b")
 
     def affinity(self, min_together: int = 3) -> DataFrame:
@@ -47,149 +64,46 @@ class Baskets:
         by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
         return self.pairs(min_together).withColumn("lift", F.col("together") * float(self.count) / by_chance)
 
-    def groups(self, min_together: int = 3, one_in: int = 5) -> DataFrame:
-        """Each product's group, named by its least code, and the group's size.
-
-        Two products are linked if they also share at least one in ``one_in`` of the baskets holding either.
-        """
-        either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-        links = self.pairs(min_together).where(F.col("together") * one_in >= either)
-        roots = connected_components(materialize(links.select("code_a", "code_b").toDF("source", "target")))
-        grouped = self.products.join(roots.toDF("stock_code", "root"), "stock_code", "left").select(
-            "stock_code", F.coalesce("root", "stock_code").alias("group_code")
-        )
-        sizes = roots.groupBy(F.col("root").alias("group_code")).agg((F.count("*") + 1).alias("group_size"))
-        return join_lookup(grouped, sizes, ["group_code"]).fillna(1).select("stock_code", "group_code", "group_size")
-
     def neighbour_counts(self) -> DataFrame:
         """For each product, the number of other products (``neighbours``) that share a basket with it."""
-        pairs = self._listed_pairs()
-        parts = [self.products.select("stock_code", F.lit(0).alias("met"))]
-        if self._large_count:
-            pairs = self._with_large_overlap(pairs).where(F.col("shared") == 0)
-            bloc_sizes = self._blocs.groupBy(F.col("bloc").alias("bloc_b")).count()
-            reach = join_lookup(self._overlaps, bloc_sizes, ["bloc_b"], "inner").groupBy(F.col("bloc_a").alias("bloc"))
-            parts.append(join_lookup(self._blocs, reach.agg((F.sum("count") - 1).alias("met")), ["bloc"], "inner"))
-        parts.append(pairs.select(F.explode(F.array("code_a", "code_b")).alias("stock_code"), F.lit(1).alias("met")))
-        return union_all(*parts).groupBy("stock_code").agg(F.sum("met").alias("neighbours"))
-
-    def page_rank(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-        """Each product's PageRank ``score`` in the graph whose weights are the numbers of shared baskets.
-
-        That graph is never built. A product offers its score, divided by its total weight, to each of its
-        baskets, and receives from each what the other members offered: two joins on the lines per iteration.
-        """
-        sized = join_lookup(self.members, self.sizes, ["basket"], "inner")
-        nodes = materialize(
-            sized.groupBy("stock_code").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
-        )
-        total, lonely = nodes.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
-        if total == 0:
-            return nodes.select("stock_code", F.lit(0.0).alias("score"))
-        # Products without neighbours all have the same score, which is therefore tracked as one number.
-        base = 1 / total
-        scores = nodes.withColumn("score", F.lit(base))
-        per_product = F.broadcast if fits_broadcast(scores) else lambda rows: rows
-        per_basket = F.broadcast if fits_broadcast(self.sizes) else lambda rows: rows
-        offer = F.try_divide("score", "weight")
-        with cached(self.members.select("basket", "stock_code")) as members:
-            for _ in range(iterations):
-                base = (1 - damping + damping * lonely * base) / total
-                offers = members.join(per_product(scores.select("stock_code", offer.alias("offer"))), "stock_code")
-                pots = offers.groupBy("basket").agg(F.sum("offer").alias("flow"))
-                own = scores.withColumn("flow", -F.col("baskets") * offer)
-                scores = materialize(
-                    union_all(members.join(per_basket(pots), "basket"), own)
-                    .groupBy("stock_code")
-                    .agg(
-                        F.max("weight").alias("weight"),
-                        F.max("baskets").alias("baskets"),
-                        (base + damping * F.coalesce(F.sum("flow"), F.lit(0.0))).alias("score"),
-                    )
-                )
-        return scores.select("stock_code", "score")
-
-    def frequent_sets(self, max_size: int = 4, min_baskets: int = 3, one_in: int = 200) -> DataFrame:
-        """Sorted ``codes`` of every set of 2 to ``max_size`` products with enough ``baskets``.
-
-        A set needs ``min_baskets``, and one in ``one_in`` of all baskets. Sets grow one product at a time
-        (Apriori), and an occurrence is only extended by a product that could make the set frequent.
-        """
-        threshold = max(min_baskets, -(-self.count // one_in))
-        frequent = self.products.where(F.col("baskets") >= threshold)
-        kept = join_lookup(self.members, frequent.select("stock_code"), ["stock_code"], "left_semi")
-        reduced = Baskets(kept.selectExpr("basket AS invoice_no", "stock_code", "1 AS quantity"), self.pair_limit)
-        pairs = reduced.pairs(threshold).select(F.array("code_a", "code_b"), "together")
-        levels = [materialize(pairs.toDF("codes", "baskets"))]
-        # At most one_in times the mean basket size of products are frequent, which bounds these lists.
-        contents = reduced.members.groupBy("basket").agg(F.collect_list("stock_code").alias("content"))
-        occurrences = materialize(contents.where(F.size("content") > 2).select("content"))
-        occurrences = occurrences.select("content", F.explode("content").alias("last")).select(
-            F.array("last").alias("prefix"), "content"
-        )
-        for size in range(2, max_size):
-            endings = levels[-1].groupBy(F.slice("codes", 1, size - 1).alias("prefix"))
-            endings = endings.agg(F.collect_list(F.element_at("codes", size)).alias("endings"))
-            usable = F.sort_array(F.array_intersect("content", "endings")).alias("usable")
-            occurrences = (
-                join_lookup(occurrences, endings, ["prefix"], "inner")
-                .select("prefix", usable)
-                .select("*", F.posexplode("usable").alias("place", "last"))
-                .selectExpr("array_append(prefix, last) AS prefix", "slice(usable, place + 2, size(usable)) AS content")
-            )
-            candidates = occurrences.select("prefix", F.explode("content").alias("last"))
-            counted = candidates.groupBy(F.array_append("prefix", F.col("last")).alias("codes")).count()
-            levels.append(materialize(counted.toDF("codes", "baskets").where(F.col("baskets") >= threshold)))
-        return union_all(*levels)
-
-    def _listed_pairs(self) -> DataFrame:
-        """How many baskets of at most ``pair_limit`` codes each pair shares."""
-        members = self.members
-        if self._large_count:
-            members = join_lookup(members, self._large, ["basket"], "left_anti")
-        return (
-            members.groupBy("basket")
-            .agg(F.sort_array(F.collect_list("stock_code")).alias("codes"))
-            .select("codes", F.posexplode("codes").alias("place", "code_a"))
-            .selectExpr("code_a", "explode(slice(codes, place + 2, size(codes))) AS code_b")
-            .groupBy("code_a", "code_b")
-            .agg(F.count("*").alias("together"))
-        )
-
-    @cached_property
-    def _large_members(self) -> DataFrame:
-        return materialize(join_lookup(self.members, self._large, ["basket"], "left_semi"))
+        pairs = self._small_basket_pairs()
+        parts = [self.members.select("stock_code", F.lit(0).alias("neighbours"))]
+        if self.has_large:
+            pairs = self._large.with_shared(pairs).where(F.col("shared") == 0)
+            parts.append(self._large.neighbour_counts())
+        either = F.explode(F.array("code_a", "code_b")).alias("stock_code")
+        parts.append(pairs.select(either, F.lit(1).alias("neighbours")))
+        return union_all(*parts).groupBy("stock_code").agg(F.sum("neighbours").alias("neighbours"))
 
     @cached_property
-    def _blocs(self) -> DataFrame:
-        """Each product of a large basket with its ``bloc``: a 128-bit digest of its set of large baskets."""
-        digest = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
-        return materialize(self._large_members.groupBy("stock_code").agg(F.concat_ws(":", *digest).alias("bloc")))
+    def _large(self) -> LargeBaskets:
+        return LargeBaskets(self.large_members, strip_width=self.pair_limit)
 
-    @cached_property
-    def _overlaps(self) -> DataFrame:
-        """How many large baskets (``shared``) bloc_a and bloc_b have in common, in both orders."""
-        presence = join_lookup(self._large_members, self._blocs, ["stock_code"], "inner")
-        presence = materialize(presence.select("basket", "bloc").distinct())
-        # A basket with many blocs is cut into strips, each of which is joined in a task of its own.
-        strips = presence.groupBy("basket").agg(F.ceil(F.count("*") / self.pair_limit).alias("strips"))
-        presence = join_lookup(presence, strips, ["basket"], "inner")
-        one = presence.selectExpr("basket", "pmod(xxhash64(bloc), strips) AS strip", "bloc AS bloc_a")
-        every = presence.selectExpr("basket", "explode(sequence(0, strips - 1)) AS strip", "bloc AS bloc_b")
-        met = one.join(every.hint("merge"), ["basket", "strip"])
-        return materialize(met.groupBy("bloc_a", "bloc_b").agg(F.count("*").alias("shared")))
-
-    def _with_large_overlap(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared``, the number of large baskets that hold both codes."""
-        pairs = materialize(pairs)
-        both = pairs.select("code_a", "code_b")
-        for side in "ab":
-            both = join_lookup(both, self._blocs.toDF(f"code_{side}", f"bloc_{side}"), [f"code_{side}"], "inner")
-        shared = join_lookup(both, self._overlaps, ["bloc_a", "bloc_b"], "inner").drop("bloc_a", "bloc_b")
-        return pairs.join(shared, ["code_a", "code_b"], "left").fillna(0)
+    def _small_basket_pairs(self) -> DataFrame:
+        """How many small baskets (``together``) each pair shares.
 
-    def _pairs_of_blocs(self, overlaps: DataFrame) -> DataFrame:
-        """The pairs of products behind pairs of blocs. Every one of them is a row of the result."""
-        for side in "ab":
-            overlaps = overlaps.hint("rebalance").join(self._blocs.toDF(f"code_{side}", f"bloc_{side}"), f"bloc_{side}")
-        return overlaps.where("code_a < code_b").select("code_a", "code_b", F.col("shared").alias("together"))
+        Most pairs occur once, so counting them before a shuffle would shrink nothing. Instead each product's
+        lists of companions travel to one task and are counted there. Only the best sellers, too busy for one
+        task, are counted where they lie; their pairs repeat, so this does shrink them.
+        """
+        lists = self.small_members.groupBy("basket").agg(F.sort_array(F.collect_list("stock_code")).alias("codes"))
+        later_codes = F.slice("codes", F.col("place") + 2, F.size("codes"))
+        companions = (
+            lists.select("codes", F.posexplode("codes").alias("place", "stock_code"))
+            .where(F.col("place") + 1 < F.size("codes"))
+            .select("stock_code", later_codes.alias("companions"))
+        )
+        is_best_seller = find_hot_keys(self.members, ["stock_code"])
+        if is_best_seller is None:
+            return _count_companions(companions.repartition("stock_code"))
+        usual = companions.where(~is_best_seller).repartition("stock_code")
+        return _count_companions(usual).unionByName(_count_companions(companions.where(is_best_seller)))
+
+
+def _count_companions(companions: DataFrame) -> DataFrame:
+    return (
+        companions.withColumn("companion", F.explode("companions"))
+        .groupBy("stock_code", "companion")
+        .count()
+        .toDF("code_a", "code_b", "together")
+    )

@@ -45,6 +45,7 @@ def with_live_totals(rows: DataFrame, order: Sequence[str], lifetime: int = VALU
         timeline,
         ["user_id", "_pane"],
         ["_at", "_arrives", *ties],
+        bulk=timeline.where(amount.isNotNull()),
         _new_count=Running("sum", (arrives & amount.isNotNull()).cast("int")),
         _new_sum=Running("sum", F.when(arrives, amount)),
         _old_count=Running("sum", (~arrives).cast("int"), Rows.AFTER),

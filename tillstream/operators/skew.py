@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from enum import Enum
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillstream.frames import join_null_safe, literal_records
@@ -20,7 +20,7 @@ from tillstream.session import BROADCAST_BYTES, MIN_SLICE_ROWS, parallelism, set
 
 # Bounds on the sample and on everything derived from it, whatever the size of the input.
 MAX_SLICES = 20_000
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 20
 
 
@@ -59,23 +59,29 @@ class Running:
         return F.least(one, other) if self.function == "min" else F.greatest(one, other)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    bulk: DataFrame | None = None,
+    **totals: Running,
+) -> DataFrame:
     """Add running aggregates per ``keys`` (none for the whole table) in the given ``order``.
 
     The order columns are non-null numbers, strings or timestamps that identify a row within its group.
     A large group is cut into consecutive slices. Each slice runs its own window, and then takes in the
     aggregate of the slices before it. There are at most ``2 * MAX_SLICES`` of those, so they are broadcast.
-    ``rows`` is scanned several times: cache or materialize it if it is costly.
+
+    ``rows`` is shuffled once but scanned several times: cache or materialize it if it is costly. If only a few
+    of its rows are costly, pass the others as ``bulk``, and the large groups are looked for among these.
     """
-    cuts = _find_cuts(rows, keys, order)
+    cuts = _find_cuts(rows if bulk is None else bulk, keys, order)
     if not cuts:
         return rows.withColumns({name: total.over(total.value, keys, order) for name, total in totals.items()})
 
-    is_large = _group(keys).isin({cut[0] for cut in cuts})
-    slice_no = F.when(is_large, _count_cuts_up_to(rows, cuts, _position(rows, keys, order))).otherwise(0)
-    sliced = rows.withColumn("_slice", slice_no)
+    sliced = _with_slice(rows, cuts, _position(rows, keys, order))
     slice_keys = [*keys, "_slice"]
-
     own, per_slice, carried, combined = {}, [], [], {}
     for name, total in totals.items():
         carry = f"_carried_{name}"
@@ -86,26 +92,46 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
         carried.append(others.over(F.col(carry), keys, ["_slice"]).alias(carry))
         combined[name] = total.combine(F.col(name), F.col(carry))
 
-    carries = sliced.where(is_large).groupBy(*slice_keys).agg(*per_slice).select(*slice_keys, *carried)
+    large = sliced.where(_is_cut(keys, cuts))
+    carries = large.groupBy(*slice_keys).agg(*per_slice).select(*slice_keys, *carried)
     joined = join_null_safe(sliced.withColumns(own), F.broadcast(carries), slice_keys, "left")
     return joined.withColumns(combined).select(*rows.columns, *totals)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, and keys of the same types.
+class LookupJoin:
+    """Joins ``rows`` to lookups that have one row per key, and keys of the same types.
 
     A lookup measured to be small is broadcast. Otherwise only its rows for the hot keys are, at most
-    ``MAX_SLICES``, and the remaining keys meet in a shuffle. ``how`` is inner, left, left_semi or left_anti.
+    ``MAX_SLICES``, and the remaining keys meet in a shuffle. The choice is made once, so an iteration can
+    join many lookups as long as none is larger than ``largest_lookup``.
     """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot_groups = {cut[0] for cut in _find_cuts(rows, keys, order=())}
-    if not hot_groups:
-        return rows.join(lookup, keys, how)
-    is_hot = _group(keys).isin(hot_groups)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
+
+    def __init__(self, rows: DataFrame, largest_lookup: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = list(keys)
+        self._is_small = fits_broadcast(largest_lookup)
+        self._is_hot = None if self._is_small else find_hot_keys(rows, keys)
+
+    def join(self, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """The join with one lookup. ``how`` is inner, left, left_semi or left_anti."""
+        rows, keys, is_hot = self._rows, self._keys, self._is_hot
+        if self._is_small:
+            return rows.join(F.broadcast(lookup), keys, how)
+        if is_hot is None:
+            return rows.join(lookup, keys, how)
+        hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+        return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to one ``lookup``; see :class:`LookupJoin`."""
+    return LookupJoin(rows, lookup, keys).join(lookup, how)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that a row's key is too frequent in ``rows`` for one task, or None if no key is."""
+    cuts = _find_cuts(rows, keys, order=())
+    return _is_cut(keys, cuts) if cuts else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -121,13 +147,17 @@ def _group(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
+def _is_cut(keys: Sequence[str], cuts: Sequence[Row]) -> Column:
+    return _group(keys).isin({cut[0] for cut in cuts})
+
+
 def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     types = dict(rows.dtypes)
     parts = [_group(keys), *(F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order)]
     return [part.alias(f"part_{number}") for number, part in enumerate(parts)]
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """Sorted positions (group, *order) that cut every large group into slices of about equal size."""
     spark = rows.sparkSession
     count = rows.count()
@@ -143,14 +173,17 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     return [cut for members in groups for cut in members[per_slice::per_slice]][:MAX_SLICES]
 
 
-def _count_cuts_up_to(rows: DataFrame, cuts: list, position: list[Column]) -> Column:
-    """Binary search for a row's position among the cuts."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*position).dtypes)
-    table = literal_records([cut.asDict() for cut in cuts], schema)
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(table, passed + stride - 1) <= F.struct(*position)
-        return F.when(reached, passed + stride).otherwise(passed)
+def _with_slice(rows: DataFrame, cuts: Sequence[Row], position: Sequence[Column]) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to each row's position.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per halving. Spark compiles these, whereas it would
+    interpret a loop over an array, which is several times slower.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*position).dtypes)
+    rows = rows.withColumns({"_position": F.struct(*position), "_slice": F.lit(0)})
+    so_far = F.col("_slice")
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = literal_records([cut.asDict() for cut in cuts[2**level - 1 :: 2 ** (level + 1)]], schema)
+        is_upper_half = F.get(middles, so_far) <= F.col("_position")
+        rows = rows.withColumn("_slice", 2 * so_far + F.when(is_upper_half, 1).otherwise(0))
+    return rows.drop("_position")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import sales
 from tillstream.operators.baskets import Baskets
+from tillstream.operators.itemsets import frequent_sets
+from tillstream.operators.product_graph import page_rank, product_groups
 from tillstream.plans.workspace import Workspace
 from tillstream.sources.parquet import read_table
 
@@ -49,24 +51,20 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are tied, directly or through others, by often being bought together."""
-    return Baskets(_lines(spark, data_dir)).groups()
+    return product_groups(Baskets(_lines(spark, data_dir)))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is among those bought together: its neighbours and its PageRank."""
     baskets = Baskets(_lines(spark, data_dir))
-    return baskets.neighbour_counts().join(baskets.page_rank(iterations=20), "stock_code")
+    return baskets.neighbour_counts().join(page_rank(baskets, iterations=20), "stock_code")
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of two to four products that are often bought together, as candidates for bundles."""
-    baskets = Baskets(_lines(spark, data_dir))
-    return baskets.frequent_sets(max_size=4).select(
-        *(F.get("codes", place).alias(f"code_{place + 1}") for place in range(4)),
-        F.size("codes").alias("set_size"),
-        "baskets",
-        (F.col("baskets") / baskets.count).alias("support"),
-    )
+    sets = frequent_sets(Baskets(_lines(spark, data_dir)), max_size=4)
+    codes = (F.get("codes", place).alias(f"code_{place + 1}") for place in range(4))
+    return sets.select(*codes, F.size("codes").alias("set_size"), "baskets", "support")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
