@@ -89,6 +89,19 @@ def json_field(value, kind: str, booleans: bool = True):
     return int(value) if -(2**31) <= int(value) < 2**31 else None
 
 
+def judge(value: bytes | None, payload: Sequence) -> tuple:
+    """The converted fields of a message, or its reason and faulty field."""
+    parsed = json_object(value)
+    if parsed is None:
+        return None, ("not_object" if value else "no_value", None)
+    if missing := [field.name for field in payload if field.name not in parsed]:
+        return None, ("missing_field", missing[0])
+    values = [json_field(parsed[field.name], field.type) for field in payload]
+    if bad := [field.name for field, value in zip(payload, values) if value is None and field.type != "string"]:
+        return None, ("bad_field", bad[0])
+    return values, None
+
+
 def iso_millis(text: str) -> int | None:
     if not re.fullmatch(r"\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?", text, re.ASCII):
         return None

@@ -7,10 +7,11 @@ from threading import Timer
 
 import pytest
 
-from tests.support import assert_same_rows, duck, tuples
+from tests.support import assert_same_rows, duck, stored, tuples
 from tillstream import cli
-from tillstream.plans import user_stats_sql, windows_sql
+from tillstream.plans import topics_sql, user_stats_sql, windows_sql
 from tillstream.sources.csv_exports import HEADER
+from tillstream.sources.topics import FolderTopic, key_and_value_hex
 
 # Made-up invoice records; the last is deliberately invalid.
 RECORDS = [",".join(HEADER), "1,007,cup,2,2025-01-01 10:00:00,1.5,7.0,A", "2,008,,1,2025-01-01 10:00:00,3,,B", "broken"]
@@ -19,7 +20,7 @@ RECORDS = [",".join(HEADER), "1,007,cup,2,2025-01-01 10:00:00,1.5,7.0,A", "2,008
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line in which ``~`` stands for the test's folder."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     (tmp_path / "export.csv").write_text("\n".join(RECORDS))
     return lambda line: cli.main(shlex.split(line.replace("~", str(tmp_path))))
 
@@ -37,6 +38,9 @@ def run(spark, tmp_path, monkeypatch):
         ("count-windows --topic ~/t --output ~/o --checkpoint ~/c --lateness-seconds nan", "not a non-negative number"),
         ("user-stats --events-topic ~/e --rules-topic ~/r --output ~/o --checkpoint ~/c", "--emit-interval-ms"),
         ("maintain user-totals --topics ~/e --output ~/o --checkpoint ~/c", "made from 2 topic(s)"),
+        ("--conf spark.master verify --table ~/t", "KEY=VALUE"),
+        ("replay-archive --archive ~/a --source s --topic ~/t --first-day monday", "--first-day"),
+        ("export sessions --output ~/absent --checkpoint ~/c --to ~/copy", "No sessions table found"),
         ("verify --table ~/absent", "No Parquet table found"),
     ],
 )
@@ -101,6 +105,17 @@ def test_rules_made_from_a_limit_block_users_in_the_statistics(spark, run, tmp_p
     assert_same_rows(spark.read.parquet(str(tmp_path / "blocked")).select("blocked_user", "blocked_since"), expected)
 
 
+def test_archive_is_replayed_and_a_maintained_table_exported(spark, run, tmp_path, odd_dir):
+    run(f"maintain archive --topics {odd_dir}/value_topic.parquet --output ~/archive --checkpoint ~/c1 --drain")
+    for days in ("--last-day 2025-03-08", "--first-day 2025-03-10", "--first-day 2025-03-09 --last-day 2025-03-09"):
+        run(f"replay-archive --archive ~/archive --source value_topic --topic ~/t {days}")
+    assert FolderTopic(spark, str(tmp_path / "t")).read().count() == len(stored(odd_dir, "value_topic"))
+    run("maintain latest-per-key --topics ~/t --output ~/latest --checkpoint ~/c2 --drain")
+    run("export latest-per-key --output ~/latest --checkpoint ~/c2 --to ~/plain")
+    expected = duck(odd_dir, topics_sql.TOPIC_LATEST_PER_KEY_STREAM).select(["key_hex", "value_hex", "broker_ts"])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "plain")).select(*key_and_value_hex(), "broker_ts"), expected)
+
+
 def test_named_plan_is_written_to_a_folder(spark, run, tmp_path, shop_dir):
     run(f"run-plan tumbling_window_counts --data {shop_dir} --output ~/o")
     assert_same_rows(spark.read.parquet(str(tmp_path / "o")), duck(shop_dir, windows_sql.TUMBLING_WINDOW_COUNTS))

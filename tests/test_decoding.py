@@ -19,24 +19,11 @@ from tillstream.schemas import INVOICE, INVOICE_FIELDS
 from tillstream.sources.parquet import read_table
 
 
-def judge(value, payload):
-    """The converted fields of a message, or its reason and faulty field."""
-    parsed = by_hand.json_object(value)
-    if parsed is None:
-        return None, ("not_object" if value else "no_value", None)
-    if missing := [field.name for field in payload if field.name not in parsed]:
-        return None, ("missing_field", missing[0])
-    values = [by_hand.json_field(parsed[field.name], field.type) for field in payload]
-    if bad := [field.name for field, value in zip(payload, values) if value is None and field.type != "string"]:
-        return None, ("bad_field", bad[0])
-    return values, None
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("table", STRICT_TOPICS)
 def test_every_message_is_either_decoded_or_a_dead_letter(spark, odd_dir, table, ansi):
     payload = STRICT_TOPICS[table]
-    judged = [(message, *judge(message[-1], payload)) for message in stored(odd_dir, table)]
+    judged = [(message, *by_hand.judge(message[-1], payload)) for message in stored(odd_dir, table)]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         messages = read_table(spark, odd_dir, table)
         assert_same_rows(decoding.decode_strict(messages, payload), [(*row, *good) for row, good, _ in judged if good])

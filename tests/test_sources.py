@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, frame, session_settings, tuples
 from tillstream.frames import materialize
 from tillstream.operators.invoices import rejected_records, valid_lines, validate_records
 from tillstream.schemas import MESSAGE
@@ -88,6 +88,7 @@ def test_kafka_address_becomes_connector_options(spark):
     assert topic.read_options == {
         "subscribe": "clicks",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "kafka.group.id": "shop",
         "maxOffsetsPerTrigger": "5",
@@ -132,6 +133,17 @@ def test_csv_files_are_read_as_latin_1_with_quoted_line_breaks(spark, tmp_path,
     assert rejects == dict(zip(records[-3:], ["bad_shape", "bad_number", "missing_cell"]))
 
 
+def test_single_line_export_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up records.
+    records = [",".join(HEADER), *(f'{number},a,"Crème, ""x""",1,d,1,,Côte' for number in range(500))]
+    (tmp_path / "large.csv").write_bytes("\n".join(records).encode("latin-1"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        lines = valid_lines(validate_records(read_exports(spark, str(tmp_path), single_line=True)))
+        rows = tuples(lines.select(F.spark_partition_id(), "invoice_no", "description"))
+    assert_same_rows([row[1:] for row in rows], [(str(number), 'Crème, "x"') for number in range(500)])
+    assert len({task for task, *_ in rows}) > 1
+
+
 def test_missing_exports_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No invoice CSV exports found at .*absent.csv"):
         read_exports(spark, str(tmp_path / "absent.csv"))

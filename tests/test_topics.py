@@ -1,14 +1,15 @@
-"""Replaying stored logs to topics, and finding hot keys."""
+"""Replaying logs, archives and dead letters to topics, auditing deliveries, and finding hot keys."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, stored, tuples
-from tillstream.operators import decoding, messages, topic_health
-from tillstream.plans import topics
+from tests import by_hand
+from tests.support import assert_same_rows, frame, stored, tuples
+from tillstream.operators import decoding, messages, repairs, topic_health
+from tillstream.plans import ingest, topics
 from tillstream.sources.parquet import read_table
 from tillstream.sources.topics import FolderTopic
 
@@ -41,6 +42,71 @@ def test_decoding_a_replay_gives_the_log_back_in_its_order(spark, shop_dir, tmp_
     assert tuples(decoded) == [row[1:] for row in log]
 
 
+def test_archive_replay_gives_every_message_back_in_its_order(spark, data_dir):
+    def in_hex(raw):
+        return None if raw is None else raw.hex().upper()
+
+    replayed = sorted(tuples(topics.topic_archive_replay(spark, data_dir)), key=lambda row: row[1])
+    arrived = sorted(stored(data_dir, "activity_topic"), key=lambda row: (row[3], row[1], row[0]))
+    assert [row[2:] for row in replayed] == [(row[3], in_hex(row[5]), in_hex(row[6])) for row in arrived]
+
+
+def test_only_quotes_and_the_case_of_names_are_mended(spark):
+    # Made-up, deliberately corrupted messages.
+    mendable = [
+        b"""{'userId': '7', 'eventType': "it's", 'value': 1.5, 'timestamp': null}""",
+        b'{"USERID": 1, "userid": 8, "eventtype": "a", "Value": true, "timestamp": "t", "extra": 1}',
+    ]
+    hopeless = [
+        None,
+        b"[1]",
+        b"{'userId': 7, 'eventType': 'a', 'value': 1.5, 'timestamp': 't'",
+        b"{'userId': 7, 'eventType': 'a', 'value': NaN, 'timestamp': 't'}",
+        b"{'userId': 7, 'eventType': '\xff', 'value': 1.5, 'timestamp': 't'}",
+        b'{"USERID": "7.5", "eventType": "a", "value": 1.5, "timestamp": "t"}',
+        b'{"USERID": 7, "value": 1.5, "timestamp": "t"}',
+    ]
+    topic = frame(spark, [(None, value) for value in mendable + hopeless], "msg_key binary, msg_value binary")
+    mended = repairs.mend(decoding.dead_letters(topic, decoding.VALUE_PAYLOAD), decoding.VALUE_PAYLOAD)
+    assert [(key, json.loads(value)) for key, value in sorted(tuples(mended))] == [
+        (b"7", {"userId": "7", "eventType": "it's", "value": 1.5, "timestamp": None}),
+        (b"8", {"userId": 8, "eventType": "a", "value": True, "timestamp": "t"}),
+    ]
+
+
+def test_retry_topics_hold_the_mendable_dead_letters(spark, shop_dir):
+    expected = []
+    for table, payload in topics.STRICT_TOPICS.items():
+        names = {field.name.lower(): field.name for field in payload}
+        for *_, time, _, _, value in stored(shop_dir, table):
+            loose = by_hand.json_object(value) or by_hand.json_object((value or b"").replace(b"'", b'"')) or {}
+            renamed = json.dumps({names.get(name.lower()): field for name, field in loose.items()}).encode()
+            if by_hand.judge(value, payload)[1] and (fields := by_hand.judge(renamed, payload)[0]):
+                expected.append((table, time, *fields))
+    found = []
+    for topic, time, _, text in tuples(topics.topic_dead_letter_replay(spark, shop_dir)):
+        table = topic.removesuffix("_retry")
+        found.append((table, time, *by_hand.judge(text.encode(), topics.STRICT_TOPICS[table])[0]))
+    assert expected
+    assert_same_rows(found, expected)
+
+
+def test_delivery_audit_finds_lost_doubled_and_unknown_messages(spark):
+    def offsets(*numbers):
+        return frame(spark, [(0, number) for number in numbers], "partition_no int, msg_offset bigint")
+
+    audit = topic_health.delivery_audit(offsets(1, 2, 3, 4, 5), written=offsets(1, 1, 2, 9), set_aside=offsets(2, 3))
+    assert tuples(audit) == [(0, 5, 4, 2, 2, 3)]
+
+
+def test_avro_ingest_passes_its_audit(spark, odd_dir):
+    sound = defaultdict(list)
+    for _, partition, *_, value in stored(odd_dir, "invoice_avro_topic"):
+        sound[partition].append(value is None or by_hand.avro_line(value) is not None)
+    expected = [(partition, len(flags), sum(flags), flags.count(False), 0, 0) for partition, flags in sound.items()]
+    assert_same_rows(ingest.invoice_ingest_audit(spark, odd_dir), expected)
+
+
 def assert_hot_keys(reported, counts):
     total = sum(counts.values())
     assert {key for key, count in counts.items() if count >= total / 100} <= {key for _, key, _, _ in reported}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand, odd_tables
 from tests.support import assert_same_rows, at, duck, frame, tuples
+from tillstream.functions.log_lines import two_decimals
 from tillstream.functions.times import SECOND
 from tillstream.operators.lifetime import with_live_totals
 from tillstream.operators.timers import ReportPolicy
@@ -48,6 +49,12 @@ def test_reports_equal_a_record_by_record_run(spark, lifetime, interval):
     assert_same_rows(reports, [row[1:] for row in by_hand.user_stats(events, rules, lifetime, interval) if row[0] == "tick"])
 
 
+def test_amounts_are_written_with_two_decimals(spark):
+    numbers = [0.0, -0.0, 0.004, -0.004, 0.07, 0.29, 0.996, 19.99, -3.5, 999_999_999.999, 1e9, 1e15, 0.1 + 0.2]
+    written = frame(spark, zip(numbers), "number double").select(two_decimals(F.col("number")))
+    assert_same_rows(written, [(f"{number:.2f}",) for number in numbers])
+
+
 def test_wall_clock_run_handles_every_message_and_reports_unblocked_users(spark, shop_dir):
     rows = tuples(user_stats.user_stats_wall_clock_job(spark, shop_dir))
     replayed = tuples(duck(shop_dir, user_stats_sql.USER_STATS_BLOCKING_JOB))

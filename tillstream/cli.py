@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
+from datetime import date
 from decimal import Decimal
 
 from tillstream import commands
@@ -26,112 +27,194 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
+    app_name = getattr(args, "name", None) or f"tillstream {args.command}"
     try:
-        args.handler(build_session(getattr(args, "name", None) or f"tillstream {args.command}"), args)
+        args.handler(build_session(app_name, dict(args.conf)), args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="tillstream", description="Stream and batch jobs for an online shop.")
+    parser = ArgumentParser(prog="tillstream", description="Stream and batch jobs for an online shop.")
+    parser.add_argument(
+        "--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, handler, add_settings in (
+        ("publish-invoices", commands.publish_invoices, _publish_invoices),
+        ("ingest-avro", commands.ingest_avro, _ingest_avro),
+        ("ingest-json", commands.ingest_json, _ingest_json),
+        ("route-invoices", commands.route_invoices, _route_invoices),
+        ("verify", commands.verify, _verify),
+        ("merge-exports", commands.merge_exports, _merge_exports),
+        ("compact", commands.compact, _compact),
+        ("replay", commands.replay, _replay),
+        ("replay-archive", commands.replay_archive, _replay_archive),
+        ("count-windows", commands.count_windows, _count_windows),
+        ("user-stats", commands.user_stats, _user_stats),
+        ("block-over-limit", commands.block_over_limit, _block_over_limit),
+        ("maintain", commands.maintain, _maintain),
+        ("export", commands.export, _export),
+        ("run-plan", commands.run_plan, _run_plan),
+    ):
+        command = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        add_settings(command)
+    return parser
 
-    def command(handler: Callable, **required: str) -> argparse.ArgumentParser:
-        sub = subparsers.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
-        sub.set_defaults(handler=handler)
-        for name, meaning in required.items():
-            sub.add_argument(f"--{name.replace('_', '-')}", type=_text, required=True, help=meaning)
-        return sub
 
-    _add_invoice_commands(command)
-    _add_event_commands(command)
+def _publish_invoices(command: ArgumentParser) -> None:
+    _add_exports(command)
+    _require(command, "--topic", _TOPIC)
+    command.add_argument("--format", choices=INVOICE_FORMATS, required=True, help="the encoding of the messages")
 
-    plan = command(commands.run_plan, data="the data folder, with one <table>.parquet per table")
-    plan.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="one of: %(choices)s")
-    plan.add_argument("--output", type=_text, help="write the result to this new Parquet folder instead of showing it")
-    return parser
+
+def _ingest_avro(command: ArgumentParser) -> None:
+    _require(command, "--topic", _TOPIC)
+    _add_quarantine(command)
+    _add_stream_settings(command)
+
+
+def _ingest_json(command: ArgumentParser) -> None:
+    _require(command, "--topic", _TOPIC)
+    command.add_argument("--sql", type=_text, help="an INSERT INTO invoice_table SELECT ... FROM invoice_stream")
+    command.add_argument("--map-description", type=_text, metavar="MODULE:FUNCTION", help="a function on text")
+    _add_stream_settings(command, explicit=True)
+
+
+def _route_invoices(command: ArgumentParser) -> None:
+    _publish_invoices(command)
+    _require(command, "--output", "the Parquet table")
+    _require(command, "--checkpoint", "the folder for the ingest's offsets")
+
+
+def _verify(command: ArgumentParser) -> None:
+    _require(command, "--table", "the Parquet table")
+    command.add_argument("--rows", type=_number(minimum=0), default=PREVIEW_ROWS, help="the size of the preview")
+
+
+def _merge_exports(command: ArgumentParser) -> None:
+    _add_exports(command)
+    _require(command, "--table", "the merged table")
+    command.add_argument("--start-from", type=_text, help="invoice lines to copy into the table if it is new")
+
+
+def _compact(command: ArgumentParser) -> None:
+    _require(command, "--input", "the invoice lines")
+    _require(command, "--table", "the compacted table")
+    command.add_argument("--max-rows-per-file", type=_number(minimum=1), default=ROWS_PER_FILE)
+
+
+def _replay(command: ArgumentParser) -> None:
+    _require(command, "--table", "the stored log")
+    _require(command, "--topic", _TOPIC)
+    command.add_argument("--kind", choices=list(commands.REPLAYS), required=True, help="what the log holds")
+
+
+def _replay_archive(command: ArgumentParser) -> None:
+    _require(command, "--archive", "the folder that 'maintain archive' writes")
+    _require(command, "--source", "the name of the archived topic")
+    _require(command, "--topic", _TOPIC)
+    command.add_argument("--first-day", type=date.fromisoformat, help="the first UTC day of arrival, as yyyy-MM-dd")
+    command.add_argument("--last-day", type=date.fromisoformat, help="the last UTC day of arrival, as yyyy-MM-dd")
+
+
+def _count_windows(command: ArgumentParser) -> None:
+    _require(command, "--topic", _TOPIC)
+    command.add_argument("--window-seconds", dest="window", type=_number(1, SECOND), required=True)
+    command.add_argument("--disorder-seconds", dest="disorder", type=_number(0, SECOND), required=True)
+    command.add_argument("--lateness-seconds", dest="lateness", type=_number(0, SECOND), required=True)
+    command.add_argument("--emit", choices=("firings", "final", "dropped"), default="firings", help="what to write")
+    command.add_argument("--counts", type=_text, help="with firings, also keep a table of every window's count")
+    command.add_argument("--print", action="store_true", help="with firings, also print them")
+    _add_stream_settings(command)
 
 
-def _add_invoice_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    exports, table, quarantine = "a CSV file or a folder of them", "the Parquet table", "where invalid input is set aside"
+def _user_stats(command: ArgumentParser) -> None:
+    _add_value_topics(command)
+    command.add_argument("--emit-interval-ms", dest="interval", type=_number(1, MILLISECOND), required=True)
+    command.add_argument("--clock", choices=("broker", "wall"), default="broker", help="what drives expiry and reports")
+    command.add_argument("--print", action="store_true", help="also print the rows")
+    command.add_argument("--finish", action="store_true", help="when the job stops, let the timers run out")
+    _add_stream_settings(command, explicit=True)
 
-    publish = command(commands.publish_invoices, input=exports, topic=_TOPIC, quarantine=quarantine)
-    route = command(
-        commands.route_invoices, input=exports, topic=_TOPIC, output=table, checkpoint="its folder", quarantine=quarantine
+
+def _block_over_limit(command: ArgumentParser) -> None:
+    _add_value_topics(command)
+    command.add_argument("--limit", type=float, required=True, help="the greatest allowed sum of live values")
+    _add_stream_settings(command)
+
+
+def _maintain(command: ArgumentParser) -> None:
+    command.add_argument("table", choices=list(commands.MAINTAINED), metavar="TABLE", help="one of: %(choices)s")
+    command.add_argument("--topics", type=_text, nargs="+", required=True, help=f"each {_TOPIC}; events before rules")
+    _add_stream_settings(command)
+
+
+def _export(command: ArgumentParser) -> None:
+    command.add_argument("table", choices=list(commands.MAINTAINED), metavar="TABLE", help="one of: %(choices)s")
+    _require(command, "--output", "the output folder given to 'maintain'")
+    _require(command, "--checkpoint", "the checkpoint folder given to 'maintain'")
+    _require(command, "--to", "a new Parquet folder")
+
+
+def _run_plan(command: ArgumentParser) -> None:
+    command.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="one of: %(choices)s")
+    _require(command, "--data", "the data folder, with one <table>.parquet per table")
+    command.add_argument("--output", type=_text, help="write the result to this new Parquet folder instead of showing")
+
+
+def _add_exports(command: ArgumentParser) -> None:
+    _require(command, "--input", "a CSV file or a folder of them")
+    command.add_argument(
+        "--single-line", action="store_true", help="no cell holds a line break, so large files can be read in parallel"
     )
-    avro = command(commands.ingest_avro, topic=_TOPIC, output=table, quarantine=quarantine)
-    merge = command(commands.merge_exports, input=exports, table=table, quarantine=quarantine)
-    merge.add_argument("--start-from", type=_text, help="invoice lines to copy into the table if it is new")
-    _add_run_settings(avro)
-    for sub in (publish, route):
-        sub.add_argument("--format", choices=INVOICE_FORMATS, required=True)
-    for sub in (publish, route, avro, merge):
-        sub.add_argument("--strict", action="store_true", help="stop at invalid input instead of setting it aside")
-
-    sql = command(commands.ingest_json, topic=_TOPIC, output=table)
-    sql.add_argument("--sql", type=_text, help="an INSERT INTO invoice_table SELECT ... FROM invoice_stream")
-    sql.add_argument("--map-description", type=_text, metavar="MODULE:FUNCTION", help="a function from text to text")
-    _add_run_settings(sql, required=True)
-
-    verify = command(commands.verify, table=table)
-    verify.add_argument("--rows", type=_number(minimum=0), default=PREVIEW_ROWS, help="size of the preview")
-
-    compact = command(commands.compact, input="the invoice lines", table="the compacted table")
-    compact.add_argument("--max-rows-per-file", type=_number(minimum=1), default=ROWS_PER_FILE)
-
-
-def _add_event_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    output = "the output folder"
-
-    replay = command(commands.replay, table="the stored log", topic=_TOPIC)
-    replay.add_argument("--kind", choices=list(commands.REPLAYS), required=True)
-
-    windows = command(commands.count_windows, topic=_TOPIC, output=output)
-    for name, minimum in (("window", 1), ("disorder", 0), ("lateness", 0)):
-        windows.add_argument(f"--{name}-seconds", dest=name, type=_number(minimum, SECOND), required=True)
-    windows.add_argument("--emit", choices=("firings", "final", "dropped"), default="firings")
-    windows.add_argument("--counts", type=_text, help="with firings, also keep a table of every window's count")
-    windows.add_argument("--print", action="store_true", help="with firings, also print them")
-    _add_run_settings(windows)
-
-    stats = command(commands.user_stats, events_topic=_TOPIC, rules_topic=_TOPIC, output=output)
-    stats.add_argument("--emit-interval-ms", dest="interval", type=_number(1, MILLISECOND), required=True)
-    stats.add_argument("--clock", choices=("broker", "wall"), default="broker")
-    stats.add_argument("--print", action="store_true", help="also print the rows")
-    stats.add_argument("--finish", action="store_true", help="when the job stops, let the timers run out")
-    _add_run_settings(stats, required=True)
-
-    limit = command(commands.block_over_limit, events_topic=_TOPIC, rules_topic=_TOPIC, output=output)
-    limit.add_argument("--limit", type=float, required=True, help="the greatest allowed sum of live values")
-    _add_run_settings(limit)
-    for sub in (stats, limit):
-        sub.add_argument("--lifetime-seconds", dest="lifetime", type=_number(1, SECOND), default=VALUE_LIFETIME)
-
-    maintain = command(commands.maintain, output=output)
-    maintain.add_argument("table", choices=list(commands.MAINTAINED), metavar="TABLE", help="one of: %(choices)s")
-    maintain.add_argument("--topics", type=_text, nargs="+", required=True, help=f"each {_TOPIC}; events before rules")
-    _add_run_settings(maintain)
-
-
-def _add_run_settings(sub: argparse.ArgumentParser, required: bool = False) -> None:
-    group = sub.add_argument_group("running")
+    _add_quarantine(command)
+
+
+def _add_quarantine(command: ArgumentParser) -> None:
+    _require(command, "--quarantine", "where invalid input is set aside")
+    command.add_argument("--strict", action="store_true", help="stop at invalid input instead of setting it aside")
+
+
+def _add_value_topics(command: ArgumentParser) -> None:
+    _require(command, "--events-topic", _TOPIC)
+    _require(command, "--rules-topic", _TOPIC)
+    command.add_argument("--lifetime-seconds", dest="lifetime", type=_number(1, SECOND), default=VALUE_LIFETIME)
+
+
+def _add_stream_settings(command: ArgumentParser, explicit: bool = False) -> None:
+    """The settings of every streaming job. With ``explicit``, its name and interval have no default."""
+    _require(command, "--output", "the output folder")
+    group = command.add_argument_group("running")
     group.add_argument("--checkpoint", type=_text, required=True, help="the folder for offsets and state")
-    group.add_argument("--name", type=_text, required=required, help="the job's name in logs and metrics")
+    group.add_argument("--name", type=_text, required=explicit, help="the job's name in logs and metrics")
     group.add_argument(
-        "--checkpoint-interval-ms", type=_number(minimum=1), required=required, default=RunSettings.interval_ms
+        "--checkpoint-interval-ms", type=_number(minimum=1), required=explicit, default=RunSettings.interval_ms
     )
     group.add_argument("--drain", action="store_true", help="process what is there and end; else run until a signal")
     group.add_argument("--from-savepoint", type=_text, help="resume from this savepoint into a new checkpoint folder")
     group.add_argument("--savepoint-to", type=_text, help="when the job stops, keep a savepoint in this new folder")
 
 
+def _require(command: ArgumentParser, option: str, meaning: str) -> None:
+    command.add_argument(option, type=_text, required=True, help=meaning)
+
+
 def _text(value: str) -> str:
     if not value.strip():
-        raise argparse.ArgumentTypeError("must not be blank")
+        raise ArgumentTypeError("must not be blank")
     return value
 
 
+def _assignment(value: str) -> tuple[str, str]:
+    key, equals, setting = value.partition("=")
+    if not key or not equals:
+        raise ArgumentTypeError(f"{value!r} is not of the form KEY=VALUE")
+    return key, setting
+
+
 def _number(minimum: int, unit: int = 1) -> Callable[[str], int]:
     """A parser for a number of ``unit``, which must come to a whole number of at least ``minimum``."""
 
@@ -143,6 +226,6 @@ def _number(minimum: int, unit: int = 1) -> Callable[[str], int]:
         except ArithmeticError:
             pass
         kind = "number" if unit > 1 else "whole number"
-        raise argparse.ArgumentTypeError(f"{value!r} is not a {'positive' if minimum else 'non-negative'} {kind}")
+        raise ArgumentTypeError(f"{value!r} is not a {'positive' if minimum else 'non-negative'} {kind}")
 
     return parse

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pkgutil
 import signal
 from argparse import Namespace
+from collections.abc import Callable
 from threading import Event
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tillstream.operators.lateness import WindowPolicy
 from tillstream.operators.timers import ReportPolicy
 from tillstream.plans.catalog import all_plans
 from tillstream.sources.csv_exports import read_exports
+from tillstream.sources.folders import Folder
 from tillstream.sources.parquet import read_parquet
 from tillstream.sources.tables import AppendTable
 from tillstream.sources.topics import open_topic
@@ -31,31 +34,38 @@ from tillstream.streaming.user_stats import UserStatsJob, WallClockUserStatsJob
 from tillstream.streaming.windows import FinalWindowJob, LateEventJob, WindowCountJob
 
 
+class Maintained(NamedTuple):
+    """A table that ``maintain`` can keep: its job, how many topics that reads (None: any), and their decoder."""
+
+    job: Callable[[SparkSession, str, RunSettings], StreamJob]
+    topics: int | None
+    decode: Callable[..., DataFrame]
+
+
 def _values_and_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
     return events_and_rules(value_events(values), block_rules(rules))
 
 
 REPLAYS = {"activity": messages.activity_messages, "values": messages.value_messages, "rules": messages.rule_messages}
 
-# For each table that ``maintain`` can keep: its job, how many topics it reads (None: any), and their decoder.
 MAINTAINED = {
-    "archive": (ArchiveJob, None, union_all),
-    "latest-per-key": (current_tables.LatestPerKeyJob, 1, union_all),
-    "invoice-totals": (current_tables.InvoiceTotalsJob, 1, invoice_lines),
-    "unique-events": (current_tables.DeduplicationJob, 1, activity_events),
-    "window-counts": (current_tables.WindowUpdatesJob, 1, activity_events),
-    "window-users": (current_tables.WindowUsersJob, 1, activity_events),
-    "sessions": (SessionJob, 1, activity_events),
-    "checkout-matches": (CheckoutMatchJob, 1, activity_events),
-    "blocked-users": (current_tables.BlockRegistryJob, 1, block_rules),
-    "user-totals": (current_tables.UserTotalsJob, 2, _values_and_rules),
-    "unblocked-totals": (UnblockedTotalsJob, 2, _values_and_rules),
+    "archive": Maintained(ArchiveJob, None, union_all),
+    "latest-per-key": Maintained(current_tables.LatestPerKeyJob, 1, union_all),
+    "invoice-totals": Maintained(current_tables.InvoiceTotalsJob, 1, invoice_lines),
+    "unique-events": Maintained(current_tables.DeduplicationJob, 1, activity_events),
+    "window-counts": Maintained(current_tables.WindowUpdatesJob, 1, activity_events),
+    "window-users": Maintained(current_tables.WindowUsersJob, 1, activity_events),
+    "sessions": Maintained(SessionJob, 1, activity_events),
+    "checkout-matches": Maintained(CheckoutMatchJob, 1, activity_events),
+    "blocked-users": Maintained(current_tables.BlockRegistryJob, 1, block_rules),
+    "user-totals": Maintained(current_tables.UserTotalsJob, 2, _values_and_rules),
+    "unblocked-totals": Maintained(UnblockedTotalsJob, 2, _values_and_rules),
 }
 
 
 def publish_invoices(spark: SparkSession, args: Namespace) -> None:
     """Publish the lines of CSV exports to a topic as keyed Avro or JSON messages."""
-    records, topic = read_exports(spark, args.input), open_topic(spark, args.topic)
+    records, topic = read_exports(spark, args.input, args.single_line), open_topic(spark, args.topic)
     invoice_routes.publish_exports(records, topic, args.format, args.quarantine, args.strict)
 
 
@@ -74,7 +84,7 @@ def ingest_json(spark: SparkSession, args: Namespace) -> None:
 
 def route_invoices(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV exports, drain the topic into a Parquet table, and check that table."""
-    records, topic = read_exports(spark, args.input), open_topic(spark, args.topic)
+    records, topic = read_exports(spark, args.input, args.single_line), open_topic(spark, args.topic)
     invoice_routes.run_route(records, topic, args.format, args.output, args.checkpoint, args.quarantine, args.strict)
 
 
@@ -85,7 +95,8 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 def merge_exports(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV exports into an invoice table, replacing the invoices that were exported again."""
-    exported = invoice_routes.screen_exports(read_exports(spark, args.input), args.quarantine, args.strict)
+    records = read_exports(spark, args.input, args.single_line)
+    exported = invoice_routes.screen_exports(records, args.quarantine, args.strict)
     stored = read_parquet(spark, args.start_from) if args.start_from else None
     table_upkeep.merge_exports(table_upkeep.invoice_table(spark, args.table, stored), exported)
 
@@ -100,6 +111,13 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     open_topic(spark, args.topic).publish(REPLAYS[args.kind](read_parquet(spark, args.table)))
 
 
+def replay_archive(spark: SparkSession, args: Namespace) -> None:
+    """Publish the archived messages of one topic again, byte for byte and in their order of arrival."""
+    archive = read_parquet(spark, args.archive)
+    chosen = messages.archived_messages(archive, args.source, args.first_day, args.last_day)
+    open_topic(spark, args.topic).publish(chosen)
+
+
 def count_windows(spark: SparkSession, args: Namespace) -> None:
     """Count user events per event-time window, with a watermark and an allowed lateness."""
     common = (spark, args.output, _run_settings(args), WindowPolicy(args.window, args.disorder, args.lateness))
@@ -128,11 +146,18 @@ def block_over_limit(spark: SparkSession, args: Namespace) -> None:
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the derived tables current from topics."""
-    job_class, topic_count, decode = MAINTAINED[args.table]
-    if topic_count not in (None, len(args.topics)):
-        raise ValueError(f"The table {args.table} is made from {topic_count} topic(s), not {len(args.topics)}.")
-    job = job_class(spark, args.output, _run_settings(args))
-    _run(job, decode(*(_messages(job, address) for address in args.topics)), args)
+    table = MAINTAINED[args.table]
+    if table.topics not in (None, len(args.topics)):
+        raise ValueError(f"The table {args.table} is made from {table.topics} topic(s), not {len(args.topics)}.")
+    job = table.job(spark, args.output, _run_settings(args))
+    _run(job, table.decode(*(_messages(job, address) for address in args.topics)), args)
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a maintained table as plain Parquet, for readers that know nothing of its changes."""
+    Folder(spark, args.output).require(f"{args.table} table")
+    job = MAINTAINED[args.table].job(spark, args.output, RunSettings(args.checkpoint))
+    job.result().write.parquet(args.to)
 
 
 def run_plan(spark: SparkSession, args: Namespace) -> None:

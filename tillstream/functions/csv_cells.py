@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ENCODING = "ISO-8859-1"
 
+# Options that make Spark's CSV reader and writer follow this dialect.
+DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # Cell texts that stand for a missing value, quoted or not.
 MISSING_CELLS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
@@ -16,13 +19,18 @@ _PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 
 def is_well_quoted(record: Column) -> Column:
     """False if a quote is left open, text follows a closing quote, or a bare cell holds one or a line break."""
-    return record.rlike(rf"\A(?>{_CELL})(?:,(?>{_CELL}))*+\z")
+    return _is_plain(record) | record.rlike(rf"\A(?>{_CELL})(?:,(?>{_CELL}))*+\z")
 
 
 def split_cells(record: Column) -> Column:
     """The cells of a well-quoted record, still in their quotes; null for any other record."""
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
-    return F.when(is_well_quoted(record), cells)
+    return F.when(_is_plain(record), F.split(record, ",")).when(is_well_quoted(record), cells)
+
+
+def join_cells(*cells: Column | str) -> Column:
+    """The record that holds these cells."""
+    return F.to_csv(F.struct(*cells), DIALECT)
 
 
 def unquote(cell: Column) -> Column:
@@ -44,3 +52,8 @@ def is_plain_decimal(cell: Column) -> Column:
 def whole_part(cell: Column) -> Column:
     """A plain decimal cut toward zero, or null if that does not fit 32 bits."""
     return F.substring_index(cell, ".", 1).try_cast("int")
+
+
+def _is_plain(record: Column) -> Column:
+    """Most records have no quote or line break, and need none of the costly patterns."""
+    return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))

@@ -7,7 +7,7 @@ from there. The JSON type of a field is looked up only in the few rows where its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ _SIGNED_DIGITS = r"\A[+-]?\d+\z"
 _NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _SCIENTIFIC = r"\A-?\d\.\d+E(?:-4|[7-9]|1[0-5])\z"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def json_payload(**fields: Column) -> Column:
@@ -46,25 +47,25 @@ def field_types(payload: Column) -> Column:
     # Once parsed, "1" and 1 have the same text. A letter put before every string keeps them apart.
     tagged = F.regexp_replace(_utf8(payload), _STRING, '"s$1"')
     entries = F.reverse(F.map_entries(_only_object(tagged, "map<string, string>")))
-    return F.transform(F.array(entries), _types_of_first_entries)[0]
+    return _once(entries, _types_of_first_entries)
 
 
 def is_ambiguous(text: Column, kind: str) -> Column:
     """Whether converting a field's text to ``kind`` (string, int or double) depends on its JSON type."""
     if kind == "int":
-        return ~text.rlike(_SIGNED_DIGITS)
-    return text.isin("true", "false") if kind == "double" else text.rlike(_SCIENTIFIC)
+        return ~_is_signed_digits(text)
+    return text.isin("true", "false") if kind == "double" else _is_scientific(text)
 
 
 def to_text(text: Column, json_type: Column) -> Column:
     """The text of any value. The parser writes a number like 104002175.0 with an exponent; this undoes that."""
     plain = F.regexp_replace(text.try_cast("decimal(38, 21)").cast("string"), r"(?<=\d)0+\z", "")
-    return F.when(json_type == "number", F.when(text.rlike(_SCIENTIFIC), plain).otherwise(text)).otherwise(text)
+    return F.when(json_type.eqNullSafe("number") & _is_scientific(text), plain).otherwise(text)
 
 
 def to_integer(text: Column, json_type: Column, booleans: bool) -> Column:
     """A 32-bit integer from a number (cut toward zero) or a string of digits, else null."""
-    converted = F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("int")).when(
+    converted = F.when(_is_signed_digits(text), text.try_cast("int")).when(
         text.rlike(_NUMBER), F.when(json_type == "number", text.try_cast("double").try_cast("int"))
     )
     return converted.otherwise(_boolean_digit(text, json_type)) if booleans else converted
@@ -77,6 +78,15 @@ def to_number(text: Column, json_type: Column, booleans: bool) -> Column:
     return converted.otherwise(_boolean_digit(text, json_type)) if booleans else converted
 
 
+def _is_signed_digits(text: Column) -> Column:
+    # Here and below, a cheap test spares nearly every row the pattern.
+    return text.try_cast("int").cast("string").eqNullSafe(text) | text.rlike(_SIGNED_DIGITS)
+
+
+def _is_scientific(text: Column) -> Column:
+    return text.contains("E") & text.rlike(_SCIENTIFIC)
+
+
 def _boolean_digit(text: Column, json_type: Column) -> Column:
     return F.when(text.isin("true", "false"), F.when(json_type == "boolean", (text == "true").cast("int")))
 
@@ -94,21 +104,19 @@ def _only_object(text: Column, shape: str) -> Column:
         whole = result["unparsed"].isNull() & (F.size(result["wrapped"]) == 2)
         return F.when(whole, F.get(result["wrapped"], 0))
 
-    return F.transform(F.array(parsed), unwrap)[0]
+    return _once(parsed, unwrap)
 
 
 def _types_of_first_entries(entries: Column) -> Column:
     def typed(tagged_name: Column) -> Column:
         position = F.array_position(entries["key"], tagged_name).cast("int")
-        first = F.substring(F.element_at(entries, position)["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(tagged_name, F.lit(2)), json_type)
+        first = F.substring(F.coalesce(F.element_at(entries, position)["value"], F.lit("null")), 1, 1)
+        types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
+        return F.struct(F.substr(tagged_name, F.lit(2)), F.coalesce(types[first], F.lit("number")))
 
     return F.map_from_entries(F.transform(F.array_distinct(entries["key"]), typed))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

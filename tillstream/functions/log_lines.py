@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import iso_text
 
 # The line formats, and the words that stand in for a missing text and for a watermark before 1970.
-FIRING_LINE = "window_start=%s window_end=%s total_messages=%d watermark=%s"
-EVENT_LINE = "event userId=%d eventType=%s value=%.2f valuesCount=%d currentSum=%.2f timestamp=%s"
-IGNORED_LINE = "ignored_event userId=%d eventType=%s value=%.2f reason=blocked timestamp=%s"
-RULE_LINE = "rule blockedUser=%d action=blocked_forever"
-TICK_LINE = "userId=%d valuesCount=%d currentSum=%.2f"
+FIRING_LINE = "window_start={} window_end={} total_messages={} watermark={}"
+EVENT_LINE = "event userId={} eventType={} value={} valuesCount={} currentSum={} timestamp={}"
+IGNORED_LINE = "ignored_event userId={} eventType={} value={} reason=blocked timestamp={}"
+RULE_LINE = "rule blockedUser={} action=blocked_forever"
+TICK_LINE = "userId={} valuesCount={} currentSum={}"
 NO_TEXT = "None"
 NO_WATERMARK = "MIN_WATERMARK"
 
@@ -20,24 +20,42 @@ NO_WATERMARK = "MIN_WATERMARK"
 def firing_line() -> Column:
     """The line of a row with window_start, window_end, total_messages and watermark."""
     watermark = F.when(F.unix_micros("watermark") >= 0, iso_text("watermark")).otherwise(NO_WATERMARK)
-    return F.format_string(
-        FIRING_LINE, iso_text("window_start"), iso_text("window_end"), "total_messages", watermark
-    )
+    return _fill(FIRING_LINE, iso_text("window_start"), iso_text("window_end"), F.col("total_messages"), watermark)
 
 
 def tick_line() -> Column:
     """The line of a periodic report with user_id, values_count and current_sum."""
-    return F.format_string(TICK_LINE, "user_id", "values_count", "current_sum")
+    return _fill(TICK_LINE, F.col("user_id"), F.col("values_count"), two_decimals(F.col("current_sum")))
 
 
 def user_stats_line() -> Column:
     """The line of a user-statistics row of any kind."""
-    kind = F.col("kind")
-    event = ("user_id", F.coalesce("event_type", F.lit(NO_TEXT)), "amount")
+    kind, user = F.col("kind"), F.col("user_id")
+    event = (user, F.coalesce("event_type", F.lit(NO_TEXT)), two_decimals(F.col("amount")))
+    totals = (F.col("values_count"), two_decimals(F.col("current_sum")))
     sent_at = F.coalesce("event_time", F.lit(NO_TEXT))
     return (
-        F.when(kind == "event", F.format_string(EVENT_LINE, *event, "values_count", "current_sum", sent_at))
-        .when(kind == "ignored_event", F.format_string(IGNORED_LINE, *event, sent_at))
-        .when(kind == "rule", F.format_string(RULE_LINE, "user_id"))
-        .otherwise(tick_line())
+        F.when(kind == "event", _fill(EVENT_LINE, *event, *totals, sent_at))
+        .when(kind == "ignored_event", _fill(IGNORED_LINE, *event, sent_at))
+        .when(kind == "rule", _fill(RULE_LINE, user))
+        .otherwise(_fill(TICK_LINE, user, *totals))
     )
+
+
+def two_decimals(number: Column) -> Column:
+    """A double as plain text with two decimals.
+
+    ``format_string`` costs more than all the rest of a line, so everyday amounts are written from their cents.
+    """
+    cents = F.rint(number * 100).cast("bigint")
+    everyday = _fill("{}.{}", F.floor(cents / 100), F.lpad((cents % 100).cast("string"), 2, "0"))
+    return F.when((number > 0) & (number < 1e9), everyday).otherwise(F.format_string("%.2f", number))
+
+
+def _fill(template: str, *values: Column) -> Column:
+    """``template`` with each ``{}`` replaced by the next value."""
+    first, *texts = template.split("{}")
+    parts = [F.lit(first)]
+    for value, text in zip(values, texts, strict=True):
+        parts += [value.cast("string"), F.lit(text)]
+    return F.concat(*parts)

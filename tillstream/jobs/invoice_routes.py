@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import materialize
 from tillstream.operators.decoding import invoice_lines
 from tillstream.operators.invoices import rejected_records, valid_lines, validate_records
 from tillstream.operators.messages import invoice_messages
@@ -22,9 +23,9 @@ def screen_exports(records: DataFrame, quarantine: str, strict: bool = False) ->
     """The typed invoice lines of exported records.
 
     Invalid records are appended to ``quarantine`` with their reason. With ``strict`` the first one stops
-    the job instead, before anything is written.
+    the job instead, before anything is published. The exports are read only once.
     """
-    validated = validate_records(records)
+    validated = materialize(validate_records(records))
     rejects = rejected_records(validated)
     if not strict:
         rejects.write.mode("append").parquet(quarantine)
@@ -33,7 +34,9 @@ def screen_exports(records: DataFrame, quarantine: str, strict: bool = False) ->
     return valid_lines(validated)
 
 
-def publish_exports(records: DataFrame, topic: Topic, payload_format: str, quarantine: str, strict: bool = False) -> None:
+def publish_exports(
+    records: DataFrame, topic: Topic, payload_format: str, quarantine: str, strict: bool = False
+) -> None:
     """Publish each valid exported record as a keyed Avro or JSON message."""
     topic.publish(invoice_messages(screen_exports(records, quarantine, strict), payload_format))
 

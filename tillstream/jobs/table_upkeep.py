@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.frames import materialize
 from tillstream.operators.invoices import invoice_month, replace_invoices
-from tillstream.schemas import INVOICE_COLUMNS, STORED_INVOICE
+from tillstream.schemas import STORED_INVOICE
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import KeyedTable, SnapshotTable
 
@@ -26,8 +25,9 @@ def merge_exports(table: SnapshotTable, exported: DataFrame) -> None:
     """Replace the invoices that were exported again and add new ones.
 
     The old contents stay readable until the new are complete, and merging the same lines again changes nothing.
+    ``exported`` is scanned several times, so it should be stored lines rather than a parse of the files.
     """
-    table.replace(replace_invoices(table.read(), materialize(exported.select(*INVOICE_COLUMNS))))
+    table.replace(replace_invoices(table.read(), exported))
 
 
 def compact_invoices(lines: DataFrame, path: str, max_rows_per_file: int = ROWS_PER_FILE) -> SnapshotTable:
@@ -64,11 +64,9 @@ def repair_window_counts(table: KeyedTable, dropped: DataFrame) -> DataFrame:
     streamed = table.read().select("window_start", "streamed_messages")
     corrections = dropped.select("window_start", "window_end", "dropped_messages").where("dropped_messages > 0")
     table.merge(corrections.join(streamed, "window_start", "left").fillna(0))
-    return table.read().selectExpr(
-        "*",
-        "streamed_messages + dropped_messages AS total_messages",
-        "CASE WHEN dropped_messages = 0 THEN 'none' WHEN streamed_messages = 0 THEN 'inserted' ELSE 'updated' END AS repair",
-    )
+    counted, missed = F.col("streamed_messages"), F.col("dropped_messages")
+    repair = F.when(missed == 0, "none").when(counted == 0, "inserted").otherwise("updated")
+    return table.read().withColumns({"total_messages": counted + missed, "repair": repair})
 
 
 def split_by_block(marked: DataFrame, path: str) -> DataFrame:

@@ -24,10 +24,10 @@ def score_users(events: DataFrame, rules: DataFrame, folds: int = 4) -> DataFram
     users = materialize(_user_profiles(events, materialize(blocks_from_rules(rules))))
     fold = F.pmod(F.xxhash64("first_seen", "usable_events"), F.lit(folds))
     active = users.where(F.col("usable_events") > 0)
-    risks = (
-        F.when(fold == held_out, fit_probability(active.where(fold != held_out), _FEATURES, "was_blocked", penalty=0.01))
-        for held_out in range(folds)
-    )
+    risks = []
+    for held_out in range(folds):
+        risk = fit_probability(active.where(fold != held_out), _FEATURES, "was_blocked", penalty=0.01)
+        risks.append(F.when(fold == held_out, risk))
     return users.select("user_id", "was_blocked", "usable_events", F.coalesce(*risks).alias("risk"))
 
 

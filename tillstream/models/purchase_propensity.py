@@ -34,9 +34,9 @@ def score_later_events(events: DataFrame, horizon: int = 5 * MINUTE, learning_pe
     first, last = (bound or 0 for bound in events.agg(*(F.unix_micros(f("event_ts")) for f in (F.min, F.max))).first())
     cut = first + (last - first) * learning_percent // 100
     features = _features()
-    label = F.coalesce(F.col("next_purchase") - F.col("at") <= horizon, F.lit(False))
+    label = F.coalesce(F.col("next_purchase") - F.col("at") <= horizon, F.lit(False)).alias("label")
     examples = materialize(
-        _with_history(events).select("record_id", "user_id", "at", label.alias("label"), *map(Column.alias, features.values(), features))
+        _with_history(events).withColumns(features).select("record_id", "user_id", "at", label, *features)
     )
     score = fit_probability(examples.where(F.col("at") <= cut - horizon), list(features), "label", penalty=0.002)
     scored = examples.where((F.col("at") > cut) & (F.col("at") <= last - horizon))

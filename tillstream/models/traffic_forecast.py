@@ -31,30 +31,16 @@ def backtest(events: DataFrame, test_minutes: int = 60) -> DataFrame:
     first, last = (bound or 0 for bound in counts.agg(F.min("minute"), F.max("minute")).first())
     start = last - test_minutes + 1
 
-    # Every count is handed to its own minute (lag 0) and to those that look back on it.
-    lag = F.col("lag")
-    lagged = counts.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(MEMORY)))).withColumn("minute", minute + lag)
-    now, earlier = F.when(lag == 0, F.col("count")), F.when(lag > 0, F.col("count"))
-
-    def level(decay: float) -> Column:
-        weights = (1 - F.pow(F.lit(decay), F.least(minute - first, F.lit(MEMORY)))) / (1 - decay)
-        return F.try_divide(sum_or_zero(earlier * F.pow(F.lit(decay), lag - 1)), weights)
-
-    # Errors are compared on a square-root scale, where busy and quiet minutes are about equally noisy.
-    errors = (F.abs(F.sqrt(level(decay)) - F.sqrt(sum_or_zero(now))).alias(f"error_{i}") for i, decay in enumerate(DECAYS))
-    per_minute = lagged.where(minute < start).groupBy("minute").agg(*errors).drop("minute")
-    _, decay = min(zip(per_minute.agg(*map(sum_or_zero, per_minute.columns)).first(), DECAYS))
-
+    lagged = _lagged(counts)
+    decay = _best_decay(lagged.where(minute < start), first)
     tested = lagged.where(minute.between(start, last))
-    overall = tested.groupBy("minute").agg(level(decay).alias("level"), F.sum(earlier).alias("recent_total"))
-    per_type = tested.groupBy("minute", "event_type").agg(F.sum(now).alias("total_messages"), F.sum(earlier).alias("recent"))
-    learned = counts.where(minute < start)
-    usual_share = F.col("learned") / learned.agg(F.sum("count")).scalar()
-    share = (F.col("recent") + SHARE_PRIOR_EVENTS * usual_share) / (F.col("recent_total") + SHARE_PRIOR_EVENTS)
+    overall = tested.groupBy("minute").agg(_level(decay, first).alias("level"), F.sum("earlier").alias("recent_total"))
+    per_type = tested.groupBy("minute", "event_type").agg(
+        F.sum("own").alias("total_messages"), F.sum("earlier").alias("recent")
+    )
+    share = (F.col("recent") + SHARE_PRIOR_EVENTS * F.col("usual_share")) / (F.col("recent_total") + SHARE_PRIOR_EVENTS)
     return (
-        learned.where(F.col("event_type").isNotNull())
-        .groupBy("event_type")
-        .agg(F.sum("count").alias("learned"))
+        _usual_shares(counts.where(minute < start))
         .withColumn("minute", F.explode(F.sequence(F.lit(start), F.lit(last)).cast("array<bigint>")))
         .join(per_type, ["minute", "event_type"], "left")
         .join(overall, "minute", "left")
@@ -68,5 +54,36 @@ def backtest(events: DataFrame, test_minutes: int = 60) -> DataFrame:
     )
 
 
+def _lagged(counts: DataFrame) -> DataFrame:
+    """Hand every count to its ``own`` minute, and as an ``earlier`` one to the minutes that look back on it."""
+    lag, count = F.col("lag"), F.col("count")
+    return counts.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(MEMORY)))).withColumns(
+        {"minute": F.col("minute") + lag, "own": F.when(lag == 0, count), "earlier": F.when(lag > 0, count)}
+    )
+
+
+def _level(decay: float, first_minute: int) -> Column:
+    """The aggregate that gives a minute's smoothed count from its rows of :func:`_lagged`."""
+    minutes_seen = F.least(F.col("minute") - first_minute, F.lit(MEMORY))
+    total_weight = (1 - F.pow(F.lit(decay), minutes_seen)) / (1 - decay)
+    return F.try_divide(sum_or_zero(F.col("earlier") * F.pow(F.lit(decay), F.col("lag") - 1)), total_weight)
+
+
+def _best_decay(lagged: DataFrame, first_minute: int) -> float:
+    """The decay with the least error, on a square-root scale where busy and quiet minutes are equally noisy."""
+    errors = (
+        F.abs(F.sqrt(_level(decay, first_minute)) - F.sqrt(sum_or_zero("own"))).alias(f"error_{number}")
+        for number, decay in enumerate(DECAYS)
+    )
+    per_minute = lagged.groupBy("minute").agg(*errors).drop("minute")
+    totals = per_minute.agg(*map(sum_or_zero, per_minute.columns)).first()
+    return min(zip(totals, DECAYS))[1]
+
+
+def _usual_shares(counts: DataFrame) -> DataFrame:
+    per_type = counts.where(F.col("event_type").isNotNull()).groupBy("event_type").agg(F.sum("count").alias("events"))
+    return per_type.select("event_type", (F.col("events") / counts.agg(F.sum("count")).scalar()).alias("usual_share"))
+
+
 def _poisson_median(rate: Column) -> Column:
     return F.floor(rate + 0.32).cast("double")

@@ -42,6 +42,12 @@ RULE_PAYLOAD = (JsonField("blockedUser", "blocked_user", "int"),)
 INVOICE_PAYLOAD = tuple(JsonField(field.column, field.column, field.type) for field in INVOICE_FIELDS)
 
 
+def user_column(payload: Sequence[JsonField]) -> str:
+    """The column that names the user of an event or rule, and should be its message key: its only integer."""
+    (column,) = (field.column for field in payload if field.type == "int")
+    return column
+
+
 def decode_tolerant(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
     """Messages that hold a JSON object, with its fields; absent or unusable fields are null."""
     columns = [field.column for field in payload]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillstream.frames import evaluate_once, literal_rows, union_all
-from tillstream.functions.csv_cells import is_plain_decimal, null_if_missing, whole_part
+from tillstream.functions.csv_cells import is_plain_decimal, join_cells, null_if_missing, whole_part
 from tillstream.functions.numbers import is_finite, sum_or_zero
 from tillstream.functions.times import parse_shop_time
 from tillstream.operators.skew import join_lookup
@@ -21,10 +21,10 @@ def validate_records(records: DataFrame) -> DataFrame:
     """Type the text cells of exported records, and add the ``reason`` why a record is no invoice line.
 
     The reason is null for a valid record, else the first that applies of bad_shape, missing_cell,
-    bad_number and out_of_range. Nothing is trimmed, and the invoice date stays text.
+    bad_number and out_of_range. Only a record with a reason keeps its ``record_text``. Nothing is trimmed,
+    and the invoice date stays text.
     """
     cell = {field: F.col(f"_{field.column}") for field in INVOICE_FIELDS}
-    convert = {"string": lambda text: text, "int": whole_part, "double": lambda text: text.try_cast("double")}
     faults = {
         "bad_shape": [~F.col("well_shaped")],
         "missing_cell": [text.isNull() for field, text in cell.items() if not field.optional],
@@ -33,12 +33,19 @@ def validate_records(records: DataFrame) -> DataFrame:
             text.isNotNull() & whole_part(text).isNull() for field, text in cell.items() if field.type == "int"
         ],
     }
-    columns = {field.column: convert[field.type](text) for field, text in cell.items()}
-    columns["reason"] = F.coalesce(*(F.when(reduce(or_, checks), reason) for reason, checks in faults.items()))
-    kept = [column for column in records.columns if column not in (*INVOICE_COLUMNS, "well_shaped")]
-    cells = (null_if_missing(F.col(column)).alias(f"_{column}") for column in INVOICE_COLUMNS)
-    typed = records.select(*kept, "well_shaped", *cells).withColumns(columns).select(*kept, *columns)
-    return evaluate_once(typed, list(columns))
+    reason = F.coalesce(*(F.when(reduce(or_, checks), fault) for fault, checks in faults.items()))
+    present = records.withColumns({f"_{column}": null_if_missing(F.col(column)) for column in INVOICE_COLUMNS})
+    judged = evaluate_once(present.withColumn("reason", reason), ["reason"])
+
+    convert = {"string": lambda text: text, "int": whole_part, "double": lambda text: text.try_cast("double")}
+    origin = [column for column in records.columns if column not in (*INVOICE_COLUMNS, "well_shaped", "record_text")]
+    record_text = F.when(F.col("reason").isNotNull(), F.coalesce("record_text", join_cells(*INVOICE_COLUMNS)))
+    return judged.select(
+        *origin,
+        record_text.alias("record_text"),
+        *(convert[field.type](text).alias(field.column) for field, text in cell.items()),
+        "reason",
+    )
 
 
 def valid_lines(validated: DataFrame) -> DataFrame:

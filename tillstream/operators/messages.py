@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,18 @@ def rule_messages(rules: DataFrame) -> DataFrame:
     return _replay(rules, "rule_id", "blocked_user", json_payload(blockedUser=F.col("blocked_user")))
 
 
+def archived_messages(
+    archive: DataFrame, source_table: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """One topic's archived messages, unchanged and in their order of arrival. Only the chosen days are read."""
+    chosen = archive.where(F.col("source_table") == source_table)
+    if first_day:
+        chosen = chosen.where(F.col("broker_date") >= first_day)
+    if last_day:
+        chosen = chosen.where(F.col("broker_date") <= last_day)
+    return chosen.orderBy("broker_ts", "partition_no", "msg_offset").select("msg_key", "msg_value", "broker_ts")
+
+
 def _key(value: Column) -> Column:
     return value.cast("string").cast("binary").alias("msg_key")
 

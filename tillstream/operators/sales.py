@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import materialize, union_all
 from tillstream.functions.numbers import is_finite, sum_or_zero
-from tillstream.functions.times import local_seconds, parse_shop_time
+from tillstream.functions.times import local_seconds, parse_shop_time, utc_date
 from tillstream.operators.skew import Rows, Running, join_lookup, with_running
 
 # 2^14 registers: about 0.8% standard error in at most 8 KB.
@@ -68,6 +68,22 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def day_completeness(lines: DataFrame) -> DataFrame:
+    """For lines with their ``broker_ts``, per invoice day: how many came on a later UTC day, and how much later."""
+    days_late = F.datediff(utc_date("broker_ts"), "invoice_day")
+    return (
+        lines.withColumn("invoice_day", invoice_day())
+        .where(F.col("invoice_day").isNotNull())
+        .groupBy("invoice_day")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(days_late > 0).alias("late_lines"),
+            sum_or_zero(F.when(days_late > 0, line_amount())).alias("late_amount"),
+            F.greatest(F.max(days_late), F.lit(0)).alias("complete_after_days"),
+        )
+    )
+
+
 def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
     """The products with most units sold in each country, under their most frequent description anywhere."""
     kept = sales(lines).where("country IS NOT NULL AND stock_code IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Checks on raw topics: offsets, keys, payload fields and disorder.
+"""Checks on raw topics: offsets, resends, keys, payload fields, disorder and delivery.
 
 Except where noted, the messages carry a ``source_table`` column that names their topic.
 """
@@ -11,11 +11,11 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.frames import materialize
+from tillstream.frames import materialize, union_all
 from tillstream.functions.json_values import field_types
 from tillstream.functions.numbers import sum_or_zero
-from tillstream.functions.times import MILLISECOND
-from tillstream.operators.decoding import ACTIVITY_PAYLOAD, JsonField, decode_strict
+from tillstream.functions.times import MILLISECOND, elapsed_millis
+from tillstream.operators.decoding import ACTIVITY_PAYLOAD, JsonField, decode_strict, user_column
 from tillstream.operators.skew import Rows, Running, with_running
 
 
@@ -37,10 +37,46 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def resends(messages: DataFrame) -> DataFrame:
+    """Per topic: distinct non-empty ``payloads``, those sent again, the surplus messages and the longest wait.
+
+    Only a digest of each payload is shuffled. The wait, from a payload's first arrival to its last, is how
+    long a deduplication has to remember it.
+    """
+    payloads = (
+        messages.where(F.length("msg_value") > 0)
+        .groupBy("source_table", F.unhex(F.sha2("msg_value", 256)).alias("digest"))
+        .agg(F.count("*").alias("copies"), elapsed_millis(F.min("broker_ts"), F.max("broker_ts")).alias("wait_ms"))
+    )
+    return payloads.groupBy("source_table").agg(
+        F.count("*").alias("payloads"),
+        F.count_if(F.col("copies") > 1).alias("resent_payloads"),
+        F.sum(F.col("copies") - 1).alias("surplus_messages"),
+        F.max("wait_ms").alias("longest_wait_ms"),
+    )
+
+
+def delivery_audit(messages: DataFrame, written: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """For one topic, per partition: whether every message was either ``written`` or ``set_aside``, exactly once.
+
+    ``lost`` counts the messages that were neither, and ``surplus`` the rows that repeat a message or have none.
+    """
+    sides = {"messages": messages, "written": written, "set_aside": set_aside}
+    totals = [sum_or_zero(name).alias(name) for name in sides]
+    marks = (rows.select("partition_no", "msg_offset", F.lit(1).alias(name)) for name, rows in sides.items())
+    balance = F.col("written") + F.col("set_aside") - F.col("messages")
+    return (
+        union_all(*marks)
+        .groupBy("partition_no", "msg_offset")
+        .agg(*totals)
+        .groupBy("partition_no")
+        .agg(*totals, F.count_if(balance < 0).alias("lost"), F.sum(F.greatest(balance, F.lit(0))).alias("surplus"))
+    )
+
+
 def key_mismatches(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
-    """Valid messages whose key is not, byte for byte, the user id that is the payload's integer field."""
-    (user,) = (field.column for field in payload if field.type == "int")
-    expected = F.col(user).cast("string")
+    """Valid messages whose key is not, byte for byte, the user id in their payload."""
+    expected = F.col(user_column(payload)).cast("string")
     return (
         decode_strict(messages, payload)
         .where(~F.col("msg_key").eqNullSafe(expected.cast("binary")))

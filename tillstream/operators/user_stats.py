@@ -1,14 +1,19 @@
-"""The output of the per-user statistics: a row for every event, rule and periodic report."""
+"""The output of the per-user statistics: a row for every event, rule and periodic report.
+
+A block changes nothing before it and silences everything after it. So totals and timers are worked out as
+if there were no rules, and :func:`apply_blocks` comes last.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import materialize, union_all
-from tillstream.operators.blocking import before_block, blocks_from_rules, mark_blocked
+from tillstream.frames import union_all
+from tillstream.operators.blocking import before_block, blocks_from_rules
 from tillstream.operators.lateness import arrival_order
 from tillstream.operators.lifetime import VALUE_LIFETIME, with_live_totals
+from tillstream.operators.skew import join_lookup
 from tillstream.operators.timers import ReportPolicy, ticks, timer_runs
 
 # What comes first at one instant: values from earlier batches, then events, then timers.
@@ -42,30 +47,31 @@ def live_totals(
     )
 
 
-def rule_rows(rules: DataFrame, *extra: Column | str) -> DataFrame:
-    """A row of kind 'rule' for every rule, with its id as ``record_id``."""
-    user, source = F.col("blocked_user").alias("user_id"), F.col("rule_id").alias("record_id")
-    return rules.select(F.lit("rule").alias("kind"), user, source, *extra)
+def apply_blocks(totals: DataFrame, blocks: DataFrame, clock: str) -> DataFrame:
+    """In :func:`live_totals`, make the events after a block 'ignored_event' and drop the reports from it on."""
+    kind, since = F.col("kind"), F.col("blocked_since")
+    is_silenced = (kind == "tick") & since.isNotNull() & (since <= F.col(clock))
+    is_ignored = (kind == "event") & since.isNotNull() & (since < F.col("received_at"))
+    outcome = {
+        "kind": F.when(is_ignored, "ignored_event").otherwise(kind),
+        "values_count": F.when(~is_ignored, F.col("values_count")),
+        "current_sum": F.when(~is_ignored, F.col("current_sum")),
+    }
+    return join_lookup(totals, blocks, ["user_id"]).where(~is_silenced).withColumns(outcome).select(*totals.columns)
 
 
 def event_and_rule_rows(events: DataFrame, rules: DataFrame, lifetime: int = VALUE_LIFETIME) -> DataFrame:
-    """Replay stored events and rules into rows of kind 'event', 'ignored_event' and 'rule'."""
-    # Blocked events come after all accepted ones of their user, so they never add to an accepted one's totals.
-    totals = with_live_totals(events, arrival_order(events), lifetime)
-    accepted = ~F.col("is_blocked")
-    outcome = {
-        "kind": F.when(accepted, "event").otherwise("ignored_event"),
-        "values_count": F.when(accepted, F.col("values_count")),
-        "current_sum": F.when(accepted, F.col("current_sum")),
-    }
-    return union_all(mark_blocked(totals, blocks_from_rules(rules)).withColumns(outcome), rule_rows(rules))
+    """Replay stored events and rules into rows of kind 'event', 'ignored_event' and 'rule'.
+
+    A rule's id is its row's ``record_id``.
+    """
+    event_rows = apply_blocks(live_totals(events, "received_at", lifetime), blocks_from_rules(rules), "received_at")
+    return union_all(event_rows, rules.selectExpr("'rule' AS kind", "blocked_user AS user_id", "rule_id AS record_id"))
 
 
 def periodic_reports(events: DataFrame, rules: DataFrame, policy: ReportPolicy) -> DataFrame:
     """Replay stored events and rules into each user's reports: tick_at, values_count and current_sum."""
-    # A block changes nothing before it and silences all after it, so it can be applied last.
-    due = ticks(timer_runs(events, "received_at", policy), policy)
-    due = materialize(before_block(due, blocks_from_rules(rules), "tick_at"))
+    due = before_block(ticks(timer_runs(events, "received_at", policy), policy), blocks_from_rules(rules), "tick_at")
     values = events.select("user_id", "amount", *arrival_order(events))
     return (
         live_totals(values, "received_at", policy.lifetime, due=due)

@@ -14,7 +14,8 @@ from tillstream.streaming.journeys import CheckoutMatchJob, SessionJob
 def activity_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the events that were sent more than once, keeping the first arrival of each."""
     work = Workspace(spark, "dedup")
-    return DeduplicationJob(spark, work.output, work.settings).run(stream_table(spark, data_dir, "activity_log")).result()
+    events = stream_table(spark, data_dir, "activity_log")
+    return DeduplicationJob(spark, work.output, work.settings).run(events).result()
 
 
 def activity_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ from tillstream.frames import union_all
 from tillstream.jobs.invoice_routes import publish_exports, run_route, screen_exports, verify_table
 from tillstream.operators.decoding import INVOICE_PAYLOAD, decode_tolerant, invoice_lines
 from tillstream.operators.invoices import rejected_records, validate_records
+from tillstream.operators.sales import day_completeness
+from tillstream.operators.topic_health import delivery_audit
 from tillstream.plans.workspace import Feed, Workspace, up_to_midpoint
 from tillstream.schemas import INVOICE, INVOICE_COLUMNS, STORED_INVOICE
 from tillstream.sources.csv_exports import read_exports, restore_exports, split_archived_records
 from tillstream.sources.parquet import read_table, stream_table, table_path
 from tillstream.sources.tables import AppendTable
+from tillstream.sources.topics import key_and_value_hex
 from tillstream.streaming.ingest import AvroInvoiceJob, SqlInsertJob, invoice_sql_job
 from tillstream.streaming.job import RunSettings
 
@@ -32,7 +35,7 @@ def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the exported records that are no invoice lines, with position, reason and original bytes."""
-    records = split_archived_records(read_table(spark, data_dir, "invoice_csv"))
+    records = split_archived_records(read_table(spark, data_dir, "invoice_csv", spread=True))
     rejects = Workspace(spark, "csv-rejects").store("quarantine", rejected_records(validate_records(records)))
     return rejects.select("file_name", "record_no", "reason", "record_text")
 
@@ -57,15 +60,26 @@ def invoice_avro_topic_to_parquet(spark: SparkSession, data_dir: str) -> DataFra
 
 def invoice_avro_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the Avro ingest set aside, so that their sender can be found and they can be resent."""
-    return _ingest_avro(spark, data_dir).quarantine.read().select(
-        "partition_no", "msg_offset", "broker_ts", F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
-    )
+    set_aside = _ingest_avro(spark, data_dir).quarantine.read()
+    return set_aside.select("partition_no", "msg_offset", "broker_ts", *key_and_value_hex())
+
+
+def invoice_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Avro ingest, then check by offset that every message was written or set aside exactly once."""
+    job = _ingest_avro(spark, data_dir)
+    return delivery_audit(read_table(spark, data_dir, "invoice_avro_topic"), job.result(), job.quarantine.read())
+
+
+def invoice_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice day of the JSON topic, what arrived on later days: how long a daily report has to wait."""
+    messages = read_table(spark, data_dir, "invoice_json_topic", spread=True)
+    return day_completeness(decode_tolerant(messages, INVOICE_PAYLOAD))
 
 
 def invoice_json_topic_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON invoice topic through a SQL insert into a table. Unusable fields become null."""
     work = Workspace(spark, "json-ingest")
-    lines = invoice_lines(stream_table(spark, data_dir, "invoice_json_topic", in_order=False))
+    lines = invoice_lines(stream_table(spark, data_dir, "invoice_json_topic", in_order=False, spread=True))
     return invoice_sql_job(AppendTable(spark, work.output, INVOICE), work.settings).run(lines).result()
 
 
@@ -82,7 +96,7 @@ def invoice_json_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_json_savepoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the JSON ingest halfway with a savepoint and resume from that. ``run_no`` shows who wrote a row."""
     work = Workspace(spark, "json-savepoint")
-    messages = read_table(spark, data_dir, "invoice_json_topic")
+    messages = read_table(spark, data_dir, "invoice_json_topic", spread=True)
     topic, early = Feed(messages, work.path("topic")), up_to_midpoint(messages, "broker_ts")
     table = AppendTable(spark, work.output, f"partition_no int, msg_offset bigint, run_no int, {INVOICE}")
 
@@ -139,4 +153,4 @@ def _route(spark: SparkSession, data_dir: str, payload_format: str) -> DataFrame
 def _ingest_avro(spark: SparkSession, data_dir: str) -> AvroInvoiceJob:
     work = Workspace(spark, "avro-ingest")
     job = AvroInvoiceJob(spark, work.output, work.path("quarantine"), work.settings)
-    return job.run(stream_table(spark, data_dir, "invoice_avro_topic", in_order=False))
+    return job.run(stream_table(spark, data_dir, "invoice_avro_topic", in_order=False, spread=True))

@@ -1,12 +1,14 @@
 """DuckDB SQL for the results of :mod:`tillstream.plans.ingest`."""
 
 from tillstream.plans.shared_sql import (
+    DATED_LINES,
     EXPORTED_LINES,
     INVOICE_COLUMNS,
     json_integer,
     json_messages,
     json_number,
     json_text,
+    utc,
 )
 
 _JSON_LINES = f"""(
@@ -40,3 +42,11 @@ INVOICE_MULTI_INSERT_STREAM = """
 SELECT 'all_lines' AS target, * FROM invoice_lines
 UNION ALL SELECT 'returned_lines', * FROM invoice_lines WHERE quantity < 0
 UNION ALL SELECT 'guest_lines', * FROM invoice_lines WHERE customer_id IS NULL"""
+
+INVOICE_DAY_COMPLETENESS = f"""
+WITH invoice_lines AS {_JSON_LINES}, {DATED_LINES}
+SELECT invoice_day, count(*) AS line_count, count(*) FILTER (days_late > 0) AS late_lines,
+       coalesce(sum(quantity * unit_price) FILTER (days_late > 0), 0) AS late_amount,
+       greatest(max(days_late), 0)::INT AS complete_after_days
+FROM (SELECT *, {utc("broker_ts")}::DATE - invoice_day AS days_late FROM dated WHERE invoice_day IS NOT NULL)
+GROUP BY invoice_day"""

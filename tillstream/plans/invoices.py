@@ -15,7 +15,7 @@ from tillstream.streaming.current_tables import InvoiceTotalsJob
 
 def invoice_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the exports with the stored table invoice by invoice, to find new, lost and changed lines."""
-    return invoices.reconcile(materialize(_exported(spark, data_dir)), read_table(spark, data_dir, "invoice_lines"))
+    return invoices.reconcile(_exported(spark, data_dir), read_table(spark, data_dir, "invoice_lines"))
 
 
 def invoice_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +45,5 @@ def invoice_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = split_archived_records(read_table(spark, data_dir, "invoice_csv"))
-    return invoices.valid_lines(invoices.validate_records(records)).drop("file_name")
+    records = split_archived_records(read_table(spark, data_dir, "invoice_csv", spread=True))
+    return materialize(invoices.valid_lines(invoices.validate_records(records)).drop("file_name"))

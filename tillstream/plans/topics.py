@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
-from tillstream.operators import decoding, topic_health
-from tillstream.operators.decoding import ACTIVITY_PAYLOAD, RULE_PAYLOAD, VALUE_PAYLOAD
+from tillstream.operators import decoding, repairs, topic_health
+from tillstream.operators.decoding import ACTIVITY_PAYLOAD, RULE_PAYLOAD, VALUE_PAYLOAD, JsonField
 from tillstream.operators.lateness import WindowPolicy
-from tillstream.operators.messages import activity_messages, rule_messages, value_messages
+from tillstream.operators.messages import activity_messages, archived_messages, rule_messages, value_messages
 from tillstream.plans.workspace import Workspace
 from tillstream.sources.parquet import read_table, stream_table
-from tillstream.sources.topics import FolderTopic
+from tillstream.sources.topics import FolderTopic, key_and_value_hex
 from tillstream.streaming.current_tables import LatestPerKeyJob
 from tillstream.streaming.ingest import ArchiveJob
 
@@ -73,23 +75,48 @@ def topic_raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the activity topic and publish it again from there, as after the broker has expired its messages."""
+    work, table = Workspace(spark, "archive-replay"), "activity_topic"
+    messages = _named(stream_table(spark, data_dir, table, in_order=False), table)
+    topic = work.topic("activity-replayed")
+    topic.publish(archived_messages(ArchiveJob(spark, work.output, work.settings).run(messages).result(), table))
+    return topic.read().select("partition_no", "msg_offset", "broker_ts", *key_and_value_hex())
+
+
 def topic_latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest message of each key of the value topic, as a compacted topic would keep it."""
     work = Workspace(spark, "latest-per-key")
     job = LatestPerKeyJob(spark, work.output, work.settings)
     latest = job.run(stream_table(spark, data_dir, "value_topic", in_order=False)).result()
-    return latest.selectExpr("hex(msg_key) key_hex", "hex(msg_value) value_hex", "broker_ts", "partition_no", "msg_offset")
+    return latest.select(*key_and_value_hex(), "broker_ts", "partition_no", "msg_offset")
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every message that the strict decoders drop, with its bytes and the reason."""
-    letters = (
-        decoding.dead_letters(_messages(spark, data_dir, table), payload) for table, payload in STRICT_TOPICS.items()
-    )
-    quarantine = Workspace(spark, "dead-letters").store("quarantine", union_all(*letters))
+    letters = _check_strict_topics(spark, data_dir, decoding.dead_letters)
+    quarantine = Workspace(spark, "dead-letters").store("quarantine", letters)
     return quarantine.select("source_table", "partition_no", "msg_offset", "reason", "field_name")
 
 
+def topic_dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the dead letters that only have single quotes or re-cased names, and publish them to retry topics."""
+    work = Workspace(spark, "dead-letter-replay")
+    quarantine = work.store("quarantine", _check_strict_topics(spark, data_dir, decoding.dead_letters))
+    retries = []
+    for table, payload in STRICT_TOPICS.items():
+        topic = work.topic(f"{table}_retry")
+        topic.publish(repairs.mend(quarantine.where(F.col("source_table") == table), payload))
+        retries.append(topic.read())
+    key, value = F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
+    return union_all(*retries).select("topic", "broker_ts", key, value.alias("msg_json"))
+
+
+def topic_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payloads of each topic were sent more than once, and how long a deduplication must remember them."""
+    return topic_health.resends(_messages(spark, data_dir, *ALL_TOPICS))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in the offsets of every topic partition, which hint at lost messages, and its load."""
     return topic_health.offset_audit(_messages(spark, data_dir, *ALL_TOPICS))
@@ -97,14 +124,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages that are not keyed by their user, and so may be out of order with that user's others."""
-    return union_all(
-        *(topic_health.key_mismatches(_messages(spark, data_dir, table), payload) for table, payload in STRICT_TOPICS.items())
-    )
+    return _check_strict_topics(spark, data_dir, topic_health.key_mismatches)
 
 
 def topic_json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that really occur in each topic, to notice senders leaving the schema."""
-    return topic_health.field_drift(_messages(spark, data_dir, *JSON_TOPICS))
+    return topic_health.field_drift(_messages(spark, data_dir, *JSON_TOPICS, spread=True))
 
 
 def approx_hot_topic_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,20 +139,30 @@ def approx_hot_topic_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time disorder in each partition of the activity topic, and which partitions trail the others."""
-    return topic_health.partition_disorder(read_table(spark, data_dir, "activity_topic"), WindowPolicy().disorder)
+    messages = read_table(spark, data_dir, "activity_topic", spread=True)
+    return topic_health.partition_disorder(messages, WindowPolicy().disorder)
 
 
 def _named(messages: DataFrame, table: str) -> DataFrame:
     return messages.withColumn("source_table", F.lit(table))
 
 
-def _messages(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    return union_all(*(_named(read_table(spark, data_dir, table), table) for table in tables))
+def _messages(spark: SparkSession, data_dir: str, *tables: str, spread: bool = False) -> DataFrame:
+    return union_all(*(_named(read_table(spark, data_dir, table, spread), table) for table in tables))
+
+
+def _check_strict_topics(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Sequence[JsonField]], DataFrame]
+) -> DataFrame:
+    """The findings of ``check`` in each strictly decoded topic, given its messages and payload fields."""
+    return union_all(
+        *(check(_messages(spark, data_dir, table, spread=True), payload) for table, payload in STRICT_TOPICS.items())
+    )
 
 
 def _decoded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     payload = STRICT_TOPICS[table]
-    decoded = decoding.decode_strict(read_table(spark, data_dir, table), payload)
+    decoded = decoding.decode_strict(read_table(spark, data_dir, table, spread=True), payload)
     return decoded.select("partition_no", "msg_offset", "broker_ts", *(field.column for field in payload))
 
 

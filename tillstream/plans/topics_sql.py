@@ -69,3 +69,10 @@ SELECT partition_no, count(*) AS event_count, count(*) FILTER (behind > 0) AS ou
 FROM (SELECT *, max(event_ts_ms) OVER (PARTITION BY partition_no ORDER BY msg_offset) - event_ts_ms AS behind
       FROM ({ACTIVITY_DECODE}))
 GROUP BY partition_no"""
+
+TOPIC_RESEND_REPORT = f"""
+SELECT source_table, count(*) AS payloads, count(*) FILTER (copies > 1) AS resent_payloads,
+       sum(copies - 1)::BIGINT AS surplus_messages, max(wait) // 1000 AS longest_wait_ms
+FROM (SELECT source_table, count(*) AS copies, epoch_us(max(broker_ts)) - epoch_us(min(broker_ts)) AS wait
+      FROM ({_ALL_MESSAGES}) WHERE octet_length(msg_value) > 0 GROUP BY source_table, msg_value)
+GROUP BY source_table"""

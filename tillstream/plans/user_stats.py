@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.log_lines import tick_line, user_stats_line
 from tillstream.functions.times import SECOND
 from tillstream.jobs.table_upkeep import split_by_block
-from tillstream.operators import blocking, lifetime
+from tillstream.operators import blocking, lifetime, sizing
 from tillstream.operators.decoding import block_rules, value_events
 from tillstream.operators.timers import ReportPolicy
 from tillstream.operators.user_stats import event_and_rule_rows, periodic_reports
@@ -67,7 +67,8 @@ def user_stats_console_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the text log of the blocking job for the stored events and rules, one line for each."""
     work = Workspace(spark, "console-lines")
     rows = event_and_rule_rows(*_stored(spark, data_dir), POLICY.lifetime)
-    lines = work.store("lines", rows.select("kind", F.col("record_id").alias("source_id"), user_stats_line().alias("line")))
+    source_id = F.col("record_id").alias("source_id")
+    lines = work.store("lines", rows.select("kind", source_id, user_stats_line().alias("line")))
     lines.select("line").write.text(work.path("log"))
     return lines
 
@@ -105,7 +106,7 @@ def user_stats_blocking_restart(spark: SparkSession, data_dir: str) -> DataFrame
 def blocked_user_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of blocked users current from the raw rule topic."""
     work = Workspace(spark, "block-registry")
-    rules = block_rules(stream_table(spark, data_dir, "rule_topic", in_order=False))
+    rules = block_rules(stream_table(spark, data_dir, "rule_topic", in_order=False, spread=True))
     registry = BlockRegistryJob(spark, work.output, work.settings).run(rules).result()
     return registry.withColumn("blocked_user", F.col("blocked_user").cast("int"))
 
@@ -126,7 +127,21 @@ def threshold_block_rules_stream(spark: SparkSession, data_dir: str) -> DataFram
 def unblocked_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute and event type, the totals of accepted events and the number of those ignored by a block."""
     work = Workspace(spark, "unblocked-totals")
-    return UnblockedTotalsJob(spark, work.output, work.settings).run(_log_stream(spark, data_dir, in_order=True)).result()
+    job = UnblockedTotalsJob(spark, work.output, work.settings)
+    return job.run(_log_stream(spark, data_dir, in_order=True)).result()
+
+
+def user_state_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many values the per-user statistics hold at most, to size the job's state."""
+    events, rules = _stored(spark, data_dir)
+    return sizing.state_size_by_minute(events, blocking.blocks_from_rules(rules), POLICY.lifetime)
+
+
+def threshold_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users six limits on the live sum would flag, and how many really blocked users each catches."""
+    events, rules = _stored(spark, data_dir)
+    limits = (50, 100, 250, 500, 1_000, 2_500)
+    return sizing.sweep_limits(events, blocking.blocks_from_rules(rules), limits, POLICY.lifetime)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -138,8 +153,8 @@ def _log_stream(spark: SparkSession, data_dir: str, in_order: bool) -> DataFrame
 
 
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = value_events(stream_table(spark, data_dir, "value_topic"))
-    return events_and_rules(events, block_rules(stream_table(spark, data_dir, "rule_topic")))
+    events = value_events(stream_table(spark, data_dir, "value_topic", spread=True))
+    return events_and_rules(events, block_rules(stream_table(spark, data_dir, "rule_topic", spread=True)))
 
 
 def _topic_output(job: UserStatsJob) -> DataFrame:

@@ -127,3 +127,28 @@ SELECT make_timestamp({floor_to("clock", 60)}) AS minute_start, event_type,
        coalesce(sum(amount) FILTER (NOT is_blocked), 0) AS accepted_amount,
        count(*) FILTER (is_blocked) AS ignored_events
 FROM marked GROUP BY ALL"""
+
+USER_STATE_SIZE_PROFILE = f"""
+WITH {_STORED}, {_MARKED},
+held AS (SELECT clock, least(clock + 10000000, since) AS until FROM marked WHERE clock < until),
+changes AS (SELECT clock AS instant, 1 AS step FROM held UNION ALL SELECT until, -1 FROM held),
+minutes AS (
+    SELECT {floor_to("instant", 60)} AS minute, count(*) FILTER (step > 0) AS added,
+           count(*) FILTER (step < 0) AS removed
+    FROM changes GROUP BY ALL),
+sizes AS (
+    SELECT {floor_to("instant", 60)} AS minute, sum(step) OVER (ORDER BY instant) AS size
+    FROM (SELECT * FROM changes UNION ALL SELECT minute, 0 FROM minutes))
+SELECT make_timestamp(minute) AS minute_start, added, removed, max(size)::BIGINT AS peak_values
+FROM minutes JOIN sizes USING (minute) GROUP BY ALL"""
+
+THRESHOLD_LIMIT_SWEEP = f"""
+WITH {_STORED}, {_MARKED}, {_TOTALS},
+verdicts AS (
+    SELECT sum_limit, user_id, since, bool_or(round(current_sum, 4) > sum_limit) AS flagged
+    FROM (SELECT *, unnest([50, 100, 250, 500, 1000, 2500])::DOUBLE AS sum_limit
+          FROM marked JOIN totals USING (record_id, user_id, clock) WHERE NOT is_blocked)
+    GROUP BY ALL)
+SELECT sum_limit, count(*) FILTER (flagged) AS flagged_users, count(since) FILTER (flagged) AS caught_users,
+       count(since) FILTER (NOT flagged) AS missed_users
+FROM verdicts GROUP BY ALL"""

@@ -67,7 +67,7 @@ def window_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw activity topic per window: one row when a window fires, and one more per late event."""
     work = Workspace(spark, "window-count")
-    events = activity_events(stream_table(spark, data_dir, "activity_topic"))
+    events = activity_events(stream_table(spark, data_dir, "activity_topic", spread=True))
     return WindowCountJob(spark, work.output, work.settings, POLICY).run(events).result()
 
 

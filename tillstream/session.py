@@ -20,9 +20,15 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str) -> SparkSession:
-    """The session of a command-line run. Master, memory and packages come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session of a command-line run. Master, memory and packages come from ``spark-submit`` or ``settings``."""
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column slows down the planning of each micro-batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def setting(spark: SparkSession, name: str) -> int:

@@ -1,7 +1,7 @@
 """Invoice CSV exports, as files or as an archive table with one row per raw record.
 
-Either way the result is one row per record with its ``file_name``, its ``record_text``, the flag
-``well_shaped`` and eight text cells. Headers and empty records are left out.
+Either way the result is one row per record with its ``file_name``, the flag ``well_shaped`` and eight text
+cells. A record that could not be split also has its ``record_text``. Headers and empty records are left out.
 """
 
 from __future__ import annotations
@@ -9,29 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.csv_cells import ENCODING, is_well_quoted, split_cells, unquote
+from tillstream.functions.csv_cells import DIALECT, ENCODING, is_well_quoted, split_cells, unquote
 from tillstream.schemas import INVOICE_COLUMNS, INVOICE_FIELDS
 from tillstream.sources.folders import Folder
 
 HEADER = tuple(field.title for field in INVOICE_FIELDS)
 
-_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Marks a folder in which each export is a sub-folder of parts instead of one file.
+_RESTORED = "_restored"
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """The records of a CSV file, of a folder of such files, or of a folder made by :func:`restore_exports`.
 
     Cells may hold line breaks, so Spark reads each file in one task: deliver large exports in parts.
+    With ``single_line`` no cell may hold one, and Spark splits large files by itself.
     """
     folder = Folder(spark, path).require("invoice CSV exports")
     schema = ", ".join(f"{column} string" for column in (*INVOICE_COLUMNS, "unparsed"))
-    options = {**_DIALECT, "encoding": ENCODING, "multiLine": "true", "columnNameOfCorruptRecord": "unparsed"}
+    options = {**DIALECT, "encoding": ENCODING, "multiLine": not single_line, "columnNameOfCorruptRecord": "unparsed"}
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    if folder.exists("_restored"):
+    if folder.exists(_RESTORED):
         schema += ", export string"
         options["lineSep"] = "\n"
         file_name = F.coalesce(F.url_decode("export"), F.lit(""))
-    cells = F.struct(*INVOICE_COLUMNS)
     return (
         spark.read.schema(schema)
         .options(**options)
@@ -39,7 +40,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
         .where(F.col("unparsed").isNotNull() | (F.array(*INVOICE_COLUMNS) != F.lit(list(HEADER))))
         .select(
             file_name.alias("file_name"),
-            F.coalesce("unparsed", F.to_csv(cells, _DIALECT)).alias("record_text"),
+            F.col("unparsed").alias("record_text"),
             F.col("unparsed").isNull().alias("well_shaped"),
             *INVOICE_COLUMNS,
         )
@@ -75,5 +76,5 @@ def restore_exports(archive: DataFrame, path: str) -> DataFrame:
         .write.partitionBy("export")
         .text(path)
     )
-    Folder(archive.sparkSession, path).create("_restored")
+    Folder(archive.sparkSession, path).create(_RESTORED)
     return split_archived_records(archive.where(~is_well_quoted(text))).drop("record_no", "raw_record")

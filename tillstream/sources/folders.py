@@ -28,6 +28,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._files.isFile(self._at())
 
+    def file_bytes(self) -> int:
+        """The size of the single file that the path names."""
+        return self._files.getFileStatus(self._at()).getLen()
+
     def require(self, what: str, name: str = "") -> Folder:
         """Stop with a message that names ``what`` was expected, unless it exists."""
         if not self.exists(name):

@@ -23,20 +23,30 @@ TABLES = {
     "events": schemas.SITE_EVENT,
 }
 
+# Compressed sizes: of a usual row group, and of the least input that is worth a task of its own.
+_ROW_GROUP_BYTES = 32 << 20
+_LEAST_BYTES_PER_TASK = 128 << 10
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps ``table``."""
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of :data:`TABLES` as a batch."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """One of :data:`TABLES` as a batch. Ask for ``spread`` if costly parsing follows; see :func:`spread_file`."""
+    path = table_path(data_dir, table)
+    rows = spark.read.schema(TABLES[table]).parquet(path)
+    return spread_file(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, in_order: bool = True) -> DataFrame:
-    """One of :data:`TABLES` as a stream; see :func:`stream_parquet`."""
-    return stream_parquet(spark, table_path(data_dir, table), TABLES[table], in_order)
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, in_order: bool = True, spread: bool = False
+) -> DataFrame:
+    """One of :data:`TABLES` as a stream; see :func:`stream_parquet` and :func:`spread_file`."""
+    path = table_path(data_dir, table)
+    rows = stream_parquet(spark, path, TABLES[table], in_order)
+    return spread_file(rows, path) if spread else rows
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -60,3 +70,18 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, in_order: bool =
         parent, slash, name = source.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
     return reader.parquet(source.path)
+
+
+def spread_file(rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows read from ``path`` among the cores, if that is one file with too few row groups for them.
+
+    A row group is read by one task, which would then do all the parsing as well. A folder or a large file
+    already keeps the cores busy and is not shuffled.
+    """
+    spark = rows.sparkSession
+    source, cores = Folder(spark, path), spark.sparkContext.defaultParallelism
+    size = source.file_bytes() if source.is_file() else 0
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(tasks, *rows.columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE
@@ -91,7 +91,13 @@ class KafkaTopic:
         self.spark = spark
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self.read_options = {"subscribe": name, "startingOffsets": "earliest", **self.options}
+        self.read_options = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            # Without this, one task would read and decode all of a busy partition.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
 
     def read(self) -> DataFrame:
         """All retained messages as a batch."""
@@ -122,6 +128,11 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
+def key_and_value_hex() -> tuple[Column, Column]:
+    """A message's bytes as ``key_hex`` and ``value_hex``, for showing messages that need not be text."""
+    return F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     return records.select(*(F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()))

@@ -113,7 +113,8 @@ class ThresholdRuleJob(BatchwiseJob):
         self.rules = rules
         self.limit = limit
         self.lifetime = lifetime
-        self._values = SnapshotTable(spark, self.state_path("values"), "user_id bigint, received_at timestamp, amount double")
+        live_value = "user_id bigint, received_at timestamp, amount double"
+        self._values = SnapshotTable(spark, self.state_path("values"), live_value)
         self._sender = hashlib.sha256(self.table.folder.path.encode()).hexdigest()[:16]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -129,6 +130,10 @@ class ThresholdRuleJob(BatchwiseJob):
             self.table.merge(breaches.join(self.table.read(before=batch_id), "blocked_user", "left_anti"), batch_id)
             is_live = F.unix_micros("received_at") > span.last - self.lifetime
             self._values.replace(union_all(events, carried).where(is_live), batch_id)
-        news = self.table.read_batch(batch_id).withColumnsRenamed({"record_id": "rule_id", "breached_at": "received_at"})
-        if not news.isEmpty():
-            self.rules.publish(rule_messages(news), delivery=f"{self._sender}-{batch_id}")
+        self._publish(batch_id)
+
+    def _publish(self, batch_id: int) -> None:
+        breaches = self.table.read_batch(batch_id)
+        if not breaches.isEmpty():
+            rules = breaches.withColumnsRenamed({"record_id": "rule_id", "breached_at": "received_at"})
+            self.rules.publish(rule_messages(rules), delivery=f"{self._sender}-{batch_id}")

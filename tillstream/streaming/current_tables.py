@@ -100,9 +100,11 @@ class UserTotalsJob(AggregationJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         blocked = F.bool_or("is_rule")
-        totals = {"event_count": F.count("*"), "total_amount": F.sum("amount"), "last_received_at": F.max("received_at")}
         return stream.groupBy("user_id").agg(
-            blocked.alias(DELETED), *(F.when(~blocked, total).alias(name) for name, total in totals.items())
+            blocked.alias(DELETED),
+            F.when(~blocked, F.count("*")).alias("event_count"),
+            F.when(~blocked, F.sum("amount")).alias("total_amount"),
+            F.when(~blocked, F.max("received_at")).alias("last_received_at"),
         )
 
 

@@ -38,17 +38,18 @@ class AvroInvoiceJob(BatchwiseJob):
         self.strict = strict
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Only a malformed message keeps its value, which halves what is cached.
         decoded = stream.withColumn("line", avro_record(F.col("msg_value"), INVOICE_FIELDS))
-        return decoded.withColumn("msg_value", F.when(F.col("line").isNull(), F.col("msg_value")))
+        # Only a malformed message keeps its value, which halves what is cached.
+        lean = decoded.withColumn("msg_value", F.when(F.col("line").isNull(), F.col("msg_value")))
+        return lean.select(*stream.columns, "line.*")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_malformed = F.col("msg_value").isNotNull()
+        key_text = F.make_valid_utf8(F.col("msg_key").cast("string"))
         with cached(batch) as messages:
             if self.strict and (bad := messages.where(is_malformed).first()):
                 raise ValueError(f"Malformed Avro at offset {bad.msg_offset} of partition {bad.partition_no}.")
-            lines = messages.where(~is_malformed).withColumn("msg_key", F.make_valid_utf8(F.col("msg_key").cast("string")))
-            self.table.append(lines.select("*", "line.*"), batch_id)
+            self.table.append(messages.where(~is_malformed).withColumn("msg_key", key_text), batch_id)
             self.quarantine.append(messages.where(is_malformed), batch_id)
 
 
@@ -117,8 +118,12 @@ class ArchiveJob(StreamJob):
         self.output = output
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        dated = stream.withColumn("broker_date", utc_date("broker_ts"))
-        return dated.writeStream.format("parquet").partitionBy("source_table", "broker_date").option("path", self.output)
+        return (
+            stream.withColumn("broker_date", utc_date("broker_ts"))
+            .writeStream.format("parquet")
+            .partitionBy("source_table", "broker_date")
+            .option("path", self.output)
+        )
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(f"{MESSAGE}, source_table string, broker_date date").parquet(self.output)

@@ -16,12 +16,14 @@ from tillstream.session import parallelism, session_defaults
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import AppendTable, KeyedTable
 
-# State lives in RocksDB, off the heap, and a checkpoint uploads only what a batch changed.
+# State lives in RocksDB, off the heap. A checkpoint uploads only what a batch changed, and a write is not
+# preceded by a read merely to keep a count of the rows.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 0.2
 _PATIENCE_SECONDS = 60
@@ -85,7 +87,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Start the job in the background."""
         settings = self.settings
-        trigger = {"availableNow": True} if settings.drain else {"processingTime": f"{settings.interval_ms} milliseconds"}
+        interval = f"{settings.interval_ms} milliseconds"
+        trigger = {"availableNow": True} if settings.drain else {"processingTime": interval}
         writer = self.writer(stream).option("checkpointLocation", settings.checkpoint).trigger(**trigger)
         if settings.name:
             writer = writer.queryName(settings.name)

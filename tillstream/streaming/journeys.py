@@ -37,9 +37,8 @@ class SessionJob(BatchwiseJob):
             recent = F.col("session_end") >= F.timestamp_micros(F.lit(span.first - self.gap))
             touched = self.table.read(before=batch_id).where(recent).join(pieces, "user_id", "left_semi")
             with cached(journeys.merge_sessions(pieces.unionByName(touched), self.gap)) as sessions:
-                absorbed = touched.join(sessions, self.table.keys, "left_anti")
-                changes = union_all(sessions.withColumn(DELETED, F.lit(False)), absorbed.withColumn(DELETED, F.lit(True)))
-                self.table.merge(changes, batch_id)
+                absorbed = touched.join(sessions, self.table.keys, "left_anti").withColumn(DELETED, F.lit(True))
+                self.table.merge(sessions.withColumn(DELETED, F.lit(False)).unionByName(absorbed), batch_id)
 
 
 class CheckoutMatchJob(BatchwiseJob):
@@ -52,8 +51,12 @@ class CheckoutMatchJob(BatchwiseJob):
         )
         super().__init__(KeyedTable(spark, output, schema, ["checkout_record_id", "user_id", "checkout_ts"]), settings)
         self.patience = patience
-        purchase = "record_id bigint, user_id bigint, event_ts timestamp"
-        self._purchases = KeyedTable(spark, self.state_path("purchases"), purchase, ["record_id", "user_id", "event_ts"])
+        self._purchases = KeyedTable(
+            spark,
+            self.state_path("purchases"),
+            "record_id bigint, user_id bigint, event_ts timestamp",
+            keys=["record_id", "user_id", "event_ts"],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("event_type").isin(CHECKOUT, PURCHASE)).select(*self._purchases.keys, "event_type")

@@ -7,7 +7,6 @@ outlive it is small and kept in the checkpoint: the live values, the timers that
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import cached, union_all
 from tillstream.functions.log_lines import user_stats_line
-from tillstream.operators.blocking import before_block, mark_blocked
+from tillstream.operators.blocking import before_block
+from tillstream.operators.skew import join_lookup
 from tillstream.operators.timers import ReportPolicy, ticks, timer_runs, timers_set_at
-from tillstream.operators.user_stats import live_totals
+from tillstream.operators.user_stats import apply_blocks, live_totals
 from tillstream.sources.tables import AppendTable, SnapshotTable
 from tillstream.streaming.blocks import BlockList
 from tillstream.streaming.job import BatchwiseJob, RunSettings, TimeSpan, print_lines
@@ -87,23 +87,17 @@ class UserStatsJob(BatchwiseJob):
         policy = self.policy
         carried, timers = self._carried(batch_id)
         blocks = self._blocks.update(batch, batch_id)
-        with ExitStack() as stack:
-            events = stack.enter_context(cached(mark_blocked(batch.where("NOT is_rule"), blocks)))
-            accepted = events.where("NOT is_blocked").drop("is_rule", "is_blocked", "blocked_since")
-            values = accepted.select(*carried.columns).unionByName(carried)
-            runs = stack.enter_context(cached(timer_runs(values, CLOCK, policy, timers)))
-            due = before_block(ticks(runs, policy, before=now), blocks, "tick_at")
-            rows = union_all(
-                live_totals(accepted, CLOCK, policy.lifetime, carried, due),
-                events.where("is_blocked").withColumn("kind", F.lit("ignored_event")),
-                batch.where("is_rule").withColumn("kind", F.lit("rule")),
-            )
-            self._emit(rows, 2 * batch_id)
+        events = batch.where("NOT is_rule").drop("is_rule")
+        values = events.select(*carried.columns).unionByName(carried)
+        with cached(timer_runs(values, CLOCK, policy, timers)) as runs:
+            totals = live_totals(events, CLOCK, policy.lifetime, carried, due=ticks(runs, policy, before=now))
+            rules = batch.where("is_rule").withColumn("kind", F.lit("rule"))
+            self._emit(union_all(apply_blocks(totals, blocks, CLOCK), rules), 2 * batch_id)
 
             live = values.where(F.unix_micros(CLOCK) > now - policy.lifetime)
+            state = union_all(live, timers_set_at(runs, timers, policy, now))
             blocked = blocks.where(F.unix_micros("blocked_since") < now)
-            state = union_all(live, timers_set_at(runs, timers, policy, now)).join(blocked, "user_id", "left_anti")
-            self.state.replace(state, batch_id)
+            self.state.replace(join_lookup(state, blocked, ["user_id"], "left_anti"), batch_id)
 
     def _carried(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The live values and the set timers that a batch starts from."""
