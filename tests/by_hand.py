@@ -57,7 +57,11 @@ def avro_line(payload: bytes) -> tuple | None:
             raise ValueError
         return number
 
-    read = {"int": integer, "string": lambda: take(integer()).decode(), "double": lambda: struct.unpack("<d", take(8))[0]}
+    read = {
+        "int": integer,
+        "string": lambda: take(integer()).decode(),
+        "double": lambda: struct.unpack("<d", take(8))[0],
+    }
     try:
         return tuple(None if field.optional and not integer(0, 2) else read[field.type]() for field in INVOICE_FIELDS)
     except ValueError:
@@ -112,7 +116,9 @@ def iso_millis(text: str) -> int | None:
     return (parsed.replace(tzinfo=parsed.tzinfo or UTC) - EPOCH) // MILLISECOND
 
 
-def count_windows(times: Iterable[datetime], size: float, disorder: float, lateness: float) -> tuple[list, list, Counter]:
+def count_windows(
+    times: Iterable[datetime], size: float, disorder: float, lateness: float
+) -> tuple[list, list, Counter]:
     """The firings, the positions of the dropped events and the counts per window end, for times in arrival order."""
     size, disorder, lateness = size * SECOND, disorder * SECOND, lateness * SECOND
     mark, counts, waiting, firings, dropped = datetime.min.replace(tzinfo=UTC), Counter(), set(), [], []

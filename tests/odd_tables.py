@@ -92,7 +92,8 @@ def csv_records(seed: int = 1, count: int = 400) -> list[bytes]:
     ).split("|")
     records = [",".join(HEADER), "", " ", ",,,,,,,", '"a"', "1,2,3", ",".join(HEADER)]
     for _ in range(count):
-        line = [str(random.randint(1, 40)), f"0{random.randint(1, 9)}", "cup", "2", "2024-01-05 10:00:00", "1.5", "7.0", "A"]
+        invoice, code = str(random.randint(1, 40)), f"0{random.randint(1, 9)}"
+        line = [invoice, code, "cup", "2", "2024-01-05 10:00:00", "1.5", "7.0", "A"]
         for _ in range(random.randint(0, 2)):
             line[random.randrange(8)] = random.choice(cells)
         records.append(",".join(line))
@@ -150,7 +151,8 @@ def rule_log(events: list[tuple]) -> list[tuple]:
 
 def invoice_lines(seed: int = 4, invoices: int = 90) -> list[tuple]:
     random, rows = Random(seed), [(None,) * 8, ("7", "01", "cup", 2, "2024-01-05 10:00:00", 1.5, 7, "A")] * 2
-    odd_dates = [None, "2024-02-30 10:00:00", "2024-03-10 24:00:00", "3/10/2024 9:00", "2024-03-10", " 2024-03-10 02:30:00"]
+    impossible = ["2024-02-30 10:00:00", "2024-03-10 24:00:00"]
+    odd_dates = [None, *impossible, "3/10/2024 9:00", "2024-03-10", " 2024-03-10 02:30:00"]
     for invoice in range(invoices):
         date = f"2024-{random.randint(1, 12):02d}-{random.choice([1, 10, 28]):02d} 02:30:00"
         customer, family = random.choice([None, 1, 1, 1, random.randint(2, 25)]), random.choice("aab€😀")

@@ -41,21 +41,24 @@ def test_giant_baskets_cost_their_lines_not_their_pairs(spark):
     small = [("a", "000001", 1), ("a", "000002", 1), ("a", "other", 1)]
     baskets = Baskets(frame(spark, small, "invoice_no string, stock_code string, quantity int").union(giants))
     assert tuples(baskets.pairs(min_together=3)) == [("000001", "000002", 3, 3, 3)]
-    assert_same_rows(baskets.neighbour_counts().groupBy("neighbours").count(), [(size - 1, size - 2), (size, 2), (2, 1)])
+    products_by_neighbours = baskets.neighbour_counts().groupBy("neighbours").count()
+    assert_same_rows(products_by_neighbours, [(size - 1, size - 2), (size, 2), (2, 1)])
 
 
 def test_components_of_long_shuffled_chains(spark):
     nodes = Random(1).sample(range(1000), 300)
     chains = nodes[:250], nodes[250:298], nodes[298:]
     edges = frame(spark, [edge for chain in chains for edge in pairwise(chain)], "source int, target int")
-    assert_same_rows(connected_components(edges), [(n, min(chain)) for chain in chains for n in chain if n != min(chain)])
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert_same_rows(connected_components(edges), expected)
 
 
 @pytest.mark.parametrize("direct_edges", [100, 0], ids=["solved", "iterated"])
 def test_reach_probabilities_with_cycles_and_dead_ends(spark, direct_edges):
     edges = [("a", "a", 1), ("a", "b", 49), ("a", None, 50), ("b", "goal", 3), ("b", "lost", 1)]
     edges += [("lost", None, 99), ("lost", "lost", 1), ("goal", "lost", 5)]
-    found = reach_probabilities(frame(spark, edges, "source string, target string, weight bigint"), "goal", 1e-12, direct_edges)
+    moves = frame(spark, edges, "source string, target string, weight bigint")
+    found = reach_probabilities(moves, "goal", 1e-12, direct_edges)
     assert_same_rows(found, [("a", 0.75 * 49 / 99), ("b", 0.75), ("lost", 0.0), ("goal", 1.0)])
     assert found.where(F.col("node") == "lost").first().probability == 0
 

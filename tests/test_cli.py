@@ -29,10 +29,16 @@ def run(spark, tmp_path, monkeypatch):
     ("line", "complaint"),
     [
         ("publish-invoices --input ~/export.csv --format avro --quarantine ~/q", "--topic"),
-        ("publish-invoices --input ~/absent --topic ~/t --format avro --quarantine ~/q", "No invoice CSV exports found"),
+        (
+            "publish-invoices --input ~/absent --topic ~/t --format avro --quarantine ~/q",
+            "No invoice CSV exports found",
+        ),
         ("ingest-avro --topic ~/t --output ~/o --quarantine ~/q --checkpoint ' '", "must not be blank"),
         ("ingest-json --topic ~/t --output ~/o --checkpoint ~/c --checkpoint-interval-ms 10", "--name"),
-        ("ingest-json --topic ~/t --output ~/o --checkpoint ~/c --name n --checkpoint-interval-ms soon", "whole number"),
+        (
+            "ingest-json --topic ~/t --output ~/o --checkpoint ~/c --name n --checkpoint-interval-ms soon",
+            "whole number",
+        ),
         ("count-windows --topic ~/t --output ~/o --checkpoint ~/c --window-seconds 10", "--disorder-seconds"),
         ("count-windows --topic ~/t --output ~/o --checkpoint ~/c --window-seconds 0", "not a positive number"),
         ("count-windows --topic ~/t --output ~/o --checkpoint ~/c --lateness-seconds nan", "not a non-negative number"),
@@ -51,7 +57,8 @@ def test_missing_or_malformed_settings_are_errors(run, capsys, line, complaint):
 
 
 def test_strict_route_stops_before_any_later_stage(run, tmp_path, capsys):
-    route = "route-invoices --input ~/export.csv --topic ~/t --format avro --output ~/o --checkpoint ~/c --quarantine ~/q"
+    places = "--topic ~/t --output ~/o --checkpoint ~/c --quarantine ~/q"
+    route = f"route-invoices --input ~/export.csv --format avro {places}"
     with pytest.raises(SystemExit):
         run(f"{route} --strict")
     assert "export.csv has an invalid record (bad_shape): broken" in capsys.readouterr().err
@@ -98,10 +105,13 @@ def test_rules_made_from_a_limit_block_users_in_the_statistics(spark, run, tmp_p
     topics = "--events-topic ~/values --rules-topic ~/rules --drain"
     run(f"replay --kind values --table {shop_dir}/value_log.parquet --topic ~/values")
     run(f"block-over-limit {topics} --limit 500 --output ~/breaches --checkpoint ~/c1")
-    run(f"user-stats {topics} --output ~/o --checkpoint ~/c2 --name s --emit-interval-ms 5000 --checkpoint-interval-ms 1")
+    intervals = "--emit-interval-ms 5000 --checkpoint-interval-ms 1"
+    run(f"user-stats {topics} --output ~/o --checkpoint ~/c2 --name s {intervals}")
     run("maintain blocked-users --topics ~/rules --output ~/blocked --checkpoint ~/c3 --drain")
-    expected = tuples(duck(shop_dir, user_stats_sql.THRESHOLD_BLOCK_RULES_STREAM).select(["blocked_user", "breached_at"]))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "o")).where("kind = 'rule'").select("user_id", "emitted_at"), expected)
+    breaches = duck(shop_dir, user_stats_sql.THRESHOLD_BLOCK_RULES_STREAM)
+    expected = tuples(breaches.select(["blocked_user", "breached_at"]))
+    rule_rows = spark.read.parquet(str(tmp_path / "o")).where("kind = 'rule'")
+    assert_same_rows(rule_rows.select("user_id", "emitted_at"), expected)
     assert_same_rows(spark.read.parquet(str(tmp_path / "blocked")).select("blocked_user", "blocked_since"), expected)
 
 

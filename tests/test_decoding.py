@@ -114,9 +114,8 @@ def test_avro_round_trip(spark):
 def test_the_java_avro_library_reads_our_payloads(spark):
     fields = [{"name": f.title, "type": ["null", f.type] if f.optional else f.type} for f in INVOICE_FIELDS]
     avro = spark._jvm.org.apache.avro
-    schema = avro.Schema.Parser().parse(
-        spark._jvm.java.io.ByteArrayInputStream(json.dumps({"type": "record", "name": "Line", "fields": fields}).encode())
-    )
+    declaration = json.dumps({"type": "record", "name": "Line", "fields": fields}).encode()
+    schema = avro.Schema.Parser().parse(spark._jvm.java.io.ByteArrayInputStream(declaration))
     for line in (LINE, AVRO_LINES[1]):
         payload = frame(spark, [line], INVOICE).select(avro_payload(INVOICE_FIELDS)).first()[0]
         decoder = avro.io.DecoderFactory.get().binaryDecoder(payload, None)

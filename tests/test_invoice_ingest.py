@@ -66,7 +66,8 @@ def test_verification_counts_all_rows_and_shows_twenty(spark, data_dir):
 
 
 def test_strict_avro_ingest_stops_and_a_tolerant_restart_loses_nothing(spark, tmp_path):
-    stream = Inbox(spark, tmp_path / "topic", MESSAGE).add(odd_tables.messages([by_hand.avro_bytes(odd_tables.LINE), b""]))
+    payloads = [by_hand.avro_bytes(odd_tables.LINE), b""]
+    stream = Inbox(spark, tmp_path / "topic", MESSAGE).add(odd_tables.messages(payloads))
     places = (spark, str(tmp_path / "out"), str(tmp_path / "bad"), RunSettings(str(tmp_path / "checkpoint")))
     with pytest.raises(StreamingQueryException, match="Malformed Avro at offset"):
         AvroInvoiceJob(*places, strict=True).run(stream)
@@ -76,7 +77,11 @@ def test_strict_avro_ingest_stops_and_a_tolerant_restart_loses_nothing(spark, tm
 
 
 def test_sql_text_can_call_the_callers_function(spark, tmp_path):
-    lines = [("1", "a", "cup", 2, "d", 1.5, 7, "A"), ("2", "a", None, 3, "d", 1.5, 7, "A"), ("3", "a", "x", -1, "", 0, 7, "A")]
+    lines = [
+        ("1", "a", "cup", 2, "d", 1.5, 7, "A"),
+        ("2", "a", None, 3, "d", 1.5, 7, "A"),
+        ("3", "a", "x", -1, "", 0, 7, "A"),
+    ]
     statement = """
         INSERT INTO invoice_table
         SELECT invoice_no, map_description(stock_code), map_description(description), quantity * 2,
@@ -99,7 +104,8 @@ def test_several_inserts_publish_together_and_only_once(spark, tmp_path):
 
     # As if the job had died between publishing one table and the other.
     targets["every"].append(frame(spark, [(1,), (-2,)], "n int"), 0)
-    SqlInsertJob("source", targets, [first, "INSERT INTO negative SELECT n FROM source WHERE n < 0"], settings).run(stream)
+    second = "INSERT INTO negative SELECT n FROM source WHERE n < 0"
+    SqlInsertJob("source", targets, [first, second], settings).run(stream)
     assert_same_rows(targets["every"].read(), [(1,), (-2,)])
     assert_same_rows(targets["negative"].read(), [(-2,)])
 
@@ -130,7 +136,8 @@ def test_merging_the_same_exports_again_changes_nothing(spark, tmp_path):
         return frame(spark, [(number, code, None, 1, "d", 1.0, None, "A") for number, code in pairs], STORED_INVOICE)
 
     table = table_upkeep.invoice_table(spark, str(tmp_path), lines(("1", "old"), ("01", "kept"), (None, "kept")))
-    expected = [("01", "kept", "stored"), (None, "kept", "stored"), *[("1", "new", "export")] * 2, ("2", "new", "export")]
+    expected = [("01", "kept", "stored"), (None, "kept", "stored")]
+    expected += [("1", "new", "export"), ("1", "new", "export"), ("2", "new", "export")]
     for _ in range(2):
         table_upkeep.merge_exports(table, lines(("1", "new"), ("1", "new"), ("2", "new")))
         assert_same_rows(table.read().select("invoice_no", "stock_code", "origin"), expected)

@@ -12,46 +12,36 @@ from tests.support import assert_same_rows, duck, stored, tuples
 from tillstream.models.block_risk import score_users
 from tillstream.models.purchase_propensity import score_later_events
 from tillstream.models.traffic_forecast import backtest
-from tillstream.plans import predictions, sales, sales_sql
-from tillstream.plans.shared_sql import DATED_LINES
+from tillstream.plans import predictions, predictions_sql, sales, sales_sql
 from tillstream.sources.parquet import read_table
 
-LATER_EVENTS = """
-WITH timed AS (SELECT *, epoch_us(event_ts) AS t FROM activity_log)
-SELECT record_id, user_id, count(*) FILTER (event_type = 'purchase') OVER next_minutes > 0 AS label FROM timed
-WINDOW next_minutes AS (PARTITION BY user_id ORDER BY t RANGE BETWEEN 1 FOLLOWING AND 300000000 FOLLOWING)
-QUALIFY 10 * t > 3 * min(t) OVER () + 7 * max(t) OVER () AND t <= max(t) OVER () - 300000000"""
-
-USERS = """
-SELECT user_id, since IS NOT NULL AS was_blocked,
-       count(*) FILTER (since IS NULL OR received_at <= since) AS usable_events
-FROM value_log LEFT JOIN (SELECT blocked_user AS user_id, min(received_at) AS since FROM rule_log GROUP BY ALL)
-USING (user_id) GROUP BY ALL"""
-
 
 @pytest.mark.parametrize(("data", "least_area"), [("large_shop_dir", 0.8), ("odd_dir", 0)])
 def test_purchase_propensity_ranks_later_events(spark, request, data, least_area):
     data_dir = request.getfixturevalue(data)
     rows = tuples(predictions.purchase_propensity_model(spark, data_dir))
-    assert_same_rows([row[:3] for row in rows], duck(data_dir, LATER_EVENTS))
+    assert_same_rows([row[:3] for row in rows], duck(data_dir, predictions_sql.LABELLED_LATER_EVENTS))
     *_, labels, scores = zip(*rows)
     assert 0 <= min(scores) <= max(scores) <= 1 and area_under_roc(labels, scores) >= least_area
 
 
 def test_scores_and_forecasts_do_not_look_ahead(spark, shop_dir):
     events = read_table(spark, shop_dir, "activity_log")
-    change = max(row[5] for row in stored(shop_dir, "activity_log")).replace(second=0, microsecond=0) - timedelta(minutes=30)
-    altered = events.withColumn("event_type", F.when(F.col("event_ts") >= change, "purchase").otherwise(F.col("event_type")))
+    last_event = max(row[5] for row in stored(shop_dir, "activity_log"))
+    change = last_event.replace(second=0, microsecond=0) - timedelta(minutes=30)
+    altered_type = F.when(F.col("event_ts") >= change, "purchase").otherwise(F.col("event_type"))
+    altered = events.withColumn("event_type", altered_type)
     earlier = events.where(F.col("event_ts") < change).select("record_id")
     assert_same_rows(*(score_later_events(log).join(earlier, "record_id").drop("label") for log in (events, altered)))
-    assert_same_rows(*(backtest(log).where(F.col("minute_start") <= change).drop("total_messages") for log in (events, altered)))
+    forecasts = (backtest(log).drop("total_messages") for log in (events, altered))
+    assert_same_rows(*(forecast.where(F.col("minute_start") <= change) for forecast in forecasts))
 
 
 @pytest.mark.parametrize(("data", "least_area"), [("large_shop_dir", 0.7), ("shop_dir", 0.6), ("odd_dir", 0)])
 def test_block_risk_ranks_users_it_has_not_seen(spark, request, data, least_area):
     data_dir = request.getfixturevalue(data)
     rows = tuples(predictions.block_risk_model(spark, data_dir))
-    assert_same_rows([row[:3] for row in rows], duck(data_dir, USERS))
+    assert_same_rows([row[:3] for row in rows], duck(data_dir, predictions_sql.LABELLED_USERS))
     _, labels, _, risks = zip(*rows)
     assert 0 <= min(risks) <= max(risks) <= 1 and area_under_roc(labels, risks) >= least_area
 
@@ -61,13 +51,15 @@ def test_block_risk_ignores_ids_and_events_after_the_block(spark, shop_dir):
     since = rules.groupBy(F.col("blocked_user").alias("user_id")).agg(F.min("received_at").alias("since"))
     changes = {"user_id": -F.col("user_id"), "amount": F.expr("if(received_at > since, 1e6, amount)")}
     altered = score_users(
-        events.join(since, "user_id", "left").withColumns(changes), rules.withColumn("blocked_user", -F.col("blocked_user"))
+        events.join(since, "user_id", "left").withColumns(changes),
+        rules.withColumn("blocked_user", -F.col("blocked_user")),
     )
     assert_same_rows(altered.withColumn("user_id", -F.col("user_id")), score_users(events, rules))
 
 
 def test_forecast_beats_the_mean_of_the_learning_minutes(spark, large_shop_dir):
-    counts = Counter((row[5].replace(second=0, microsecond=0), row[4]) for row in stored(large_shop_dir, "activity_log"))
+    events = stored(large_shop_dir, "activity_log")
+    counts = Counter((time.replace(second=0, microsecond=0), event_type) for *_, event_type, time in events)
     minutes = sorted({minute for minute, _ in counts})
     tested = [minutes[-1] - timedelta(minutes=back) for back in range(60)]
     means = Counter()
@@ -75,9 +67,11 @@ def test_forecast_beats_the_mean_of_the_learning_minutes(spark, large_shop_dir):
         if minute < tested[-1] and event_type is not None:
             means[event_type] += count / ((tested[-1] - minutes[0]) / timedelta(minutes=1))
     rows = tuples(predictions.traffic_forecast(spark, large_shop_dir))
-    assert_same_rows([row[:3] for row in rows], [(minute, kind, counts[minute, kind]) for minute in tested for kind in means])
+    expected = [(minute, kind, counts[minute, kind]) for minute in tested for kind in means]
+    assert_same_rows([row[:3] for row in rows], expected)
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
-    assert min(row[3] for row in rows) >= 0 and error <= 0.6 * sum(abs(actual - means[kind]) for _, kind, actual, _ in rows)
+    error_of_means = sum(abs(actual - means[kind]) for _, kind, actual, _ in rows)
+    assert min(row[3] for row in rows) >= 0 and error <= 0.6 * error_of_means
 
 
 @pytest.mark.parametrize("data", ["large_shop_dir", "shop_dir"])
@@ -88,7 +82,8 @@ def test_segments_are_compact(spark, request, data):
     points, segments = np.log1p([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(5))
-    distances = np.array([((points - points[segments == segment].mean(axis=0)) ** 2).sum(axis=1) for segment in range(5)])
+    centres = [points[segments == segment].mean(axis=0) for segment in range(5)]
+    distances = np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
     assert (distances.argmin(axis=0) == segments).mean() >= 0.95
     assert distances[segments, np.arange(len(rows))].sum() <= 0.4 * (points**2).sum()
 
@@ -96,11 +91,8 @@ def test_segments_are_compact(spark, request, data):
 @pytest.mark.parametrize(("data", "least_ratio"), [("large_shop_dir", 0.8), ("odd_dir", 0)])
 def test_recommendations_are_new_products_that_get_bought(spark, request, data, least_ratio):
     data_dir = request.getfixturevalue(data)
-    purchases = f"""
-        WITH {DATED_LINES} SELECT customer_id, stock_code, max(invoice_day) OVER () - invoice_day < 60 FROM dated
-        WHERE quantity > 0 AND customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_day IS NOT NULL"""
     history, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
-    for customer, code, is_held_out in tuples(duck(data_dir, purchases)):
+    for customer, code, is_held_out in tuples(duck(data_dir, predictions_sql.PURCHASES_WITH_HOLD_OUT)):
         (later if is_held_out else history)[customer].add(code)
     for customer, *entry in sorted(tuples(predictions.product_recommendations(spark, data_dir))):
         lists[customer].append(entry)
@@ -120,12 +112,8 @@ def test_recommendations_are_new_products_that_get_bought(spark, request, data,
 
 
 def test_rolling_customers_are_within_five_percent(spark, large_shop_dir):
-    exact = f"""
-        WITH {DATED_LINES}, days AS (SELECT DISTINCT invoice_day, customer_id FROM sales WHERE customer_id IS NOT NULL)
-        SELECT ends.invoice_day, span, count(DISTINCT customer_id)
-        FROM (SELECT DISTINCT invoice_day, unnest([1, 7, 28]) AS span FROM days) ends
-        JOIN days ON days.invoice_day BETWEEN ends.invoice_day - span + 1 AND ends.invoice_day GROUP BY ALL"""
+    exact = tuples(duck(large_shop_dir, sales_sql.EXACT_ROLLING_CUSTOMERS))
     estimates = tuples(sales.approx_rolling_active_customers(spark, large_shop_dir))
-    expected = {(day, span): count for day, span, count in tuples(duck(large_shop_dir, exact))}
+    expected = {(day, span): count for day, span, count in exact}
     assert len(estimates) == len(expected)
     assert {(day, span): count for day, span, count in estimates} == pytest.approx(expected, rel=0.05, abs=2)

@@ -18,12 +18,16 @@ NO_MERGING = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoi
 def skewed(spark):
     random = Random(1)
     keys = ["hot"] * 6 + [None] * 3 + ["a", "b", "c"]
-    rows = [(random.choice(keys), random.choice("aé😀Z"), n, random.choice([None, random.randint(-9, 9)])) for n in range(900)]
+    rows = [
+        (random.choice(keys), random.choice("aé😀Z"), n, random.choice([None, random.randint(-9, 9)]))
+        for n in range(900)
+    ]
     return frame(spark, rows, "key string, major string, minor bigint, value bigint")
 
 
 def largest_task_share(rows):
-    sizes = [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -35,8 +39,12 @@ def test_running_aggregates_equal_plain_windows(as_if_huge, skewed, keys):
         Rows.AFTER: (1, Window.unboundedFollowing),
     }
     window = Window.partitionBy(*keys).orderBy("major", "minor")
-    totals = {f"{name}_{rows.name}": Running(name, F.col("value"), rows) for name in ("sum", "min", "max") for rows in Rows}
-    plain = {name: total.aggregate(total.value).over(window.rowsBetween(*frames[total.rows])) for name, total in totals.items()}
+    functions = ("sum", "min", "max")
+    totals = {f"{name}_{rows.name}": Running(name, F.col("value"), rows) for name in functions for rows in Rows}
+    plain = {
+        name: total.aggregate(total.value).over(window.rowsBetween(*frames[total.rows]))
+        for name, total in totals.items()
+    }
     assert_same_rows(with_running(skewed, keys, ["major", "minor"], **totals), skewed.withColumns(plain).toArrow())
 
 

@@ -2,6 +2,8 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from tests.support import assert_same_rows, at, frame, session_settings, tuples
 from tillstream.frames import materialize
 from tillstream.operators.invoices import rejected_records, valid_lines, validate_records
 from tillstream.schemas import MESSAGE
-from tillstream.session import shared_folder
+from tillstream.session import shared_folder, temporary_work
 from tillstream.sources.csv_exports import HEADER, read_exports
+from tillstream.sources.folders import Folder
+from tillstream.sources.parquet import spread_file
 from tillstream.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tillstream.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 
@@ -53,7 +57,8 @@ def test_keyed_table_follows_a_dict_through_folds_and_restarts(spark, tmp_path,
         if batch in (0, 6):
             table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"])
         written, deleted = keys[batch % 5], keys[(batch + 1 + batch % 3) % 5]
-        changes = frame(spark, [(written, batch, False), (deleted, None, True)], "key string, n int, is_deleted boolean")
+        changed = [(written, batch, False), (deleted, None, True)]
+        changes = frame(spark, changed, "key string, n int, is_deleted boolean")
         table.merge(changes, batch)
         table.merge(changes.withColumn("n", F.lit(-1)), batch)
         assert_same_rows(table.read(before=batch), model.items())
@@ -100,7 +105,8 @@ def test_kafka_address_becomes_connector_options(spark):
 
 
 def test_kafka_rows_map_to_messages_and_back(spark):
-    kafka_row = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    record = "key binary, value binary, topic string, partition int, offset bigint"
+    kafka_row = f"{record}, timestamp timestamp, timestampType int"
     messages = from_kafka(frame(spark, [(b"k", b"v", "clicks", 2, 9, at(1), 1)], kafka_row))
     assert messages.schema == frame(spark, [], MESSAGE).schema
     assert tuples(messages) == [(9, 2, "clicks", at(1), 1, b"k", b"v")]
@@ -154,6 +160,24 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_temporary_work_removes_its_own_folders_only(spark):
+    before = materialize(numbers(spark, 1))
+    with temporary_work(spark):
+        inside = materialize(before).inputFiles()
+    after = materialize(before)
+    assert inside and not any(Folder(spark, file).exists() for file in inside)
+    assert tuples(before) == tuples(after) == [(1,)]
+
+
+@pytest.mark.parametrize(("row_groups", "is_shuffled"), [(1, True), (100, False)])
+def test_only_a_file_with_too_few_row_groups_is_spread(spark, tmp_path, row_groups, is_shuffled):
+    path = str(tmp_path / "rows.parquet")
+    pq.write_table(pa.table({"n": range(100_000)}), path, row_group_size=100_000 // row_groups)
+    rows = spark.read.parquet(path)
+    spread = spread_file(rows, path)
+    assert (spread is not rows) == is_shuffled and spread.distinct().count() == 100_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -54,7 +54,8 @@ def deliveries(spark, tmp_path, schema, batches):
 
 
 def value_and_rule_deliveries(spark, tmp_path, batches):
-    events, rules = Inbox(spark, tmp_path / "events", schemas.VALUE_EVENT), Inbox(spark, tmp_path / "rules", schemas.RULE)
+    events = Inbox(spark, tmp_path / "events", schemas.VALUE_EVENT)
+    rules = Inbox(spark, tmp_path / "rules", schemas.RULE)
     for batch in batches:
         yield events_and_rules(
             events.add(row for row in batch if len(row) > 3), rules.add(row for row in batch if len(row) == 3)
@@ -92,11 +93,12 @@ def test_window_fires_at_its_end_and_again_for_each_late_event(spark, tmp_path,
     job = WindowCountJob(*places, echo=True)
     job.run(Inbox(spark, tmp_path / "inbox", schemas.ACTIVITY).add(clicks(1, 2, 3, 12, 4, 16.999, 5, 17, 6, 40.001)))
     first = "window_start=2025-03-09T05:00:00Z window_end=2025-03-09T05:00:10Z"
+    second = "window_start=2025-03-09T05:00:10Z window_end=2025-03-09T05:00:20Z"
     assert capsys.readouterr().out.splitlines() == [
         f"{first} total_messages=3 watermark=2025-03-09T05:00:09.999000Z",
         f"{first} total_messages=4 watermark=2025-03-09T05:00:09.999000Z",
         f"{first} total_messages=5 watermark=2025-03-09T05:00:14.998000Z",
-        "window_start=2025-03-09T05:00:10Z window_end=2025-03-09T05:00:20Z total_messages=3 watermark=2025-03-09T05:00:38Z",
+        f"{second} total_messages=3 watermark=2025-03-09T05:00:38Z",
     ]
     assert tuples(spark.read.parquet(job.state_path("windows")).select("window_end", "messages")) == [(at(50), 1)]
 
@@ -112,7 +114,8 @@ def test_window_firings_and_counts_across_restarts(spark, tmp_path, places):
 
 
 def test_late_events_across_restarts(spark, tmp_path, places, odd_dir):
-    job = run_with_restarts(lambda: LateEventJob(*places), deliveries(spark, tmp_path, schemas.ACTIVITY, parts(ACTIVITY)))
+    streams = deliveries(spark, tmp_path, schemas.ACTIVITY, parts(ACTIVITY))
+    job = run_with_restarts(lambda: LateEventJob(*places), streams)
     assert_same_rows(job.result(), duck(odd_dir, windows_sql.LATE_EVENT_SIDE_OUTPUT_STREAM))
 
 
@@ -146,7 +149,10 @@ def test_tables_do_not_depend_on_the_order_of_arrival(spark, tmp_path, places, o
 
 @pytest.mark.parametrize(
     ("job_class", "sql"),
-    [(SessionJob, activity_sql.ACTIVITY_SESSIONS_STREAM), (CheckoutMatchJob, activity_sql.CHECKOUT_PURCHASE_MATCH_STREAM)],
+    [
+        (SessionJob, activity_sql.ACTIVITY_SESSIONS_STREAM),
+        (CheckoutMatchJob, activity_sql.CHECKOUT_PURCHASE_MATCH_STREAM),
+    ],
     ids=["sessions", "checkout matches"],
 )
 def test_backlog_in_bounded_batches_that_each_cover_a_short_time(spark, tmp_path, places, odd_dir, job_class, sql):

@@ -27,8 +27,9 @@ def test_replayed_activity_messages_hold_the_stored_values(spark, data_dir):
 
 def test_replayed_value_and_rule_messages_hold_the_stored_values(spark, data_dir):
     rows = tuples(topics.value_and_rule_publish_json(spark, data_dir))
-    expected = [("user-values", number, str(user), user, *rest) for number, _, user, *rest in stored(data_dir, "value_log")]
-    expected += [("block-rules", number, str(user), user, None, None, None) for number, _, user in stored(data_dir, "rule_log")]
+    values, rules = stored(data_dir, "value_log"), stored(data_dir, "rule_log")
+    expected = [("user-values", number, str(user), user, *rest) for number, _, user, *rest in values]
+    expected += [("block-rules", number, str(user), user, None, None, None) for number, _, user in rules]
     assert_same_rows([(*row[:3], *row[4:]) for row in rows], expected)
     names = {"user-values": ("userId", "eventType", "value", "timestamp"), "block-rules": ("blockedUser",)}
     assert all(json.loads(row[3]) == dict(zip(names[row[0]], row[4:])) for row in rows)

@@ -15,7 +15,8 @@ from tillstream.schemas import RULE, VALUE_EVENT
 
 
 def totals(spark, *values):
-    events = frame(spark, [(n, at(second), 1, None, amount, None) for n, (second, amount) in enumerate(values)], VALUE_EVENT)
+    rows = [(n, at(second), 1, None, amount, None) for n, (second, amount) in enumerate(values)]
+    events = frame(spark, rows, VALUE_EVENT)
     live = with_live_totals(events, ["received_at", "record_id"])
     return tuples(live.orderBy("record_id").select("values_count", "current_sum"))
 
@@ -37,7 +38,8 @@ def test_user_with_many_live_values_is_not_quadratic(spark):
         F.lit(0.5).alias("amount"),
     )
     live = with_live_totals(events, ["received_at", "record_id"])
-    assert live.where("values_count = least(record_id + 1, 100000) AND current_sum = values_count / 2").count() == 300_000
+    right = live.where("values_count = least(record_id + 1, 100000) AND current_sum = values_count / 2")
+    assert right.count() == 300_000
 
 
 @pytest.mark.parametrize(("lifetime", "interval"), [(10, 5), (10, 3), (4, 15), (2.5, 0.4), (10, 7.25)])
@@ -46,7 +48,8 @@ def test_reports_equal_a_record_by_record_run(spark, lifetime, interval):
     rules = odd_tables.rule_log(events)
     policy = ReportPolicy(int(lifetime * SECOND), int(interval * SECOND))
     reports = periodic_reports(frame(spark, events, VALUE_EVENT), frame(spark, rules, RULE), policy)
-    assert_same_rows(reports, [row[1:] for row in by_hand.user_stats(events, rules, lifetime, interval) if row[0] == "tick"])
+    expected = by_hand.user_stats(events, rules, lifetime, interval)
+    assert_same_rows(reports, [report for kind, *report in expected if kind == "tick"])
 
 
 def test_amounts_are_written_with_two_decimals(spark):

@@ -18,7 +18,8 @@ from tillstream.schemas import ACTIVITY
 
 
 def firings(spark, times, policy):
-    events = frame(spark, [(n, at(0), time) for n, time in enumerate(times)], "record_id bigint, received_at timestamp, event_ts timestamp")
+    rows = [(n, at(0), time) for n, time in enumerate(times)]
+    events = frame(spark, rows, "record_id bigint, received_at timestamp, event_ts timestamp")
     return lateness.firings(lateness.window_tally(lateness.classify(events, policy), policy), policy)
 
 
@@ -56,7 +57,14 @@ def test_repeating_a_repair_changes_nothing(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("baseline", "count", "verdict"),
-    [([2], 2, "normal"), ([2], 3, "high"), ([2], 1, "low"), ([4, 6], 8, "normal"), ([4, 6], 9, "high"), ([4, 6], 2, "normal")],
+    [
+        ([2], 2, "normal"),
+        ([2], 3, "high"),
+        ([2], 1, "low"),
+        ([4, 6], 8, "normal"),
+        ([4, 6], 9, "high"),
+        ([4, 6], 2, "normal"),
+    ],
 )
 def test_exactly_three_deviations_is_still_normal(spark, baseline, count, verdict):
     counts = [*baseline * (30 // len(baseline)), count]
@@ -80,11 +88,13 @@ def test_delay_quantiles_are_near_their_rank(spark, large_shop_dir):
     for _, received, _, _, _, happened in stored(large_shop_dir, "activity_log"):
         delays[received.replace(minute=0, second=0, microsecond=0)].append((received - happened) // by_hand.MILLISECOND)
     rows = tuples(windows.approx_arrival_delay_quantiles(spark, large_shop_dir))
-    assert sorted(row[:2] for row in rows) == [(hour, level) for hour in sorted(delays) for level in (500, 900, 990, 999)]
+    levels = (500, 900, 990, 999)
+    assert sorted(row[:2] for row in rows) == [(hour, level) for hour in sorted(delays) for level in levels]
     for hour, per_mille, arrivals, delay in rows:
         ordered, slack = sorted(delays[hour]), 0.0005 * arrivals + 1
         assert arrivals == len(ordered) and delay in ordered
-        assert bisect_left(ordered, delay) + 1 - slack <= per_mille / 1000 * arrivals <= bisect_right(ordered, delay) + slack
+        rank = per_mille / 1000 * arrivals
+        assert bisect_left(ordered, delay) + 1 - slack <= rank <= bisect_right(ordered, delay) + slack
 
 
 def test_distinct_users_per_window_are_within_five_percent(spark, large_shop_dir):
@@ -92,5 +102,6 @@ def test_distinct_users_per_window_are_within_five_percent(spark, large_shop_dir
     for _, _, _, user, _, happened in stored(large_shop_dir, "activity_log"):
         users[happened.replace(minute=happened.minute // 5 * 5, second=0, microsecond=0)].append(user)
     rows = tuples(windows.approx_window_distinct_users_stream(spark, large_shop_dir))
-    assert_same_rows([(start, total) for start, _, total, _ in rows], [(start, len(seen)) for start, seen in users.items()])
+    totals = [(start, total) for start, _, total, _ in rows]
+    assert_same_rows(totals, [(start, len(seen)) for start, seen in users.items()])
     assert all(estimate == pytest.approx(len(set(users[start])), rel=0.05, abs=2) for start, _, _, estimate in rows)

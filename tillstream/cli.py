@@ -15,7 +15,7 @@ from tillstream.jobs.table_upkeep import ROWS_PER_FILE
 from tillstream.operators.lifetime import VALUE_LIFETIME
 from tillstream.operators.messages import INVOICE_FORMATS
 from tillstream.plans.catalog import all_plans
-from tillstream.session import build_session
+from tillstream.session import build_session, temporary_work
 from tillstream.streaming.job import RunSettings
 
 _TOPIC = "a folder, or kafka://host:port/name"
@@ -27,9 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
-    app_name = getattr(args, "name", None) or f"tillstream {args.command}"
+    spark = build_session(getattr(args, "name", None) or f"tillstream {args.command}", dict(args.conf))
     try:
-        args.handler(build_session(app_name, dict(args.conf)), args)
+        with temporary_work(spark):
+            args.handler(spark, args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
 

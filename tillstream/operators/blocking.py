@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import ceil_to, sum_or_zero
-from tillstream.functions.times import MINUTE, elapsed, shift
+from tillstream.functions.times import MINUTE, elapsed, floor_time, shift
 from tillstream.operators.lateness import arrival_order
 from tillstream.operators.lifetime import VALUE_LIFETIME
 from tillstream.operators.skew import join_lookup
@@ -76,6 +76,21 @@ def state_snapshots(
     return before_block(snapshots, blocks, "snapshot_at")
 
 
+def may_breach(values: DataFrame, limit: float, lifetime: int = VALUE_LIFETIME) -> DataFrame:
+    """The ``user_id`` of everyone whose live sum could pass ``limit``; the others need no running totals.
+
+    Values that are live together lie in two neighbouring periods of one lifetime, so in one of these the positive
+    ones reach half the limit. The margin of one covers rounding.
+    """
+    return (
+        values.groupBy("user_id", floor_time("received_at", lifetime))
+        .agg(F.sum(F.greatest("amount", F.lit(0.0))).alias("gain"))
+        .where(2 * F.col("gain") > limit - 1)
+        .select("user_id")
+        .distinct()
+    )
+
+
 def first_breaches(totals: DataFrame, limit: float) -> DataFrame:
     """For each user, the first event whose live sum, taken to four decimals, is above ``limit``."""
     breach = F.struct(*arrival_order(totals), "values_count", "current_sum")

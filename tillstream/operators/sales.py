@@ -162,10 +162,11 @@ def match_returns(lines: DataFrame) -> DataFrame:
     item = ["customer_id", "stock_code"]
     at = local_seconds(parse_shop_time(F.col("invoice_date"))).alias("at")
     dated = lines.select("invoice_no", *item, "quantity", at).dropna()
-    returns = dated.where(F.col("quantity") < 0)
-    # One row per instant, so that repeated lines are merged before anything is ordered.
+    returns = materialize(dated.where(F.col("quantity") < 0))
+    # Only items that were returned matter, and their repeated lines are merged before anything is ordered.
+    relevant = join_lookup(dated, returns.select(*item).distinct(), item, "left_semi")
     moments = materialize(
-        dated.groupBy(*item, "at").agg(
+        relevant.groupBy(*item, "at").agg(
             F.max(F.when(F.col("quantity") > 0, F.col("invoice_no"))).alias("bought_on"),
             F.bool_or(F.col("quantity") < 0).alias("returned"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import materialize, union_all
 from tillstream.functions.json_values import field_types
-from tillstream.functions.numbers import sum_or_zero
+from tillstream.functions.numbers import floor_to, sum_or_zero
 from tillstream.functions.times import MILLISECOND, elapsed_millis
 from tillstream.operators.decoding import ACTIVITY_PAYLOAD, JsonField, decode_strict, user_column
 from tillstream.operators.skew import Rows, Running, with_running
@@ -22,18 +22,30 @@ from tillstream.operators.skew import Rows, Running, with_running
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition: its messages, offset range, gaps between offsets, null values and payload bytes."""
     keys = ["source_table", "partition_no"]
-    sizes = materialize(messages.select(*keys, "msg_offset", F.length("msg_value").alias("bytes")))
-    ordered = with_running(sizes, keys, ["msg_offset"], previous=Running("max", F.col("msg_offset"), Rows.BEFORE))
-    missing = F.coalesce(F.col("msg_offset") - F.col("previous") - 1, F.lit(0))
+    # Offsets are folded into bitmaps of 64 before anything is shuffled or ordered.
+    blocks = materialize(
+        messages.groupBy(*keys, floor_to(F.col("msg_offset"), 64).alias("block")).agg(
+            F.expr("bit_or(shiftleft(1L, int(pmod(msg_offset, 64))))").alias("present"),
+            F.count("*").alias("messages"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count_if(F.col("msg_value").isNull()).alias("null_values"),
+            sum_or_zero(F.length("msg_value")).alias("value_bytes"),
+        )
+    )
+    ordered = with_running(blocks, keys, ["block"], previous=Running("max", F.col("last_offset"), Rows.BEFORE))
+    gaps_inside = F.transform(F.regexp_extract_all(F.bin("present"), F.lit("(0+)1")), lambda zeros: F.length(zeros))
+    gap_before = F.coalesce(F.col("first_offset") - F.col("previous") - 1, F.lit(0))
+    first, last, count = F.min("first_offset"), F.max("last_offset"), F.sum("messages")
     return ordered.groupBy(*keys).agg(
-        F.count("*").alias("messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count_if(missing > 0).alias("gaps"),
-        F.sum(missing).alias("missing_offsets"),
-        F.max(missing).alias("longest_gap"),
-        F.count_if(F.col("bytes").isNull()).alias("null_values"),
-        sum_or_zero("bytes").alias("value_bytes"),
+        count.alias("messages"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (F.sum(F.size(gaps_inside)) + F.count_if(gap_before > 0)).alias("gaps"),
+        (last - first + 1 - count).alias("missing_offsets"),
+        F.max(F.greatest(F.array_max(gaps_inside), gap_before)).alias("longest_gap"),
+        F.sum("null_values").alias("null_values"),
+        F.sum("value_bytes").alias("value_bytes"),
     )
 
 

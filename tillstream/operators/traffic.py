@@ -92,19 +92,24 @@ def delay_quantiles(
 
 
 def value_rollup(events: DataFrame) -> DataFrame:
-    """Hourly and daily rows, exact distinct users and sums of finite values per event_type, in one scan."""
-    per_user = (
-        events.groupBy(F.window("ts", "1 hour"), "event_type", "user_id")
-        .agg(F.count("*").alias("messages"), F.sum(F.when(is_finite("value"), F.col("value"))).alias("value"))
-        .withColumn("hour", F.col("window.start"))
-        .withColumn("day", F.col("hour").cast("date").cast("timestamp_ntz"))
+    """Hourly and daily rows, exact distinct users and sums of finite values per event_type.
+
+    Events are reduced to a row per hour, type and user, and those to one per day. Counting these rows counts users.
+    """
+    hour = F.window("ts", "1 hour")["start"]
+    hourly = events.groupBy(hour.alias("period_start"), "event_type", "user_id").agg(
+        F.count("*").alias("messages"), F.sum(F.when(is_finite("value"), F.col("value"))).alias("value")
     )
-    return (
-        per_user.unpivot(["event_type", "user_id", "messages", "value"], ["hour", "day"], "grain", "period_start")
-        .groupBy("grain", "period_start", "event_type")
-        .agg(
+    day = F.col("period_start").cast("date").cast("timestamp_ntz")
+    daily = hourly.groupBy(day.alias("period_start"), "event_type", "user_id").agg(
+        F.sum("messages").alias("messages"), F.sum("value").alias("value")
+    )
+
+    def rolled_up(per_user: DataFrame, grain: str) -> DataFrame:
+        return per_user.groupBy(F.lit(grain).alias("grain"), "period_start", "event_type").agg(
             F.sum("messages").alias("total_messages"),
-            F.count_distinct("user_id").alias("users"),
+            F.count("user_id").alias("users"),
             F.sum("value").alias("value_sum"),
         )
-    )
+
+    return rolled_up(hourly, "hour").unionByName(rolled_up(daily, "day"))

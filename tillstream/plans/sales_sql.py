@@ -110,3 +110,9 @@ found(basket, codes, baskets) AS (
 SELECT DISTINCT codes[1] AS code_1, codes[2] AS code_2, codes[3] AS code_3, codes[4] AS code_4,
        len(codes)::INT AS set_size, baskets, baskets / {_ALL_BASKETS} AS support
 FROM found WHERE len(codes) > 1"""
+
+EXACT_ROLLING_CUSTOMERS = f"""
+WITH {DATED_LINES}, days AS (SELECT DISTINCT invoice_day, customer_id FROM sales WHERE customer_id IS NOT NULL)
+SELECT ends.invoice_day, span_days, count(DISTINCT customer_id) AS customers
+FROM (SELECT DISTINCT invoice_day, unnest([1, 7, 28]) AS span_days FROM days) ends
+JOIN days ON days.invoice_day BETWEEN ends.invoice_day - span_days + 1 AND ends.invoice_day GROUP BY ALL"""

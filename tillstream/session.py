@@ -6,9 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from tillstream.sources.folders import Folder
+
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
 MIN_SLICE_ROWS = "spark.tillstream.minSliceRows"
 BATCH_BYTES_PER_CORE = "spark.tillstream.batchBytesPerCore"
@@ -19,6 +22,8 @@ _DEFAULTS = {
     BATCH_BYTES_PER_CORE: 512 << 20,
 }
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a command-line run. Master, memory and packages come from ``spark-submit`` or ``settings``."""
@@ -38,8 +43,11 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share a shuffle: the session's own setting, else the number of cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    is_set = spark.conf.get("spark.sql.shuffle.partitions", None) is not None
+    # A cluster that grows on demand may have hardly any cores yet.
+    if is_set or spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sparkContext.defaultParallelism
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,8 +63,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tillstream/{label}-{uuid.uuid4().hex}"
+    """A path under the shared folder that no other run uses. It stays, unless inside :func:`temporary_work`."""
+    root = _temporary_root.get() or f"{shared_folder(spark)}/tillstream"
+    return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders of the block when it ends. Its DataFrames read from them, so use these up inside."""
+    shared = Folder(spark, shared_folder(spark))
+    with shared.scratch() as name:
+        token = _temporary_root.set(f"{shared.path}/{name}")
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 @contextmanager

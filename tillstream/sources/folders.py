@@ -32,6 +32,11 @@ class Folder:
         """The size of the single file that the path names."""
         return self._files.getFileStatus(self._at()).getLen()
 
+    def row_groups(self) -> int:
+        """The number of row groups of the single Parquet file that the path names."""
+        reader = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._conf, self._at()).getBlocks().size()
+
     def require(self, what: str, name: str = "") -> Folder:
         """Stop with a message that names ``what`` was expected, unless it exists."""
         if not self.exists(name):
@@ -61,24 +66,31 @@ class Folder:
             for name in self.names():
                 copy(self._files, self._at(name), parent._files, self._hadoop_path(staging), False, self._conf)
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Give the block the name of a new hidden sub-folder, and remove that when the block ends."""
+        hidden = f"_scratch-{uuid.uuid4().hex}"
+        self.create(hidden)
+        try:
+            yield hidden
+        finally:
+            self._files.delete(self._at(hidden), True)
+
     @contextmanager
     def staged(self, name: str) -> Iterator[str]:
-        """Give the block a hidden folder to fill, and rename that to ``name`` if the block succeeds.
+        """Give the block the path of a hidden folder to fill, and rename that to ``name`` if the block succeeds.
 
         Readers see all of the entry or nothing. If ``name`` exists already it stays as it is, which
         makes a repeated write harmless.
         """
-        hidden = f"_staging-{uuid.uuid4().hex}"
-        staging = f"{hidden}/new"
-        self.create(staging)
-        try:
+        with self.scratch() as hidden:
+            staging = f"{hidden}/new"
+            self.create(staging)
             yield f"{self.path}/{staging}"
             if not self.exists(name):
                 if not self._files.rename(self._at(staging), self._at(name)):
                     raise OSError(f"Could not publish {self.path}/{name}.")
                 self._own.add(name)
-        finally:
-            self._files.delete(self._at(hidden), True)
 
     def discard_own(self, name: str) -> None:
         """Remove an entry if this very object published it. Anything else is left alone."""

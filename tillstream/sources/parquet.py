@@ -23,8 +23,7 @@ TABLES = {
     "events": schemas.SITE_EVENT,
 }
 
-# Compressed sizes: of a usual row group, and of the least input that is worth a task of its own.
-_ROW_GROUP_BYTES = 32 << 20
+# The least compressed input that is worth a task of its own.
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
@@ -79,9 +78,8 @@ def spread_file(rows: DataFrame, path: str) -> DataFrame:
     already keeps the cores busy and is not shuffled.
     """
     spark = rows.sparkSession
-    source, cores = Folder(spark, path), spark.sparkContext.defaultParallelism
-    size = source.file_bytes() if source.is_file() else 0
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+    source = Folder(spark, path)
+    if not source.is_file():
         return rows
-    return rows.repartition(tasks, *rows.columns)
+    tasks = min(spark.sparkContext.defaultParallelism, source.file_bytes() // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks, *rows.columns) if tasks >= 2 * source.row_groups() > 0 else rows

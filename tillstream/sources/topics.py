@@ -87,6 +87,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package."""
 
+    CONNECTOR = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, name: str, options: dict[str, str] | None = None):
         self.spark = spark
         self.name = name
@@ -101,17 +103,17 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All retained messages as a batch."""
-        return from_kafka(self.spark.read.format("kafka").options(**self.read_options).load())
+        return from_kafka(self.spark.read.format(self.CONNECTOR).options(**self.read_options).load())
 
     def stream(self, in_order: bool = True) -> DataFrame:
         """All messages, from the earliest offset on."""
         if in_order and "maxOffsetsPerTrigger" in self.options:
             raise ValueError("maxOffsetsPerTrigger lets partitions drift apart, but this job needs arrival order.")
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options).load())
+        return from_kafka(self.spark.readStream.format(self.CONNECTOR).options(**self.read_options).load())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send messages at least once: Kafka cannot tell that a ``delivery`` is a repeat."""
-        to_kafka(messages).write.format("kafka").options(topic=self.name, **self.options).save()
+        to_kafka(messages).write.format(self.CONNECTOR).options(topic=self.name, **self.options).save()
 
 
 Topic = FolderTopic | KafkaTopic

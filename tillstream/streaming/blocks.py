@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillstream.frames import cached, join_null_safe, union_all
 from tillstream.functions.numbers import sum_or_zero
 from tillstream.functions.times import MINUTE, floor_time
-from tillstream.operators.blocking import first_breaches, mark_blocked
+from tillstream.operators.blocking import first_breaches, mark_blocked, may_breach
 from tillstream.operators.lateness import arrival_order
 from tillstream.operators.lifetime import VALUE_LIFETIME
 from tillstream.operators.messages import rule_messages
+from tillstream.operators.skew import join_lookup
 from tillstream.operators.user_stats import live_totals
 from tillstream.sources.tables import KeyedTable, SnapshotTable
 from tillstream.sources.topics import Topic
@@ -126,10 +127,14 @@ class ThresholdRuleJob(BatchwiseJob):
             if not span:
                 return
             carried = self._values.read(before=batch_id)
-            breaches = first_breaches(live_totals(events, "received_at", self.lifetime, carried), self.limit)
-            self.table.merge(breaches.join(self.table.read(before=batch_id), "blocked_user", "left_anti"), batch_id)
-            is_live = F.unix_micros("received_at") > span.last - self.lifetime
-            self._values.replace(union_all(events, carried).where(is_live), batch_id)
+            values = union_all(events, carried)
+            published = self.table.read(before=batch_id).select(F.col("blocked_user").alias("user_id"))
+            suspects = may_breach(values, self.limit, self.lifetime).join(published, "user_id", "left_anti")
+            with cached(suspects):
+                watched = join_lookup(events, suspects, ["user_id"], "left_semi")
+                totals = live_totals(watched, "received_at", self.lifetime, carried)
+                self.table.merge(first_breaches(totals, self.limit), batch_id)
+            self._values.replace(values.where(F.unix_micros("received_at") > span.last - self.lifetime), batch_id)
         self._publish(batch_id)
 
     def _publish(self, batch_id: int) -> None:

@@ -102,10 +102,7 @@ class StreamJob(ABC):
         try:
             while not query.awaitTermination(_POLL_SECONDS) and not until():
                 self.watch(query)
-            # Interrupting a batch is safe, but its work would have to be done again.
-            deadline = time.monotonic() + _PATIENCE_SECONDS
-            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
-                query.awaitTermination(_POLL_SECONDS / 10)
+            self._await_running_batch(query)
         finally:
             query.stop()
         self.watch(query)
@@ -123,6 +120,17 @@ class StreamJob(ABC):
         Folder(self.spark, path).require("savepoint", "metadata").copy_to(self.checkpoint.path)
         return self
 
+    def last_started_batch(self) -> int:
+        """The id of the last micro-batch in the checkpoint, finished or not, or -1."""
+        return max(map(int, self.checkpoint.names("offsets")), default=-1)
+
+    def _await_running_batch(self, query: StreamingQuery) -> None:
+        """Interrupting a batch is safe, but its work would have to be done again."""
+        running, deadline = self.last_started_batch(), time.monotonic() + _PATIENCE_SECONDS
+        while running >= 0 and not self.checkpoint.exists(f"commits/{running}") and time.monotonic() < deadline:
+            if query.awaitTermination(_POLL_SECONDS / 10):
+                return
+
 
 class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch with ordinary DataFrame code and writes ``table``."""
@@ -142,8 +150,7 @@ class BatchwiseJob(StreamJob):
         return stream
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        started = max(map(int, self.checkpoint.names("offsets")), default=-1)
-        if self.last_written_batch() > started:
+        if self.last_written_batch() > self.last_started_batch():
             raise RuntimeError(
                 f"{self.table.folder.path} holds batches that the checkpoint {self.checkpoint.path} does not know. "
                 "Resume from the latest checkpoint or savepoint, or write to a new folder."

@@ -142,7 +142,9 @@ class FinalWindowJob(StreamJob):
         return self
 
     def watch(self, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
+        last = query.lastProgress
+        is_next = last is not None and last.batchId - 1 in self._received
+        for progress in [last] if is_next else query.recentProgress:
             if "received" in progress.observedMetrics:
                 self._received[progress.batchId] = progress.observedMetrics["received"]["records"]
 
