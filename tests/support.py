@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -65,6 +66,12 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: pa.Table | Iterable[Sequence]) -> None:
     """Compare as multisets. Floats may differ by the order in which they were added."""
     if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):

@@ -44,6 +44,7 @@ def run(spark, tmp_path, monkeypatch):
         ("count-windows --topic ~/t --output ~/o --checkpoint ~/c --lateness-seconds nan", "not a non-negative number"),
         ("user-stats --events-topic ~/e --rules-topic ~/r --output ~/o --checkpoint ~/c", "--emit-interval-ms"),
         ("maintain user-totals --topics ~/e --output ~/o --checkpoint ~/c", "made from 2 topic(s)"),
+        ("maintain sessions --topics ~/e --output ~/o --checkpoint ~/c --window-seconds 5", "has no windows"),
         ("--conf spark.master verify --table ~/t", "KEY=VALUE"),
         ("replay-archive --archive ~/a --source s --topic ~/t --first-day monday", "--first-day"),
         ("export sessions --output ~/absent --checkpoint ~/c --to ~/copy", "No sessions table found"),
@@ -67,6 +68,14 @@ def test_strict_route_stops_before_any_later_stage(run, tmp_path, capsys):
     assert "rows=2\n" in capsys.readouterr().out
 
 
+def test_named_delivery_is_published_and_quarantined_once(spark, run, tmp_path):
+    for name in ("2025/01: north", "2025/01: north", "2025/02"):
+        run(f"publish-invoices --input ~/export.csv --topic ~/t --format json --quarantine ~/q --delivery '{name}'")
+    run("maintain invoice-totals --topics ~/t --output ~/o --checkpoint ~/c --drain")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "o")).select("invoice_no", "line_count"), [("1", 2), ("2", 2)])
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 2
+
+
 def test_json_ingest_stops_on_a_signal_and_resumes_from_its_savepoint(spark, run, tmp_path):
     publish = "publish-invoices --input ~/export.csv --topic ~/t --format json --quarantine ~/q"
     ingest = "ingest-json --topic ~/t --output ~/o --name invoices --checkpoint-interval-ms 300"

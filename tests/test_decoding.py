@@ -30,6 +30,36 @@ def test_every_message_is_either_decoded_or_a_dead_letter(spark, odd_dir, table,
         assert_same_rows(decoding.dead_letters(messages, payload), [(*row, *bad) for row, _, bad in judged if bad])
 
 
+def damaged_copies(payload, count):
+    """Made-up damage: up to three pieces of JSON syntax are put in, each in place of up to two bytes."""
+    random = Random(3)
+    pieces = [b"", b"null", b"true", b"\\u0041", b"\\n", b",null]}"]
+    pieces += [bytes([byte]) for byte in b'{}[]",:\\ -.07\t\xc3']
+    for _ in range(count):
+        damaged = payload
+        for _ in range(random.randint(1, 3)):
+            place = random.randint(0, len(damaged))
+            damaged = damaged[:place] + random.choice(pieces) + damaged[place + random.randint(0, 2) :]
+        yield damaged
+
+
+@pytest.mark.parametrize(
+    ("table", "sound"),
+    [
+        ("rule_topic", b'{"blockedUser": 12, "x": [{}]}'),
+        ("value_topic", b'{"userId": "12", "eventType": "a", "value": 1.25, "timestamp": null}'),
+        ("activity_topic", b'{"event_id":1,"user_id":2,"event_type":"","event_time":"2025-01-30T10:20:30.1234+01:30"}'),
+    ],
+    ids=["rules", "values", "activity"],
+)
+def test_randomly_damaged_messages_are_judged_like_python_does(spark, table, sound):
+    payload = STRICT_TOPICS[table]
+    judged = [(value, *by_hand.judge(value, payload)) for value in damaged_copies(sound, 20_000)]
+    messages = frame(spark, [(value,) for value, _, _ in judged], "msg_value binary")
+    assert_same_rows(decoding.decode_strict(messages, payload), [(value, *good) for value, good, _ in judged if good])
+    assert_same_rows(decoding.dead_letters(messages, payload), [(value, *bad) for value, _, bad in judged if bad])
+
+
 def test_tolerant_decoding_keeps_every_object(spark, odd_dir):
     objects = (by_hand.json_object(message[-1]) for message in stored(odd_dir, "invoice_json_topic"))
     expected = [

@@ -6,7 +6,6 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests import by_hand, odd_tables
 from tests.support import Inbox, assert_same_rows, duck, frame, stored, tuples

@@ -37,7 +37,7 @@ class StandInConnector(DataSource):
         return Consumer(self.options)
 
     def streamReader(self, schema):
-        return Consumer(self.options)
+        return StreamConsumer(self.options)
 
     def writer(self, schema, overwrite):
         return Producer(self.options)
@@ -54,23 +54,31 @@ class Producer(DataSourceArrowWriter):
         return WriterCommitMessage()
 
 
-class Consumer(DataSourceReader, DataSourceStreamReader):
+class Consumer(DataSourceReader):
     def __init__(self, options):
         assert options["startingOffsets"] == "earliest"
         self.folder = Path(options["folder"], options["kafka.bootstrap.servers"], options["subscribe"])
 
+    def read(self, partition):
+        for offset, record in enumerate(pq.read_table(self.folder).to_pylist()):
+            yield record["key"], record["value"], self.folder.name, 0, offset, START, 1
+
+
+class StreamConsumer(DataSourceStreamReader):
+    def __init__(self, options):
+        self.consumer = Consumer(options)
+
     def initialOffset(self):
         return {"done": False}
 
     def latestOffset(self):
         return {"done": True}
 
-    def partitions(self, *offsets):
+    def partitions(self, start, end):
         return [InputPartition(0)]
 
     def read(self, partition):
-        for offset, record in enumerate(pq.read_table(self.folder).to_pylist()):
-            yield record["key"], record["value"], self.folder.name, 0, offset, START, 1
+        return self.consumer.read(partition)
 
 
 def test_avro_lines_travel_through_a_kafka_address_into_a_table(spark, tmp_path, monkeypatch):

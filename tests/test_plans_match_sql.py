@@ -1,8 +1,10 @@
 """Every plan whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, physical_plan
 from tillstream.plans import activity_sql, ingest_sql, invoices_sql, sales_sql, topics_sql, user_stats_sql, windows_sql
 from tillstream.plans.catalog import all_plans
 
@@ -19,7 +21,9 @@ SQL = {
 def test_on_shop_data(spark, shop_dir, name):
     expected = duck(shop_dir, SQL[name])
     assert expected.num_rows > 0
-    assert_same_rows(PLANS[name](spark, shop_dir), expected)
+    result = PLANS[name](spark, shop_dir)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", SQL)

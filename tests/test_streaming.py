@@ -165,6 +165,15 @@ def test_backlog_in_bounded_batches_that_each_cover_a_short_time(spark, tmp_path
     assert_same_rows(job.result(), duck(odd_dir, sql))
 
 
+def test_horizon_bounds_the_state_but_keeps_old_rows_and_each_batch_is_logged(spark, tmp_path, places, caplog):
+    caplog.set_level("INFO", "tillstream")
+    for stream in deliveries(spark, tmp_path, schemas.ACTIVITY, [clicks(1, 61, 100), clicks(2, 62)]):
+        job = current_tables.WindowUpdatesJob(*places, horizon=60 * SECOND).run(stream)
+    assert_same_rows(job.result().select("window_start", "total_messages"), [(at(0), 1), (at(60), 2), (at(100), 1)])
+    assert spark.read.format("statestore").load(job.checkpoint.path).count() == 2
+    assert [record.args[:2] for record in caplog.records] == [(0, 3), (1, 0), (2, 2)]
+
+
 def test_late_event_merges_two_sessions(spark, tmp_path, places):
     streams = deliveries(spark, tmp_path, schemas.ACTIVITY, [clicks(0, 600), clicks(300)])
     assert SessionJob(*places).run(next(streams)).result().count() == 2

@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with temporary_work(spark):
             args.handler(spark, args)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, RuntimeError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
@@ -69,6 +69,7 @@ def _publish_invoices(command: ArgumentParser) -> None:
     _add_exports(command)
     _require(command, "--topic", _TOPIC)
     command.add_argument("--format", choices=INVOICE_FORMATS, required=True, help="the encoding of the messages")
+    command.add_argument("--delivery", type=_text, help="a name for these exports; a folder topic takes each name once")
 
 
 def _ingest_avro(command: ArgumentParser) -> None:
@@ -150,6 +151,12 @@ def _block_over_limit(command: ArgumentParser) -> None:
 def _maintain(command: ArgumentParser) -> None:
     command.add_argument("table", choices=list(commands.MAINTAINED), metavar="TABLE", help="one of: %(choices)s")
     command.add_argument("--topics", type=_text, nargs="+", required=True, help=f"each {_TOPIC}; events before rules")
+    windows = command.add_argument_group("windows, for window-counts and window-users")
+    windows.add_argument("--window-seconds", dest="size", type=_number(1, SECOND), help="10 by default")
+    windows.add_argument("--slide-seconds", dest="slide", type=_number(1, SECOND), help="by default windows tumble")
+    windows.add_argument(
+        "--horizon-seconds", dest="horizon", type=_number(0, SECOND), help="stop updating windows that are this old"
+    )
     _add_stream_settings(command)
 
 

@@ -37,7 +37,7 @@ from tillstream.streaming.windows import FinalWindowJob, LateEventJob, WindowCou
 class Maintained(NamedTuple):
     """A table that ``maintain`` can keep: its job, how many topics that reads (None: any), and their decoder."""
 
-    job: Callable[[SparkSession, str, RunSettings], StreamJob]
+    job: type[StreamJob]
     topics: int | None
     decode: Callable[..., DataFrame]
 
@@ -66,7 +66,7 @@ MAINTAINED = {
 def publish_invoices(spark: SparkSession, args: Namespace) -> None:
     """Publish the lines of CSV exports to a topic as keyed Avro or JSON messages."""
     records, topic = read_exports(spark, args.input, args.single_line), open_topic(spark, args.topic)
-    invoice_routes.publish_exports(records, topic, args.format, args.quarantine, args.strict)
+    invoice_routes.publish_exports(records, topic, args.format, args.quarantine, args.strict, args.delivery)
 
 
 def ingest_avro(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +85,9 @@ def ingest_json(spark: SparkSession, args: Namespace) -> None:
 def route_invoices(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV exports, drain the topic into a Parquet table, and check that table."""
     records, topic = read_exports(spark, args.input, args.single_line), open_topic(spark, args.topic)
-    invoice_routes.run_route(records, topic, args.format, args.output, args.checkpoint, args.quarantine, args.strict)
+    invoice_routes.run_route(
+        records, topic, args.format, args.output, args.checkpoint, args.quarantine, args.strict, args.delivery
+    )
 
 
 def verify(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +151,10 @@ def maintain(spark: SparkSession, args: Namespace) -> None:
     table = MAINTAINED[args.table]
     if table.topics not in (None, len(args.topics)):
         raise ValueError(f"The table {args.table} is made from {table.topics} topic(s), not {len(args.topics)}.")
-    job = table.job(spark, args.output, _run_settings(args))
+    window = {name: value for name in ("size", "slide", "horizon") if (value := getattr(args, name)) is not None}
+    if window and not issubclass(table.job, current_tables.WindowAggregationJob):
+        raise ValueError(f"The table {args.table} has no windows.")
+    job = table.job(spark, args.output, _run_settings(args), **window)
     _run(job, table.decode(*(_messages(job, address) for address in args.topics)), args)
 
 

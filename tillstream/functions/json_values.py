@@ -19,6 +19,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_SEAL = "_seal"
 _SIGNED_DIGITS = r"\A[+-]?\d+\z"
 _NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _SCIENTIFIC = r"\A-?\d\.\d+E(?:-4|[7-9]|1[0-5])\z"
@@ -38,15 +39,15 @@ def field_texts(payload: Column, names: Sequence[str]) -> Column:
     Strings are unescaped, other values are compact JSON, and a null or absent field is null.
     Of a repeated name the last counts.
     """
-    fields = ", ".join(f"`{name}` string" for name in names)
-    return _only_object(_utf8(payload), f"struct<{fields}>")
+    fields = ", ".join(f"`{name}` string" for name in (*names, _SEAL))
+    return _only_object(_utf8(payload), f"struct<{fields}>", payload)
 
 
 def field_types(payload: Column) -> Column:
     """A map from each top-level field name to its JSON type; null unless ``payload`` is one object."""
     # Once parsed, "1" and 1 have the same text. A letter put before every string keeps them apart.
     tagged = F.regexp_replace(_utf8(payload), _STRING, '"s$1"')
-    entries = F.reverse(F.map_entries(_only_object(tagged, "map<string, string>")))
+    entries = F.reverse(F.map_entries(_only_object(tagged, "map<string, string>", payload)))
     return _once(entries, _types_of_first_entries)
 
 
@@ -95,14 +96,19 @@ def _utf8(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _only_object(text: Column, shape: str) -> Column:
-    # The parser stops after the first value. Inside a list of two it has to read all of the text.
-    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(",null]}"))
+def _only_object(text: Column, shape: str, payload: Column) -> Column:
+    """``text`` parsed as the struct or map ``shape``, or null unless all of it is exactly one JSON object.
+
+    The parser ignores what follows the first value. So the text is put in a list, followed by a seal that it cannot
+    hold itself: the hash of its ``payload``. It was one whole value only if the seal comes out as the second.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(wrapped, f"wrapped array<{shape}>, unparsed string", _STRICT)
 
     def unwrap(result: Column) -> Column:
-        whole = result["unparsed"].isNull() & (F.size(result["wrapped"]) == 2)
-        return F.when(whole, F.get(result["wrapped"], 0))
+        is_whole = result["unparsed"].isNull() & (F.get(result["wrapped"], 1)[_SEAL] == seal)
+        return F.when(is_whole, F.get(result["wrapped"], 0))
 
     return _once(parsed, unwrap)
 

@@ -35,10 +35,19 @@ def screen_exports(records: DataFrame, quarantine: str, strict: bool = False) ->
 
 
 def publish_exports(
-    records: DataFrame, topic: Topic, payload_format: str, quarantine: str, strict: bool = False
+    records: DataFrame,
+    topic: Topic,
+    payload_format: str,
+    quarantine: str,
+    strict: bool = False,
+    delivery: str | None = None,
 ) -> None:
-    """Publish each valid exported record as a keyed Avro or JSON message."""
-    topic.publish(invoice_messages(screen_exports(records, quarantine, strict), payload_format))
+    """Publish each valid exported record as a keyed Avro or JSON message.
+
+    If the topic is known to hold the named ``delivery`` already, nothing is done.
+    """
+    if not (delivery and topic.has_delivery(delivery)):
+        topic.publish(invoice_messages(screen_exports(records, quarantine, strict), payload_format), delivery)
 
 
 def verify_table(spark: SparkSession, path: str, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -58,13 +67,14 @@ def run_route(
     checkpoint: str,
     quarantine: str,
     strict: bool = False,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Publish exported records, drain the topic into the table ``output``, check that, and return it.
 
-    A stage that fails raises, and the later ones do not run.
+    A stage that fails raises, and the later ones do not run. Name the ``delivery`` to make a rerun safe.
     """
     spark, settings = records.sparkSession, RunSettings(checkpoint, drain=True)
-    publish_exports(records, topic, payload_format, f"{quarantine}/records", strict)
+    publish_exports(records, topic, payload_format, f"{quarantine}/records", strict, delivery)
     messages = topic.stream(in_order=False)
     if payload_format == "avro":
         job = AvroInvoiceJob(spark, output, f"{quarantine}/messages", settings, strict).run(messages)

@@ -21,7 +21,8 @@ class Baskets:
     """The baskets of a table of invoice lines, stored once for all analyses.
 
     ``members`` has a row per basket and stock_code, ``sizes`` each basket's size and ``products`` each
-    stock_code's number of baskets. ``count`` is the number of all baskets.
+    stock_code's number of baskets. ``large_sizes`` are the sizes above ``pair_limit``, and ``count`` is the
+    number of all baskets.
     """
 
     def __init__(self, lines: DataFrame, pair_limit: int = 512):
@@ -31,7 +32,7 @@ class Baskets:
         self.sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
         self.products = self.members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
         is_large = F.col("size") > pair_limit
-        self._large_sizes = self.sizes.where(is_large)
+        self.large_sizes = self.sizes.where(is_large)
         self.count, self.has_large = self.sizes.agg(F.count("*"), F.count_if(is_large) > 0).first()
 
     @cached_property
@@ -39,12 +40,12 @@ class Baskets:
         """The members of the baskets with at most ``pair_limit`` codes."""
         if not self.has_large:
             return self.members
-        return join_lookup(self.members, self._large_sizes, ["basket"], "left_anti")
+        return join_lookup(self.members, self.large_sizes, ["basket"], "left_anti")
 
     @cached_property
     def large_members(self) -> DataFrame:
         """The members of all other baskets."""
-        return materialize(join_lookup(self.members, self._large_sizes, ["basket"], "left_semi"))
+        return materialize(join_lookup(self.members, self.large_sizes, ["basket"], "left_semi"))
 
     def pairs(self, min_together: int = 3) -> DataFrame:
         """Pairs code_a < code_b in at least ``min_together`` baskets: that number, and each code's baskets."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import literal_rows, materialize
 from tillstream.functions.numbers import sum_or_zero
-from tillstream.operators.skew import join_lookup
+from tillstream.operators.skew import fits_broadcast, join_lookup
 
 DIRECT_SOLVE_EDGES = 2_000
 
@@ -20,13 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond", 2014). The edges never multiply, and long chains take a logarithmic number of steps.
     """
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other"))
+    # There are never more nodes than ends of links, so if these are few nothing needs measuring again.
+    is_small = fits_broadcast(_both_ways(links))
     while True:
-        both_ways = links.unionByName(links.toDF("other", "node"))
         # Large star: every node hands its greater neighbours to the least of its neighbourhood.
-        links = _with_least(both_ways).where("other > node").select("other", "least").toDF("node", "other")
+        moved = _with_least(_both_ways(links), is_small).where("other > node")
+        links = materialize(moved.selectExpr("other AS node", "least AS other"))
         # Small star: it does the same for itself and its lesser neighbours.
-        moved = _with_least(materialize(links.distinct())).select(F.explode(F.array("node", "other")), "least")
-        links = materialize(moved.toDF("node", "other").where("node != other").distinct())
+        moved = _with_least(links, is_small).selectExpr("explode(array(node, other)) AS moved", "least")
+        links = materialize(moved.where("moved != least").distinct().toDF("node", "other"))
         if _are_stars(links):
             return links.toDF("node", "root")
 
@@ -45,9 +47,13 @@ def reach_probabilities(
     return literal_rows(edges.sparkSession, _solve_reach(few, goal), "node string, probability double")
 
 
-def _with_least(links: DataFrame) -> DataFrame:
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.toDF("other", "node"))
+
+
+def _with_least(links: DataFrame, is_small: bool) -> DataFrame:
     least = links.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
-    return join_lookup(links, least, ["node"], "inner")
+    return links.join(F.broadcast(least), "node") if is_small else join_lookup(links, least, ["node"], "inner")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -44,20 +44,26 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     # Products without neighbours all have the same score, which is therefore tracked as one number.
     base = 1 / total
     scores = weights.withColumn("score", F.lit(base))
+    by_product = LookupJoin.choose(baskets.members, scores, ["stock_code"])
+    by_basket = LookupJoin.choose(baskets.large_members, baskets.large_sizes, ["basket"]) if baskets.has_large else None
     with cached(baskets.small_members.repartition("basket").sortWithinPartitions("basket")) as small_members:
-        small = LookupJoin(small_members, scores, ["stock_code"])
-        large = LookupJoin(baskets.large_members, scores, ["stock_code"]) if baskets.has_large else None
         for _ in range(iterations):
             base = (1 - damping + damping * lonely * base) / total
             offers = scores.select("stock_code", "weight", F.try_divide("score", "weight").alias("offer"))
-            members = small.join(offers, "inner").withColumn("pot", F.sum("offer").over(Window.partitionBy("basket")))
-            if large:
-                members = members.unionByName(_with_summed_pots(large.join(offers, "inner")))
+            members = _with_window_pots(by_product.join(small_members, offers, "inner"))
+            if by_basket:
+                large = by_product.join(baskets.large_members, offers, "inner")
+                members = members.unionByName(_with_joined_pots(large, by_basket))
             score = base + damping * sum_or_zero(F.col("pot") - F.col("offer"))
             scores = materialize(members.groupBy("stock_code", "weight").agg(score.alias("score")))
     return scores.select("stock_code", "score")
 
 
-def _with_summed_pots(members: DataFrame) -> DataFrame:
-    """Add the ``pot`` of baskets that are too large for a window."""
-    return join_lookup(members, members.groupBy("basket").agg(F.sum("offer").alias("pot")), ["basket"], "inner")
+def _with_window_pots(members: DataFrame) -> DataFrame:
+    """Add the ``pot`` of small baskets. Their members are cached in this order, so the window needs no shuffle."""
+    return members.withColumn("pot", F.sum("offer").over(Window.partitionBy("basket")))
+
+
+def _with_joined_pots(members: DataFrame, by_basket: LookupJoin) -> DataFrame:
+    """Add the ``pot`` of baskets that are too large for one task."""
+    return by_basket.join(members, members.groupBy("basket").agg(F.sum("offer").alias("pot")), "inner")

@@ -89,43 +89,49 @@ def with_running(
         per_slice.append(total.aggregate(total.value).alias(carry))
         # A slice takes in other slices only; its own rows are in its window.
         others = Running(total.function, total.value, Rows.AFTER if total.rows is Rows.AFTER else Rows.BEFORE)
-        carried.append(others.over(F.col(carry), keys, ["_slice"]).alias(carry))
+        carried.append(others.over(F.col(carry), [*keys, "_group"], ["_slice"]).alias(carry))
         combined[name] = total.combine(F.col(name), F.col(carry))
 
-    large = sliced.where(_is_cut(keys, cuts))
-    carries = large.groupBy(*slice_keys).agg(*per_slice).select(*slice_keys, *carried)
+    # Without keys, the few slice totals form one group. Naming it spares the log a warning in every micro-batch.
+    group = F.min(_group(keys)).alias("_group")
+    slice_totals = sliced.where(_is_cut(keys, cuts)).groupBy(*slice_keys).agg(group, *per_slice)
+    carries = slice_totals.select(*slice_keys, *carried)
     joined = join_null_safe(sliced.withColumns(own), F.broadcast(carries), slice_keys, "left")
     return joined.withColumns(combined).select(*rows.columns, *totals)
 
 
+@dataclass(frozen=True, eq=False)
 class LookupJoin:
-    """Joins ``rows`` to lookups that have one row per key, and keys of the same types.
+    """A way to join rows to a lookup that has one row per key, and keys of the same types.
 
     A lookup measured to be small is broadcast. Otherwise only its rows for the hot keys are, at most
-    ``MAX_SLICES``, and the remaining keys meet in a shuffle. The choice is made once, so an iteration can
-    join many lookups as long as none is larger than ``largest_lookup``.
+    ``MAX_SLICES``, and the remaining keys meet in a shuffle. An iteration can choose once and join many times,
+    as long as its rows keep their keys and its lookups do not grow.
     """
 
-    def __init__(self, rows: DataFrame, largest_lookup: DataFrame, keys: Sequence[str]):
-        self._rows = rows
-        self._keys = list(keys)
-        self._is_small = fits_broadcast(largest_lookup)
-        self._is_hot = None if self._is_small else find_hot_keys(rows, keys)
+    keys: list[str]
+    is_small: bool
+    is_hot: Column | None
 
-    def join(self, lookup: DataFrame, how: str = "left") -> DataFrame:
-        """The join with one lookup. ``how`` is inner, left, left_semi or left_anti."""
-        rows, keys, is_hot = self._rows, self._keys, self._is_hot
-        if self._is_small:
-            return rows.join(F.broadcast(lookup), keys, how)
-        if is_hot is None:
-            return rows.join(lookup, keys, how)
-        hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-        return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
+    @classmethod
+    def choose(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> LookupJoin:
+        """Measure the lookup and, if it is large, look for hot keys in the rows."""
+        is_small = fits_broadcast(lookup)
+        return cls(list(keys), is_small, None if is_small else find_hot_keys(rows, keys))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """The join itself. ``how`` is inner, left, left_semi or left_anti."""
+        if self.is_small:
+            return rows.join(F.broadcast(lookup), self.keys, how)
+        if self.is_hot is None:
+            return rows.join(lookup, self.keys, how)
+        hot = rows.where(self.is_hot).join(F.broadcast(lookup.where(self.is_hot)), self.keys, how)
+        return hot.unionByName(rows.where(~self.is_hot).join(lookup, self.keys, how))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to one ``lookup``; see :class:`LookupJoin`."""
-    return LookupJoin(rows, lookup, keys).join(lookup, how)
+    """Choose a :class:`LookupJoin` and use it once."""
+    return LookupJoin.choose(rows, lookup, keys).join(rows, lookup, how)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -8,7 +8,7 @@ and ``source_id``, the id of the stored row that they replay.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl, quote_plus, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,9 @@ class FolderTopic:
         numbers its own rows, so even a key that holds most of the messages needs no shuffle.
         """
         delivery = delivery or uuid.uuid4().hex
-        earlier = self.folder.names()
-        if any(name.partition("-")[2] == delivery for name in earlier):
+        if self.has_delivery(delivery):
             return
+        earlier = self.folder.names()
         given = {"broker_ts": F.current_timestamp(), "source_id": F.lit(None).cast("bigint")}
         given.update({name: F.col(name) for name in given if name in messages.columns})
         records = messages.select(
@@ -72,9 +72,13 @@ class FolderTopic:
             "msg_value",
             given["source_id"].alias("source_id"),
         )
-        with self.folder.staged(f"{len(earlier):010d}-{delivery}") as path:
+        with self.folder.staged(f"{len(earlier):010d}-{quote_plus(delivery)}") as path:
             records.write.mode("append").parquet(path)
 
+    def has_delivery(self, delivery: str) -> bool:
+        """Whether messages were published under this name."""
+        return any(name.partition("-")[2] == quote_plus(delivery) for name in self.folder.names())
+
     def _next_offset(self, deliveries: list[str]) -> int:
         for name in reversed(deliveries):
             messages = self.spark.read.schema(MESSAGE).parquet(f"{self.folder.path}/{name}")
@@ -113,7 +117,11 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send messages at least once: Kafka cannot tell that a ``delivery`` is a repeat."""
-        to_kafka(messages).write.format(self.CONNECTOR).options(topic=self.name, **self.options).save()
+        to_kafka(messages).write.format(self.CONNECTOR).mode("append").options(topic=self.name, **self.options).save()
+
+    def has_delivery(self, delivery: str) -> bool:
+        """Always false: Kafka keeps no record of deliveries."""
+        return False
 
 
 Topic = FolderTopic | KafkaTopic

@@ -1,16 +1,18 @@
 """Tables that a streaming aggregation keeps current.
 
 The running aggregates live in Spark's state store, and each task aggregates before the shuffle, so a hot
-key costs no more than any other. There is no watermark: no record is ever too late to count, and the order
-in which a backlog is read does not matter.
+key costs no more than any other. By default there is no watermark: no record is ever too late to count, and
+the order in which a backlog is read does not matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE, SECOND
+from tillstream.functions.times import SECOND
 from tillstream.operators.blocking import rule_history
 from tillstream.operators.lateness import arrival_order
 from tillstream.operators.sales import SKETCH_BITS, invoice_totals
@@ -36,40 +38,56 @@ class AggregationJob(BatchwiseJob):
         self.table.merge(batch, batch_id)
 
 
-class WindowUpdatesJob(AggregationJob):
-    """Event counts per window and event type. Windows tumble unless ``slide`` is given."""
+class WindowAggregationJob(AggregationJob):
+    """An aggregation per event-time window. Windows tumble unless ``slide`` is given.
 
-    schema = (
-        "window_start timestamp, window_end timestamp, event_type string, total_messages bigint, "
-        "last_received_at timestamp"
-    )
-    keys = ("window_start", "event_type")
+    With a ``horizon``, a window leaves the state once the latest event is that far past its end. Its row stays in
+    the table, but events that come even later are no longer counted.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, settings: RunSettings, size: int = 10 * SECOND, slide: int | None = None
+        self,
+        spark: SparkSession,
+        output: str,
+        settings: RunSettings,
+        size: int = 10 * SECOND,
+        slide: int | None = None,
+        horizon: int | None = None,
     ):
         super().__init__(spark, output, settings)
         self.size = size
         self.slide = slide
+        self.horizon = horizon
+
+    def per_window(self, stream: DataFrame, aggregate: Column, by: Sequence[str] = ()) -> DataFrame:
+        """The count of events and one more aggregate per window and the columns ``by``."""
+        if self.horizon is not None:
+            stream = stream.withWatermark("event_ts", f"{self.horizon} microseconds")
+        return aggregate_windows(stream, self.size, aggregate, slide=self.slide, by=by)
+
+
+class WindowUpdatesJob(WindowAggregationJob):
+    """Event counts per window and event type."""
+
+    schema = (
+        "window_start timestamp, window_end timestamp, event_type string, total_messages bigint, "
+        "last_received_at timestamp"
+    )
+    keys = ("window_start", "event_type")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        last_arrival = F.max("received_at").alias("last_received_at")
-        return aggregate_windows(stream, self.size, last_arrival, slide=self.slide, by=["event_type"])
+        return self.per_window(stream, F.max("received_at").alias("last_received_at"), by=["event_type"])
 
 
-class WindowUsersJob(AggregationJob):
+class WindowUsersJob(WindowAggregationJob):
     """Events and estimated distinct users per window. A window's state is one sketch of bounded size."""
 
     schema = "window_start timestamp, window_end timestamp, total_messages bigint, approx_users bigint"
     keys = ("window_start",)
 
-    def __init__(self, spark: SparkSession, output: str, settings: RunSettings, size: int = 5 * MINUTE):
-        super().__init__(spark, output, settings)
-        self.size = size
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
-        return aggregate_windows(stream, self.size, users.alias("approx_users"))
+        return self.per_window(stream, users.alias("approx_users"))
 
 
 class InvoiceTotalsJob(AggregationJob):

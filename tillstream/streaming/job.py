@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -11,11 +12,14 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.session import parallelism, session_defaults
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import AppendTable, KeyedTable
 
+log = logging.getLogger(__name__)
+
 # State lives in RocksDB, off the heap. A checkpoint uploads only what a batch changed, and a write is not
 # preceded by a read merely to keep a count of the rows.
 _STATE_STORE = {
@@ -98,18 +102,19 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:
         """Run the job until its input is drained or ``until`` is true. A failed batch raises."""
-        query = self.start(stream)
+        query, reported = self.start(stream), -1
         try:
             while not query.awaitTermination(_POLL_SECONDS) and not until():
-                self.watch(query)
+                reported = self._report(query, after=reported)
             self._await_running_batch(query)
         finally:
             query.stop()
-        self.watch(query)
+        self._report(query, after=reported)
         return self
 
-    def watch(self, query: StreamingQuery) -> None:
-        """Called now and then during :meth:`run`, and once at its end."""
+    def batch_finished(self, progress: StreamingQueryProgress) -> None:
+        """Called by :meth:`run` once for every finished micro-batch."""
+        log.info("Batch %d read %d rows in %d ms.", progress.batchId, progress.numInputRows, progress.batchDuration)
 
     def take_savepoint(self, path: str) -> None:
         """Copy the stopped job's offsets and state to a new folder, from which it can be resumed."""
@@ -124,6 +129,18 @@ class StreamJob(ABC):
         """The id of the last micro-batch in the checkpoint, finished or not, or -1."""
         return max(map(int, self.checkpoint.names("offsets")), default=-1)
 
+    def _report(self, query: StreamingQuery, after: int) -> int:
+        """Pass on the batches that have finished since batch ``after``, and return the id of the last."""
+        last = query.lastProgress
+        if last is None or last.batchId <= after:
+            return after
+        for progress in [last] if last.batchId == after + 1 else query.recentProgress:
+            # An idle query reports too, under the id of the batch that it is waiting for.
+            if progress.batchId > after and "addBatch" in progress.durationMs:
+                self.batch_finished(progress)
+                after = progress.batchId
+        return after
+
     def _await_running_batch(self, query: StreamingQuery) -> None:
         """Interrupting a batch is safe, but its work would have to be done again."""
         running, deadline = self.last_started_batch(), time.monotonic() + _PATIENCE_SECONDS

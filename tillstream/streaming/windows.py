@@ -9,7 +9,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.frames import cached, literal_rows, union_all
 from tillstream.functions.log_lines import firing_line
@@ -121,7 +122,7 @@ class FinalWindowJob(StreamJob):
         self.output = output
         self.policy = policy
         self.dropped = 0
-        self._received: dict[int, int] = {}
+        self._received = 0
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         delay = f"{self.policy.disorder + self.policy.lateness} microseconds"
@@ -134,19 +135,17 @@ class FinalWindowJob(StreamJob):
 
     def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:
         # Spark's own counter of late rows sees partial aggregates, not records. So strike a balance instead.
-        self._received.clear()
+        self._received = 0
         counted_before = self._counted()
         super().run(stream, until)
-        self.dropped = sum(self._received.values()) - (self._counted() - counted_before)
+        self.dropped = self._received - (self._counted() - counted_before)
         log.info("This run dropped %d records as too late.", self.dropped)
         return self
 
-    def watch(self, query: StreamingQuery) -> None:
-        last = query.lastProgress
-        is_next = last is not None and last.batchId - 1 in self._received
-        for progress in [last] if is_next else query.recentProgress:
-            if "received" in progress.observedMetrics:
-                self._received[progress.batchId] = progress.observedMetrics["received"]["records"]
+    def batch_finished(self, progress: StreamingQueryProgress) -> None:
+        super().batch_finished(progress)
+        if "received" in progress.observedMetrics:
+            self._received += progress.observedMetrics["received"]["records"]
 
     def _counted(self) -> int:
         """The records in closed windows plus those in the open windows of the state store."""
