@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.odd_tables import AVRO_LINES, ISO_TIMES, LINE, MALFORMED_AVRO
 from tests.support import assert_same_rows, at, frame, session_settings, stored, tuples
-from tillstream.functions.avro import avro_payload, avro_record
+from tillstream.functions.avro import avro_payload, avro_record, avro_schema
 from tillstream.functions.times import iso_text, parse_iso_millis
 from tillstream.operators import decoding
 from tillstream.plans.topics import STRICT_TOPICS
@@ -142,9 +142,8 @@ def test_avro_round_trip(spark):
 
 
 def test_the_java_avro_library_reads_our_payloads(spark):
-    fields = [{"name": f.title, "type": ["null", f.type] if f.optional else f.type} for f in INVOICE_FIELDS]
     avro = spark._jvm.org.apache.avro
-    declaration = json.dumps({"type": "record", "name": "Line", "fields": fields}).encode()
+    declaration = avro_schema(INVOICE_FIELDS).encode()
     schema = avro.Schema.Parser().parse(spark._jvm.java.io.ByteArrayInputStream(declaration))
     for line in (LINE, AVRO_LINES[1]):
         payload = frame(spark, [line], INVOICE).select(avro_payload(INVOICE_FIELDS)).first()[0]

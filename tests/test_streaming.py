@@ -261,6 +261,19 @@ def test_user_statistics_print_lines_and_keep_only_usable_state(spark, tmp_path,
     ]
 
 
+def test_event_that_shows_up_after_later_ones_counts_from_then_on_and_repeats_no_report(spark, tmp_path, places):
+    def event(second, amount):
+        return second, at(second), 1, "login", amount, None
+
+    for stream in value_and_rule_deliveries(spark, tmp_path, [[event(0, 1.0), event(6, 2.0)], [event(4, 4.0)]]):
+        job = UserStatsJob(*places).run(stream)
+    assert_same_rows(
+        job.finish().result().select("kind", "emitted_at", "current_sum"),
+        [("event", at(0), 1.0), ("tick", at(5), 1.0), ("event", at(6), 3.0)]
+        + [("event", at(4), 5.0), ("tick", at(10), 6.0), ("tick", at(15), 2.0)],
+    )
+
+
 def test_wall_clock_expires_values_and_reports_while_the_topics_are_silent(spark, tmp_path, places):
     def event(record_id, user, amount):
         return record_id, at(record_id), user, "login", amount, None

@@ -53,7 +53,7 @@ def test_reports_equal_a_record_by_record_run(spark, lifetime, interval):
 
 
 def test_amounts_are_written_with_two_decimals(spark):
-    numbers = [0.0, -0.0, 0.004, -0.004, 0.07, 0.29, 0.996, 19.99, -3.5, 999_999_999.999, 1e9, 1e15, 0.1 + 0.2]
+    numbers = [0.0, -0.0, 0.004, -0.004, 0.07, 0.29, 0.996, 19.99, -3.5, 999_999_999.999, 1e9, 1e15, 1e19, 0.1 + 0.2]
     written = frame(spark, zip(numbers), "number double").select(two_decimals(F.col("number")))
     assert_same_rows(written, [(f"{number:.2f}",) for number in numbers])
 

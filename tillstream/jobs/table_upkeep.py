@@ -33,7 +33,8 @@ def merge_exports(table: SnapshotTable, exported: DataFrame) -> None:
 def compact_invoices(lines: DataFrame, path: str, max_rows_per_file: int = ROWS_PER_FILE) -> SnapshotTable:
     """Rewrite invoice lines as few large files in one folder per ``invoice_month``, replacing the table there.
 
-    The new contents are published only if they have as many rows as ``lines``.
+    The new contents are published only if they have as many rows as ``lines``. A month is also split where it
+    exceeds ``spark.sql.adaptive.advisoryPartitionSizeInBytes``; raise that for larger files.
     """
     spark = lines.sparkSession
     table = SnapshotTable(spark, path, f"{STORED_INVOICE}, invoice_month string")

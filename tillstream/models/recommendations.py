@@ -14,11 +14,9 @@ from tillstream.operators.skew import Running, join_lookup, with_running
 
 def split_purchases(lines: DataFrame, held_out_days: int = 60) -> tuple[DataFrame, DataFrame]:
     """The dated purchases of known customers, as the history and the last days that are held out."""
-    purchases = (
-        lines.where(F.col("quantity") > 0)
-        .select("invoice_no", "customer_id", "stock_code", "quantity", invoice_day().alias("day"))
-        .dropna(subset=["customer_id", "stock_code", "day"])
-    )
+    bought = lines.where("quantity > 0 AND customer_id IS NOT NULL AND stock_code IS NOT NULL")
+    day = invoice_day().alias("day")
+    purchases = materialize(bought.select("invoice_no", "customer_id", "stock_code", "quantity", day))
     last_day = F.lit(purchases.agg(F.max("day")).first()[0]).cast("date")
     is_history = F.datediff(last_day, "day") >= held_out_days
     return purchases.where(is_history), purchases.where(~is_history)
@@ -32,19 +30,13 @@ def recommend(history: DataFrame, places: int = 10, neighbours: int = 20) -> Dat
     the product's share of all customers, so that a customer with a thin history still gets a full list.
     """
     owned = materialize(history.select("customer_id", "stock_code").distinct())
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
-    buyers = materialize(owned.groupBy("stock_code").agg((-F.count("*")).alias("rarity")))
-    products = with_running(buyers, [], ["rarity", "stock_code"], rank=Running("sum", F.lit(1)))
-    popularity = (-F.col("rarity") / max(customers.count(), 1)).alias("popularity")
-    products = materialize(products.select("stock_code", "rank", popularity))
-
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
+    products = _by_popularity(owned, customers.count())
     votes = join_lookup(owned, _nearest(history, neighbours), ["stock_code"], "inner")
-    # Of the products without votes, only the most popular ones that a customer lacks can make the list.
-    fallback = numbered_copies(customers.withColumn("needed", F.col("owns") + places), "needed", "rank")
     candidates = (
         union_all(
             votes.select("customer_id", F.inline("nearest")),
-            join_lookup(fallback, products, ["rank"], "inner").select("customer_id", "stock_code"),
+            _popular_candidates(customers, products, places),
             owned.withColumn("is_owned", F.lit(True)),
         )
         .groupBy("customer_id", "stock_code")
@@ -62,6 +54,20 @@ def recommend(history: DataFrame, places: int = 10, neighbours: int = 20) -> Dat
     )
 
 
+def _by_popularity(owned: DataFrame, customer_count: int) -> DataFrame:
+    """Each product's ``popularity``, the share of the customers who own it, and its ``rank`` by that."""
+    buyers = materialize(owned.groupBy("stock_code").agg((-F.count("*")).alias("rarity")))
+    ranked = with_running(buyers, [], ["rarity", "stock_code"], rank=Running("sum", F.lit(1)))
+    popularity = -F.col("rarity") / max(customer_count, 1)
+    return materialize(ranked.select("stock_code", "rank", popularity.alias("popularity")))
+
+
+def _popular_candidates(customers: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    """Enough popular products to fill each customer's list. No other product without votes could make it."""
+    ranks = numbered_copies(customers.withColumn("needed", F.col("owns") + places), "needed", "rank")
+    return join_lookup(ranks, products, ["rank"], "inner").select("customer_id", "stock_code")
+
+
 def _nearest(history: DataFrame, neighbours: int) -> DataFrame:
     """Per stock_code the list ``nearest`` of its most frequent companions, each with its ``vote``."""
     pairs = Baskets(history).pairs(min_together=2)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.frames import materialize
 from tillstream.functions.numbers import floor_to
 from tillstream.functions.times import SECOND, parse_iso_millis
 from tillstream.operators.skew import Rows, Running, with_running
@@ -60,5 +61,6 @@ def with_live_totals(rows: DataFrame, order: Sequence[str], lifetime: int = VALU
 
 def live_totals_by_event_time(events: DataFrame, lifetime: int = VALUE_LIFETIME) -> DataFrame:
     """The same totals on the sender's clock, ``event_ts``. Events with an unreadable time are left out."""
-    timed = events.withColumn("event_ts", F.timestamp_millis(parse_iso_millis(F.col("event_time"))))
+    event_ts = F.timestamp_millis(parse_iso_millis(F.col("event_time"))).alias("event_ts")
+    timed = materialize(events.select("record_id", "user_id", "amount", event_ts))
     return with_live_totals(timed.where(F.col("event_ts").isNotNull()), ["event_ts", "record_id"], lifetime)

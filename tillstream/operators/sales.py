@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.frames import materialize, union_all
+from tillstream.frames import evaluate_once, materialize, union_all
 from tillstream.functions.numbers import is_finite, sum_or_zero
 from tillstream.functions.times import local_seconds, parse_shop_time, utc_date
 from tillstream.operators.skew import Rows, Running, join_lookup, with_running
@@ -36,7 +36,8 @@ def sales(lines: DataFrame) -> DataFrame:
 
 def customer_sales(lines: DataFrame) -> DataFrame:
     """The sales that have a customer and a date, with their ``invoice_day``."""
-    return sales(lines).withColumn("invoice_day", invoice_day()).dropna(subset=["customer_id", "invoice_day"])
+    dated = sales(lines).where(F.col("customer_id").isNotNull()).withColumn("invoice_day", invoice_day())
+    return evaluate_once(dated, ["invoice_day"]).where(F.col("invoice_day").isNotNull())
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:

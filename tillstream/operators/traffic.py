@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.frames import materialize
 from tillstream.functions.numbers import is_finite, sum_or_zero
 from tillstream.functions.times import HOUR, MINUTE, elapsed_millis, floor_time, shift
+from tillstream.session import parallelism
 
 
 def aggregate_windows(
@@ -49,7 +51,7 @@ def volume_anomalies(events: DataFrame, baseline_minutes: int = 30, deviations:
 
     Minutes whose baseline is incomplete or all zero are not judged. The comparison uses whole numbers only.
     """
-    counts = minute_counts(events)
+    counts = materialize(minute_counts(events))
     first, last = (counts.agg(bound("minute_start")).scalar() for bound in (F.min, F.max))
     # Each count is handed to the minutes whose baseline it is part of. That also creates the empty minutes.
     earlier = F.when(F.col("ahead") > 0, F.col("messages").cast("decimal(16, 0)"))
@@ -83,8 +85,12 @@ def delay_quantiles(
     """Per hour of arrival, quantiles of the milliseconds from event to arrival, with rank error 1/accuracy."""
     delay = elapsed_millis("event_ts", "received_at")
     quantiles = F.percentile_approx(delay, [level / 1000 for level in per_mille], accuracy)
+    # One task merges an hour's summaries from all scanning tasks, so their number must not grow with the input.
+    spark = events.sparkSession
+    scanning_tasks = 4 * max(parallelism(spark), spark.sparkContext.defaultParallelism)
     return (
-        events.groupBy(floor_time("received_at", HOUR).alias("hour_start"))
+        events.coalesce(scanning_tasks)
+        .groupBy(floor_time("received_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("arrivals"), quantiles.alias("delay_ms"), F.lit(list(per_mille)).alias("per_mille"))
         .select("hour_start", "arrivals", F.inline(F.arrays_zip("per_mille", "delay_ms")))
         .select("hour_start", "per_mille", "arrivals", "delay_ms")

@@ -95,7 +95,7 @@ def user_stats_blocking_restart(spark: SparkSession, data_dir: str) -> DataFrame
     early = up_to_midpoint(events, "received_at")
     last_batches = []
     for part in (early, ~early):
-        job = UserStatsJob(spark, work.output, work.settings, POLICY)
+        job = UserStatsJob(spark, work.output, work.settings, POLICY, reports=False)
         job.run(events_and_rules(event_feed.deliver(part), rule_feed.deliver(part)))
         last_batches.append(job.table.last_batch())
     run_no = F.when(F.col("batch") <= last_batches[0], 1).otherwise(2).alias("run_no")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,22 @@ class SnapshotTable(_BatchedTable):
         return self._scan([f"batch={batch}" for batch in self._batches(before)[-1:]], self.schema)
 
 
+class _Layer(NamedTuple):
+    """A folder of a :class:`KeyedTable`: one batch, or the batches up to ``last_batch`` folded ``folds`` times."""
+
+    last_batch: int
+    folds: int
+
+    @classmethod
+    def parse(cls, name: str) -> _Layer:
+        kind, _, last_batch = name.partition("=")
+        return cls(int(last_batch), 0 if kind == "batch" else int(kind.removeprefix("fold")))
+
+    @property
+    def name(self) -> str:
+        return f"fold{self.folds}={self.last_batch}" if self.folds else f"batch={self.last_batch}"
+
+
 class KeyedTable(_BatchedTable):
     """One row per key, changed by inserts, updates and deletes. Null is a key like any other.
 
@@ -119,8 +136,8 @@ class KeyedTable(_BatchedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` started from. Filters on keys reach the files."""
-        layers = [name for name, _, _ in self._live(self._layers(before))]
-        changes = self._scan(layers, self._stored_schema)
+        layers = self._live_layers(before)
+        changes = self._changes(layers)
         latest = self._latest(changes) if len(layers) > 1 else changes
         return latest.where(~F.col(DELETED)).select(*self.columns)
 
@@ -129,32 +146,27 @@ class KeyedTable(_BatchedTable):
         last = F.max_by(F.struct(*others), "changed_in").alias("last")
         return changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
 
-    def _layers(self, before: int | None) -> list[tuple[str, int, int]]:
-        """Name, last batch and number of times folded of each folder, newest and most folded first."""
-        layers = []
-        for name in self.folder.names():
-            kind, _, last = name.partition("=")
-            layers.append((name, int(last), 0 if kind == "batch" else int(kind.removeprefix("fold"))))
-        visible = (layer for layer in layers if before is None or layer[1] < before)
-        return sorted(visible, key=lambda layer: layer[1:], reverse=True)
-
-    @staticmethod
-    def _live(layers: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        """A fold covers every older folder that is less folded than itself."""
-        live = layers[:1]
-        for layer in layers[1:]:
-            if layer[2] >= live[-1][2]:
+    def _layers(self, before: int | None) -> list[_Layer]:
+        """The folders of the batches before ``before``, newest and most folded first."""
+        layers = map(_Layer.parse, self.folder.names())
+        return sorted((layer for layer in layers if before is None or layer.last_batch < before), reverse=True)
+
+    def _live_layers(self, before: int | None) -> list[_Layer]:
+        """The folders that a reader needs. A fold covers every older folder that is less folded than itself."""
+        live: list[_Layer] = []
+        for layer in self._layers(before):
+            if not live or layer.folds >= live[-1].folds:
                 live.append(layer)
         return live
 
+    def _changes(self, layers: Sequence[_Layer]) -> DataFrame:
+        return self._scan([layer.name for layer in layers], self._stored_schema)
+
     def _fold(self, before: int) -> None:
-        layers = self._layers(before)
-        live = self._live(layers)
-        for name, _, _ in set(layers) - set(live):
-            self.folder.discard_own(name)
-        while len(live) >= self.FOLD and live[0][2] == live[self.FOLD - 1][2]:
-            _, last, level = live[0]
-            changes = self._scan([name for name, _, _ in live[: self.FOLD]], self._stored_schema)
-            with self.folder.staged(f"fold{level + 1}={last}") as path:
-                self._latest(changes).write.mode("append").parquet(path)
-            live = self._live(self._layers(before))
+        live = self._live_layers(before)
+        for covered in set(self._layers(before)) - set(live):
+            self.folder.discard_own(covered.name)
+        while len(live) >= self.FOLD and live[0].folds == live[self.FOLD - 1].folds:
+            with self.folder.staged(_Layer(live[0].last_batch, live[0].folds + 1).name) as path:
+                self._latest(self._changes(live[: self.FOLD])).write.mode("append").parquet(path)
+            live = self._live_layers(before)

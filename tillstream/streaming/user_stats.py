@@ -31,6 +31,8 @@ class UserStatsJob(BatchwiseJob):
     The input is :func:`tillstream.streaming.blocks.events_and_rules`, and the clock is the time of arrival,
     so a replay gives the same rows as the live run. At one instant come events, then rules, then timers.
 
+    Without ``reports`` no timers are set, so there are no ticks. With ``echo`` every row is also printed.
+
     Micro-batch n is written as batch 2n of the output. The odd numbers are left for :meth:`finish`.
     """
 
@@ -43,6 +45,7 @@ class UserStatsJob(BatchwiseJob):
         settings: RunSettings,
         policy: ReportPolicy = ReportPolicy(),
         echo: bool = False,
+        reports: bool = True,
     ):
         schema = (
             f"kind string, user_id bigint, {CLOCK} timestamp, record_id bigint, event_type string, amount double, "
@@ -51,6 +54,7 @@ class UserStatsJob(BatchwiseJob):
         super().__init__(AppendTable(spark, output, schema), settings)
         self.policy = policy
         self.echo = echo
+        self.reports = reports
         self._blocks = BlockList(spark, self.state_path("blocks"))
         # A row is either a live value, with its time and amount, or a timer, with the time it is due.
         state = f"user_id bigint, {CLOCK} timestamp, amount double, due bigint"
@@ -89,7 +93,7 @@ class UserStatsJob(BatchwiseJob):
         blocks = self._blocks.update(batch, batch_id)
         events = batch.where("NOT is_rule").drop("is_rule")
         values = events.select(*carried.columns).unionByName(carried)
-        with cached(timer_runs(values, CLOCK, policy, timers)) as runs:
+        with cached(timer_runs(values if self.reports else values.limit(0), CLOCK, policy, timers)) as runs:
             totals = live_totals(events, CLOCK, policy.lifetime, carried, due=ticks(runs, policy, before=now))
             rules = batch.where("is_rule").withColumn("kind", F.lit("rule"))
             self._emit(union_all(apply_blocks(totals, blocks, CLOCK), rules), 2 * batch_id)
