@@ -126,6 +126,14 @@ def test_final_counts_are_written_once_and_drops_are_counted_by_record(spark, tm
     assert_same_rows(jobs[-1].result(), [(at(0), at(10), 3), (at(10), at(20), 3)])
 
 
+def test_final_counts_survive_a_checkpoint_path_with_a_space(spark, tmp_path, places, caplog):
+    settings = RunSettings(str(tmp_path / "check point"))
+    for stream in deliveries(spark, tmp_path, schemas.ACTIVITY, [clicks(1, 17), clicks(4)]):
+        job = FinalWindowJob(*places[:2], settings).run(stream)
+    assert tuples(job.result()) == [(at(0), at(10), 1)]
+    assert job.dropped == 1 and "lower bound" in caplog.text
+
+
 def test_deduplication_across_restarts(spark, tmp_path, places, odd_dir):
     streams = deliveries(spark, tmp_path, schemas.ACTIVITY, parts(ACTIVITY))
     job = run_with_restarts(lambda: current_tables.DeduplicationJob(*places), streams)

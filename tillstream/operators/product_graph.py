@@ -10,6 +10,7 @@ from tillstream.functions.numbers import sum_or_zero
 from tillstream.operators.baskets import Baskets
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.skew import LookupJoin, join_lookup
+from tillstream.session import parallelism
 
 
 def product_groups(baskets: Baskets, min_together: int = 3, one_in: int = 5) -> DataFrame:
@@ -46,7 +47,8 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     scores = weights.withColumn("score", F.lit(base))
     by_product = LookupJoin.choose(baskets.members, scores, ["stock_code"])
     by_basket = LookupJoin.choose(baskets.large_members, baskets.large_sizes, ["basket"]) if baskets.has_large else None
-    with cached(baskets.small_members.repartition("basket").sortWithinPartitions("basket")) as small_members:
+    tasks = parallelism(scores.sparkSession)
+    with cached(baskets.small_members.repartition(tasks, "basket").sortWithinPartitions("basket")) as small_members:
         for _ in range(iterations):
             base = (1 - damping + damping * lonely * base) / total
             offers = scores.select("stock_code", "weight", F.try_divide("score", "weight").alias("offer"))

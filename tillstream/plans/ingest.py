@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tillstream.operators.sales import day_completeness
 from tillstream.operators.topic_health import delivery_audit
 from tillstream.plans.workspace import Feed, Workspace, up_to_midpoint
 from tillstream.schemas import INVOICE, INVOICE_COLUMNS, STORED_INVOICE
+from tillstream.session import temporary_work, work_folder
 from tillstream.sources.csv_exports import read_exports, restore_exports, split_archived_records
 from tillstream.sources.parquet import read_table, stream_table, table_path
 from tillstream.sources.tables import AppendTable
@@ -30,7 +34,8 @@ INVOICE_INSERTS = {
 def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a typed Parquet table that remembers each line's file."""
     work = Workspace(spark, "csv-load")
-    return work.store("lines", screen_exports(_export_files(work, data_dir), work.path("quarantine")))
+    with _export_files(spark, data_dir) as records:
+        return work.store("lines", screen_exports(records, work.path("quarantine")))
 
 
 def invoice_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,24 +135,28 @@ def invoice_multi_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return union_all(*(table.read().select(F.lit(name).alias("target"), "*") for name, table in targets.items()))
 
 
-def _export_files(work: Workspace, data_dir: str) -> DataFrame:
-    """Restore the archived exports as CSV files and read these, along with the records no file can hold."""
-    unwritable = restore_exports(read_table(work.spark, data_dir, "invoice_csv"), work.path("exports"))
-    return read_exports(work.spark, work.path("exports")).unionByName(unwritable)
+@contextmanager
+def _export_files(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The archived exports, restored as CSV files for the length of the block, plus the records no file can hold."""
+    with temporary_work(spark):
+        folder = work_folder(spark, "exports")
+        unwritable = restore_exports(read_table(spark, data_dir, "invoice_csv"), folder)
+        yield read_exports(spark, folder).unionByName(unwritable)
 
 
 def _published(spark: SparkSession, data_dir: str, payload_format: str) -> DataFrame:
     work = Workspace(spark, f"publish-{payload_format}")
     topic = work.topic(f"invoices-{payload_format}")
-    publish_exports(_export_files(work, data_dir), topic, payload_format, work.path("quarantine"))
+    with _export_files(spark, data_dir) as records:
+        publish_exports(records, topic, payload_format, work.path("quarantine"))
     return topic.read()
 
 
 def _route(spark: SparkSession, data_dir: str, payload_format: str) -> DataFrame:
     work = Workspace(spark, f"route-{payload_format}")
     topic = work.topic(f"invoices-{payload_format}")
-    records = _export_files(work, data_dir)
-    return run_route(records, topic, payload_format, work.output, work.settings.checkpoint, work.path("quarantine"))
+    with _export_files(spark, data_dir) as records:
+        return run_route(records, topic, payload_format, work.output, work.settings.checkpoint, work.path("quarantine"))
 
 
 def _ingest_avro(spark: SparkSession, data_dir: str) -> AvroInvoiceJob:

@@ -20,14 +20,16 @@ from tillstream.sources.tables import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
-# State lives in RocksDB, off the heap. A checkpoint uploads only what a batch changed, and a write is not
-# preceded by a read merely to keep a count of the rows.
-_STATE_STORE = {
+_STREAM_DEFAULTS = {
+    # State lives in RocksDB, off the heap. A checkpoint uploads only what a batch changed, and a write is not
+    # preceded by a read merely to keep a count of the rows.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A small cached aggregate would otherwise keep a task, and write a file, per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _POLL_SECONDS = 0.2
 _PATIENCE_SECONDS = 60
@@ -97,7 +99,7 @@ class StreamJob(ABC):
         if settings.name:
             writer = writer.queryName(settings.name)
         partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with session_defaults(self.spark, {**_STATE_STORE, **partitions}):
+        with session_defaults(self.spark, {**_STREAM_DEFAULTS, **partitions}):
             return writer.start()
 
     def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:

@@ -6,6 +6,7 @@ import logging
 from abc import abstractmethod
 from collections.abc import Callable
 from typing import Self
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,23 +135,28 @@ class FinalWindowJob(StreamJob):
         return self.spark.read.schema(WINDOW_COUNT).parquet(self.output)
 
     def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:
-        # Spark's own counter of late rows sees partial aggregates, not records. So strike a balance instead.
-        self._received = 0
+        self._received = self.dropped = 0
         counted_before = self._counted()
         super().run(stream, until)
-        self.dropped = self._received - (self._counted() - counted_before)
+        # Spark's own counter of late rows sees partial aggregates, not records. Unless it is 0, strike a balance.
+        if self.dropped and (counted := self._counted()) is not None:
+            self.dropped = self._received - (counted - counted_before)
         log.info("This run dropped %d records as too late.", self.dropped)
         return self
 
     def batch_finished(self, progress: StreamingQueryProgress) -> None:
         super().batch_finished(progress)
+        self.dropped += sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
         if "received" in progress.observedMetrics:
             self._received += progress.observedMetrics["received"]["records"]
 
-    def _counted(self) -> int:
-        """The records in closed windows plus those in the open windows of the state store."""
+    def _counted(self) -> int | None:
+        """The records in closed windows plus those in the open windows of the state store, if that is readable."""
         if not self.checkpoint.names("commits"):
             return 0
+        if quote(self.checkpoint.path, safe="/:@=+,") != self.checkpoint.path:
+            log.warning("Spark cannot inspect state under a path that needs escaping; drops are a lower bound.")
+            return None
         open_windows = self.spark.read.format("statestore").load(self.checkpoint.path)
         counts = union_all(self.result(), open_windows.select(F.col("value.count").alias("total_messages")))
         return counts.agg(sum_or_zero("total_messages")).first()[0]
