@@ -1,13 +1,19 @@
 """Strict reading of JSON objects whose senders are careless about types.
 
-``from_json`` alone is too lenient about syntax (single quotes, NaN, text after the object) and too
-strict about types (``"42"`` is no integer). So every field is read as text in one parse and converted
-from there. The JSON type of a field is looked up only in the few rows where its text is ambiguous.
+``from_json`` alone is too lenient about syntax (single quotes, NaN, text after the object) and too strict
+about types (``"42"`` is no integer). So there are two ways to read a message:
+
+* :func:`typed_fields` is the cheap one, for the many messages whose fields have just the declared types.
+* :func:`converted_fields` takes any object, and converts what it can.
+
+The second works on *loose values*: JSON text in which every string starts with an extra letter s, so that
+``"1"`` and ``1`` still differ once parsed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +28,10 @@ _STRICT = {
 _SEAL = "_seal"
 _SIGNED_DIGITS = r"\A[+-]?\d+\z"
 _NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-_SCIENTIFIC = r"\A-?\d\.\d+E(?:-4|[7-9]|1[0-5])\z"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+
+# When the parser turns a number like 104002175.0 into text, it gives it an exponent of this form.
+_ADDED_EXPONENT = r"\A-?\d\.\d+E(?:-4|[7-9]|1[0-5])\z"
 
 
 def json_payload(**fields: Column) -> Column:
@@ -33,63 +40,92 @@ def json_payload(**fields: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def field_texts(payload: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of each named field; null unless ``payload`` is one UTF-8 JSON object.
+def typed_fields(payload: Column, types: Mapping[str, str]) -> Column:
+    """A struct of the named fields; null unless ``payload`` is one UTF-8 JSON object and they fit their types.
 
-    Strings are unescaped, other values are compact JSON, and a null or absent field is null.
-    Of a repeated name the last counts.
+    An absent field is null. A string field takes any other value as compact JSON. Of a repeated name the last counts.
     """
-    fields = ", ".join(f"`{name}` string" for name in (*names, _SEAL))
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in {**types, _SEAL: "string"}.items())
     return _only_object(_utf8(payload), f"struct<{fields}>", payload)
 
 
-def field_types(payload: Column) -> Column:
-    """A map from each top-level field name to its JSON type; null unless ``payload`` is one object."""
-    # Once parsed, "1" and 1 have the same text. A letter put before every string keeps them apart.
-    tagged = F.regexp_replace(_utf8(payload), _STRING, '"s$1"')
-    entries = F.reverse(F.map_entries(_only_object(tagged, "map<string, string>", payload)))
-    return _once(entries, _types_of_first_entries)
-
+def is_doubtful(value: Column, kind: str) -> Column:
+    """Whether a value of :func:`typed_fields` may differ from that of :func:`converted_fields`."""
+    if kind == "string":
+        return value.contains("E") & value.rlike(_ADDED_EXPONENT)
+    return ~is_finite(value) if kind == "double" else F.lit(False)
 
-def is_ambiguous(text: Column, kind: str) -> Column:
-    """Whether converting a field's text to ``kind`` (string, int or double) depends on its JSON type."""
-    if kind == "int":
-        return ~_is_signed_digits(text)
-    return text.isin("true", "false") if kind == "double" else _is_scientific(text)
 
+def converted_fields(payload: Column, types: Mapping[str, str], booleans: bool) -> Column:
+    """A struct of the named ``fields`` and the name of the ``first_missing`` one; null unless ``payload`` is an object.
 
-def to_text(text: Column, json_type: Column) -> Column:
-    """The text of any value. The parser writes a number like 104002175.0 with an exponent; this undoes that."""
-    plain = F.regexp_replace(text.try_cast("decimal(38, 21)").cast("string"), r"(?<=\d)0+\z", "")
-    return F.when(json_type.eqNullSafe("number") & _is_scientific(text), plain).otherwise(text)
+    A field that cannot be converted to its type is null. With ``booleans``, true and false are the numbers 1 and 0.
+    """
+    converters = {
+        "string": _to_text,
+        "int": partial(_to_integer, booleans=booleans),
+        "double": partial(_to_number, booleans=booleans),
+    }
+
+    def convert(loose: Column) -> Column:
+        fields = F.struct(*(converters[kind](loose[name]).alias(name) for name, kind in types.items()))
+        first_missing = F.get(F.array_except(F.lit(list(types)), F.map_keys(loose)), 0)
+        return F.when(loose.isNotNull(), F.struct(fields.alias("fields"), first_missing.alias("first_missing")))
+
+    return _once(loose_fields(payload), convert)
+
+
+def loose_fields(payload: Column) -> Column:
+    """A map from each top-level name to its last loose value; null unless ``payload`` is one UTF-8 JSON object."""
+    marked = F.regexp_replace(_utf8(payload), f'"{_STRING_BODY}"', '"s$1"')
+    entries = F.map_entries(_only_object(marked, "map<string, string>", payload))
+    return _once(F.reverse(entries), _first_value_per_name)
+
+
+def json_type(loose: Column) -> Column:
+    """The type of a loose value: string, number, boolean, null, array or object."""
+    return (
+        F.when(loose.isNull(), "null")
+        .when(loose.startswith("s"), "string")
+        .when(loose.startswith("{"), "object")
+        .when(loose.startswith("["), "array")
+        .when(loose.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
-def to_integer(text: Column, json_type: Column, booleans: bool) -> Column:
-    """A 32-bit integer from a number (cut toward zero) or a string of digits, else null."""
-    converted = F.when(_is_signed_digits(text), text.try_cast("int")).when(
-        text.rlike(_NUMBER), F.when(json_type == "number", text.try_cast("double").try_cast("int"))
+def _to_text(loose: Column) -> Column:
+    """A string unchanged, null as null, and any other value as compact JSON."""
+    plain_number = F.regexp_replace(loose.try_cast("decimal(38, 21)").cast("string"), r"(?<=\d)0+\z", "")
+    return (
+        F.when(loose.startswith("s"), _without_mark(loose))
+        .when(loose.rlike(_ADDED_EXPONENT), plain_number)
+        .otherwise(F.regexp_replace(loose, f'"s{_STRING_BODY}"', '"$1"'))
     )
-    return converted.otherwise(_boolean_digit(text, json_type)) if booleans else converted
 
 
-def to_number(text: Column, json_type: Column, booleans: bool) -> Column:
-    """A finite double from a number or a string that holds a JSON number, else null."""
-    value = text.try_cast("double")
-    converted = F.when(text.rlike(_NUMBER), F.when(is_finite(value), value))
-    return converted.otherwise(_boolean_digit(text, json_type)) if booleans else converted
+def _to_integer(loose: Column, booleans: bool) -> Column:
+    """A 32-bit integer from a number (cut toward zero), a string of digits or, if allowed, a boolean; else null."""
+    text = _without_mark(loose)
+    converted = F.when(loose.startswith("s") & text.rlike(_SIGNED_DIGITS), text.try_cast("int"))
+    converted = converted.when(loose.rlike(_NUMBER), loose.try_cast("double").try_cast("int"))
+    return converted.otherwise(_boolean_digit(loose)) if booleans else converted
 
 
-def _is_signed_digits(text: Column) -> Column:
-    # Here and below, a cheap test spares nearly every row the pattern.
-    return text.try_cast("int").cast("string").eqNullSafe(text) | text.rlike(_SIGNED_DIGITS)
+def _to_number(loose: Column, booleans: bool) -> Column:
+    """A finite double from a number, a string that holds a JSON number or, if allowed, a boolean; else null."""
+    text = F.when(loose.startswith("s"), _without_mark(loose)).otherwise(loose)
+    value = text.try_cast("double")
+    converted = F.when(text.rlike(_NUMBER) & is_finite(value), value)
+    return converted.otherwise(_boolean_digit(loose)) if booleans else converted
 
 
-def _is_scientific(text: Column) -> Column:
-    return text.contains("E") & text.rlike(_SCIENTIFIC)
+def _boolean_digit(loose: Column) -> Column:
+    return F.when(loose == "true", 1).when(loose == "false", 0)
 
 
-def _boolean_digit(text: Column, json_type: Column) -> Column:
-    return F.when(text.isin("true", "false"), F.when(json_type == "boolean", (text == "true").cast("int")))
+def _without_mark(loose_string: Column) -> Column:
+    return F.substr(loose_string, F.lit(2))
 
 
 def _utf8(payload: Column) -> Column:
@@ -113,14 +149,12 @@ def _only_object(text: Column, shape: str, payload: Column) -> Column:
     return _once(parsed, unwrap)
 
 
-def _types_of_first_entries(entries: Column) -> Column:
-    def typed(tagged_name: Column) -> Column:
-        position = F.array_position(entries["key"], tagged_name).cast("int")
-        first = F.substring(F.coalesce(F.element_at(entries, position)["value"], F.lit("null")), 1, 1)
-        types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
-        return F.struct(F.substr(tagged_name, F.lit(2)), F.coalesce(types[first], F.lit("number")))
+def _first_value_per_name(entries: Column) -> Column:
+    def first_entry(marked_name: Column) -> Column:
+        position = F.array_position(entries["key"], marked_name).cast("int")
+        return F.struct(_without_mark(marked_name), F.element_at(entries, position)["value"])
 
-    return F.map_from_entries(F.transform(F.array_distinct(entries["key"]), typed))
+    return F.map_from_entries(F.transform(F.array_distinct(entries["key"]), first_entry))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import evaluate_once
-from tillstream.functions.json_values import field_texts, field_types, is_ambiguous, to_integer, to_number, to_text
+from tillstream.functions.json_values import converted_fields, is_doubtful, typed_fields
 from tillstream.functions.times import parse_iso_millis
 from tillstream.schemas import INVOICE_COLUMNS, INVOICE_FIELDS
 
@@ -51,8 +51,8 @@ def user_column(payload: Sequence[JsonField]) -> str:
 def decode_tolerant(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
     """Messages that hold a JSON object, with its fields; absent or unusable fields are null."""
     columns = [field.column for field in payload]
-    converted = _convert(messages, payload, strict=False).withColumn("is_object", F.col("_texts").isNotNull())
-    return evaluate_once(converted, [*columns, "is_object"]).where("is_object").select(*messages.columns, *columns)
+    converted = evaluate_once(_convert(messages, payload, strict=False), [*columns, "_is_object"])
+    return converted.where("_is_object").select(*messages.columns, *columns)
 
 
 def decode_strict(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
@@ -101,48 +101,40 @@ def _wide(column: str) -> Column:
 
 
 def _convert(messages: DataFrame, payload: Sequence[JsonField], strict: bool) -> DataFrame:
-    """Add the payload's columns, the struct ``_texts`` and, where it is needed, the map ``_types``."""
-    texts = {field: F.col("_texts")[field.name] for field in payload}
-    doubts = [is_ambiguous(text, field.type) for field, text in texts.items() if field.type != "iso_millis"]
+    """Add the payload's columns, ``_is_object`` and, if ``strict``, the first ``_missing`` field."""
+    types = {field.name: "string" if field.type == "iso_millis" else field.type for field in payload}
+    value, typed, converted = F.col("msg_value"), F.col("_typed"), F.col("_converted")
+    doubts = [typed.isNull(), *(is_doubtful(typed[name], kind) for name, kind in types.items())]
     if strict:
-        # Only the types tell an absent field from a JSON null.
-        doubts += [text.isNull() for text in texts.values()]
-
-    def converted(field: JsonField) -> Column:
-        text, json_type = texts[field], F.col("_types")[field.name]
-        match field.type:
-            case "string":
-                return to_text(text, json_type)
-            case "int":
-                return to_integer(text, json_type, booleans=strict)
-            case "double":
-                return to_number(text, json_type, booleans=strict)
-            case "iso_millis":
-                return parse_iso_millis(text)
-        raise ValueError(f"Field {field.name} has the unknown type {field.type}.")
-
-    value, names = F.col("msg_value"), list(dict.fromkeys(field.name for field in payload))
+        # Only the closer look tells an absent field from a JSON null.
+        doubts += [typed[name].isNull() for name in types]
+
+    def best_reading(name: str) -> Column:
+        return F.when(converted.isNull(), typed[name]).otherwise(converted["fields"][name])
+
+    times = [field.column for field in payload if field.type == "iso_millis"]
     return (
-        messages.withColumn("_texts", field_texts(value, names))
-        .withColumn("_types", F.when(reduce(or_, doubts), field_types(value)))
-        .withColumns({field.column: converted(field) for field in payload})
+        messages.withColumn("_typed", typed_fields(value, types))
+        .withColumn("_converted", F.when(reduce(or_, doubts), converted_fields(value, types, booleans=strict)))
+        .withColumns({field.column: best_reading(field.name) for field in payload})
+        .withColumns({column: parse_iso_millis(F.col(column)) for column in times})
+        .withColumns({"_is_object": typed.isNotNull() | converted.isNotNull(), "_missing": converted["first_missing"]})
+        .drop("_typed", "_converted")
     )
 
 
 def _judge(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
-    missing = F.get(F.array_except(F.lit([field.name for field in payload]), F.map_keys("_types")), 0)
     unusable = [F.when(F.col(field.column).isNull(), field.name) for field in payload if field.type != "string"]
-    is_object = F.col("_texts").isNotNull()
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")
-        .when(~is_object, "not_object")
-        .when(missing.isNotNull(), "missing_field")
+        .when(~F.col("_is_object"), "not_object")
+        .when(F.col("_missing").isNotNull(), "missing_field")
         .when(F.col("field_name").isNotNull(), "bad_field")
     )
     return evaluate_once(
         _convert(messages, payload, strict=True)
-        .withColumn("field_name", F.when(is_object, F.coalesce(missing, *unusable)))
+        .withColumn("field_name", F.when(F.col("_is_object"), F.coalesce("_missing", *unusable)))
         .withColumn("reason", reason)
-        .drop("_texts", "_types"),
+        .drop("_missing", "_is_object"),
         [*(field.column for field in payload), "reason", "field_name"],
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import materialize, union_all
-from tillstream.functions.json_values import field_types
+from tillstream.functions.json_values import json_type, loose_fields
 from tillstream.functions.numbers import floor_to, sum_or_zero
 from tillstream.functions.times import MILLISECOND, elapsed_millis
 from tillstream.operators.decoding import ACTIVITY_PAYLOAD, JsonField, decode_strict, user_column
@@ -104,10 +104,10 @@ def key_mismatches(messages: DataFrame, payload: Sequence[JsonField]) -> DataFra
 
 def field_drift(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level JSON field occurs with each JSON type."""
-    fields = F.explode(field_types(F.col("msg_value"))).alias("field_name", "json_type")
+    fields = F.explode(loose_fields(F.col("msg_value"))).alias("field_name", "value")
     return (
         messages.select("source_table", "broker_ts", fields)
-        .groupBy("source_table", "field_name", "json_type")
+        .groupBy("source_table", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_ts").alias("first_seen"),

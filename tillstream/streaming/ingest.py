@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,20 +37,27 @@ class AvroInvoiceJob(BatchwiseJob):
         self.quarantine = AppendTable(spark, quarantine, MESSAGE)
         self.strict = strict
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = stream.withColumn("line", avro_record(F.col("msg_value"), INVOICE_FIELDS))
-        # Only a malformed message keeps its value, which halves what is cached.
-        lean = decoded.withColumn("msg_value", F.when(F.col("line").isNull(), F.col("msg_value")))
-        return lean.select(*stream.columns, "line.*")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_malformed = F.col("msg_value").isNotNull()
-        key_text = F.make_valid_utf8(F.col("msg_key").cast("string"))
-        with cached(batch) as messages:
-            if self.strict and (bad := messages.where(is_malformed).first()):
-                raise ValueError(f"Malformed Avro at offset {bad.msg_offset} of partition {bad.partition_no}.")
-            self.table.append(messages.where(~is_malformed).withColumn("msg_key", key_text), batch_id)
-            self.quarantine.append(messages.where(is_malformed), batch_id)
+        # The batch is not cached. That would cost more than decoding it again, which a clean batch never needs.
+        messages = batch.withColumn("line", avro_record(F.col("msg_value"), INVOICE_FIELDS))
+        is_malformed = F.col("line").isNull() & F.col("msg_value").isNotNull()
+        faults = Observation()
+        lines = (
+            messages.observe(faults, F.count_if(is_malformed).alias("malformed"))
+            .where(~is_malformed)
+            .withColumn("msg_key", F.make_valid_utf8(F.col("msg_key").cast("string")))
+            .select("*", "line.*")
+        )
+        with self.table.staged(batch_id) as folder:
+            lines.select(*self.table.columns).write.mode("append").parquet(folder)
+            if faults.get["malformed"]:
+                self._set_aside(messages.where(is_malformed), batch_id)
+
+    def _set_aside(self, malformed: DataFrame, batch_id: int) -> None:
+        if self.strict:
+            bad = malformed.first()
+            raise ValueError(f"Malformed Avro at offset {bad.msg_offset} of partition {bad.partition_no}.")
+        self.quarantine.append(malformed, batch_id)
 
 
 class SqlInsertJob(BatchwiseJob):
