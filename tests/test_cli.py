@@ -124,6 +124,25 @@ def test_rules_made_from_a_limit_block_users_in_the_statistics(spark, run, tmp_p
     assert_same_rows(spark.read.parquet(str(tmp_path / "blocked")).select("blocked_user", "blocked_since"), expected)
 
 
+def test_wall_clock_statistics_can_be_drained_and_finished(spark, run, tmp_path, odd_dir):
+    topics = f"--events-topic {odd_dir}/value_topic.parquet --rules-topic {odd_dir}/rule_topic.parquet"
+    intervals = "--emit-interval-ms 5000 --checkpoint-interval-ms 1"
+    run(f"user-stats {topics} --output ~/o --checkpoint ~/c --name s {intervals} --clock wall --drain --finish")
+    kinds = spark.read.parquet(str(tmp_path / "o")).select("kind")
+    replayed = duck(odd_dir, user_stats_sql.USER_STATS_BLOCKING_JOB)["kind"].to_pylist()
+    assert_same_rows(kinds.where("kind != 'tick'"), [(kind,) for kind in replayed if kind != "tick"])
+    assert not kinds.where("kind = 'tick'").isEmpty()
+
+
+def test_window_table_takes_its_size_and_slide_from_the_command_line(spark, run, tmp_path, shop_dir):
+    run(f"replay --kind activity --table {shop_dir}/activity_log.parquet --topic ~/t")
+    windows = "--window-seconds 60 --slide-seconds 10 --horizon-seconds 3600"
+    run(f"maintain window-counts --topics ~/t --output ~/o --checkpoint ~/c --drain {windows}")
+    run("export window-counts --output ~/o --checkpoint ~/c --to ~/plain")
+    counts = spark.read.parquet(str(tmp_path / "plain")).drop("last_received_at")
+    assert_same_rows(counts, duck(shop_dir, windows_sql.SLIDING_WINDOW_COUNTS_STREAM))
+
+
 def test_archive_is_replayed_and_a_maintained_table_exported(spark, run, tmp_path, odd_dir):
     run(f"maintain archive --topics {odd_dir}/value_topic.parquet --output ~/archive --checkpoint ~/c1 --drain")
     for days in ("--last-day 2025-03-08", "--first-day 2025-03-10", "--first-day 2025-03-09 --last-day 2025-03-09"):

@@ -15,6 +15,7 @@ from tests.support import Inbox, assert_same_rows, at, duck, session_settings, s
 from tillstream import schemas
 from tillstream.functions.times import SECOND
 from tillstream.operators.decoding import block_rules
+from tillstream.operators.lateness import WindowPolicy
 from tillstream.operators.timers import ReportPolicy
 from tillstream.plans import activity_sql, invoices_sql, user_stats_sql, windows_sql
 from tillstream.session import BATCH_BYTES_PER_CORE
@@ -134,6 +135,23 @@ def test_final_counts_survive_a_checkpoint_path_with_a_space(spark, tmp_path, pl
     assert job.dropped == 1 and "lower bound" in caplog.text
 
 
+def test_file_sink_refuses_a_new_checkpoint_that_would_skip_its_first_batches(spark, tmp_path, places):
+    stream = Inbox(spark, tmp_path / "inbox", schemas.ACTIVITY).add(clicks(1, 17))
+    FinalWindowJob(*places).run(stream)
+    with pytest.raises(RuntimeError, match="does not know"):
+        FinalWindowJob(*places[:2], RunSettings(str(tmp_path / "new"))).run(stream)
+
+
+def test_windows_cannot_change_across_a_savepoint(spark, tmp_path, places):
+    inbox, settings = Inbox(spark, tmp_path / "inbox", schemas.ACTIVITY), RunSettings(str(tmp_path / "resumed"))
+    WindowCountJob(*places).run(inbox.add(clicks(1, 2))).take_savepoint(str(tmp_path / "saved"))
+    resumed = WindowCountJob(*places[:2], settings).restore_savepoint(str(tmp_path / "saved"))
+    stream = inbox.add(clicks(12))
+    with pytest.raises(RuntimeError, match="was made with size=10000000"):
+        WindowCountJob(*places[:2], settings, WindowPolicy(size=60 * SECOND)).run(stream)
+    assert tuples(resumed.run(stream).result().select("window_start", "total_messages")) == [(at(0), 2)]
+
+
 def test_deduplication_across_restarts(spark, tmp_path, places, odd_dir):
     streams = deliveries(spark, tmp_path, schemas.ACTIVITY, parts(ACTIVITY))
     job = run_with_restarts(lambda: current_tables.DeduplicationJob(*places), streams)

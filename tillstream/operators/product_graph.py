@@ -62,7 +62,7 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
 
 
 def _with_window_pots(members: DataFrame) -> DataFrame:
-    """Add the ``pot`` of small baskets. Their members are cached in this order, so the window needs no shuffle."""
+    """Add the ``pot`` of small baskets. Their members are cached in this order, which a broadcast join keeps."""
     return members.withColumn("pot", F.sum("offer").over(Window.partitionBy("basket")))
 
 

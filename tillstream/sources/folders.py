@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path with the few file operations that the jobs need. No row data passes through it."""
+    """A path with the few file operations that the jobs need."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -55,7 +55,7 @@ class Folder:
         self._files.mkdirs(self._at(name))
 
     def copy_to(self, path: str) -> None:
-        """Copy the whole folder to a new path, where it appears only when complete."""
+        """Copy the whole folder to a new path, where it appears only when complete. One process does the copying."""
         destination = Folder(self.spark, path)
         if destination.exists():
             raise FileExistsError(f"{path} already exists; choose a new path.")

@@ -7,7 +7,7 @@ the order in which a backlog is read does not matter.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,10 @@ class WindowAggregationJob(AggregationJob):
         self.size = size
         self.slide = slide
         self.horizon = horizon
+        self.needs_order = horizon is not None
+
+    def state_settings(self) -> Mapping[str, object]:
+        return {"size": self.size, "slide": self.slide or self.size}
 
     def per_window(self, stream: DataFrame, aggregate: Column, by: Sequence[str] = ()) -> DataFrame:
         """The count of events and one more aggregate per window and the columns ``by``."""

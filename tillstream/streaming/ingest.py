@@ -7,14 +7,13 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.frames import cached
 from tillstream.functions.avro import avro_record
 from tillstream.functions.times import utc_date
 from tillstream.schemas import INVOICE, INVOICE_FIELDS, MESSAGE
 from tillstream.sources.tables import AppendTable
-from tillstream.streaming.job import BatchwiseJob, RunSettings, StreamJob
+from tillstream.streaming.job import BatchwiseJob, FileSinkJob, RunSettings
 
 TextFunction = Callable[[str | None], str | None]
 
@@ -117,20 +116,11 @@ def invoice_sql_job(
     return SqlInsertJob(INVOICE_SOURCE, {INVOICE_TARGET: table}, [statement], settings, functions)
 
 
-class ArchiveJob(StreamJob):
+class ArchiveJob(FileSinkJob):
     """Append messages, byte for byte, to a folder laid out by their ``source_table`` and UTC day."""
 
-    def __init__(self, spark: SparkSession, output: str, settings: RunSettings):
-        super().__init__(spark, settings)
-        self.output = output
+    schema = f"{MESSAGE}, source_table string, broker_date date"
+    partition_columns = ("source_table", "broker_date")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            stream.withColumn("broker_date", utc_date("broker_ts"))
-            .writeStream.format("parquet")
-            .partitionBy("source_table", "broker_date")
-            .option("path", self.output)
-        )
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(f"{MESSAGE}, source_table string, broker_date date").parquet(self.output)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("broker_date", utc_date("broker_ts"))

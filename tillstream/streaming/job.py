@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -90,8 +90,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
+    @abstractmethod
+    def last_written_batch(self) -> int:
+        """The id of the last micro-batch in the output, or -1."""
+
+    def state_settings(self) -> Mapping[str, object]:
+        """The settings that give the job's state its meaning. They cannot change while the checkpoint lives."""
+        return {}
+
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Start the job in the background."""
+        self._claim_checkpoint()
         settings = self.settings
         interval = f"{settings.interval_ms} milliseconds"
         trigger = {"availableNow": True} if settings.drain else {"processingTime": interval}
@@ -104,7 +113,8 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:
         """Run the job until its input is drained or ``until`` is true. A failed batch raises."""
-        query, reported = self.start(stream), -1
+        reported = _last_batch(self.checkpoint, "commits")
+        query = self.start(stream)
         try:
             while not query.awaitTermination(_POLL_SECONDS) and not until():
                 reported = self._report(query, after=reported)
@@ -127,9 +137,18 @@ class StreamJob(ABC):
         Folder(self.spark, path).require("savepoint", "metadata").copy_to(self.checkpoint.path)
         return self
 
-    def last_started_batch(self) -> int:
-        """The id of the last micro-batch in the checkpoint, finished or not, or -1."""
-        return max(map(int, self.checkpoint.names("offsets")), default=-1)
+    def _claim_checkpoint(self) -> None:
+        """Refuse a checkpoint with which batches would be skipped or state misread, and note the settings in it."""
+        checkpoint = self.checkpoint
+        if self.last_written_batch() > _last_batch(checkpoint, "offsets"):
+            raise RuntimeError(
+                f"The output holds batches that the checkpoint {checkpoint.path} does not know. "
+                "Resume from the latest checkpoint or savepoint, or write to a new folder."
+            )
+        if wanted := ",".join(f"{name}={value}" for name, value in self.state_settings().items()):
+            if other := set(checkpoint.names("settings")) - {wanted}:
+                raise RuntimeError(f"The checkpoint {checkpoint.path} was made with {other.pop()}, not {wanted}.")
+            checkpoint.create(f"settings/{wanted}")
 
     def _report(self, query: StreamingQuery, after: int) -> int:
         """Pass on the batches that have finished since batch ``after``, and return the id of the last."""
@@ -145,12 +164,37 @@ class StreamJob(ABC):
 
     def _await_running_batch(self, query: StreamingQuery) -> None:
         """Interrupting a batch is safe, but its work would have to be done again."""
-        running, deadline = self.last_started_batch(), time.monotonic() + _PATIENCE_SECONDS
+        running, deadline = _last_batch(self.checkpoint, "offsets"), time.monotonic() + _PATIENCE_SECONDS
         while running >= 0 and not self.checkpoint.exists(f"commits/{running}") and time.monotonic() < deadline:
             if query.awaitTermination(_POLL_SECONDS / 10):
                 return
 
 
+class FileSinkJob(StreamJob):
+    """A job that appends to one folder through Spark's own Parquet sink."""
+
+    schema: str
+    partition_columns: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, output: str, settings: RunSettings):
+        super().__init__(spark, settings)
+        self.output = Folder(spark, output)
+
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The rows to append."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.prepare(stream).writeStream.format("parquet").option("path", self.output.path)
+        return writer.partitionBy(*self.partition_columns)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.output.path)
+
+    def last_written_batch(self) -> int:
+        return _last_batch(self.output, "_spark_metadata")
+
+
 class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch with ordinary DataFrame code and writes ``table``."""
 
@@ -169,18 +213,12 @@ class BatchwiseJob(StreamJob):
         return stream
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        if self.last_written_batch() > self.last_started_batch():
-            raise RuntimeError(
-                f"{self.table.folder.path} holds batches that the checkpoint {self.checkpoint.path} does not know. "
-                "Resume from the latest checkpoint or savepoint, or write to a new folder."
-            )
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def last_written_batch(self) -> int:
-        """The id of the last micro-batch in the output, or -1."""
         return self.table.last_batch()
 
     def state_path(self, name: str) -> str:
@@ -192,3 +230,8 @@ def print_lines(rows: DataFrame, line: Column, *order: str) -> None:
     """Print one line per row, fetching one partition at a time."""
     for (text,) in rows.orderBy(*order).select(line).toLocalIterator():
         print(text, flush=True)
+
+
+def _last_batch(folder: Folder, batch_log: str) -> int:
+    """The last id in one of the logs that Spark keeps with a file per micro-batch, or -1."""
+    return max((int(name.removesuffix(".compact")) for name in folder.names(batch_log)), default=-1)

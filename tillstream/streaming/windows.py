@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.frames import cached, literal_rows, union_all
@@ -20,7 +20,7 @@ from tillstream.operators import lateness
 from tillstream.operators.lateness import WindowPolicy, arrival_order
 from tillstream.operators.traffic import aggregate_windows
 from tillstream.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tillstream.streaming.job import BatchwiseJob, RunSettings, StreamJob, print_lines
+from tillstream.streaming.job import BatchwiseJob, FileSinkJob, RunSettings, print_lines
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,9 @@ class _MarkedJob(BatchwiseJob):
         schema = "latest bigint, window_end timestamp, messages bigint"
         self._state = SnapshotTable(self.spark, self.state_path("windows"), schema)
 
+    def state_settings(self) -> Mapping[str, object]:
+        return asdict(self.policy)
+
     @abstractmethod
     def handle(self, classified: DataFrame, latest: int, batch_id: int) -> None:
         """Write the batch's output and its state, given the greatest event time at its end."""
@@ -109,7 +112,7 @@ class LateEventJob(_MarkedJob):
         log.info("Batch %d dropped %d records as too late.", batch_id, dropped)
 
 
-class FinalWindowJob(StreamJob):
+class FinalWindowJob(FileSinkJob):
     """Append each window's count once, when its lateness has run out, using Spark's own watermark.
 
     This is the cheapest way to count. The watermark moves only between micro-batches, so a record that is
@@ -117,22 +120,21 @@ class FinalWindowJob(StreamJob):
     """
 
     needs_order = True
+    schema = WINDOW_COUNT
 
     def __init__(self, spark: SparkSession, output: str, settings: RunSettings, policy: WindowPolicy = WindowPolicy()):
-        super().__init__(spark, settings)
-        self.output = output
+        super().__init__(spark, output, settings)
         self.policy = policy
         self.dropped = 0
         self._received = 0
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def state_settings(self) -> Mapping[str, object]:
+        return {"size": self.policy.size}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         delay = f"{self.policy.disorder + self.policy.lateness} microseconds"
         events = stream.select("event_ts").observe("received", F.count("*").alias("records"))
-        counts = aggregate_windows(events.withWatermark("event_ts", delay), self.policy.size)
-        return counts.writeStream.format("parquet").option("path", self.output)
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(WINDOW_COUNT).parquet(self.output)
+        return aggregate_windows(events.withWatermark("event_ts", delay), self.policy.size)
 
     def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:
         self._received = self.dropped = 0
