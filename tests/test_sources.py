@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -169,13 +170,20 @@ def test_temporary_work_removes_its_own_folders_only(spark):
     assert tuples(before) == tuples(after) == [(1,)]
 
 
-@pytest.mark.parametrize(("row_groups", "is_shuffled"), [(1, True), (100, False)])
-def test_only_a_file_with_too_few_row_groups_is_spread(spark, tmp_path, row_groups, is_shuffled):
-    path = str(tmp_path / "rows.parquet")
-    pq.write_table(pa.table({"n": range(100_000)}), path, row_group_size=100_000 // row_groups)
+@pytest.mark.parametrize(
+    ("splits_per_core", "row_groups_per_core", "is_shuffled"),
+    [(0.1, 2, True), (1, 0, True), (1, 2, False), (0.0001, 0, False)],
+    ids=["few splits", "one row group", "parallel already", "tiny"],
+)
+def test_only_a_file_that_few_tasks_read_is_spread(spark, tmp_path, splits_per_core, row_groups_per_core, is_shuffled):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "rows.parquet")
+    count = int(splits_per_core * cores * (4 << 20) / 8)
+    group_size = count // max(row_groups_per_core * cores, 1)
+    pq.write_table(pa.table({"n": np.arange(count)}), path, group_size, compression="none", use_dictionary=False)
     rows = spark.read.parquet(path)
     spread = spread_file(rows, path)
-    assert (spread is not rows) == is_shuffled and spread.distinct().count() == 100_000
+    assert (spread is not rows) == (is_shuffled and cores > 1)
+    assert tuple(spread.agg(F.count("*"), F.sum("n")).first()) == (count, sum(range(count)))
 
 
 def test_a_cluster_must_name_its_shared_folder():

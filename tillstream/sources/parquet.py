@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import schemas
@@ -23,7 +25,8 @@ TABLES = {
     "events": schemas.SITE_EVENT,
 }
 
-# The least compressed input that is worth a task of its own.
+# The least compressed input that Spark gives a reading task by default, and the least worth a parsing task.
+_LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
@@ -72,7 +75,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, in_order: bool =
 
 
 def spread_file(rows: DataFrame, path: str) -> DataFrame:
-    """Share the rows read from ``path`` among the cores, if that is one file with too few row groups for them.
+    """Share the rows read from ``path`` among the cores, if that is one file which only a few tasks can read.
 
     A row group is read by one task, which would then do all the parsing as well. A folder or a large file
     already keeps the cores busy and is not shuffled.
@@ -81,5 +84,7 @@ def spread_file(rows: DataFrame, path: str) -> DataFrame:
     source = Folder(spark, path)
     if not source.is_file():
         return rows
-    tasks = min(spark.sparkContext.defaultParallelism, source.file_bytes() // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, *rows.columns) if tasks >= 2 * source.row_groups() > 0 else rows
+    size = source.file_bytes()
+    readers = min(source.row_groups(), ceil(size / _LEAST_SPLIT_BYTES))
+    parsers = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(parsers, *rows.columns) if parsers >= 2 * readers > 0 else rows
