@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, session_settings, tuples
 from tillstream.frames import materialize
 from tillstream.operators.invoices import rejected_records, valid_lines, validate_records
-from tillstream.schemas import MESSAGE
+from tillstream.schemas import EXPORT_RECORD, MESSAGE
 from tillstream.session import shared_folder, temporary_work
-from tillstream.sources.csv_exports import HEADER, read_exports
+from tillstream.sources.csv_exports import HEADER, read_exports, restore_exports
 from tillstream.sources.folders import Folder
 from tillstream.sources.parquet import spread_file
 from tillstream.sources.tables import AppendTable, KeyedTable, SnapshotTable
@@ -151,6 +151,16 @@ def test_single_line_export_is_read_by_several_tasks(spark, tmp_path):
     assert len({task for task, *_ in rows}) > 1
 
 
+def test_small_export_is_restored_as_one_file_and_a_large_one_as_several(spark, tmp_path):
+    records = [("small", 2, b"\xe9,2"), ("small", 1, b"a,1"), *(("large", n, b"%d" % n) for n in range(1, 200))]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        restore_exports(frame(spark, records, EXPORT_RECORD), str(tmp_path / "files"), run_length=10)
+    small, large = (list((tmp_path / "files" / f"export={name}").glob("part-*")) for name in ("small", "large"))
+    assert [file.read_bytes() for file in small] == [b"a,1\n\xe9,2\n"]
+    assert len(large) > 1
+    assert sorted(int(line) for file in large for line in file.read_text().split()) == list(range(1, 200))
+
+
 def test_missing_exports_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No invoice CSV exports found at .*absent.csv"):
         read_exports(spark, str(tmp_path / "absent.csv"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.csv_cells import DIALECT, ENCODING, is_well_quoted, split_cells, unquote
+from tillstream.functions.numbers import floor_div
 from tillstream.schemas import INVOICE_COLUMNS, INVOICE_FIELDS
 from tillstream.sources.folders import Folder
 
@@ -59,18 +60,20 @@ def split_archived_records(archive: DataFrame) -> DataFrame:
     )
 
 
-def restore_exports(archive: DataFrame, path: str) -> DataFrame:
+def restore_exports(archive: DataFrame, path: str, run_length: int = 100_000) -> DataFrame:
     """Lay an archive table out as CSV files again, and return the records that no file can hold.
 
-    Each export becomes a sub-folder of consecutive parts, so a very large one is still read in parallel.
+    Each export becomes a sub-folder. A large one is shared among several files in runs of ``run_length`` records,
+    so that it is written and read in parallel.
+
     A record with broken quoting would swallow its neighbours in a file. These records are left out
     and returned instead, in the shape that :func:`read_exports` gives.
     """
     text = F.decode("raw_record", ENCODING)
     (
-        archive.withColumn("export", F.url_encode("file_name"))
-        .repartitionByRange("export", "record_no")
-        .where(is_well_quoted(text))
+        archive.where(is_well_quoted(text))
+        .repartition("file_name", floor_div(F.col("record_no"), run_length))
+        .withColumn("export", F.url_encode("file_name"))
         .sortWithinPartitions("export", "record_no")
         .select("export", F.col("raw_record").cast("string"))
         .write.partitionBy("export")
