@@ -80,7 +80,7 @@ def with_running(
     if not cuts:
         return rows.withColumns({name: total.over(total.value, keys, order) for name, total in totals.items()})
 
-    sliced = _with_slice(rows, cuts, _position(rows, keys, order))
+    sliced = with_slice(rows, cuts, _position(rows, keys, order))
     slice_keys = [*keys, "_slice"]
     own, per_slice, carried, combined = {}, [], [], {}
     for name, total in totals.items():
@@ -149,6 +149,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
+def with_slice(rows: DataFrame, cuts: Sequence[Row], position: Sequence[Column]) -> DataFrame:
+    """Add ``_slice``, the number of sorted ``cuts`` up to each row's ``position``.
+
+    This is a binary search with one projection per halving. Spark compiles these, whereas it would
+    interpret a loop over an array, which is several times slower.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*position).dtypes)
+    rows = rows.withColumns({"_position": F.struct(*position), "_slice": F.lit(0)})
+    so_far = F.col("_slice")
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = literal_records([cut.asDict() for cut in cuts[2**level - 1 :: 2 ** (level + 1)]], schema)
+        is_upper_half = F.get(middles, so_far) <= F.col("_position")
+        rows = rows.withColumn("_slice", 2 * so_far + F.when(is_upper_half, 1).otherwise(0))
+    return rows.drop("_position")
+
+
 def _group(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
@@ -177,19 +193,3 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     sample = sorted(positions.sample(slices * per_slice / count, seed=1).collect())
     groups = (list(members) for _, members in groupby(sample, key=lambda position: position[0]))
     return [cut for members in groups for cut in members[per_slice::per_slice]][:MAX_SLICES]
-
-
-def _with_slice(rows: DataFrame, cuts: Sequence[Row], position: Sequence[Column]) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to each row's position.
-
-    This is a binary search with one projection per halving. Spark compiles these, whereas it would
-    interpret a loop over an array, which is several times slower.
-    """
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*position).dtypes)
-    rows = rows.withColumns({"_position": F.struct(*position), "_slice": F.lit(0)})
-    so_far = F.col("_slice")
-    for level in reversed(range(len(cuts).bit_length())):
-        middles = literal_records([cut.asDict() for cut in cuts[2**level - 1 :: 2 ** (level + 1)]], schema)
-        is_upper_half = F.get(middles, so_far) <= F.col("_position")
-        rows = rows.withColumn("_slice", 2 * so_far + F.when(is_upper_half, 1).otherwise(0))
-    return rows.drop("_position")
