@@ -3,7 +3,7 @@
 One suffix array over a whole corpus cannot be shared among tasks, so the corpus is sharded without losing a match:
 
 1. Each block of documents is cut into passages (see :mod:`tillstream.llm.passages`) and reports their anchors.
-2. The anchors are counted. A passage whose anchor occurs once can match nothing and goes no further.
+2. The anchors are counted. A passage whose anchor only one document has can match nothing and goes no further.
 3. The other passages go to the shard of their anchor, identical ones as a single copy. The passages of a very
    frequent anchor are dealt out window by window instead, so that no shard grows with one piece of boilerplate.
 4. Each shard is sorted on disk (see :mod:`tillstream.llm.induced_sort`). Neighbouring suffixes with a long enough
@@ -105,7 +105,7 @@ class _Search:
     def list_anchors(self, docs: pa.Table) -> pa.Table:
         """The distinct anchors of a block in ascending order, shortened to 32 bits within their bin."""
         block = Block(docs, self.window)
-        anchors, uses = np.unique(block.passages()["anchor"], return_counts=True)
+        anchors, _, uses = _anchor_uses(block.passages())
         bins, bounds = _into_bins(anchors, ceil(self.bins / _BLOCKS_PER_ANCHOR_BIN))
         uses = np.minimum(uses, np.iinfo(np.uint16).max).astype(np.uint16)
         return _addressed(bins, block.number, anchors=pack(anchors.astype(np.uint32), bounds), uses=pack(uses, bounds))
@@ -152,8 +152,8 @@ class _Search:
                 is_later, _ = _later_copies(items, contents)
                 yield _homeward(homes[is_later], _findings(items["first"][is_later], items["windows"][is_later]))
                 (earliest,) = (~is_later).nonzero()
-                _, which, rivals = np.unique(items["anchor"][earliest], return_inverse=True, return_counts=True)
-                contested = earliest[rivals[which] > 1]
+                _, which, uses = _anchor_uses(items[earliest])
+                contested = earliest[uses[which] > 1]
                 offsets.write(text.tell() + bounds_of(passage_sizes(items[contested], self.window))[:-1])
                 placed.write(np.rec.fromarrays([homes[contested], items[contested]], _PLACED).tobytes())
                 text.write(unpack(contents.take(contested), np.uint8))
@@ -215,6 +215,13 @@ class _Search:
             yield _homeward(placed["block"][owners], _findings(firsts, stops - starts))
 
 
+def _anchor_uses(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct anchors, the index of each passage's, and their uses. All in the earliest document count as one."""
+    anchors, which = np.unique(passages["anchor"], return_inverse=True)
+    is_later = _after_earliest(which, np.ascontiguousarray(passages["doc"]))
+    return anchors, which, 1 + np.bincount(which[is_later], minlength=len(anchors))
+
+
 def _into_bins(anchors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The bins that ascending anchors fall into, and the bounds of their stretches."""
     bins = ((anchors >> 32) * count) >> 32
