@@ -15,13 +15,14 @@ The texts are shuffled once, into blocks; steps 1, 3 and 5 read that same shuffl
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +137,8 @@ class _Search:
             tables.append(self._by_bin(block, sent))
         settled = np.concatenate(known)
         own = {"items": pack(settled, [0, len(settled)]), "contents": pa.array([b""])}
-        return pa.concat_tables([*tables, _addressed([-1 - block.number], block.number, **own)])
+        tables.append(_addressed([-1 - block.number], block.number, **own))
+        return _recode(pa.concat_tables(tables), zstandard.ZstdCompressor(level=1).compress)
 
     def search_shard(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write the distinct passages of a shard to disk bin by bin, then sort their suffixes."""
@@ -242,9 +244,16 @@ def _homeward(homes: np.ndarray, findings: np.ndarray) -> pa.RecordBatch:
 
 
 def _each_bin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    decompress = zstandard.ZstdDecompressor().decompress
     for rows in whole_groups(batches, "bin"):
         for start, stop in pairwise([*group_starts(rows["bin"].to_numpy()), len(rows)]):
-            yield rows[start:stop]
+            yield _recode(rows[start:stop], decompress)
+
+
+def _recode(rows: pa.Table, codec: Callable[[bytes], bytes]) -> pa.Table:
+    """Passages are the largest shuffle, and Spark's default codec hardly shrinks text."""
+    coded = {name: pa.array(map(codec, rows[name].to_numpy()), pa.binary()) for name in ("items", "contents")}
+    return pa.table({"bin": rows["bin"], "home": rows["home"], **coded})
 
 
 def _findings(firsts: np.ndarray, windows: np.ndarray | int, like: np.ndarray | int = _REPEATED) -> np.ndarray:
