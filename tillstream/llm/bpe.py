@@ -29,7 +29,7 @@ _IDS_AT_ONCE = 1 << 16
 class Tokenizer:
     """A vocabulary, as the rank of each token, and the pattern whose matches are encoded separately.
 
-    ``cache_entries`` bounds both the transitions and the pieces that a worker remembers, at about 600 bytes each.
+    ``cache_entries`` bounds both the transitions and the pieces that a worker remembers, at about 500 bytes each.
     """
 
     ranks: dict[bytes, int]

@@ -9,6 +9,7 @@ bounded by the vocabulary, not by the text.
 
 from __future__ import annotations
 
+import marshal
 from array import array
 from collections.abc import Mapping
 from itertools import pairwise
@@ -23,6 +24,8 @@ from tillstream.llm.batches import unpack
 Guess = tuple[tuple[int, ...], bytes]
 
 _BYTES = [bytes([byte]) for byte in range(256)]
+# The last marshal format in which equal values always give equal bytes.
+_CANONICAL_FORMAT = 2
 
 
 def compile_merges(ranks: Mapping[bytes, int]) -> dict[int, tuple[int, int]]:
@@ -51,8 +54,10 @@ class Transducer:
         self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
         # A state's number is a multiple of 256, so that adding a byte gives the key of a transition.
         self._transitions: dict[int, tuple[bytes, int]] = {}
-        self._numbers: dict[tuple[Guess, ...], int] = {}
-        self._states: list[tuple[Guess, ...]] = []
+        # States are kept serialised, which takes a fraction of the memory of their tuples.
+        self._numbers: dict[bytes, int] = {}
+        self._states: list[bytes] = []
+        self._final_outputs: list[bytes] = []
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:
@@ -61,13 +66,12 @@ class Transducer:
         for byte in piece:
             emitted, state = transitions.get(state + byte) or self._determinise(state, byte)
             output += emitted
-        held, _ = self._states[state >> 8][-1]
-        return bytes(output + array("I", held))
+        return bytes(output + self._final_outputs[state >> 8])
 
     def _determinise(self, state: int, byte: int) -> tuple[bytes, int]:
         """Work out a transition. The last guess of a state is always the one in which a token has just ended."""
         guesses, ended = [], None
-        for held, partial in self._states[state >> 8]:
+        for held, partial in marshal.loads(self._states[state >> 8]):
             partial += _BYTES[byte]
             if partial in self._unfinished:
                 guesses.append((held, partial))
@@ -79,7 +83,7 @@ class Transducer:
             while held[:agreed] != ended[:agreed]:
                 agreed -= 1
         guesses.append((ended, b""))
-        following = tuple([(held[agreed:], partial) for held, partial in guesses] if agreed else guesses)
+        following = [(held[agreed:], partial) for held, partial in guesses]
         emitted = array("I", ended[:agreed]).tobytes()
         if len(self._transitions) >= self._max_transitions:
             self._forget()
@@ -100,16 +104,18 @@ class Transducer:
                 return True
         return False
 
-    def _number(self, state: tuple[Guess, ...]) -> int:
+    def _number(self, guesses: list[Guess]) -> int:
+        state = marshal.dumps(guesses, _CANONICAL_FORMAT)
         number = self._numbers.setdefault(state, len(self._states) << 8)
         if len(self._numbers) > len(self._states):
             self._states.append(state)
+            self._final_outputs.append(array("I", guesses[-1][0]).tobytes())
         return number
 
     def _forget(self) -> None:
-        for table in (self._transitions, self._numbers, self._states):
+        for table in (self._transitions, self._numbers, self._states, self._final_outputs):
             table.clear()
-        self._number((((), b""),))
+        self._number([((), b"")])
 
 
 class StreamDecoder:
