@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,16 +54,31 @@ def test_components_of_long_shuffled_chains(spark):
     assert_same_rows(connected_components(edges), expected)
 
 
-@pytest.mark.parametrize("direct_edges", [100, 0], ids=["solved", "iterated"])
-def test_reach_probabilities_with_cycles_and_dead_ends(spark, direct_edges):
+@pytest.mark.parametrize("block_nodes", [100, 1], ids=["one round", "node by node"])
+def test_reach_probabilities_with_cycles_and_dead_ends(spark, block_nodes):
     edges = [("a", "a", 1), ("a", "b", 49), ("a", None, 50), ("b", "goal", 3), ("b", "lost", 1)]
     edges += [("lost", None, 99), ("lost", "lost", 1), ("goal", "lost", 5)]
     moves = frame(spark, edges, "source string, target string, weight bigint")
-    found = reach_probabilities(moves, "goal", 1e-12, direct_edges)
+    found = reach_probabilities(moves, "goal", block_nodes)
     assert_same_rows(found, [("a", 0.75 * 49 / 99), ("b", 0.75), ("lost", 0.0), ("goal", 1.0)])
     assert found.where(F.col("node") == "lost").first().probability == 0
 
 
+def test_reach_probabilities_of_a_large_graph_whose_walks_hardly_end(spark):
+    random, count = Random(1), 800
+    edges = [(node, (node + random.randint(-20, 20)) % count, 1000) for node in range(count) for _ in range(5)]
+    edges += [(node, node, 50_000_000) for node in range(count)] + [(node, None, 1) for node in range(0, count, 4)]
+    system = np.zeros((count, count))
+    for source, target, weight in edges:
+        system[source, source] += weight
+        if target is not None:
+            system[source, target] -= weight
+    system[0] = goal = np.eye(count)[0]
+    named = [(str(source), None if target is None else str(target), weight) for source, target, weight in edges]
+    found = reach_probabilities(frame(spark, named, "source string, target string, weight bigint"), "0")
+    assert_same_rows(found, zip(map(str, range(count)), np.linalg.solve(system, goal)))
+
+
 def test_purchase_probabilities_satisfy_their_equations(spark, data_dir, as_if_huge):
     typed = (row for row in stored(data_dir, "activity_log") if row[4] is not None)
     steps = sorted((user, time, record_id, event_type) for record_id, _, _, user, event_type, time in typed)

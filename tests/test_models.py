@@ -2,15 +2,17 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import area_under_roc
-from tests.support import assert_same_rows, duck, stored, tuples
+from tests.support import assert_same_rows, duck, frame, stored, tuples
 from tillstream.models.block_risk import score_users
 from tillstream.models.purchase_propensity import score_later_events
+from tillstream.models.recommendations import recommend
 from tillstream.models.traffic_forecast import backtest
 from tillstream.plans import predictions, predictions_sql, sales, sales_sql
 from tillstream.sources.parquet import read_table
@@ -111,6 +113,14 @@ def test_recommendations_are_new_products_that_get_bought(spark, request, data,
     assert hits >= least_ratio * popular_hits
 
 
+def test_recommendations_follow_what_a_customer_buys(spark):
+    random, ranges = Random(1), "ABC"
+    bought = [(customer, f"{ranges[customer % 3]}{n}") for customer in range(300) for n in random.sample(range(30), 8)]
+    lists = tuples(recommend(frame(spark, bought, "customer_id bigint, stock_code string")))
+    assert len(lists) == 3000
+    assert np.mean([code[0] == ranges[customer % 3] for customer, _, code, _ in lists]) > 0.95
+
+
 def test_rolling_customers_are_within_five_percent(spark, large_shop_dir):
     exact = tuples(duck(large_shop_dir, sales_sql.EXACT_ROLLING_CUSTOMERS))
     estimates = tuples(sales.approx_rolling_active_customers(spark, large_shop_dir))

@@ -1,15 +1,14 @@
-"""Products to recommend to each customer, from what is bought together."""
+"""Products to recommend to each customer, from what customers of the same taste buy."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import materialize, numbered_copies, union_all
 from tillstream.functions.numbers import sum_or_zero
-from tillstream.operators.baskets import Baskets
 from tillstream.operators.sales import invoice_day
-from tillstream.operators.skew import Running, join_lookup, with_running
+from tillstream.operators.skew import LookupJoin, Running, join_lookup, with_running
 
 
 def split_purchases(lines: DataFrame, held_out_days: int = 60) -> tuple[DataFrame, DataFrame]:
@@ -22,65 +21,60 @@ def split_purchases(lines: DataFrame, held_out_days: int = 60) -> tuple[DataFram
     return purchases.where(is_history), purchases.where(~is_history)
 
 
-def recommend(history: DataFrame, places: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(history: DataFrame, places: int = 10, tastes: int = 12, rounds: int = 3) -> DataFrame:
     """For each customer the best ``places`` products that they have not bought, with ``place`` and ``score``.
 
-    This is an item-based nearest-neighbour model. Each product a customer owns votes for its ``neighbours``
-    with the share of its baskets that they are in. The score is the mean of these votes and of one more,
-    the product's share of all customers, so that a customer with a thin history still gets a full list.
+    Customers are sorted into ``tastes`` by all that they own: a mixture of product distributions, refined for some
+    ``rounds``. A product's score is its share of what the customer's taste buys. A taste has one ranking of the
+    whole catalogue, so a customer needs only its first ``owns + places`` entries, and no pairs are ever formed.
     """
     owned = materialize(history.select("customer_id", "stock_code").distinct())
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
-    products = _by_popularity(owned, customers.count())
-    votes = join_lookup(owned, _nearest(history, neighbours), ["stock_code"], "inner")
-    candidates = (
-        union_all(
-            votes.select("customer_id", F.inline("nearest")),
-            _popular_candidates(customers, products, places),
-            owned.withColumn("is_owned", F.lit(True)),
-        )
-        .groupBy("customer_id", "stock_code")
-        .agg(sum_or_zero("vote").alias("votes"), F.max("is_owned").alias("is_owned"))
-        .where(F.col("is_owned").isNull())
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("support"), "stock_code")
-    return (
-        join_lookup(candidates, products, ["stock_code"], "inner")
-        .withColumn("support", F.col("votes") + F.col("popularity"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .join(customers, "customer_id")
-        .select("customer_id", "place", "stock_code", (F.col("support") / (F.col("owns") + 1)).alias("score"))
-    )
+    # Customers who own much the same start out together, as they are likely to share their least product hash.
+    first_guess = F.pmod(F.min(F.xxhash64("stock_code")), F.lit(tastes)).cast("int").alias("taste")
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns"), first_guess))
+    with_customers = LookupJoin.choose(owned, customers, ["customer_id"])
+    for _ in range(rounds):
+        customers = materialize(_Tastes(with_customers.join(owned, customers), tastes).best_fits())
 
+    rankings = _Tastes(with_customers.join(owned, customers), tastes).rankings()
+    wanted = numbered_copies(customers.withColumn("needed", F.col("owns") + places), "needed", "rank")
+    offered = join_lookup(wanted, rankings, ["taste", "rank"], "inner")
+    new = materialize(offered.join(owned, ["customer_id", "stock_code"], "left_anti"))
+    placed = with_running(new, ["customer_id"], ["rank"], place=Running("sum", F.lit(1)))
+    place = F.col("place").cast("int")
+    return placed.where(place <= places).select("customer_id", place, "stock_code", "score")
 
-def _by_popularity(owned: DataFrame, customer_count: int) -> DataFrame:
-    """Each product's ``popularity``, the share of the customers who own it, and its ``rank`` by that."""
-    buyers = materialize(owned.groupBy("stock_code").agg((-F.count("*")).alias("rarity")))
-    ranked = with_running(buyers, [], ["rarity", "stock_code"], rank=Running("sum", F.lit(1)))
-    popularity = -F.col("rarity") / max(customer_count, 1)
-    return materialize(ranked.select("stock_code", "rank", popularity.alias("popularity")))
 
+class _Tastes:
+    """How many customers of each taste own each product, given purchases with their customer's ``taste``."""
 
-def _popular_candidates(customers: DataFrame, products: DataFrame, places: int) -> DataFrame:
-    """Enough popular products to fill each customer's list. No other product without votes could make it."""
-    ranks = numbered_copies(customers.withColumn("needed", F.col("owns") + places), "needed", "rank")
-    return join_lookup(ranks, products, ["rank"], "inner").select("customer_id", "stock_code")
+    def __init__(self, purchases: DataFrame, tastes: int):
+        self._purchases = purchases
+        buyers = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(tastes))).alias("buyers")
+        self._products = materialize(purchases.groupBy("stock_code").agg(buyers, F.count("*").alias("all_buyers")))
+        sizes = (sum_or_zero(F.col("buyers")[taste]) for taste in range(tastes))
+        self._catalogue, *self._sizes = self._products.agg(F.count("*"), *sizes).first()
 
+    def best_fits(self) -> DataFrame:
+        """Each customer with the taste whose other members make their purchases likeliest."""
+        shares = (self._share(taste, F.col("taste") == taste) for taste in range(len(self._sizes)))
+        # Decimals add up to the same in any order, so a rerun chooses the same tastes.
+        likelihoods = (F.sum(F.log(share).cast("decimal(8, 5)")).alias("fit") for share in shares)
+        fits = (F.struct(fit, F.lit(taste).alias("taste")) for taste, fit in enumerate(likelihoods))
+        per_customer = join_lookup(self._purchases, self._products, ["stock_code"]).groupBy("customer_id", "owns")
+        return per_customer.agg(F.array_max(F.array(*fits))["taste"].alias("taste"))
 
-def _nearest(history: DataFrame, neighbours: int) -> DataFrame:
-    """Per stock_code the list ``nearest`` of its most frequent companions, each with its ``vote``."""
-    pairs = Baskets(history).pairs(min_together=2)
-    directed = pairs.selectExpr(
-        "stack(2, code_a, code_b, baskets_a, code_b, code_a, baskets_b) AS (owned, stock_code, baskets)", "together"
-    )
-    closest_first = Window.partitionBy("owned").orderBy(F.desc("together"), "stock_code")
-    # Adding to the baskets tempers the votes of products that were seldom sold.
-    vote = (F.col("together") / (F.col("baskets") + 5)).alias("vote")
-    return materialize(
-        directed.withColumn("closeness", F.row_number().over(closest_first))
-        .where(F.col("closeness") <= neighbours)
-        .groupBy("owned")
-        .agg(F.collect_list(F.struct("stock_code", vote)).alias("nearest"))
-        .withColumnRenamed("owned", "stock_code")
-    )
+    def rankings(self) -> DataFrame:
+        """The ``score`` and ``rank`` of every product in every ``taste``."""
+        scores = F.posexplode(F.array(*map(self._share, range(len(self._sizes))))).alias("taste", "score")
+        scored = self._products.select("stock_code", scores).withColumn("rarity", -F.col("score"))
+        ranked = with_running(scored, ["taste"], ["rarity", "stock_code"], rank=Running("sum", F.lit(1)))
+        return materialize(ranked.drop("rarity"))
+
+    def _share(self, taste: int, is_own: Column | None = None) -> Column:
+        """A product's share of a taste's purchases, drawn toward its share of all so that small tastes stay sound."""
+        buyers, size = F.col("buyers")[taste], F.lit(self._sizes[taste])
+        if is_own is not None:
+            buyers, size = buyers - is_own.cast("int"), size - is_own.cast("int") * F.col("owns")
+        weight = float(self._catalogue)
+        return (buyers + weight * F.col("all_buyers") / max(sum(self._sizes), 1)) / (size + max(weight, 1.0))

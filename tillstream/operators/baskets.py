@@ -51,11 +51,12 @@ class Baskets:
         """Pairs code_a < code_b in at least ``min_together`` baskets: that number, and each code's baskets."""
         if min_together < 2:
             raise ValueError("min_together must be at least 2, or one large basket alone gives all its pairs.")
-        pairs = self._small_basket_pairs()
+        # A product in fewer baskets than that is in no such pair.
+        products = materialize(self.products.where(F.col("baskets") >= min_together))
+        pairs = self._small_basket_pairs(join_lookup(self.small_members, products, ["stock_code"], "left_semi"))
         if self.has_large:
             pairs = self._large.add_to_pairs(pairs, min_together)
         pairs = materialize(pairs.where(F.col("together") >= min_together))
-        products = materialize(self.products)
         for side in "ab":
             pairs = join_lookup(pairs, products.toDF(f"code_{side}", f"baskets_{side}"), [f"code_{side}"], "inner")
         return pairs.select("code_a", "code_b", "together", "baskets_a", "baskets_b")
@@ -67,7 +68,7 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """For each product, the number of other products (``neighbours``) that share a basket with it."""
-        pairs = self._small_basket_pairs()
+        pairs = self._small_basket_pairs(self.small_members)
         parts = [self.members.select("stock_code", F.lit(0).alias("neighbours"))]
         if self.has_large:
             pairs = self._large.with_shared(pairs).where(F.col("shared") == 0)
@@ -80,14 +81,14 @@ class Baskets:
     def _large(self) -> LargeBaskets:
         return LargeBaskets(self.large_members, strip_width=self.pair_limit)
 
-    def _small_basket_pairs(self) -> DataFrame:
-        """How many small baskets (``together``) each pair shares.
+    def _small_basket_pairs(self, members: DataFrame) -> DataFrame:
+        """How many small baskets (``together``) each pair of their ``members`` shares.
 
         Most pairs occur once, so counting them before a shuffle would shrink nothing. Instead each product's
         lists of companions travel to one task and are counted there. Only the best sellers, too busy for one
         task, are counted where they lie; their pairs repeat, so this does shrink them.
         """
-        lists = self.small_members.groupBy("basket").agg(F.sort_array(F.collect_list("stock_code")).alias("codes"))
+        lists = members.groupBy("basket").agg(F.sort_array(F.collect_list("stock_code")).alias("codes"))
         later_codes = F.slice("codes", F.col("place") + 2, F.size("codes"))
         companions = (
             lists.select("codes", F.posexplode("codes").alias("place", "stock_code"))

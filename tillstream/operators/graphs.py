@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import literal_rows, materialize
-from tillstream.functions.numbers import sum_or_zero
-from tillstream.operators.skew import fits_broadcast, join_lookup
-
-DIRECT_SOLVE_EDGES = 2_000
+from tillstream.frames import materialize, union_all
+from tillstream.functions.numbers import floor_div
+from tillstream.operators.skew import Running, fits_broadcast, join_lookup, with_running
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,18 +32,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.toDF("node", "root")
 
 
-def reach_probabilities(
-    edges: DataFrame, goal: str, tolerance: float = 1e-12, direct_edges: int = DIRECT_SOLVE_EDGES
-) -> DataFrame:
+def reach_probabilities(edges: DataFrame, goal: str, block_nodes: int = 512) -> DataFrame:
     """For each source ``node``, the ``probability`` that a walk along weighted edges gets to ``goal``.
 
-    A null target ends the walk, and every walk must be able to end. Up to ``direct_edges`` edges the
-    equations are solved directly. Larger graphs are iterated on Spark until the error is below ``tolerance``.
+    A null target ends the walk, and every walk must be able to end. The equations are solved exactly, by
+    elimination. Each round ranks the open nodes by degree and cuts them into blocks of ``block_nodes``. The nodes
+    without a neighbour in an earlier block are solved together, a block per task, and joins substitute them into
+    the other equations. So a round settles a whole block and all outlying nodes, however slowly walks end.
     """
-    few = edges.select("source", "target", "weight").take(direct_edges + 1)
-    if len(few) > direct_edges:
-        return _iterate_reach(edges, goal, tolerance)
-    return literal_rows(edges.sparkSession, _solve_reach(few, goal), "node string, probability double")
+    nodes = materialize(edges.select(F.col("source").alias("node")).distinct())
+    leaving = edges.where((F.col("source") != goal) & ~F.col("source").eqNullSafe(F.col("target")))
+    totals = leaving.groupBy("source").agg(F.sum("weight").alias("total"))
+    moves = join_lookup(leaving.where("target IS NOT NULL"), totals, ["source"])
+    moves = materialize(moves.selectExpr("source", "target", "weight / total AS share"))
+    unsolved = nodes.where(F.col("node") != goal)
+    while not unsolved.isEmpty():
+        pivots = materialize(_pivots(moves, unsolved, block_nodes))
+        moves = materialize(_eliminate(moves, pivots))
+        unsolved = materialize(unsolved.join(pivots, "node", "left_anti"))
+    to_goal = moves.where(F.col("target") == goal).select(F.col("source").alias("node"), "share")
+    probability = F.when(F.col("node") == goal, 1.0).otherwise(F.least(F.coalesce("share", F.lit(0.0)), F.lit(1.0)))
+    return nodes.join(to_goal, "node", "left").select("node", probability.alias("probability"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -63,38 +71,51 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("side = 0 AND links > 1").isEmpty()
 
 
-def _solve_reach(edges: list, goal: str) -> list[dict]:
-    index = {node: number for number, node in enumerate(sorted({edge.source for edge in edges}))}
-    equations, certain = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for source, target, weight in edges:
-        equations[index[source], index[source]] += weight
-        if goal in (source, target):
-            certain[index[source]] += weight
-        elif target in index:
-            equations[index[source], index[target]] -= weight
-    # Solving only for the nodes with a path to the goal leaves the others at exactly zero.
-    leads, fresh = certain > 0, certain > 0
-    while fresh.any():
-        fresh = equations[:, fresh].any(axis=1) & ~leads
-        leads |= fresh
-    chances = np.zeros(len(index))
-    chances[leads] = np.linalg.solve(equations[np.ix_(leads, leads)], certain[leads]).clip(0, 1)
-    return [{"node": node, "probability": chances[number]} for node, number in index.items()]
-
-
-def _iterate_reach(edges: DataFrame, goal: str, tolerance: float) -> DataFrame:
-    """After n steps, ``undecided`` is the chance that a walk is still going, which bounds the error."""
-    at_goal, to_goal = F.col("source") == goal, F.col("target") == goal
-    state = edges.select(F.col("source").alias("target")).distinct()
-    state = state.withColumns({"probability": F.lit(0.0), "undecided": F.lit(1.0)})
-    while True:
-        share = {
-            "probability": F.when(at_goal | to_goal, 1.0).otherwise(F.col("probability")),
-            "undecided": F.when(~at_goal & ~to_goal, F.col("undecided")),
-        }
-        means = ((sum_or_zero(value * F.col("weight")) / F.sum("weight")).alias(name) for name, value in share.items())
-        stepped = join_lookup(edges, state, ["target"]).groupBy(F.col("source").alias("target")).agg(*means)
-        progress = Observation()
-        state = materialize(stepped.observe(progress, F.max("undecided").alias("error")))
-        if progress.get["error"] <= tolerance:
-            return state.select(F.col("target").alias("node"), "probability")
+def _pivots(moves: DataFrame, unsolved: DataFrame, block_nodes: int) -> DataFrame:
+    """Each ``node`` to solve next, with its ``block``. No move leads from one of these blocks to another."""
+    ends = moves.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node").count()
+    degrees = materialize(unsolved.join(ends, "node", "left").fillna(0))
+    ranked = with_running(degrees, [], ["count", "node"], rank=Running("sum", F.lit(1)))
+    blocks = materialize(ranked.select("node", floor_div(F.col("rank") - 1, block_nodes).alias("block")))
+    crossing = _between(moves, blocks).where("block != target_block")
+    waiting = crossing.selectExpr("if(block > target_block, source, target) AS node").distinct()
+    return blocks.join(waiting, "node", "left_anti")
+
+
+def _between(moves: DataFrame, blocks: DataFrame) -> DataFrame:
+    from_blocks = join_lookup(moves, blocks.toDF("source", "block"), ["source"], "inner")
+    return join_lookup(from_blocks, blocks.toDF("target", "target_block"), ["target"], "inner")
+
+
+def _eliminate(moves: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Moves with the same chances of every outcome, none of which leads to a pivot."""
+
+    def expected_visits(inside: pd.DataFrame) -> pd.DataFrame:
+        names = pd.Index(inside["source"].unique())
+        system = np.eye(len(names))
+        # Transposed, the system is inverted without swapping rows, so an impossible visit stays exactly zero.
+        cells = names.get_indexer(inside["target"]), names.get_indexer(inside["source"])
+        np.subtract.at(system, cells, inside["share"].to_numpy())
+        visits = np.linalg.inv(system).T
+        sources, targets = (visits > 0).nonzero()
+        return pd.DataFrame({"source": names[sources], "target": names[targets], "share": visits[sources, targets]})
+
+    present = pivots.selectExpr("block", "node AS source", "node AS target", "double(0) AS share")
+    inside = _between(moves, pivots).select(*present.columns).union(present)
+    visits = inside.groupBy("block").applyInPandas(expected_visits, "source string, target string, share double")
+    onward = join_lookup(moves, pivots.selectExpr("node AS target"), ["target"], "left_anti")
+    solved = materialize(_follow(visits, onward))
+    others = join_lookup(moves, pivots.selectExpr("node AS source"), ["source"], "left_anti")
+    unchanged = join_lookup(onward, pivots.selectExpr("node AS source"), ["source"], "left_anti")
+    return _add_up(union_all(solved, unchanged, _follow(others, solved)))
+
+
+def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
+    """A move of ``first`` and then one of ``second``, as a single move."""
+    arriving = first.selectExpr("source", "target AS via", "share AS so_far")
+    both = arriving.join(second.withColumnRenamed("source", "via"), "via")
+    return _add_up(both.withColumn("share", F.col("so_far") * F.col("share")))
+
+
+def _add_up(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("source", "target").agg(F.sum("share").alias("share"))
