@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, at, duck, frame, tuples
 from tillstream.functions.log_lines import two_decimals
 from tillstream.functions.times import SECOND
 from tillstream.operators.lifetime import with_live_totals
-from tillstream.operators.timers import ReportPolicy
+from tillstream.operators.timers import ReportPolicy, timer_runs
 from tillstream.operators.user_stats import periodic_reports
 from tillstream.plans import user_stats, user_stats_sql
 from tillstream.schemas import RULE, VALUE_EVENT
@@ -52,6 +52,14 @@ def test_reports_equal_a_record_by_record_run(spark, lifetime, interval):
     assert_same_rows(reports, [report for kind, *report in expected if kind == "tick"])
 
 
+def test_timer_that_outlives_every_pause_is_not_quadratic(spark):
+    events = [(n, at(12 * n), 1, None, 1.0, None) for n in range(200)]
+    reports = periodic_reports(frame(spark, events, VALUE_EVENT), frame(spark, [], RULE), ReportPolicy())
+    assert_same_rows(reports, [report for kind, *report in by_hand.user_stats(events, [], 10, 5) if kind == "tick"])
+    log = spark.range(200_000).select(F.lit(1).alias("user_id"), F.timestamp_seconds(12 * F.col("id")).alias("at"))
+    assert timer_runs(log, "at", ReportPolicy()).where("due < expiry").count() == 200_000
+
+
 def test_amounts_are_written_with_two_decimals(spark):
     numbers = [0.0, -0.0, 0.004, -0.004, 0.07, 0.29, 0.996, 19.99, -3.5, 999_999_999.999, 1e9, 1e15, 1e19, 0.1 + 0.2]
     written = frame(spark, zip(numbers), "number double").select(two_decimals(F.col("number")))

@@ -8,8 +8,10 @@ timer simply beats, so only the first and last event of each such *burst* matter
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,28 +46,27 @@ def timer_runs(values: DataFrame, clock: str, policy: ReportPolicy, pending: Dat
     Times are epoch microseconds. ``pending`` has the user_id and due of timers that are already set;
     ``values`` then includes the values that were live at that point.
     """
-    bursts = _bursts(values, clock, policy.lifetime)
-    # After a pause this long the timer has been unset, whatever its phase. After a shorter one it may have
-    # survived, which depends on the bursts before. Those are linked into a chain and settled in turn.
-    unlinked = F.col("pause").isNull() | (F.col("pause") >= policy.lifetime + max(policy.interval, SECOND))
-    chains = (
-        bursts.withColumn("chain", F.count_if(unlinked).over(Window.partitionBy("user_id").orderBy("start")))
-        .groupBy("user_id", "chain")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "expiry"))).alias("bursts"))
-    )
+    bursts = _bursts(values, clock, policy.lifetime).withColumn("fresh", policy.first_due(F.col("start")))
     if pending is None:
-        chains = chains.withColumn("due", F.lit(None).cast("bigint"))
+        bursts = bursts.withColumn("due", F.lit(None).cast("bigint"))
     else:
-        chains = chains.join(pending, "user_id", "left")
+        bursts = bursts.join(pending, "user_id", "left")
+    columns, interval = ["user_id", "start", "expiry", "fresh", "due"], policy.interval
 
-    def settle(runs: Column, burst: Column) -> Column:
-        previous = F.try_element_at(runs, F.lit(-1))
-        standing = F.coalesce(policy.next_due(previous["due"], previous["expiry"]), F.col("due"))
-        due = F.when(standing >= burst["start"], standing).otherwise(policy.first_due(burst["start"]))
-        return F.array_append(runs, F.struct(due.alias("due"), burst["expiry"].alias("expiry")))
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whether a timer outlives a pause depends on the bursts before, so one pass carries its next beat along."""
+        owner = standing = None
+        for batch in batches:
+            dues = []
+            for user, start, expiry, fresh, carried in zip(*(column.to_pylist() for column in batch.columns)):
+                if user != owner:
+                    owner, standing = user, carried
+                dues.append(standing if standing is not None and standing >= start else fresh)
+                standing = max(dues[-1], expiry + (dues[-1] - expiry) % interval)
+            yield batch.select(["user_id", "expiry"]).append_column("due", pa.array(dues, pa.int64()))
 
-    no_runs = F.array().cast("array<struct<due: bigint, expiry: bigint>>")
-    return chains.select("user_id", F.inline(F.aggregate("bursts", no_runs, settle)))
+    in_order = bursts.select(*columns).repartition("user_id").sortWithinPartitions("user_id", "start")
+    return in_order.mapInArrow(settle, bursts.select("user_id", "expiry", "due").schema)
 
 
 def ticks(runs: DataFrame, policy: ReportPolicy, before: int | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ def _bursts(values: DataFrame, clock: str, lifetime: int) -> DataFrame:
     """Each burst's ``start``, the ``expiry`` of its last value and the ``pause`` before it.
 
     Events are first reduced to panes one lifetime long. A user then has at most one row per pane, however
-    many events they send, which bounds the per-user windows and lists here.
+    many events they send, which bounds the per-user windows here.
     """
     at = F.unix_micros(clock)
     panes = values.groupBy("user_id", floor_to(at, lifetime).alias("pane")).agg(
