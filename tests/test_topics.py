@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, frame, stored, tuples
+from tests.support import assert_same_rows, at, frame, stored, tuples
 from tillstream.operators import decoding, messages, repairs, topic_health
 from tillstream.plans import ingest, topics
+from tillstream.schemas import MESSAGE
 from tillstream.sources.parquet import read_table
 from tillstream.sources.topics import FolderTopic
 
@@ -47,16 +48,35 @@ def test_archive_replay_gives_every_message_back_in_its_order(spark, data_dir):
     def in_hex(raw):
         return None if raw is None else raw.hex().upper()
 
-    replayed = sorted(tuples(topics.topic_archive_replay(spark, data_dir)), key=lambda row: row[1])
+    replayed = sorted(tuples(topics.topic_archive_replay(spark, data_dir)), key=lambda row: (row[2], *row[:2]))
     arrived = sorted(stored(data_dir, "activity_topic"), key=lambda row: (row[3], row[1], row[0]))
-    assert [row[2:] for row in replayed] == [(row[3], in_hex(row[5]), in_hex(row[6])) for row in arrived]
+    expected = [(row[1], row[3], in_hex(row[5]), in_hex(row[6])) for row in arrived]
+    assert [(row[0], *row[2:]) for row in replayed] == expected
+
+
+def test_replay_keeps_the_order_of_ties_across_many_partitions(spark, tmp_path):
+    archived = [(50 - n, n % 9, "t", at(n // 20), 1, b"key", b"%d" % n, "t") for n in range(50)]
+    topic, order = FolderTopic(spark, str(tmp_path)), ("broker_ts", "partition_no", "msg_offset")
+    archive = frame(spark, archived, f"{MESSAGE}, source_table string")
+    topic.publish(messages.archived_messages(archive, "t"))
+    before, after = (tuples(log.orderBy(*order).select("partition_no", "msg_value")) for log in (archive, topic.read()))
+    assert after == before
+
+
+def test_text_after_the_object_and_colliding_names_stay_dead_letters(spark):
+    # Made-up, deliberately corrupted rules.
+    payloads = [b'{"blockedUser":1}{"blockedUser":2}', b'{"blockedUser":3} not really']
+    payloads += [b'{"blockedUser":5}, {"blockedU', b"{'blockedUser': 6} {}", b'{"BLOCKEDUSER": 7, "blockeduser": 8}']
+    topic = frame(spark, [(None, payload) for payload in payloads], "msg_key binary, msg_value binary")
+    letters = decoding.dead_letters(topic, decoding.RULE_PAYLOAD)
+    assert letters.count() == 5 and repairs.mend(letters, decoding.RULE_PAYLOAD).isEmpty()
 
 
 def test_only_quotes_and_the_case_of_names_are_mended(spark):
     # Made-up, deliberately corrupted messages.
     mendable = [
         b"""{'userId': '7', 'eventType': "it's", 'value': 1.5, 'timestamp': null}""",
-        b'{"USERID": 1, "userid": 8, "eventtype": "a", "Value": true, "timestamp": "t", "extra": 1}',
+        b'{"USERID": 8, "eventtype": "a", "Value": true, "timestamp": "t", "extra": 1}',
     ]
     hopeless = [
         None,

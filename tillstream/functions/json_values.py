@@ -82,6 +82,13 @@ def loose_fields(payload: Column) -> Column:
     return _once(F.reverse(entries), _first_value_per_name)
 
 
+def lenient_entries(payload: Column) -> Column:
+    """The names and variant values of the fields; null unless ``payload`` is one object, in either kind of quotes."""
+    options = {**_STRICT, "allowSingleQuotes": "true"}
+    is_whole = _only_object(_utf8(payload), "map<string, string>", payload, options).isNotNull()
+    return F.when(is_whole, F.map_entries(F.from_json(_utf8(payload), "map<string, variant>", options)))
+
+
 def json_type(loose: Column) -> Column:
     """The type of a loose value: string, number, boolean, null, array or object."""
     return (
@@ -132,7 +139,7 @@ def _utf8(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _only_object(text: Column, shape: str, payload: Column) -> Column:
+def _only_object(text: Column, shape: str, payload: Column, options: Mapping[str, str] = _STRICT) -> Column:
     """``text`` parsed as the struct or map ``shape``, or null unless all of it is exactly one JSON object.
 
     The parser ignores what follows the first value. So the text is put in a list, followed by a seal that it cannot
@@ -140,7 +147,7 @@ def _only_object(text: Column, shape: str, payload: Column) -> Column:
     """
     seal = F.xxhash64(payload).cast("string")
     wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"wrapped array<{shape}>, unparsed string", _STRICT)
+    parsed = F.from_json(wrapped, f"wrapped array<{shape}>, unparsed string", options)
 
     def unwrap(result: Column) -> Column:
         is_whole = result["unparsed"].isNull() & (F.get(result["wrapped"], 1)[_SEAL] == seal)

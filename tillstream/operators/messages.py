@@ -54,13 +54,14 @@ def rule_messages(rules: DataFrame) -> DataFrame:
 def archived_messages(
     archive: DataFrame, source_table: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """One topic's archived messages, unchanged and in their order of arrival. Only the chosen days are read."""
+    """One topic's archived messages, each for its old partition, in order of arrival. Only the chosen days are read."""
     chosen = archive.where(F.col("source_table") == source_table)
     if first_day:
         chosen = chosen.where(F.col("broker_date") >= first_day)
     if last_day:
         chosen = chosen.where(F.col("broker_date") <= last_day)
-    return chosen.orderBy("broker_ts", "partition_no", "msg_offset").select("msg_key", "msg_value", "broker_ts")
+    in_order = chosen.orderBy("broker_ts", "partition_no", "msg_offset")
+    return in_order.select("msg_key", "msg_value", "broker_ts", "partition_no")
 
 
 def _key(value: Column) -> Column:

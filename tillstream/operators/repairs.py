@@ -7,27 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.json_values import lenient_entries
 from tillstream.operators.decoding import JsonField, decode_strict, user_column
 
-_WITH_SINGLE_QUOTES = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
-
 
 def mend(letters: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
     """The dead letters that are valid once single quotes and the case of field names are put right.
 
     Each gets a new ``msg_value`` with just the declared fields, and its user as ``msg_key``. No value is
-    guessed: a letter that is cut off, lacks a field or holds an unusable one is left out.
+    guessed: a letter that is cut off or goes on after its object is left out, as is one in which a field is missing,
+    unusable or given twice.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    entries = F.map_entries(F.from_json(text, "map<string, variant>", _WITH_SINGLE_QUOTES))
+    entries = lenient_entries(F.col("msg_value"))
     names = dict.fromkeys(field.name for field in payload)
-    rewritten = F.to_json(F.struct(*(_last_value(F.col("_entries"), name).alias(name) for name in names)))
+    rewritten = F.to_json(F.struct(*(_only_value(F.col("_entries"), name).alias(name) for name in names)))
     candidates = letters.withColumn("_entries", entries).withColumn("msg_value", rewritten.cast("binary"))
     key = F.col(user_column(payload)).cast("string").cast("binary")
-    kept = [column for column in letters.columns if column not in ("reason", "field_name")]
+    kept = [column for column in letters.columns if column not in ("reason", "field_name", "partition_no")]
     return decode_strict(candidates.select(*kept), payload).withColumn("msg_key", key).select(*kept)
 
 
-def _last_value(entries: Column, name: str) -> Column:
+def _only_value(entries: Column, name: str) -> Column:
     matches = F.filter(entries, lambda entry: F.lower(entry["key"]) == name.lower())
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    return F.when(F.size(matches) == 1, F.get(matches, 0)["value"])

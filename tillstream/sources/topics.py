@@ -1,8 +1,8 @@
 """Topics of keyed messages, on a Kafka cluster or in a folder of Parquet files.
 
 Both kinds are read in the shape of :data:`tillstream.schemas.MESSAGE`, so no job knows which it has.
-Messages to publish have binary ``msg_key`` and ``msg_value`` columns. They may also have ``broker_ts``
-and ``source_id``, the id of the stored row that they replay.
+Messages to publish have binary ``msg_key`` and ``msg_value`` columns. They may also have ``broker_ts``,
+``partition_no`` and ``source_id``, the id of the stored row that they replay.
 """
 
 from __future__ import annotations
@@ -53,18 +53,22 @@ class FolderTopic:
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append messages, all or none. A second delivery under the same name is ignored.
 
-        Equal keys share a partition. Offsets rise in the order of the rows but have gaps: every task
-        numbers its own rows, so even a key that holds most of the messages needs no shuffle.
+        Equal keys share a partition, unless one is given. Offsets rise in the order of the rows but have gaps: every
+        task numbers its own rows, so even a key that holds most of the messages needs no shuffle.
         """
         delivery = delivery or uuid.uuid4().hex
         if self.has_delivery(delivery):
             return
         earlier = self.folder.names()
-        given = {"broker_ts": F.current_timestamp(), "source_id": F.lit(None).cast("bigint")}
+        given = {
+            "broker_ts": F.current_timestamp(),
+            "partition_no": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
+            "source_id": F.lit(None).cast("bigint"),
+        }
         given.update({name: F.col(name) for name in given if name in messages.columns})
         records = messages.select(
             (F.monotonically_increasing_id() + self._next_offset(earlier)).alias("msg_offset"),
-            F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("partition_no"),
+            given["partition_no"].alias("partition_no"),
             F.lit(self.name).alias("topic"),
             given["broker_ts"].alias("broker_ts"),
             F.lit(APPEND_TIME).alias("ts_type"),
@@ -116,7 +120,15 @@ class KafkaTopic:
         return from_kafka(self.spark.readStream.format(self.CONNECTOR).options(**self.read_options).load())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Send messages at least once: Kafka cannot tell that a ``delivery`` is a repeat."""
+        """Send messages at least once: Kafka cannot tell that a ``delivery`` is a repeat.
+
+        Messages with a ``broker_ts`` are a replay. They keep their order within each given partition, or else within
+        each key, because one task sends all of these.
+        """
+        if "broker_ts" in messages.columns:
+            lane = "partition_no" if "partition_no" in messages.columns else "msg_key"
+            numbered = messages.withColumn("_turn", F.monotonically_increasing_id())
+            messages = numbered.repartition(lane).sortWithinPartitions("_turn")
         to_kafka(messages).write.format(self.CONNECTOR).mode("append").options(topic=self.name, **self.options).save()
 
     def has_delivery(self, delivery: str) -> bool:
@@ -149,9 +161,15 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink; a source id travels as a header."""
+    """Messages as rows for Spark's Kafka sink. A source id and the old time, in epoch microseconds, are headers."""
     columns = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
-    if "source_id" in messages.columns:
-        source_id = F.col("source_id").cast("string").cast("binary")
-        columns.append(F.array(F.struct(F.lit("source_id").alias("key"), source_id.alias("value"))).alias("headers"))
+    if "partition_no" in messages.columns:
+        columns.append(F.col("partition_no").alias("partition"))
+    headers = [
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in (("source_id", F.col("source_id")), ("broker_ts", F.unix_micros("broker_ts")))
+        if name in messages.columns
+    ]
+    if headers:
+        columns.append(F.array(*headers).alias("headers"))
     return messages.select(*columns)
