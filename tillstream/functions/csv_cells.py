@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 ENCODING = "ISO-8859-1"
 
-# Options that make Spark's CSV reader and writer follow this dialect.
-DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 # Cell texts that stand for a missing value, quoted or not.
 MISSING_CELLS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
-_CELL = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CELL = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
 _PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 
 
@@ -28,9 +26,26 @@ def split_cells(record: Column) -> Column:
     return F.when(_is_plain(record), F.split(record, ",")).when(is_well_quoted(record), cells)
 
 
-def join_cells(*cells: Column | str) -> Column:
-    """The record that holds these cells."""
-    return F.to_csv(F.struct(*cells), DIALECT)
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that begins with this line is well quoted so far, and goes on inside a quoted cell."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?>{_CELL}),)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_record(line: Column) -> Column:
+    """For a line that begins inside a quoted cell: whether it ends a well-quoted record. Null if that goes on."""
+    reopened = F.concat(F.lit('"'), line)
+    return F.when(line.contains('"') & ~leaves_quote_open(reopened), is_well_quoted(without_line_end(reopened)))
+
+
+def without_line_end(line: Column) -> Column:
+    """A line without the carriage return that precedes the line feed in some files."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def has_clear_end(record: Column) -> Column:
+    """False if a quoted cell is left open or a line break is outside quotes: a file could not show where it ends."""
+    cell = rf'"{_QUOTED_TEXT}"[^,\r\n]*+|(?!")[^,\r\n]*+'
+    return _is_plain(record) | record.rlike(rf"\A(?>{cell})(?:,(?>{cell}))*+\z")
 
 
 def unquote(cell: Column) -> Column:

@@ -7,14 +7,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from tillstream.frames import evaluate_once, literal_rows, union_all
-from tillstream.functions.csv_cells import is_plain_decimal, join_cells, null_if_missing, whole_part
+from tillstream.functions.csv_cells import is_plain_decimal, null_if_missing, whole_part
 from tillstream.functions.numbers import is_finite, sum_or_zero
 from tillstream.functions.times import parse_shop_time
 from tillstream.operators.skew import join_lookup
-from tillstream.schemas import INVOICE_COLUMNS, INVOICE_FIELDS
+from tillstream.schemas import INVOICE_COLUMNS, INVOICE_FIELDS, STORED_INVOICE
 
 
 def validate_records(records: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def validate_records(records: DataFrame) -> DataFrame:
 
     convert = {"string": lambda text: text, "int": whole_part, "double": lambda text: text.try_cast("double")}
     origin = [column for column in records.columns if column not in (*INVOICE_COLUMNS, "well_shaped", "record_text")]
-    record_text = F.when(F.col("reason").isNotNull(), F.coalesce("record_text", join_cells(*INVOICE_COLUMNS)))
+    record_text = F.when(F.col("reason").isNotNull(), F.col("record_text"))
     return judged.select(
         *origin,
         record_text.alias("record_text"),
@@ -82,6 +82,11 @@ def replace_invoices(table: DataFrame, exported: DataFrame) -> DataFrame:
     return kept.unionByName(exported.select(*INVOICE_COLUMNS, F.lit("export").alias("origin")))
 
 
+def stored_columns() -> list[Column]:
+    """The fields of an invoice line, with the types of the stored table."""
+    return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(STORED_INVOICE)]
+
+
 def invoice_month() -> Column:
     """The yyyy-MM of a line's invoice_date, or 'undated' if that is not a real time in the usual format."""
     date = F.col("invoice_date")

@@ -1,16 +1,26 @@
 """Invoice CSV exports, as files or as an archive table with one row per raw record.
 
-Either way the result is one row per record with its ``file_name``, the flag ``well_shaped`` and eight text
-cells. A record that could not be split also has its ``record_text``. Headers and empty records are left out.
+Either way the result is one row per record with its ``file_name``, its ``record_text``, the flag ``well_shaped``
+and eight text cells. Headers and empty records are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.csv_cells import DIALECT, ENCODING, is_well_quoted, split_cells, unquote
+from tillstream.frames import evaluate_once, materialize
+from tillstream.functions.csv_cells import (
+    ENCODING,
+    closes_record,
+    has_clear_end,
+    leaves_quote_open,
+    split_cells,
+    unquote,
+    without_line_end,
+)
 from tillstream.functions.numbers import floor_div
+from tillstream.operators.skew import Rows, Running, with_running
 from tillstream.schemas import INVOICE_COLUMNS, INVOICE_FIELDS
 from tillstream.sources.folders import Folder
 
@@ -23,41 +33,27 @@ _RESTORED = "_restored"
 def read_exports(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """The records of a CSV file, of a folder of such files, or of a folder made by :func:`restore_exports`.
 
-    Cells may hold line breaks, so Spark reads each file in one task: deliver large exports in parts.
-    With ``single_line`` no cell may hold one, and Spark splits large files by itself.
+    Files are read as lines, a large one by several tasks. A quote that is open at the end of a line takes in the
+    following lines if they close it into a well-quoted record; otherwise only its own line is badly shaped.
+    With ``single_line`` no cell may hold a line break, which saves a shuffle.
     """
     folder = Folder(spark, path).require("invoice CSV exports")
-    schema = ", ".join(f"{column} string" for column in (*INVOICE_COLUMNS, "unparsed"))
-    options = {**DIALECT, "encoding": ENCODING, "multiLine": not single_line, "columnNameOfCorruptRecord": "unparsed"}
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    schema, file_name = "value string", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     if folder.exists(_RESTORED):
-        schema += ", export string"
-        options["lineSep"] = "\n"
-        file_name = F.coalesce(F.url_decode("export"), F.lit(""))
-    return (
-        spark.read.schema(schema)
-        .options(**options)
-        .csv(folder.path)
-        .where(F.col("unparsed").isNotNull() | (F.array(*INVOICE_COLUMNS) != F.lit(list(HEADER))))
-        .select(
-            file_name.alias("file_name"),
-            F.col("unparsed").alias("record_text"),
-            F.col("unparsed").isNull().alias("well_shaped"),
-            *INVOICE_COLUMNS,
-        )
+        schema, file_name = f"{schema}, export string", F.coalesce(F.url_decode("export"), F.lit(""))
+    lines = spark.read.schema(schema).text(folder.path, lineSep="\n").select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
     )
+    records = lines if single_line else _join_quoted_lines(lines)
+    return _with_cells(records.select("file_name", without_line_end(F.col("text")).alias("record_text")))
 
 
 def split_archived_records(archive: DataFrame) -> DataFrame:
     """The records of an archive table (file_name, record_no, raw_record), which keep these columns."""
-    cells = {column: unquote(F.get("_cells", place)) for place, column in enumerate(INVOICE_COLUMNS)}
-    return (
-        archive.where(~F.col("raw_record").isin(b"", ",".join(HEADER).encode()))
-        .withColumn("record_text", F.decode("raw_record", ENCODING))
-        .withColumn("_cells", split_cells(F.col("record_text")))
-        .withColumns({"well_shaped": F.size("_cells").eqNullSafe(len(HEADER)), **cells})
-        .drop("_cells")
-    )
+    return _with_cells(archive.withColumn("record_text", F.decode("raw_record", ENCODING)))
 
 
 def restore_exports(archive: DataFrame, path: str, run_length: int = 100_000) -> DataFrame:
@@ -66,12 +62,12 @@ def restore_exports(archive: DataFrame, path: str, run_length: int = 100_000) ->
     Each export becomes a sub-folder. A large one is shared among several files in runs of ``run_length`` records,
     so that it is written and read in parallel.
 
-    A record with broken quoting would swallow its neighbours in a file. These records are left out
-    and returned instead, in the shape that :func:`read_exports` gives.
+    A record with an unclosed quote or a bare line break would not end where it should in a file. These records are
+    left out and returned instead, in the shape that :func:`read_exports` gives.
     """
     text = F.decode("raw_record", ENCODING)
     (
-        archive.where(is_well_quoted(text))
+        archive.where(has_clear_end(text))
         .repartition("file_name", floor_div(F.col("record_no"), run_length))
         .withColumn("export", F.url_encode("file_name"))
         .sortWithinPartitions("export", "record_no")
@@ -80,4 +76,50 @@ def restore_exports(archive: DataFrame, path: str, run_length: int = 100_000) ->
         .text(path)
     )
     Folder(archive.sparkSession, path).create(_RESTORED)
-    return split_archived_records(archive.where(~is_well_quoted(text))).drop("record_no", "raw_record")
+    return split_archived_records(archive.where(~has_clear_end(text))).drop("record_no", "raw_record")
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    cells = {column: unquote(F.get("_cells", place)) for place, column in enumerate(INVOICE_COLUMNS)}
+    return (
+        evaluate_once(records, ["record_text"])
+        .where(~F.col("record_text").isin("", ",".join(HEADER)))
+        .withColumn("_cells", split_cells(F.col("record_text")))
+        .withColumns({"well_shaped": F.size("_cells").eqNullSafe(len(HEADER)), **cells})
+        .drop("_cells")
+    )
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``text`` of each record.
+
+    A *stop* is a line that would close or break an open quote. A record of several lines runs from a stop that opens
+    a quote to the next stop, if that closes it. Since a line may be able to do both, such stops form short chains,
+    in which they pair up from the first one on.
+    """
+    order, text, opens, closes = ["split", "line_no"], F.col("text"), F.col("opens"), F.col("closes")
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    is_stop, place = closes.isNotNull(), F.struct(*order)
+    stop = F.when(is_stop, F.struct(*order, opens, closes))
+    marked = with_running(
+        materialize(numbered.withColumns({"opens": leaves_quote_open(text), "closes": closes_record(text)})),
+        ["file"],
+        order,
+        before=Running("max", stop, Rows.BEFORE),
+        after=Running("min", stop, Rows.AFTER),
+        chain_from=Running("max", F.when(~closes, place)),
+        chain_after=Running("max", F.when(is_stop & ~opens, place), Rows.BEFORE),
+    )
+    joins_before, joins_after = F.col("before.opens").eqNullSafe(True), F.col("after.closes").eqNullSafe(True)
+    is_chained = F.when(is_stop, (closes & joins_before) | (opens & joins_after)).otherwise(joins_before & joins_after)
+
+    chain = ["file_name", "file", "chain_from", "chain_after"]
+    so_far = Window.partitionBy(*chain).orderBy(*order)
+    joined = (
+        marked.where(is_chained)
+        .withColumn("begins", (F.count(closes).over(so_far) - is_stop.cast("int")) % 2 == 0)
+        .withColumn("record", F.count_if("begins").over(so_far))
+        .groupBy(*chain, "record")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))["text"], "\n").alias("text"))
+    )
+    return marked.where(~is_chained).select("file_name", text).union(joined.select("file_name", text))
