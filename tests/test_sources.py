@@ -1,5 +1,7 @@
 """Tables, topics, CSV files and the shared folder."""
 
+import re
+from random import Random
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,8 +18,9 @@ from tillstream.session import shared_folder, temporary_work
 from tillstream.sources.csv_exports import HEADER, read_exports, restore_exports
 from tillstream.sources.folders import Folder
 from tillstream.sources.parquet import spread_file
-from tillstream.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from tillstream.sources.tables import AppendTable, KeyedTable, PlainTable, SnapshotTable
 from tillstream.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from tillstream.streaming.job import TimeSpan
 
 
 def numbers(spark, *values):
@@ -69,6 +72,33 @@ def test_keyed_table_follows_a_dict_through_folds_and_restarts(spark, tmp_path,
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
 
 
+def test_a_look_at_recent_keys_scans_no_more_as_history_grows(spark, tmp_path):
+    table, scanned = KeyedTable(spark, str(tmp_path), "seen_at timestamp, n int", ["seen_at"]), []
+    for batch in range(10):
+        table.merge(frame(spark, [(at(100 * batch + n), n) for n in range(100)], table.schema), batch)
+        recent = table.read().where(TimeSpan.of(table.read_batch(batch), "seen_at").holds("seen_at"))
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert len(recent.collect()) == 100
+        scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+    assert scanned == [100] * 10
+
+
+def test_plain_table_finishes_a_swap_that_was_interrupted(spark, tmp_path, monkeypatch):
+    table, move = PlainTable(spark, str(tmp_path), "n int"), Folder.move
+    table.replace(numbers(spark, 1))
+
+    def move_out_only(folder, name, new_name):
+        if "/new/" in name:
+            raise OSError("crash made up for the test")
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Folder, "move", move_out_only)
+        table.replace(numbers(spark, 2))
+    assert tuples(table.read()) == tuples(spark.read.parquet(str(tmp_path))) == [(2,)]
+
+
 def test_folder_topic_keeps_keys_together_and_offsets_rising(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "orders"))
     batches = [[(b"%d" % (n % 7), b"%03d" % n) for n in part] for part in (range(50), (), range(50, 90))]
@@ -112,7 +142,8 @@ def test_kafka_rows_map_to_messages_and_back(spark):
     assert messages.schema == frame(spark, [], MESSAGE).schema
     assert tuples(messages) == [(9, 2, "clicks", at(1), 1, b"k", b"v")]
     sent = to_kafka(messages.withColumn("source_id", F.lit(5))).first()
-    assert sent.asDict(recursive=True) == {"key": b"k", "value": b"v", "headers": [{"key": "source_id", "value": b"5"}]}
+    assert (sent.key, sent.value, sent.partition) == (b"k", b"v", 2)
+    assert dict(sent.headers) == {"source_id": b"5", "broker_ts": b"%d000000" % at(1).timestamp()}
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -151,6 +182,29 @@ def test_single_line_export_is_read_by_several_tasks(spark, tmp_path):
     assert len({task for task, *_ in rows}) > 1
 
 
+def records_one_by_one(lines):
+    """A record is the fewest lines that are well quoted together. If no number of lines is, it is one line."""
+    cell = r'(?:"(?:[^"]|"")*+"|[^",\n]*+)'
+    well_quoted, start = re.compile(f"{cell}(?:,{cell})*").fullmatch, 0
+    while start < len(lines):
+        stops = range(start + 1, len(lines) + 1)
+        stop = next((stop for stop in stops if well_quoted("\n".join(lines[start:stop]))), start + 1)
+        yield "\n".join(lines[start:stop])
+        start = stop
+
+
+def test_quoted_line_breaks_and_broken_quotes_in_a_file_that_many_tasks_read(spark, tmp_path, as_if_huge):
+    # Made-up lines, most of them with deliberately broken quoting.
+    shapes = ["#,é", "#", "", '#,"a,b"', '#,"open', 'shut",#', '#,7" cup', '"big" cup,#', 'x""#', '#","', '",#,', '"']
+    random = Random(1)
+    lines = [random.choice(shapes).replace("#", str(number)) for number in range(1200)]
+    lines += ['"a",1', 'long,"cell', *["more"] * 600, 'end"', 'never,"closed', *["plain"] * 300]
+    (tmp_path / "large.csv").write_bytes("\n".join(lines).encode("latin-1"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_exports(spark, str(tmp_path)).select("record_text")
+    assert_same_rows(records, [(record,) for record in records_one_by_one(lines) if record])
+
+
 def test_small_export_is_restored_as_one_file_and_a_large_one_as_several(spark, tmp_path):
     records = [("small", 2, b"\xe9,2"), ("small", 1, b"a,1"), *(("large", n, b"%d" % n) for n in range(1, 200))]
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

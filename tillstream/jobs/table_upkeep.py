@@ -2,48 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.invoices import invoice_month, replace_invoices
+from tillstream.operators.invoices import invoice_month, replace_invoices, stored_columns
 from tillstream.schemas import STORED_INVOICE
 from tillstream.sources.folders import Folder
-from tillstream.sources.tables import KeyedTable, SnapshotTable
+from tillstream.sources.tables import KeyedTable, PlainTable
 
 ROWS_PER_FILE = 5_000_000
 
+# The layout of a merged table: invoice numbers that differ only in their last four characters share a part.
+_INVOICE_PARTS = 256
+_SERIAL_CHARACTERS = 4
 
-def invoice_table(spark: SparkSession, path: str, start_from: DataFrame | None = None) -> SnapshotTable:
-    """The table that :func:`merge_exports` maintains. A new one begins as a copy of ``start_from``."""
-    table = SnapshotTable(spark, path, f"{STORED_INVOICE}, origin string")
+
+def invoice_table(spark: SparkSession, path: str, start_from: DataFrame | None = None) -> PlainTable:
+    """The table that :func:`merge_exports` maintains. A new one begins as a copy of ``start_from``.
+
+    It has a folder per ``invoice_part``, and invoices with neighbouring numbers share one.
+    """
+    table = PlainTable(spark, path, f"{STORED_INVOICE}, origin string, invoice_part int")
+    if table.last_batch() < 0 and table.folder.names():
+        raise ValueError(f"{path} holds other data. Merge into a new folder that starts from it.")
     if start_from is not None and table.last_batch() < 0:
-        table.replace(start_from.withColumn("origin", F.lit("stored")))
+        with table.staged() as staging:
+            _write_parts(start_from.withColumn("origin", F.lit("stored")), staging)
     return table
 
 
-def merge_exports(table: SnapshotTable, exported: DataFrame) -> None:
-    """Replace the invoices that were exported again and add new ones.
+def merge_exports(table: PlainTable, exported: DataFrame) -> None:
+    """Replace the invoices that were exported again and add new ones, rewriting only the parts that hold them.
 
     The old contents stay readable until the new are complete, and merging the same lines again changes nothing.
     ``exported`` is scanned several times, so it should be stored lines rather than a parse of the files.
     """
-    table.replace(replace_invoices(table.read(), exported))
+    parts = [part for (part,) in exported.select(_invoice_part()).distinct().collect()]
+    touched = table.read().where(F.col("invoice_part").isin(parts)).drop("invoice_part")
+    with table.staged(replaces={f"invoice_part={part}" for part in parts}) as staging:
+        _write_parts(replace_invoices(touched, exported), staging)
 
 
-def compact_invoices(lines: DataFrame, path: str, max_rows_per_file: int = ROWS_PER_FILE) -> SnapshotTable:
+def compact_invoices(lines: DataFrame, path: str, max_rows_per_file: int = ROWS_PER_FILE) -> PlainTable:
     """Rewrite invoice lines as few large files in one folder per ``invoice_month``, replacing the table there.
 
     The new contents are published only if they have as many rows as ``lines``. A month is also split where it
     exceeds ``spark.sql.adaptive.advisoryPartitionSizeInBytes``; raise that for larger files.
     """
     spark = lines.sparkSession
-    table = SnapshotTable(spark, path, f"{STORED_INVOICE}, invoice_month string")
-    columns = (F.col(field.name).cast(field.dataType) for field in table.fields[:-1])
+    table = PlainTable(spark, path, f"{STORED_INVOICE}, invoice_month string")
     # Unlike a repartition, a rebalance splits a month that is too large for one task.
-    monthly = lines.select(*columns, invoice_month().alias("invoice_month")).hint("rebalance", "invoice_month")
-    with table.staged(table.last_batch() + 1) as staging:
-        writer = monthly.write.mode("append").option("maxRecordsPerFile", max_rows_per_file)
-        writer.partitionBy("invoice_month").parquet(staging)
+    monthly = lines.select(*stored_columns(), invoice_month().alias("invoice_month")).hint("rebalance", "invoice_month")
+    with table.staged() as staging:
+        monthly.write.option("maxRecordsPerFile", max_rows_per_file).partitionBy("invoice_month").parquet(staging)
         expected, written = lines.count(), spark.read.schema(table.schema).parquet(staging).count()
         if written != expected:
             raise RuntimeError(f"Compaction wrote {written} rows instead of {expected}; {path} is unchanged.")
@@ -82,3 +93,13 @@ def split_by_block(marked: DataFrame, path: str) -> DataFrame:
     for table in tables:
         table.create()
     return spark.read.schema(marked.schema).parquet(*(table.path for table in tables))
+
+
+def _invoice_part() -> Column:
+    series = F.left("invoice_no", F.length("invoice_no") - _SERIAL_CHARACTERS)
+    return F.pmod(F.xxhash64(series), F.lit(_INVOICE_PARTS)).cast("int").alias("invoice_part")
+
+
+def _write_parts(lines: DataFrame, path: str) -> None:
+    parted = lines.select(*stored_columns(), "origin", _invoice_part()).hint("rebalance", "invoice_part")
+    parted.write.partitionBy("invoice_part").parquet(path)

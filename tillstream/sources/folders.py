@@ -54,6 +54,11 @@ class Folder:
         """Make the folder, or its sub-folder ``name``, if it is not there."""
         self._files.mkdirs(self._at(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. The new name must be free, and its parent must exist."""
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not move {self.path}/{name} to {new_name}.")
+
     def copy_to(self, path: str) -> None:
         """Copy the whole folder to a new path, where it appears only when complete. One process does the copying."""
         destination = Folder(self.spark, path)
@@ -88,8 +93,7 @@ class Folder:
             self.create(staging)
             yield f"{self.path}/{staging}"
             if not self.exists(name):
-                if not self._files.rename(self._at(staging), self._at(name)):
-                    raise OSError(f"Could not publish {self.path}/{name}.")
+                self.move(staging, name)
                 self._own.add(name)
 
     def discard_own(self, name: str) -> None:

@@ -7,7 +7,7 @@ micro-batch safe to repeat after a failure, however many tables it writes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
@@ -16,10 +16,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.frames import literal_rows
+from tillstream.session import session_defaults
 from tillstream.sources.folders import Folder
 
 DELETED = "is_deleted"
 
+# Spark's default type for timestamps has no statistics in Parquet, so a filter on time could skip nothing.
+_WITH_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+class PlainTable:
+    """A folder that any Parquet reader can read, and that shows one version however often it is rewritten.
+
+    A new version is completed in the hidden sub-folder ``_versions`` and then swapped in, entry by entry. If that
+    is interrupted, the next use of the table finishes it. What was replaced stays in ``_versions/<number>/old``
+    until its owner removes it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema
+        self._versions = Folder(spark, f"{self.folder.path}/_versions")
+
+    def last_batch(self) -> int:
+        """The number of the current version, or -1."""
+        return max(map(int, self._versions.names()), default=-1)
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the version with this number has been written."""
+        return self._versions.exists(str(batch))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        self.finish_swap()
+        if self.schema and not self.folder.exists():
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.load(self.folder.require("table").path, "parquet", self.schema)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        with self.staged(batch) as path:
+            _save(rows, path)
+
+    @contextmanager
+    def staged(self, batch: int | None = None, replaces: Collection[str] | None = None) -> Iterator[str]:
+        """A new path to write to. If the block succeeds, that takes the place of the entries ``replaces``, or all."""
+        self.finish_swap()
+        with self._versions.staged(str(self.last_batch() + 1 if batch is None else batch)) as path:
+            yield f"{path}/new"
+            version = Folder(self.spark, path)
+            version.create("old")
+            for name in self.folder.names():
+                if replaces is None or name in replaces:
+                    version.create(f"replaces/{name}")
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Make the last complete version the visible one, unless it is already."""
+        folder, version = self.folder, f"_versions/{self.last_batch()}"
+        if not folder.exists(version) or folder.exists(f"{version}/swapped"):
+            return
+        leaving = set(folder.names(f"{version}/replaces")) - set(folder.names(f"{version}/old"))
+        coming = set(folder.names(f"{version}/new"))
+        for name in sorted(leaving | coming):
+            if name in leaving:
+                folder.move(name, f"{version}/old/{name}")
+            if name in coming:
+                folder.move(f"{version}/new/{name}", name)
+        folder.create(f"{version}/swapped")
+
 
 class _BatchedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -51,7 +117,7 @@ class _BatchedTable:
     def _write(self, rows: DataFrame, batch: int) -> None:
         if not self.has_batch(batch):
             with self.staged(batch) as path:
-                rows.write.mode("append").parquet(path)
+                _save(rows, path)
 
     def _batches(self, before: int | None = None) -> list[int]:
         numbers = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
@@ -146,6 +212,11 @@ class KeyedTable(_BatchedTable):
         last = F.max_by(F.struct(*others), "changed_in").alias("last")
         return changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
 
+    def _by_time(self, rows: DataFrame) -> DataFrame:
+        """Keep each file of a fold to a short time, so that a look at recent keys skips the others."""
+        times = [name for name, kind in rows.dtypes if kind == "timestamp" and name in self.keys]
+        return rows.orderBy(*times) if times else rows
+
     def _layers(self, before: int | None) -> list[_Layer]:
         """The folders of the batches before ``before``, newest and most folded first."""
         layers = map(_Layer.parse, self.folder.names())
@@ -168,5 +239,10 @@ class KeyedTable(_BatchedTable):
             self.folder.discard_own(covered.name)
         while len(live) >= self.FOLD and live[0].folds == live[self.FOLD - 1].folds:
             with self.folder.staged(_Layer(live[0].last_batch, live[0].folds + 1).name) as path:
-                self._latest(self._changes(live[: self.FOLD])).write.mode("append").parquet(path)
+                _save(self._by_time(self._latest(self._changes(live[: self.FOLD]))), path)
             live = self._live_layers(before)
+
+
+def _save(rows: DataFrame, path: str) -> None:
+    with session_defaults(rows.sparkSession, _WITH_TIME_STATISTICS):
+        rows.write.mode("append").parquet(path)
