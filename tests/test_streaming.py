@@ -3,6 +3,7 @@
 import json
 import time
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 from random import Random
 
@@ -152,6 +153,36 @@ def test_windows_cannot_change_across_a_savepoint(spark, tmp_path, places):
     assert tuples(resumed.run(stream).result().select("window_start", "total_messages")) == [(at(0), 2)]
 
 
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        (SessionJob, partial(SessionJob, gap=SECOND)),
+        (CheckoutMatchJob, partial(CheckoutMatchJob, patience=SECOND)),
+        (UserStatsJob, partial(UserStatsJob, policy=ReportPolicy(lifetime=SECOND))),
+        (UserStatsJob, WallClockUserStatsJob),
+        (partial(ThresholdRuleJob, rules=None), partial(ThresholdRuleJob, rules=None, lifetime=SECOND)),
+    ],
+    ids=["gap", "patience", "lifetime", "clock", "lifetime under a limit"],
+)
+def test_a_restart_cannot_change_what_the_state_means(spark, tmp_path, places, first, second):
+    stream = Inbox(spark, tmp_path / "inbox", f"{schemas.ACTIVITY}, amount double").stream()
+    first(*places).run(stream)
+    with pytest.raises(RuntimeError, match="was made with"):
+        second(*places).run(stream)
+
+
+def test_deduplication_survives_a_clock_that_steps_back(spark, tmp_path, places):
+    inbox, event = Inbox(spark, tmp_path / "inbox", schemas.ACTIVITY), (1, at(1), "id", 1, "login", at(0))
+    current_tables.DeduplicationJob(*places).run(inbox.add([event]))
+    # Have the first batch repeated as if it had begun in the far future.
+    offsets, commits = tmp_path / "checkpoint" / "offsets", tmp_path / "checkpoint" / "commits"
+    (offsets / "0").write_text((offsets / "0").read_text().replace('"batchTimestampMs":', '"batchTimestampMs":1'))
+    for stale in (offsets / ".0.crc", commits / "0", commits / ".0.crc"):
+        stale.unlink()
+    job = current_tables.DeduplicationJob(*places).run(inbox.add([(2, at(2), *event[2:])]))
+    assert job.last_written_batch() == 1 and tuples(job.result()) == [event]
+
+
 def test_deduplication_across_restarts(spark, tmp_path, places, odd_dir):
     streams = deliveries(spark, tmp_path, schemas.ACTIVITY, parts(ACTIVITY))
     job = run_with_restarts(lambda: current_tables.DeduplicationJob(*places), streams)
@@ -197,7 +228,8 @@ def test_horizon_bounds_the_state_but_keeps_old_rows_and_each_batch_is_logged(sp
         job = current_tables.WindowUpdatesJob(*places, horizon=60 * SECOND).run(stream)
     assert_same_rows(job.result().select("window_start", "total_messages"), [(at(0), 1), (at(60), 2), (at(100), 1)])
     assert spark.read.format("statestore").load(job.checkpoint.path).count() == 2
-    assert [record.args[:2] for record in caplog.records] == [(0, 3), (1, 0), (2, 2)]
+    assert [record.args[:2] for record in caplog.records] == [(0, 3), (1, 0), (2, 2), (2, 1)]
+    assert job.dropped_updates == 1 and "beyond the horizon" in caplog.records[-1].message
 
 
 def test_late_event_merges_two_sessions(spark, tmp_path, places):

@@ -13,7 +13,7 @@ from tillstream.frames import union_all
 from tillstream.operators.blocking import before_block, blocks_from_rules
 from tillstream.operators.lateness import arrival_order
 from tillstream.operators.lifetime import VALUE_LIFETIME, with_live_totals
-from tillstream.operators.skew import join_lookup
+from tillstream.operators.skew import LookupJoin
 from tillstream.operators.timers import ReportPolicy, ticks, timer_runs
 
 # What comes first at one instant: values from earlier batches, then events, then timers.
@@ -47,7 +47,7 @@ def live_totals(
     )
 
 
-def apply_blocks(totals: DataFrame, blocks: DataFrame, clock: str) -> DataFrame:
+def apply_blocks(totals: DataFrame, blocks: DataFrame, clock: str, lookup: LookupJoin | None = None) -> DataFrame:
     """In :func:`live_totals`, make the events after a block 'ignored_event' and drop the reports from it on."""
     kind, since = F.col("kind"), F.col("blocked_since")
     is_silenced = (kind == "tick") & since.isNotNull() & (since <= F.col(clock))
@@ -57,7 +57,8 @@ def apply_blocks(totals: DataFrame, blocks: DataFrame, clock: str) -> DataFrame:
         "values_count": F.when(~is_ignored, F.col("values_count")),
         "current_sum": F.when(~is_ignored, F.col("current_sum")),
     }
-    return join_lookup(totals, blocks, ["user_id"]).where(~is_silenced).withColumns(outcome).select(*totals.columns)
+    lookup = lookup or LookupJoin.choose(totals, blocks, ["user_id"])
+    return lookup.join(totals, blocks).where(~is_silenced).withColumns(outcome).select(*totals.columns)
 
 
 def event_and_rule_rows(events: DataFrame, rules: DataFrame, lifetime: int = VALUE_LIFETIME) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillstream.sources.parquet import read_table, stream_table
 from tillstream.sources.topics import FolderTopic, key_and_value_hex
 from tillstream.streaming.current_tables import LatestPerKeyJob
 from tillstream.streaming.ingest import ArchiveJob
+from tillstream.streaming.ordered import MergedLogJob, merged_topics
 
 STRICT_TOPICS = {"activity_topic": ACTIVITY_PAYLOAD, "value_topic": VALUE_PAYLOAD, "rule_topic": RULE_PAYLOAD}
 JSON_TOPICS = ("invoice_json_topic", *STRICT_TOPICS)
@@ -84,6 +86,16 @@ def topic_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select("partition_no", "msg_offset", "broker_ts", *key_and_value_hex())
 
 
+def backlog_catch_up_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the value and rule topics, at most a quarter per committed step, into one log in arrival order."""
+    work, tables = Workspace(spark, "catch-up"), ("value_topic", "rule_topic")
+    quarter = max(1, _messages(spark, data_dir, *tables).count() // 4)
+    job = MergedLogJob(spark, work.output, replace(work.settings, step_rows=min(quarter, work.settings.step_rows)))
+    job.run(merged_topics({table: stream_table(spark, data_dir, table) for table in tables}))
+    log = job.table.read(with_batch=True).withColumnRenamed("batch", "step_no")
+    return log.select("source_table", "partition_no", "msg_offset", "broker_ts", "sequence_no", "step_no")
+
+
 def topic_latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest message of each key of the value topic, as a compacted topic would keep it."""
     work = Workspace(spark, "latest-per-key")

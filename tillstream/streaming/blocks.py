@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from tillstream.operators.skew import join_lookup
 from tillstream.operators.user_stats import live_totals
 from tillstream.sources.tables import KeyedTable, SnapshotTable
 from tillstream.sources.topics import Topic
-from tillstream.streaming.job import BatchwiseJob, RunSettings, TimeSpan
+from tillstream.streaming.job import RunSettings, TimeSpan
+from tillstream.streaming.ordered import OrderedJob
 
 
 def events_and_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
@@ -36,25 +39,30 @@ class BlockList:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, "user_id bigint, blocked_since timestamp", ["user_id"])
 
-    def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Take in the rules of a batch of :func:`events_and_rules`, and return all blocks."""
-        rules = batch.where("is_rule")
-        if not rules.isEmpty():
-            blocks = rules.groupBy("user_id").agg(F.min("received_at").alias("blocked_since"))
-            known = self.table.read(before=batch_id).withColumnRenamed("blocked_since", "known_since")
-            news = blocks.join(known, "user_id", "left").where("known_since IS NULL OR blocked_since < known_since")
-            self.table.merge(news, batch_id)
-        return self.table.read()
-
-
-class UnblockedTotalsJob(BatchwiseJob):
+    @contextmanager
+    def updated(self, batch: DataFrame, batch_id: int, also_of: DataFrame | None = None) -> Iterator[DataFrame]:
+        """Take in the rules of a batch of :func:`events_and_rules`, reading the list once.
+
+        The block is given the entries of the batch's users, and of those in ``also_of``.
+        """
+        users = (batch if also_of is None else union_all(batch, also_of)).select("user_id").distinct()
+        known = self.table.read(before=batch_id).join(users, "user_id", "left_semi")
+        rules = batch.where("is_rule").select("user_id", F.col("received_at").alias("blocked_since"))
+        both = union_all(rules, known.withColumn("known_since", F.col("blocked_since")))
+        firsts = (F.min(name).alias(name) for name in ("blocked_since", "known_since"))
+        with cached(both.groupBy("user_id").agg(*firsts)) as blocks:
+            news = blocks.where("NOT blocked_since <=> known_since")
+            if not news.isEmpty():
+                self.table.merge(news, batch_id)
+            yield blocks.drop("known_since")
+
+
+class UnblockedTotalsJob(OrderedJob):
     """Per minute of arrival and event type: accepted events, their users and amount, and ignored events.
 
     The input is :func:`events_and_rules`. Users are counted exactly, by remembering who was seen in a minute.
     """
 
-    needs_order = True
-
     KEYS = ("minute_start", "event_type")
     TOTALS = ("accepted_events", "accepted_users", "accepted_amount", "ignored_events")
 
@@ -69,9 +77,8 @@ class UnblockedTotalsJob(BatchwiseJob):
         return stream.select("is_rule", "received_at", "user_id", "event_type", "amount")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            events = batch.where("NOT is_rule").withColumn("minute_start", floor_time("received_at", MINUTE))
-            blocks = self._blocks.update(batch, batch_id)
+        events = batch.where("NOT is_rule").withColumn("minute_start", floor_time("received_at", MINUTE))
+        with self._blocks.updated(batch, batch_id) as blocks:
             if span := TimeSpan.of(events, "minute_start"):
                 with cached(self._per_user(mark_blocked(events, blocks), span, batch_id)) as per_user:
                     stored = self.table.read(before=batch_id).where(span.holds("minute_start"))
@@ -92,14 +99,12 @@ class UnblockedTotalsJob(BatchwiseJob):
         return join_null_safe(added, seen, self._seen.keys, "left").withColumn("accepted_users", first_time)
 
 
-class ThresholdRuleJob(BatchwiseJob):
+class ThresholdRuleJob(OrderedJob):
     """Publish a rule to ``rules`` the first time the sum of a user's live values is above ``limit``.
 
     The output table has one row per such user, with the event that did it.
     """
 
-    needs_order = True
-
     def __init__(
         self,
         spark: SparkSession,
@@ -118,23 +123,24 @@ class ThresholdRuleJob(BatchwiseJob):
         self._values = SnapshotTable(spark, self.state_path("values"), live_value)
         self._sender = hashlib.sha256(self.table.folder.path.encode()).hexdigest()[:16]
 
+    def state_settings(self) -> Mapping[str, object]:
+        return {"lifetime": self.lifetime}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*arrival_order(stream), "user_id", "amount")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as events:
-            span = TimeSpan.of(events, "received_at")
-            if not span:
-                return
-            carried = self._values.read(before=batch_id)
-            values = union_all(events, carried)
-            published = self.table.read(before=batch_id).select(F.col("blocked_user").alias("user_id"))
-            suspects = may_breach(values, self.limit, self.lifetime).join(published, "user_id", "left_anti")
-            with cached(suspects):
-                watched = join_lookup(events, suspects, ["user_id"], "left_semi")
-                totals = live_totals(watched, "received_at", self.lifetime, carried)
-                self.table.merge(first_breaches(totals, self.limit), batch_id)
-            self._values.replace(values.where(F.unix_micros("received_at") > span.last - self.lifetime), batch_id)
+        span = TimeSpan.of(batch, "received_at")
+        if not span:
+            return
+        carried = self._values.read(before=batch_id)
+        values = union_all(batch, carried)
+        published = self.table.read(before=batch_id).select(F.col("blocked_user").alias("user_id"))
+        with cached(may_breach(values, self.limit, self.lifetime).join(published, "user_id", "left_anti")) as suspects:
+            watched = join_lookup(batch, suspects, ["user_id"], "left_semi")
+            totals = live_totals(watched, "received_at", self.lifetime, carried)
+            self.table.merge(first_breaches(totals, self.limit), batch_id)
+        self._values.replace(values.where(F.unix_micros("received_at") > span.last - self.lifetime), batch_id)
         self._publish(batch_id)
 
     def _publish(self, batch_id: int) -> None:

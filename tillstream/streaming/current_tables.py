@@ -7,11 +7,14 @@ the order in which a backlog is read does not matter.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tillstream.frames import union_all
 from tillstream.functions.times import SECOND
 from tillstream.operators.blocking import rule_history
 from tillstream.operators.lateness import arrival_order
@@ -19,7 +22,9 @@ from tillstream.operators.sales import SKETCH_BITS, invoice_totals
 from tillstream.operators.traffic import aggregate_windows
 from tillstream.schemas import ACTIVITY
 from tillstream.sources.tables import DELETED, AppendTable, KeyedTable
-from tillstream.streaming.job import BatchwiseJob, RunSettings
+from tillstream.streaming.job import BatchwiseJob, RunSettings, update_state_only
+
+log = logging.getLogger(__name__)
 
 
 class AggregationJob(BatchwiseJob):
@@ -34,7 +39,7 @@ class AggregationJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
-            _update_state_only(batch)
+            update_state_only(batch)
         self.table.merge(batch, batch_id)
 
 
@@ -42,7 +47,8 @@ class WindowAggregationJob(AggregationJob):
     """An aggregation per event-time window. Windows tumble unless ``slide`` is given.
 
     With a ``horizon``, a window leaves the state once the latest event is that far past its end. Its row stays in
-    the table, but events that come even later are no longer counted.
+    the table, but events that come even later are no longer counted. ``dropped_updates`` says how many of this run's
+    partial counts, each of one or more events, came too late.
     """
 
     def __init__(
@@ -59,6 +65,13 @@ class WindowAggregationJob(AggregationJob):
         self.slide = slide
         self.horizon = horizon
         self.needs_order = horizon is not None
+        self.dropped_updates = 0
+
+    def batch_finished(self, progress: StreamingQueryProgress) -> None:
+        super().batch_finished(progress)
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            self.dropped_updates += dropped
+            log.warning("Batch %d dropped %d updates to windows beyond the horizon.", progress.batchId, dropped)
 
     def state_settings(self) -> Mapping[str, object]:
         return {"size": self.size, "slide": self.slide or self.size}
@@ -160,26 +173,17 @@ class DeduplicationJob(BatchwiseJob):
         super().__init__(AppendTable(spark, output, ACTIVITY), settings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the batch's start time, which is in the checkpoint and the same on a repeat.
-        batch_time = F.current_timestamp()
-        record = F.struct("seen_in", *arrival_order(stream), "user_id", "event_type", "event_ts")
-        first_arrivals = (
-            stream.where(F.col("event_id").isNotNull())
-            .withColumn("seen_in", batch_time)
-            .groupBy("event_id")
-            .agg(F.min(record).alias("first"))
-            .select("event_id", "first.*")
-            .where(F.col("seen_in") == batch_time)
-        )
-        columns = self.table.columns
-        return first_arrivals.select(*columns).unionByName(stream.where(F.col("event_id").isNull()).select(*columns))
+        record = F.struct(*arrival_order(stream), "user_id", "event_type", "event_ts")
+        has_id = F.col("event_id").isNotNull()
+        ever = stream.where(has_id).groupBy("event_id").agg(F.min(record).alias("first"), F.count("*").alias("copies"))
+        now = stream.select("event_id", F.when(~has_id, record).alias("without_id"), F.lit(-1).alias("copies"))
+        return union_all(ever, now)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
-            _update_state_only(batch)
-        self.table.append(batch, batch_id)
-
-
-def _update_state_only(batch: DataFrame) -> None:
-    """Run a repeated batch whose output is written already: Spark saves its state only as its rows are read."""
-    batch.write.format("noop").mode("append").save()
+            update_state_only(batch)
+        # An id is new if the copies ever seen, less those in this batch, come to zero.
+        balance = batch.groupBy("event_id", "without_id").agg(F.min("first").alias("first"), F.sum("copies").alias("n"))
+        times = F.when(F.col("n") == 0, 1).otherwise(-F.col("n")).cast("int")
+        records = F.array_repeat(F.coalesce("first", "without_id"), times)
+        self.table.append(balance.where("n <= 0").select("event_id", F.inline(records)), batch_id)

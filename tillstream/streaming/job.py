@@ -16,7 +16,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.session import parallelism, session_defaults
 from tillstream.sources.folders import Folder
-from tillstream.sources.tables import AppendTable, KeyedTable
+from tillstream.sources.tables import AppendTable, KeyedTable, PlainTable
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +38,22 @@ _PATIENCE_SECONDS = 60
 @dataclass(frozen=True)
 class RunSettings:
     """How a job runs. With ``drain`` it processes what is there and ends. Otherwise it runs until it is
-    stopped, starting a micro-batch, and with it a checkpoint, every ``interval_ms``."""
+    stopped, starting a micro-batch, and with it a checkpoint, every ``interval_ms``. A job that needs arrival order
+    works off a backlog in steps of at most ``step_rows`` rows."""
 
     checkpoint: str
     name: str | None = None
     interval_ms: int = 5_000
     drain: bool = True
+    step_rows: int = 50_000_000
 
     def __post_init__(self):
         if not self.checkpoint.strip():
             raise ValueError("A streaming job needs a checkpoint path.")
         if self.interval_ms <= 0:
             raise ValueError("The checkpoint interval must be positive.")
+        if self.step_rows <= 0:
+            raise ValueError("A step must hold at least one row.")
 
 
 class TimeSpan(NamedTuple):
@@ -94,19 +98,23 @@ class StreamJob(ABC):
     def last_written_batch(self) -> int:
         """The id of the last micro-batch in the output, or -1."""
 
+    def last_begun_batch(self) -> int:
+        """The id of the last micro-batch that the checkpoint knows, or -1."""
+        return _last_batch(self.checkpoint, "offsets")
+
     def state_settings(self) -> Mapping[str, object]:
         """The settings that give the job's state its meaning. They cannot change while the checkpoint lives."""
         return {}
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Start the job in the background."""
-        self._claim_checkpoint()
         settings = self.settings
         interval = f"{settings.interval_ms} milliseconds"
         trigger = {"availableNow": True} if settings.drain else {"processingTime": interval}
         writer = self.writer(stream).option("checkpointLocation", settings.checkpoint).trigger(**trigger)
         if settings.name:
             writer = writer.queryName(settings.name)
+        self._claim_checkpoint()
         partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
         with session_defaults(self.spark, {**_STREAM_DEFAULTS, **partitions}):
             return writer.start()
@@ -140,7 +148,7 @@ class StreamJob(ABC):
     def _claim_checkpoint(self) -> None:
         """Refuse a checkpoint with which batches would be skipped or state misread, and note the settings in it."""
         checkpoint = self.checkpoint
-        if self.last_written_batch() > _last_batch(checkpoint, "offsets"):
+        if self.last_written_batch() > self.last_begun_batch():
             raise RuntimeError(
                 f"The output holds batches that the checkpoint {checkpoint.path} does not know. "
                 "Resume from the latest checkpoint or savepoint, or write to a new folder."
@@ -200,7 +208,7 @@ class BatchwiseJob(StreamJob):
 
     output_mode = "append"
 
-    def __init__(self, table: AppendTable | KeyedTable, settings: RunSettings):
+    def __init__(self, table: AppendTable | KeyedTable | PlainTable, settings: RunSettings):
         super().__init__(table.spark, settings)
         self.table = table
 
@@ -226,6 +234,11 @@ class BatchwiseJob(StreamJob):
         return f"{self.checkpoint.path}/carried/{name}"
 
 
+def update_state_only(batch: DataFrame) -> None:
+    """Run a repeated batch whose output is written already: Spark saves its state only as its rows are read."""
+    batch.write.format("noop").mode("append").save()
+
+
 def print_lines(rows: DataFrame, line: Column, *order: str) -> None:
     """Print one line per row, fetching one partition at a time."""
     for (text,) in rows.orderBy(*order).select(line).toLocalIterator():

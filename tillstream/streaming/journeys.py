@@ -6,6 +6,8 @@ instead revise the stored rows that a batch can affect: those of its users, near
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ class SessionJob(BatchwiseJob):
         super().__init__(KeyedTable(spark, output, schema, ["user_id", "session_end"]), settings)
         self.gap = gap
 
+    def state_settings(self) -> Mapping[str, object]:
+        return {"gap": self.gap}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("user_id", "event_type", "event_ts")
 
@@ -58,6 +63,9 @@ class CheckoutMatchJob(BatchwiseJob):
             keys=["record_id", "user_id", "event_ts"],
         )
 
+    def state_settings(self) -> Mapping[str, object]:
+        return {"patience": self.patience}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("event_type").isin(CHECKOUT, PURCHASE)).select(*self._purchases.keys, "event_type")
 

@@ -7,6 +7,8 @@ outlive it is small and kept in the checkpoint: the live values, the timers that
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +17,18 @@ from pyspark.sql import functions as F
 from tillstream.frames import cached, union_all
 from tillstream.functions.log_lines import user_stats_line
 from tillstream.operators.blocking import before_block
-from tillstream.operators.skew import join_lookup
+from tillstream.operators.skew import LookupJoin
 from tillstream.operators.timers import ReportPolicy, ticks, timer_runs, timers_set_at
 from tillstream.operators.user_stats import apply_blocks, live_totals
 from tillstream.sources.tables import AppendTable, SnapshotTable
 from tillstream.streaming.blocks import BlockList
-from tillstream.streaming.job import BatchwiseJob, RunSettings, TimeSpan, print_lines
+from tillstream.streaming.job import RunSettings, TimeSpan, print_lines
+from tillstream.streaming.ordered import OrderedJob
 
 CLOCK = "emitted_at"
 
 
-class UserStatsJob(BatchwiseJob):
+class UserStatsJob(OrderedJob):
     """Append a row of kind event, ignored_event, rule or tick for all that happens to a user.
 
     The input is :func:`tillstream.streaming.blocks.events_and_rules`, and the clock is the time of arrival,
@@ -33,10 +36,10 @@ class UserStatsJob(BatchwiseJob):
 
     Without ``reports`` no timers are set, so there are no ticks. With ``echo`` every row is also printed.
 
-    Micro-batch n is written as batch 2n of the output. The odd numbers are left for :meth:`finish`.
+    Step n is written as batch 2n of the output. The odd numbers are left for :meth:`finish`.
     """
 
-    needs_order = True
+    clock = "broker"
 
     def __init__(
         self,
@@ -60,13 +63,15 @@ class UserStatsJob(BatchwiseJob):
         state = f"user_id bigint, {CLOCK} timestamp, amount double, due bigint"
         self.state = SnapshotTable(spark, self.state_path("users"), state)
 
+    def state_settings(self) -> Mapping[str, object]:
+        return {**asdict(self.policy), "clock": self.clock, "reports": self.reports}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn(CLOCK, F.col("received_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if span := TimeSpan.of(batch, CLOCK):
-                self._advance(batch, span.last, batch_id)
+        if span := TimeSpan.of(batch, CLOCK):
+            self._advance(batch, span.last, batch_id)
 
     def finish(self) -> Self:
         """Declare that the input has ended: let the timers run on until all values have expired.
@@ -90,18 +95,21 @@ class UserStatsJob(BatchwiseJob):
         """Handle a batch's messages and the timers due before ``now``. More may yet arrive at ``now`` itself."""
         policy = self.policy
         carried, timers = self._carried(batch_id)
-        blocks = self._blocks.update(batch, batch_id)
         events = batch.where("NOT is_rule").drop("is_rule")
         values = events.select(*carried.columns).unionByName(carried)
-        with cached(timer_runs(values if self.reports else values.limit(0), CLOCK, policy, timers)) as runs:
+        with (
+            self._blocks.updated(batch, batch_id, also_of=union_all(carried, timers)) as blocks,
+            cached(timer_runs(values if self.reports else values.limit(0), CLOCK, policy, timers)) as runs,
+        ):
+            lookup = LookupJoin.choose(values, blocks, ["user_id"])
             totals = live_totals(events, CLOCK, policy.lifetime, carried, due=ticks(runs, policy, before=now))
             rules = batch.where("is_rule").withColumn("kind", F.lit("rule"))
-            self._emit(union_all(apply_blocks(totals, blocks, CLOCK), rules), 2 * batch_id)
+            self._emit(union_all(apply_blocks(totals, blocks, CLOCK, lookup), rules), 2 * batch_id)
 
             live = values.where(F.unix_micros(CLOCK) > now - policy.lifetime)
             state = union_all(live, timers_set_at(runs, timers, policy, now))
             blocked = blocks.where(F.unix_micros("blocked_since") < now)
-            self.state.replace(join_lookup(state, blocked, ["user_id"], "left_anti"), batch_id)
+            self.state.replace(lookup.join(state, blocked, "left_anti"), batch_id)
 
     def _carried(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The live values and the set timers that a batch starts from."""
@@ -123,6 +131,7 @@ class WallClockUserStatsJob(UserStatsJob):
     Among themselves they keep their order of arrival. ``settled`` is true while no user has a live value.
     """
 
+    clock = "wall"
     settled = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -131,11 +140,10 @@ class WallClockUserStatsJob(UserStatsJob):
         return union_all(stream, pulse.select()).withColumn(CLOCK, F.current_timestamp())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            now, messages = batch.agg(F.max(F.unix_micros(CLOCK)), F.count("user_id")).first()
-            state = self.state.read(before=batch_id)
-            is_live = F.unix_micros(CLOCK) > now - self.policy.lifetime
-            due, live = state.agg(F.count_if(F.col("due") < now), F.count_if(is_live)).first()
-            if messages or due:
-                self._advance(batch, now, batch_id)
-            self.settled = not messages and not live
+        now, messages = batch.agg(F.max(F.unix_micros(CLOCK)), F.count("user_id")).first()
+        state = self.state.read(before=batch_id)
+        is_live = F.unix_micros(CLOCK) > now - self.policy.lifetime
+        due, live = state.agg(F.count_if(F.col("due") < now), F.count_if(is_live)).first()
+        if messages or due:
+            self._advance(batch, now, batch_id)
+        self.settled = not messages and not live

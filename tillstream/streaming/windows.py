@@ -20,18 +20,17 @@ from tillstream.operators import lateness
 from tillstream.operators.lateness import WindowPolicy, arrival_order
 from tillstream.operators.traffic import aggregate_windows
 from tillstream.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tillstream.streaming.job import BatchwiseJob, FileSinkJob, RunSettings, print_lines
+from tillstream.streaming.job import FileSinkJob, RunSettings, print_lines
+from tillstream.streaming.ordered import OrderedJob
 
 log = logging.getLogger(__name__)
 
 WINDOW_COUNT = "window_start timestamp, window_end timestamp, total_messages bigint"
 
 
-class _MarkedJob(BatchwiseJob):
+class _MarkedJob(OrderedJob):
     """Classifies each batch record by record, carrying the greatest event time from batch to batch."""
 
-    needs_order = True
-
     def __init__(self, table: AppendTable, settings: RunSettings, policy: WindowPolicy):
         super().__init__(table, settings)
         self.policy = policy
@@ -48,11 +47,10 @@ class _MarkedJob(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         carried = self._state.read(before=batch_id).first()
         seen = carried.latest if carried else None
-        with cached(batch) as events:
-            newest = events.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-            if newest is not None:
-                latest = newest if seen is None else max(newest, seen)
-                self.handle(lateness.classify(events, self.policy, seen), latest, batch_id)
+        newest = batch.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        if newest is not None:
+            latest = newest if seen is None else max(newest, seen)
+            self.handle(lateness.classify(batch, self.policy, seen), latest, batch_id)
 
 
 class WindowCountJob(_MarkedJob):
