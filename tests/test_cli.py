@@ -45,6 +45,8 @@ def run(spark, tmp_path, monkeypatch):
         ("user-stats --events-topic ~/e --rules-topic ~/r --output ~/o --checkpoint ~/c", "--emit-interval-ms"),
         ("maintain user-totals --topics ~/e --output ~/o --checkpoint ~/c", "made from 2 topic(s)"),
         ("maintain sessions --topics ~/e --output ~/o --checkpoint ~/c --window-seconds 5", "has no windows"),
+        ("summarise --topic ~/t --output ~/o --checkpoint ~/c", "--sql"),
+        ("merge-topics --topics ~/t --output ~/o --checkpoint ~/c --step-rows 0", "positive whole number"),
         ("--conf spark.master verify --table ~/t", "KEY=VALUE"),
         ("replay-archive --archive ~/a --source s --topic ~/t --first-day monday", "--first-day"),
         ("export sessions --output ~/absent --checkpoint ~/c --to ~/copy", "No sessions table found"),
@@ -68,6 +70,40 @@ def test_strict_route_stops_before_any_later_stage(run, tmp_path, capsys):
     assert "rows=2\n" in capsys.readouterr().out
 
 
+def test_broken_quotes_in_a_file_cost_only_their_own_line(spark, run, tmp_path, capsys):
+    # Made-up records with deliberately broken quoting, each followed by a valid one.
+    broken = [f"9,x,{cell},1,d,1,,A" for cell in ('7" cup', '"big" cup', '"never closed')]
+    valid = [f"{number},x,{cell},1,d,1,,A" for number, cell in enumerate(['"two\nlines"', '"a, b"', "plain"])]
+    (tmp_path / "export.csv").write_text("".join(f"{bad}\n{good}\n" for bad, good in zip(broken, valid)))
+    publish = "publish-invoices --input ~/export.csv --topic ~/t --format json --quarantine ~/q"
+    with pytest.raises(SystemExit):
+        run(f"{publish} --strict")
+    assert "(bad_shape)" in capsys.readouterr().err
+    run(publish)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "q")).select("record_text"), zip(broken))
+    assert_same_rows(FolderTopic(spark, str(tmp_path / "t")).read().select("msg_key"), zip([b"0", b"1", b"2"]))
+
+
+def test_invoice_topics_are_summarised_checked_merged_and_put_in_the_ledger(spark, run, tmp_path):
+    def rows(name, *columns):
+        return spark.read.parquet(str(tmp_path / name)).select(*columns)
+
+    for kind in ("avro", "json"):
+        run(f"publish-invoices --input ~/export.csv --single-line --topic ~/{kind} --format {kind} --quarantine ~/q")
+    run("merge-exports --input ~/export.csv --single-line --table ~/stored --quarantine ~/q")
+    run("summarise --topic ~/json --output ~/sum --checkpoint ~/c1 --drain --sql 'SELECT count(*) FROM invoice_stream'")
+    run("check-prices --topic ~/avro --stored ~/stored --output ~/checked --quarantine ~/q2 --checkpoint ~/c2 --drain")
+    run("merge-topics --topics ~/json ~/avro --output ~/log --checkpoint ~/c3 --drain")
+    sources = "--stored ~/stored --exports ~/export.csv --avro-topic ~/avro --json-topic ~/json"
+    for _ in range(2):
+        run(f"build-ledger {sources} --table ~/ledger --quarantine ~/q3")
+    assert_same_rows(rows("sum", "*"), [(2,)])
+    assert_same_rows(rows("checked", "verdict"), [("usual",)] * 2)
+    assert_same_rows(rows("log", "sequence_no", "source_table"), enumerate(["avro", "avro", "json", "json"], 1))
+    assert_same_rows(rows("ledger", "source_table", "invoice_no"), [("json_topic", "1"), ("json_topic", "2")])
+    assert_same_rows(rows("q3", "source_table", "reason", "raw"), [("exports", "bad_shape", b"broken")])
+
+
 def test_named_delivery_is_published_and_quarantined_once(spark, run, tmp_path):
     for name in ("2025/01: north", "2025/01: north", "2025/02"):
         run(f"publish-invoices --input ~/export.csv --topic ~/t --format json --quarantine ~/q --delivery '{name}'")
@@ -96,9 +132,10 @@ def test_json_ingest_stops_on_a_signal_and_resumes_from_its_savepoint(spark, run
     descriptions = spark.read.parquet(str(tmp_path / "o")).select("description")
     assert_same_rows(descriptions, zip(["cup", None, "'cup'", "None"]))
 
-    run("merge-exports --input ~/export.csv --table ~/merged --start-from ~/o --quarantine ~/q")
-    run("compact --input ~/o --table ~/compacted")
-    assert spark.read.parquet(str(tmp_path / "merged" / "batch=1")).count() == 2
+    for _ in range(3):
+        run("merge-exports --input ~/export.csv --table ~/merged --start-from ~/o --quarantine ~/q")
+        run("compact --input ~/o --table ~/compacted")
+    assert spark.read.parquet(str(tmp_path / "merged")).count() == 2
     assert tuples(spark.read.parquet(str(tmp_path / "compacted")).select("invoice_month")) == [("2025-01",)] * 4
 
 

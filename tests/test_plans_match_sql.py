@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, duck, physical_plan
 from tillstream.plans import activity_sql, ingest_sql, invoices_sql, sales_sql, topics_sql, user_stats_sql, windows_sql
@@ -18,12 +19,20 @@ SQL = {
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_shop_data(spark, shop_dir, name):
+def test_on_shop_data(spark, shop_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
     expected = duck(shop_dir, SQL[name])
     assert expected.num_rows > 0
     result = PLANS[name](spark, shop_dir)
     assert_same_rows(result, expected)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+    for plan in (*plans, physical_plan(result)):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", SQL)

@@ -46,10 +46,14 @@ def build_parser() -> ArgumentParser:
         ("publish-invoices", commands.publish_invoices, _publish_invoices),
         ("ingest-avro", commands.ingest_avro, _ingest_avro),
         ("ingest-json", commands.ingest_json, _ingest_json),
+        ("summarise", commands.summarise, _summarise),
+        ("check-prices", commands.check_prices, _check_prices),
         ("route-invoices", commands.route_invoices, _route_invoices),
         ("verify", commands.verify, _verify),
         ("merge-exports", commands.merge_exports, _merge_exports),
         ("compact", commands.compact, _compact),
+        ("build-ledger", commands.build_ledger, _build_ledger),
+        ("merge-topics", commands.merge_topics, _merge_topics),
         ("replay", commands.replay, _replay),
         ("replay-archive", commands.replay_archive, _replay_archive),
         ("count-windows", commands.count_windows, _count_windows),
@@ -85,6 +89,17 @@ def _ingest_json(command: ArgumentParser) -> None:
     _add_stream_settings(command, explicit=True)
 
 
+def _summarise(command: ArgumentParser) -> None:
+    _require(command, "--topic", _TOPIC)
+    _require(command, "--sql", "an aggregating SELECT ... FROM invoice_stream")
+    _add_stream_settings(command)
+
+
+def _check_prices(command: ArgumentParser) -> None:
+    _ingest_avro(command)
+    _require(command, "--stored", "the invoice lines that give each product its usual price")
+
+
 def _route_invoices(command: ArgumentParser) -> None:
     _publish_invoices(command)
     _require(command, "--output", "the Parquet table")
@@ -108,6 +123,20 @@ def _compact(command: ArgumentParser) -> None:
     command.add_argument("--max-rows-per-file", type=_number(minimum=1), default=ROWS_PER_FILE)
 
 
+def _build_ledger(command: ArgumentParser) -> None:
+    _require(command, "--stored", "the stored invoice lines")
+    _require(command, "--exports", "a CSV file or a folder of them")
+    _require(command, "--avro-topic", _TOPIC)
+    _require(command, "--json-topic", _TOPIC)
+    _require(command, "--table", "the ledger")
+    _require(command, "--quarantine", "where undecodable records and unusable lines are set aside")
+
+
+def _merge_topics(command: ArgumentParser) -> None:
+    command.add_argument("--topics", type=_text, nargs="+", required=True, help=f"each {_TOPIC}; ties go to the first")
+    _add_stream_settings(command)
+
+
 def _replay(command: ArgumentParser) -> None:
     _require(command, "--table", "the stored log")
     _require(command, "--topic", _TOPIC)
@@ -175,9 +204,7 @@ def _run_plan(command: ArgumentParser) -> None:
 
 def _add_exports(command: ArgumentParser) -> None:
     _require(command, "--input", "a CSV file or a folder of them")
-    command.add_argument(
-        "--single-line", action="store_true", help="no cell holds a line break, so large files can be read in parallel"
-    )
+    command.add_argument("--single-line", action="store_true", help="no cell holds a line break, which saves a shuffle")
     _add_quarantine(command)
 
 
@@ -201,6 +228,12 @@ def _add_stream_settings(command: ArgumentParser, explicit: bool = False) -> Non
     group.add_argument(
         "--checkpoint-interval-ms", type=_number(minimum=1), required=explicit, default=RunSettings.interval_ms
     )
+    group.add_argument(
+        "--step-rows",
+        type=_number(minimum=1),
+        default=RunSettings.step_rows,
+        help="if the job needs arrival order, the most rows of a backlog that it commits at once",
+    )
     group.add_argument("--drain", action="store_true", help="process what is there and end; else run until a signal")
     group.add_argument("--from-savepoint", type=_text, help="resume from this savepoint into a new checkpoint folder")
     group.add_argument("--savepoint-to", type=_text, help="when the job stops, keep a savepoint in this new folder")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.frames import union_all
-from tillstream.jobs import invoice_routes, table_upkeep
+from tillstream.jobs import invoice_routes, ledger, table_upkeep
 from tillstream.operators import messages
 from tillstream.operators.decoding import activity_events, block_rules, invoice_lines, value_events
 from tillstream.operators.lateness import WindowPolicy
@@ -27,9 +27,10 @@ from tillstream.sources.tables import AppendTable
 from tillstream.sources.topics import open_topic
 from tillstream.streaming import current_tables
 from tillstream.streaming.blocks import ThresholdRuleJob, UnblockedTotalsJob, events_and_rules
-from tillstream.streaming.ingest import ArchiveJob, AvroInvoiceJob, invoice_sql_job
+from tillstream.streaming.ingest import ArchiveJob, AvroInvoiceJob, PriceCheckJob, SqlSummaryJob, invoice_sql_job
 from tillstream.streaming.job import RunSettings, StreamJob
 from tillstream.streaming.journeys import CheckoutMatchJob, SessionJob
+from tillstream.streaming.ordered import MergedLogJob, merged_topics
 from tillstream.streaming.user_stats import UserStatsJob, WallClockUserStatsJob
 from tillstream.streaming.windows import FinalWindowJob, LateEventJob, WindowCountJob
 
@@ -82,6 +83,19 @@ def ingest_json(spark: SparkSession, args: Namespace) -> None:
     _run(job, invoice_lines(_messages(job, args.topic)), args)
 
 
+def summarise(spark: SparkSession, args: Namespace) -> None:
+    """Keep the result of an aggregating SQL statement over a whole JSON invoice topic current."""
+    job = SqlSummaryJob(spark, args.output, _run_settings(args), args.sql)
+    _run(job, invoice_lines(_messages(job, args.topic)), args)
+
+
+def check_prices(spark: SparkSession, args: Namespace) -> None:
+    """Stream an Avro invoice topic into Parquet, comparing each line with its product's usual price."""
+    stored = read_parquet(spark, args.stored)
+    job = PriceCheckJob(spark, args.output, args.quarantine, _run_settings(args), stored, args.strict)
+    _run(job, _messages(job, args.topic), args)
+
+
 def route_invoices(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV exports, drain the topic into a Parquet table, and check that table."""
     records, topic = read_exports(spark, args.input, args.single_line), open_topic(spark, args.topic)
@@ -108,6 +122,25 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     table_upkeep.compact_invoices(read_parquet(spark, args.input), args.table, args.max_rows_per_file)
 
 
+def build_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Bring stored lines, exports and both invoice topics together in one validated ledger."""
+    sources = {
+        "stored": ledger.from_stored(read_parquet(spark, args.stored)),
+        "exports": ledger.from_exports(read_exports(spark, args.exports)),
+        "avro_topic": ledger.from_avro(open_topic(spark, args.avro_topic).read()),
+        "json_topic": ledger.from_json(open_topic(spark, args.json_topic).read()),
+    }
+    ledger.build_ledger(sources, args.table, args.quarantine)
+
+
+def merge_topics(spark: SparkSession, args: Namespace) -> None:
+    """Append the messages of several topics to one log in arrival order, catching up in bounded steps."""
+    topics = {topic.name: topic.stream() for topic in (open_topic(spark, address) for address in args.topics)}
+    if len(topics) < len(args.topics):
+        raise ValueError("The topics must have different names.")
+    _run(MergedLogJob(spark, args.output, _run_settings(args)), merged_topics(topics), args)
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish a stored log of events or rules to a topic as keyed JSON messages."""
     open_topic(spark, args.topic).publish(REPLAYS[args.kind](read_parquet(spark, args.table)))
@@ -175,7 +208,7 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_settings(args: Namespace) -> RunSettings:
-    return RunSettings(args.checkpoint, args.name, args.checkpoint_interval_ms, args.drain)
+    return RunSettings(args.checkpoint, args.name, args.checkpoint_interval_ms, args.drain, args.step_rows)
 
 
 def _messages(job: StreamJob, address: str) -> DataFrame:

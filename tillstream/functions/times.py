@@ -21,6 +21,7 @@ _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _CLOCK = rf"{_HOURS_MINUTES}:[0-5]\d"
 _ISO_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]{_HOURS_MINUTES})?)?\z"
 _SHOP_TIME = rf"\A{_DATE} {_CLOCK}\z"
+_SLASHED_TIME = r"\A\d\d?/\d\d?/\d{4} \d\d?:\d\d\z"
 _LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -84,3 +85,10 @@ def parse_iso_millis(text: Column) -> Column:
 def parse_shop_time(text: Column) -> Column:
     """The local time of a text that is exactly a real ``yyyy-MM-dd HH:mm:ss``, else null."""
     return F.when(text.rlike(_SHOP_TIME), text.try_cast("timestamp_ntz"))
+
+
+def parse_invoice_time(text: Column) -> Column:
+    """The local time of a text that is exactly a real ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy H:mm``, else null."""
+    padded = F.regexp_replace(text, r"\b\d\b", "0$0")
+    rewritten = F.regexp_replace(padded, "(..)/(..)/(....) (.....)", "$3-$1-$2 $4:00")
+    return parse_shop_time(F.when(text.rlike(_SLASHED_TIME), rewritten).otherwise(text))

@@ -50,9 +50,14 @@ def user_column(payload: Sequence[JsonField]) -> str:
 
 def decode_tolerant(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
     """Messages that hold a JSON object, with its fields; absent or unusable fields are null."""
+    return judge_tolerantly(messages, payload).where("is_object").drop("is_object")
+
+
+def judge_tolerantly(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:
+    """Every message with the fields that :func:`decode_tolerant` finds, and whether it ``is_object``."""
     columns = [field.column for field in payload]
     converted = evaluate_once(_convert(messages, payload, strict=False), [*columns, "_is_object"])
-    return converted.where("_is_object").select(*messages.columns, *columns)
+    return converted.select(*messages.columns, *columns, F.col("_is_object").alias("is_object"))
 
 
 def decode_strict(messages: DataFrame, payload: Sequence[JsonField]) -> DataFrame:

@@ -14,14 +14,14 @@ from tillstream.operators.decoding import INVOICE_PAYLOAD, decode_tolerant, invo
 from tillstream.operators.invoices import rejected_records, validate_records
 from tillstream.operators.sales import day_completeness
 from tillstream.operators.topic_health import delivery_audit
-from tillstream.plans.workspace import Feed, Workspace, up_to_midpoint
+from tillstream.plans.workspace import Feed, Workspace, thirds, up_to_midpoint
 from tillstream.schemas import INVOICE, INVOICE_COLUMNS, STORED_INVOICE
 from tillstream.session import temporary_work, work_folder
 from tillstream.sources.csv_exports import read_exports, restore_exports, split_archived_records
 from tillstream.sources.parquet import read_table, stream_table, table_path
 from tillstream.sources.tables import AppendTable
 from tillstream.sources.topics import key_and_value_hex
-from tillstream.streaming.ingest import AvroInvoiceJob, SqlInsertJob, invoice_sql_job
+from tillstream.streaming.ingest import AvroInvoiceJob, PriceCheckJob, SqlInsertJob, SqlSummaryJob, invoice_sql_job
 from tillstream.streaming.job import RunSettings
 
 INVOICE_INSERTS = {
@@ -30,6 +30,12 @@ INVOICE_INSERTS = {
     "guest_lines": "INSERT INTO guest_lines SELECT * FROM invoice_stream WHERE customer_id IS NULL",
 }
 
+PRODUCT_SUMMARY = """
+SELECT stock_code, count(*) AS line_count, coalesce(sum(quantity), 0) AS net_units,
+       count(DISTINCT country) AS countries, min(price) AS min_price, max(price) AS max_price
+FROM (SELECT *, if(unit_price > 0 AND unit_price < double('inf'), unit_price, NULL) AS price FROM invoice_stream)
+GROUP BY stock_code"""
+
 
 def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a typed Parquet table that remembers each line's file."""
@@ -135,6 +141,25 @@ def invoice_multi_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return union_all(*(table.read().select(F.lit(name).alias("target"), "*") for name, table in targets.items()))
 
 
+def invoice_sql_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a product summary current with SQL while the JSON topic arrives in three parts, with restarts."""
+    work = Workspace(spark, "sql-summary")
+    messages = read_table(spark, data_dir, "invoice_json_topic", spread=True)
+    topic = Feed(messages, work.path("topic"))
+    for part in thirds(messages, "broker_ts"):
+        job = SqlSummaryJob(spark, work.output, work.settings, PRODUCT_SUMMARY).run(invoice_lines(topic.deliver(part)))
+    return job.result()
+
+
+def invoice_price_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each line of the Avro topic with its product's usual price, to notice new products and odd prices."""
+    work, stored = Workspace(spark, "price-check"), read_table(spark, data_dir, "invoice_lines")
+    job = PriceCheckJob(spark, work.output, work.path("quarantine"), work.settings, stored)
+    checked = job.run(stream_table(spark, data_dir, "invoice_avro_topic", in_order=False, spread=True)).result()
+    line = ("partition_no", "msg_offset", "invoice_no", "stock_code", "unit_price")
+    return checked.select(*line, "usual_price", "verdict")
+
+
 @contextmanager
 def _export_files(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The archived exports, restored as CSV files for the length of the block, plus the records no file can hold."""

@@ -50,3 +50,9 @@ SELECT invoice_day, count(*) AS line_count, count(*) FILTER (days_late > 0) AS l
        greatest(max(days_late), 0)::INT AS complete_after_days
 FROM (SELECT *, {utc("broker_ts")}::DATE - invoice_day AS days_late FROM dated WHERE invoice_day IS NOT NULL)
 GROUP BY invoice_day"""
+
+INVOICE_SQL_AGGREGATE_STREAM = f"""
+SELECT stock_code, count(*) AS line_count, coalesce(sum(quantity), 0)::BIGINT AS net_units,
+       count(DISTINCT country) AS countries, min(unit_price) FILTER (unit_price > 0) AS min_price,
+       max(unit_price) FILTER (unit_price > 0) AS max_price
+FROM {_JSON_LINES} GROUP BY stock_code"""

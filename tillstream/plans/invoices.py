@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.frames import materialize
-from tillstream.jobs import table_upkeep
+from tillstream.jobs import ledger, table_upkeep
+from tillstream.jobs.invoice_routes import screen_exports
 from tillstream.operators import invoices
 from tillstream.plans.workspace import Workspace
 from tillstream.sources.csv_exports import split_archived_records
@@ -15,15 +16,28 @@ from tillstream.streaming.current_tables import InvoiceTotalsJob
 
 def invoice_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the exports with the stored table invoice by invoice, to find new, lost and changed lines."""
-    return invoices.reconcile(_exported(spark, data_dir), read_table(spark, data_dir, "invoice_lines"))
+    exported = invoices.valid_lines(invoices.validate_records(_export_records(spark, data_dir))).drop("file_name")
+    return invoices.reconcile(materialize(exported), read_table(spark, data_dir, "invoice_lines"))
 
 
 def invoice_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into a copy of the stored table, replacing whole invoices that were exported again."""
-    stored = read_table(spark, data_dir, "invoice_lines")
-    table = table_upkeep.invoice_table(spark, Workspace(spark, "export-merge").output, start_from=stored)
-    table_upkeep.merge_exports(table, _exported(spark, data_dir))
-    return table.read()
+    work, stored = Workspace(spark, "export-merge"), read_table(spark, data_dir, "invoice_lines")
+    table = table_upkeep.invoice_table(spark, work.output, start_from=stored)
+    table_upkeep.merge_exports(table, screen_exports(_export_records(spark, data_dir), work.path("quarantine")))
+    return table.read().drop("invoice_part")
+
+
+def invoice_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring stored lines, exports and both topics together in one validated ledger, each invoice from one source."""
+    work = Workspace(spark, "ledger")
+    sources = {
+        "invoice_lines": ledger.from_stored(read_table(spark, data_dir, "invoice_lines")),
+        "invoice_csv": ledger.from_exports(_export_records(spark, data_dir)),
+        "invoice_avro_topic": ledger.from_avro(read_table(spark, data_dir, "invoice_avro_topic", spread=True)),
+        "invoice_json_topic": ledger.from_json(read_table(spark, data_dir, "invoice_json_topic", spread=True)),
+    }
+    return ledger.build_ledger(sources, work.output, work.path("quarantine"))
 
 
 def invoice_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +58,5 @@ def invoice_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
     return InvoiceTotalsJob(spark, work.output, work.settings).run(lines).result()
 
 
-def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = split_archived_records(read_table(spark, data_dir, "invoice_csv", spread=True))
-    return materialize(invoices.valid_lines(invoices.validate_records(records)).drop("file_name"))
+def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_archived_records(read_table(spark, data_dir, "invoice_csv", spread=True))

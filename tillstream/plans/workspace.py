@@ -53,3 +53,11 @@ def up_to_midpoint(rows: DataFrame, column: str) -> Column:
     """The condition that a timestamp is not after the middle of its span in ``rows``."""
     span = TimeSpan.of(rows, column) or TimeSpan(0, 0)
     return F.col(column) <= F.timestamp_micros(F.lit((span.first + span.last) // 2))
+
+
+def thirds(rows: DataFrame, column: str) -> list[Column]:
+    """Conditions that cut ``rows`` into three by a timestamp. Each part has rows if there are three instants."""
+    span, instant = TimeSpan.of(rows, column) or TimeSpan(0, 0), F.unix_micros(column)
+    inner = rows.where((instant > span.first) & (instant < span.last))
+    early, late = inner.agg(F.percentile_approx(instant, [1 / 3, 2 / 3])).first()[0] or span
+    return [instant < early, instant.between(early, late), instant > late]

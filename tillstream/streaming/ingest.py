@@ -1,19 +1,25 @@
-"""Jobs that land topic messages in Parquet: Avro invoices, SQL inserts and the raw archive."""
+"""Jobs that land topic messages in Parquet: Avro invoices, SQL inserts and summaries, and the raw archive."""
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.frames import cached
+from tillstream.frames import cached, materialize
 from tillstream.functions.avro import avro_record
 from tillstream.functions.times import utc_date
+from tillstream.operators.prices import price_verdict, usual_prices
+from tillstream.operators.skew import LookupJoin
 from tillstream.schemas import INVOICE, INVOICE_FIELDS, MESSAGE
-from tillstream.sources.tables import AppendTable
-from tillstream.streaming.job import BatchwiseJob, FileSinkJob, RunSettings
+from tillstream.sources.folders import Folder
+from tillstream.sources.tables import AppendTable, PlainTable
+from tillstream.streaming.job import BatchwiseJob, FileSinkJob, RunSettings, update_state_only
+from tillstream.streaming.sql_checks import require_row_wise, require_stream_wide
 
 TextFunction = Callable[[str | None], str | None]
 
@@ -22,6 +28,10 @@ INVOICE_SOURCE = "invoice_stream"
 INVOICE_TARGET = "invoice_table"
 DESCRIPTION_FUNCTION = "map_description"
 
+_QUOTED_OR_DISTINCT_COUNT = re.compile(
+    r"""(['"`])(?:\\.|(?!\1).)*\1|\bcount\s*\(\s*distinct\s+([\w.]+)\s*\)""", re.IGNORECASE | re.DOTALL
+)
+
 
 class AvroInvoiceJob(BatchwiseJob):
     """Decode Avro invoice messages into a flat table that keeps their topic metadata.
@@ -30,33 +40,73 @@ class AvroInvoiceJob(BatchwiseJob):
     A message without a value gives a row of nulls.
     """
 
+    added_columns: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, output: str, quarantine: str, settings: RunSettings, strict: bool = False):
         metadata = "broker_ts timestamp, topic string, partition_no int, msg_offset bigint, msg_key string"
-        super().__init__(AppendTable(spark, output, f"{metadata}, {INVOICE}"), settings)
+        super().__init__(AppendTable(spark, output, ", ".join([metadata, INVOICE, *self.added_columns])), settings)
         self.quarantine = AppendTable(spark, quarantine, MESSAGE)
         self.strict = strict
 
+    def enrich(self, lines: DataFrame) -> DataFrame:
+        """Add the ``added_columns`` to decoded lines, keeping every row."""
+        return lines
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is not cached. That would cost more than decoding it again, which a clean batch never needs.
-        messages = batch.withColumn("line", avro_record(F.col("msg_value"), INVOICE_FIELDS))
+        lines = batch.withColumn("line", avro_record(F.col("msg_value"), INVOICE_FIELDS)).select("*", "line.*")
         is_malformed = F.col("line").isNull() & F.col("msg_value").isNotNull()
-        faults = Observation()
-        lines = (
-            messages.observe(faults, F.count_if(is_malformed).alias("malformed"))
-            .where(~is_malformed)
-            .withColumn("msg_key", F.make_valid_utf8(F.col("msg_key").cast("string")))
-            .select("*", "line.*")
-        )
-        with self.table.staged(batch_id) as folder:
-            lines.select(*self.table.columns).write.mode("append").parquet(folder)
-            if faults.get["malformed"]:
-                self._set_aside(messages.where(is_malformed), batch_id)
+        # One write takes both outcomes. A malformed message has no description, so the rest of it travels there.
+        original = F.to_json(F.struct("ts_type", "msg_key", "msg_value"))
+        outcomes = {
+            "malformed": is_malformed,
+            "description": F.when(is_malformed, original).otherwise(F.col("description")),
+            "msg_key": F.make_valid_utf8(F.col("msg_key").cast("string")),
+        }
+        rows = self.enrich(lines.withColumns(outcomes)).select(*self.table.columns, "malformed")
+        with self.table.staged(batch_id) as path, (folder := Folder(self.spark, path)).scratch() as scratch:
+            rows.write.partitionBy("malformed").parquet(f"{path}/{scratch}/rows")
+            if folder.exists(malformed := f"{scratch}/rows/malformed=true"):
+                self._set_aside(self.spark.read.schema(self.table.schema).parquet(f"{path}/{malformed}"), batch_id)
+            for name in folder.names(decoded := f"{scratch}/rows/malformed=false"):
+                folder.move(f"{decoded}/{name}", name)
+            if not folder.names():
+                rows.drop("malformed").limit(0).write.mode("append").parquet(path)
 
     def _set_aside(self, malformed: DataFrame, batch_id: int) -> None:
         if self.strict:
             bad = malformed.first()
             raise ValueError(f"Malformed Avro at offset {bad.msg_offset} of partition {bad.partition_no}.")
-        self.quarantine.append(malformed, batch_id)
+        original = F.from_json("description", "ts_type int, msg_key binary, msg_value binary").alias("original")
+        self.quarantine.append(malformed.drop("msg_key").select("*", original).select("*", "original.*"), batch_id)
+
+
+class PriceCheckJob(AvroInvoiceJob):
+    """The Avro ingest, with each line's ``usual_price`` among the ``stored`` lines and a ``verdict`` on its own.
+
+    The usual prices are worked out once, when the job is made. Streamed lines never change them.
+    """
+
+    added_columns = ("usual_price double", "verdict string")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        quarantine: str,
+        settings: RunSettings,
+        stored: DataFrame,
+        strict: bool = False,
+    ):
+        super().__init__(spark, output, quarantine, settings, strict)
+        self._usual = materialize(usual_prices(stored))
+        # The best sellers of the stored lines stand in for those of the stream.
+        self._lookup = LookupJoin.choose(stored, self._usual, ["stock_code"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("msg_value").isNotNull())
+
+    def enrich(self, lines: DataFrame) -> DataFrame:
+        return self._lookup.join(lines, self._usual).withColumn("verdict", price_verdict())
 
 
 class SqlInsertJob(BatchwiseJob):
@@ -64,7 +114,8 @@ class SqlInsertJob(BatchwiseJob):
 
     The stream is declared as the view ``source``, each of ``targets`` as a table over its folder, and
     each of ``functions`` as a SQL function from text to text. The stream is read once for all statements,
-    and nothing is published before all of them have succeeded.
+    and nothing is published before all of them have succeeded. A statement that spans rows, and so would depend on
+    where batches end, is refused; see :class:`SqlSummaryJob` for aggregations.
     """
 
     def __init__(
@@ -83,6 +134,11 @@ class SqlInsertJob(BatchwiseJob):
         self.statements = list(statements)
         self.functions = dict(functions or {})
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        for statement in self.statements:
+            require_row_wise(statement, self.source, stream, self.functions)
+        return stream
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The batch's session is private to this query, so these names clash with no one else's.
         session = batch.sparkSession
@@ -101,6 +157,46 @@ class SqlInsertJob(BatchwiseJob):
         return max(table.last_batch() for table in self.targets.values())
 
 
+class SqlSummaryJob(BatchwiseJob):
+    """Keep a plain Parquet table equal to an aggregating ``SELECT`` over all rows that the view ``source`` has had.
+
+    The statement is planned over the stream, so the aggregates live in Spark's state store and no row is read twice.
+    What Spark cannot keep current in that way is refused before anything is written. ``count(DISTINCT column)``
+    keeps the set of values of each group, so it suits columns with few of them.
+    """
+
+    output_mode = "complete"
+
+    def __init__(
+        self, spark: SparkSession, output: str, settings: RunSettings, statement: str, source: str = INVOICE_SOURCE
+    ):
+        super().__init__(PlainTable(spark, output), settings)
+        self.statement = statement
+        self.source = source
+
+    def state_settings(self) -> Mapping[str, object]:
+        return {"statement": hashlib.sha256(self.statement.encode()).hexdigest()[:16]}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        def as_set_size(match: re.Match) -> str:
+            return f"bigint(size(collect_set({match[2]})))" if match[2] else match[0]
+
+        stream.createTempView(self.source)
+        try:
+            summary = self.spark.sql(_QUOTED_OR_DISTINCT_COUNT.sub(as_set_size, self.statement))
+        finally:
+            self.spark.catalog.dropTempView(self.source)
+        require_stream_wide(summary)
+        return summary
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has_batch(batch_id):
+            update_state_only(batch)
+            self.table.finish_swap()
+        else:
+            self.table.replace(batch, batch_id)
+
+
 def invoice_sql_job(
     table: AppendTable, settings: RunSettings, statement: str | None = None, describe: TextFunction | None = None
 ) -> SqlInsertJob:
