@@ -96,17 +96,20 @@ def _overlaps(docs: DataFrame, benchmark: Benchmark, id_col: str, text_col: str)
     rule, index = benchmark.rule, materialize(_index(benchmark))
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), _words(text_col, rule))
     likely = _sift(_seeds(evaluate_once(texts, ["key", "words"]), rule), index)
-    hits = likely.select("id", "key", "place", "seed", _surroundings(rule).alias("ours"))
+    # Storing the few hits keeps their verification out of the loop over all words, which the JVM can then compile.
+    first = F.greatest(F.col("place") + rule.around.start, F.lit(0))
+    nearby = [F.slice("words", first + 1, len(rule.around)).alias("words"), (F.col("place") - first).alias("place")]
+    hits = materialize(likely.select("id", "key", "seed", first.alias("first"), *nearby))
     # Beyond the broadcast size this is a plain shuffle join, in which Spark splits the partitions of hot seeds.
     hits = hits.join(F.broadcast(index) if fits_broadcast(index) else index, "seed")
 
-    equal = (F.when(F.get("ours", n) == F.get("theirs", n), 1 << n).otherwise(0) for n in range(len(rule.around)))
+    equal = (F.when(_word(offset) == F.get("theirs", n), 1 << n).otherwise(0) for n, offset in enumerate(rule.around))
     hits = evaluate_once(hits.withColumn("equal", sum(equal, F.lit(0).cast("long"))), ["equal"])
     shifts = range(len(rule.around) - rule.window + 1)
     windows = [F.col("equal").bitwiseAND((2**rule.window - 1) << shift) for shift in shifts]
     best = F.array_max(F.array(*(F.struct(F.bit_count(bits).alias("count"), bits.alias("bits")) for bits in windows)))
     verified = hits.withColumn("best", best).where("best.count >= needed")
-    bits, origin = F.col("best.bits"), F.col("place") + (rule.around.start - 1)
+    bits, origin = F.col("best.bits"), F.col("first") + F.col("place") + (rule.around.start - 1)
     return verified.groupBy("id", "key", "item_id").agg(
         F.min(origin + F.length(F.bin(bits.bitwiseAND(-bits)))).alias("first_word"),
         F.max(origin + F.length(F.bin(bits))).alias("last_word"),
@@ -118,8 +121,8 @@ def _index(benchmark: Benchmark) -> DataFrame:
     rule = benchmark.rule
     items = benchmark.items.groupBy(_words(benchmark.text_col, rule)).agg(F.min(benchmark.id_col).alias("item_id"))
     needed = F.least(F.size("words"), F.lit(rule.window - rule.substitutions))
-    entries = _seeds(items, rule).select("seed", "item_id", needed.alias("needed"), _surroundings(rule).alias("theirs"))
-    return entries.distinct()
+    theirs = F.array(*map(_word, rule.around))
+    return _seeds(items, rule).select("seed", "item_id", needed.alias("needed"), theirs.alias("theirs")).distinct()
 
 
 def _sift(seeds: DataFrame, index: DataFrame) -> DataFrame:
@@ -142,10 +145,6 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     return places.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def _surroundings(rule: OverlapRule) -> Column:
-    return F.array(*map(_word, rule.around))
-
-
 def _word(offset: int) -> Column:
     return F.get("words", F.col("place") + offset)
 
