@@ -32,7 +32,10 @@ def draw_sample(texts: DataFrame, eligible: DataFrame, size: SampleSize) -> Data
     An id is drawn once, and a null id never. A text over a sixteenth of the byte bound is passed over.
     The column ``draw`` gives the sample a repeatable order.
     """
-    chosen = eligible.withColumn("draw", F.xxhash64("id")).orderBy("draw").limit(size.documents)
+    # Only the lowest hashes can be among the first, so no task has to merge the best of every partition.
+    share = (2 * size.documents + 100) / max(eligible.count(), 1)
+    lowest = eligible.withColumn("draw", F.xxhash64("id")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    chosen = lowest.orderBy("draw").limit(size.documents)
     drawn = texts.join(F.broadcast(chosen), "id").groupBy(*chosen.columns).agg(F.min("text").alias("text"))
     cost = F.octet_length("text") + _BYTES_PER_LINE * (F.regexp_count("text", F.lit("\n")).cast("long") + 1)
     drawn = materialize(drawn.withColumn("cost", cost).where(F.col("cost") <= size.text_bytes // _LEAST_DOCUMENTS))
