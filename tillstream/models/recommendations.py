@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import materialize, numbered_copies, union_all
+from tillstream.frames import materialize, numbered_copies
 from tillstream.functions.numbers import sum_or_zero
 from tillstream.operators.sales import invoice_day
 from tillstream.operators.skew import LookupJoin, Running, join_lookup, with_running

@@ -39,7 +39,7 @@ def read_exports(spark: SparkSession, path: str, single_line: bool = False) -> D
     """
     folder = Folder(spark, path).require("invoice CSV exports")
     schema, file_name = "value string", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    if folder.exists(_RESTORED):
+    if folder.exists(_RESTORED) and folder.names():
         schema, file_name = f"{schema}, export string", F.coalesce(F.url_decode("export"), F.lit(""))
     lines = spark.read.schema(schema).text(folder.path, lineSep="\n").select(
         file_name.alias("file_name"),
