@@ -142,6 +142,17 @@ def test_merging_the_same_exports_again_changes_nothing(spark, tmp_path):
         assert_same_rows(table.read().select("invoice_no", "stock_code", "origin"), expected)
 
 
+def test_small_export_rewrites_only_its_part_of_the_table(spark, tmp_path):
+    def lines(*numbers):
+        return frame(spark, [(str(number), "a", None, 1, "d", 1.0, None, "A") for number in numbers], STORED_INVOICE)
+
+    table = table_upkeep.invoice_table(spark, str(tmp_path), lines(*range(100_000, 160_000, 500)))
+    before = set(table.read().inputFiles())
+    table_upkeep.merge_exports(table, lines(150_000, 150_001))
+    assert len(before) == 6 and len(before - set(table.read().inputFiles())) == 1
+    assert spark.read.parquet(str(tmp_path)).count() == 121
+
+
 def test_compaction_limits_file_size_and_replaces_its_table(spark, tmp_path):
     lines = odd_tables.invoice_lines()
     for _ in range(2):

@@ -99,6 +99,18 @@ def test_plain_table_finishes_a_swap_that_was_interrupted(spark, tmp_path, monke
     assert tuples(table.read()) == tuples(spark.read.parquet(str(tmp_path))) == [(2,)]
 
 
+def test_tasks_copy_a_large_folder_with_its_empty_sub_folders(spark, tmp_path):
+    def contents(folder):
+        return {path.relative_to(folder): path.is_file() and path.read_bytes() for path in folder.rglob("*")}
+
+    source, target = tmp_path / "check point", tmp_path / "saved" / "first"
+    (source / "state" / "batch=0").mkdir(parents=True)
+    (source / "state" / "_é 1.zip").write_bytes(b"state")
+    (source / "metadata").write_bytes(b"")
+    Folder(spark, str(source)).copy_to(str(target), parallel_from_bytes=0)
+    assert contents(target) == contents(source)
+
+
 def test_folder_topic_keeps_keys_together_and_offsets_rising(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "orders"))
     batches = [[(b"%d" % (n % 7), b"%03d" % n) for n in part] for part in (range(50), (), range(50, 90))]

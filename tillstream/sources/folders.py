@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow.fs import copy_files
 from pyspark.sql import SparkSession
 
+_ARROW_SCHEMES = {"file", "hdfs", "s3", "gs"}
+
 
 class Folder:
     """A path with the few file operations that the jobs need."""
@@ -59,17 +63,25 @@ class Folder:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not move {self.path}/{name} to {new_name}.")
 
-    def copy_to(self, path: str) -> None:
-        """Copy the whole folder to a new path, where it appears only when complete. One process does the copying."""
+    def copy_to(self, path: str, parallel_from_bytes: int = 256 << 20) -> None:
+        """Copy the whole folder to a new path, where it appears only when complete.
+
+        The executors copy the files of a large folder, provided that Arrow knows both file systems.
+        """
         destination = Folder(self.spark, path)
         if destination.exists():
             raise FileExistsError(f"{path} already exists; choose a new path.")
         qualified = destination._files.makeQualified(destination._at())
         parent = Folder(self.spark, qualified.getParent().toString())
         copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        is_reachable = {self._files.getScheme(), parent._files.getScheme()} <= _ARROW_SCHEMES
         with parent.staged(qualified.getName()) as staging:
-            for name in self.names():
-                copy(self._files, self._at(name), parent._files, self._hadoop_path(staging), False, self._conf)
+            if is_reachable and self._files.getContentSummary(self._at()).getLength() >= parallel_from_bytes:
+                target = Folder(self.spark, staging)
+                _copy_in_tasks(self.spark, [pair for name in self.names() for pair in self._mirror(name, target)])
+            else:
+                for name in self.names():
+                    copy(self._files, self._at(name), parent._files, self._hadoop_path(staging), False, self._conf)
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
@@ -102,5 +114,28 @@ class Folder:
             self._own.remove(name)
             self._files.delete(self._at(name), True)
 
+    def _mirror(self, name: str, target: Folder) -> Iterator[tuple[str, str]]:
+        """Make the folders of the entry ``name`` in ``target``, and give the old and new address of each file."""
+        if self._files.isFile(self._at(name)):
+            yield self._address(name), target._address(name)
+            return
+        target.create(name)
+        for status in self._files.listStatus(self._at(name)):
+            yield from self._mirror(f"{name}/{status.getPath().getName()}", target)
+
+    def _address(self, name: str) -> str:
+        return self._files.makeQualified(self._at(name)).toUri().toASCIIString()
+
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def _copy_in_tasks(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                copy_files(pair["source"], pair["target"])
+            yield batch
+
+    files = spark.createDataFrame(pairs, "source string, target string")
+    files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
