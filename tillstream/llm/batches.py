@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -32,8 +34,17 @@ class Words(NamedTuple):
         return cls(coded.dictionary, codes[real], pc.list_parent_indices(lists).to_numpy()[real])
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 8 MiB, unless it has a limit of its own.
+
+    Spark's default suits narrow rows. With whole documents it takes hundreds of megabytes per task outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
-    """Apply ``function`` to non-null ``texts``, a few megabytes at a time so that its memory stays small."""
+    """Apply ``function`` to non-null ``texts``, a megabyte at a time so that its memory stays small."""
 
     def over_slices(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[rows]) for rows in byte_slices(batch)])
@@ -42,7 +53,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], texts: Column, result_ty
 
 
 def byte_slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows that hold a few megabytes each. A longer value gets a range to itself."""
+    """Consecutive ranges of rows that hold about a megabyte each. A longer value gets a range to itself."""
     ends = bounds_of(byte_lengths(values))
     start = 0
     while start < len(values):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.llm.batches import byte_slices, map_texts
+from tillstream.llm.batches import byte_slices, map_texts, prefer_small_batches
 from tillstream.llm.documents import valid_text
 from tillstream.llm.transducer import StreamDecoder, Transducer, compile_merges
 
@@ -29,12 +29,13 @@ _IDS_AT_ONCE = 1 << 16
 class Tokenizer:
     """A vocabulary, as the rank of each token, and the pattern whose matches are encoded separately.
 
-    ``cache_entries`` bounds both the transitions and the pieces that a worker remembers, at about 500 bytes each.
+    A worker remembers at most ``max_transitions`` of about 300 bytes and ``max_pieces`` of about 170.
     """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
-    cache_entries: int = 300_000
+    max_transitions: int = 300_000
+    max_pieces: int = 80_000
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:
@@ -52,14 +53,15 @@ def encode(
     A null text is empty and has no tokens. Ids are passed through, also if null or repeated. Other columns are
     ignored, and an empty table gives no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     # A worker keeps a broadcast value from task to task, and with it the encoder that its first task adds.
     shared = docs.sparkSession.sparkContext.broadcast({"compiled": (tokenizer.ranks, compile_merges(tokenizer.ranks))})
-    pattern, cache_entries = tokenizer.pattern, tokenizer.cache_entries
+    pattern, max_transitions, max_pieces = tokenizer.pattern, tokenizer.max_transitions, tokenizer.max_pieces
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, halves = shared.value["compiled"]
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(Transducer(ranks, halves, cache_entries), pattern, cache_entries)
+            shared.value["encoder"] = _Encoder(Transducer(ranks, halves, max_transitions), pattern, max_pieces)
             shared.value["spellings"] = StreamDecoder.spellings(ranks)
         for part in (batch[rows] for batch in batches for rows in byte_slices(batch["text"])):
             columns = {"id": part["id"], "token_ids": shared.value["encoder"].encode(part["text"])}

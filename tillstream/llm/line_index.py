@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillstream.frames import materialize
-from tillstream.llm.batches import bounds_of, group_starts, locate, map_texts
+from tillstream.llm.batches import bounds_of, group_starts, locate, map_texts, prefer_small_batches
 from tillstream.llm.documents import row_key, text_bytes, unused_name
 from tillstream.llm.perfect_hash import ABSENT, PerfectHash
 
@@ -45,6 +45,7 @@ class LineIndex:
 
 def build_line_index(docs: DataFrame, path: str, text_col: str = "text", shard_lines: int = 500_000) -> LineIndex:
     """Count the rows of ``docs`` that have each line, and write the index into the new folder ``path``."""
+    prefer_small_batches(docs.sparkSession)
     hashes = docs.select(F.inline(map_texts(_distinct_hashes, text_bytes(text_col), _HASHES)))
     counts = materialize(hashes.groupBy("high", "low").count())
     lines = counts.count()

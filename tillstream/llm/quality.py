@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import Words, bounds_of, map_texts
+from tillstream.llm.batches import Words, bounds_of, map_texts, prefer_small_batches
 from tillstream.llm.crf import ChainField
 from tillstream.llm.documents import valid_text
 from tillstream.llm.training import SampleSize, draw_sample, known_labels
@@ -64,6 +64,7 @@ def fit_quality(
     Every third document continues the chain of the one before it, so the field also sees labels change.
     Null or contradictory labels are ignored. Without any label, the model gives every text 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     labelled = known_labels(labels, id_col, label_col).join(texts.select("id"), "id", "left_semi")
     described = map_texts(_features_by_document, F.col("text"), "array<float>").alias("lines")

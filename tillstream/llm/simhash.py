@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.frames import materialize
-from tillstream.llm.batches import map_texts
+from tillstream.llm.batches import map_texts, prefer_small_batches
 from tillstream.llm.documents import keep_once, row_key, text_bytes
 from tillstream.llm.hamming_join import spanning_links
 from tillstream.operators.graphs import connected_components
@@ -54,6 +54,7 @@ def drop_near_duplicates(
 
 def _components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
     """Each document as a ``member`` with the ``first`` of its component. Equal fingerprints are joined as one."""
+    prefer_small_batches(docs.sparkSession)
     member = F.struct(F.isnull(id_col).alias("late"), F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"))
     rows = materialize(docs.select(member.alias("member"), fingerprint(text_col, shingle_words).alias("fingerprint")))
     classes = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("size")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tillstream.frames import materialize
-from tillstream.llm.batches import map_texts
+from tillstream.llm.batches import map_texts, prefer_small_batches
 from tillstream.llm.documents import valid_text
 from tillstream.llm.label_model import UNLABELLED, LabelModel
 from tillstream.llm.lexicon_mining import mine_lexicon
@@ -59,6 +59,7 @@ def fit_toxicity(
 
     Null or contradictory labels count as unknown. A table without rows gives a model that scores everything 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     if labels is None:
         known = texts.select("id", F.lit(0).alias("label")).limit(0)
