@@ -80,7 +80,8 @@ def remove_repeated_substrings(
     verdicts = anchors.groupBy("bin").applyInArrow(lambda rows: search.count_anchors(rows), _VERDICT_ROWS)
     judged = blocks.cogroup(verdicts.repartition(tasks, "home").groupBy("home"))
     passages = judged.applyInArrow(lambda rows, answers: search.send_passages(rows, answers), _PASSAGE_ROWS)
-    shards = passages.repartition(tasks, "bin").sortWithinPartitions("bin")
+    # Dealing the bins out in turn makes the shards, and so their working files, equally large.
+    shards = passages.repartitionById(tasks, F.pmod("bin", F.lit(tasks))).sortWithinPartitions("bin")
     findings = shards.mapInArrow(lambda batches: search.search_shard(batches), "home int, findings binary")
     searched = blocks.cogroup(findings.repartition(tasks, "home").groupBy("home"))
     result = searched.applyInArrow(lambda rows, found: search.cut(rows, found), _RESULT_ROWS)
