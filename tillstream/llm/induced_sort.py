@@ -36,6 +36,7 @@ def sort_suffixes(text: np.ndarray, scratch: Scratch, alphabet: int = 256) -> tu
         order, shared_names = scratch.zeros(len(names), level.index), scratch.zeros(len(names), level.index)
         for part in scratch.blocks(len(names)):
             order[names[part]] = np.arange(part.start, part.stop)
+    del names
     queue = level.induce(level.sorted_valleys(order, shared_names), with_prefixes=True)
     return queue.suffixes[::-1], queue.prefixes[::-1]
 
@@ -158,8 +159,9 @@ class _Level:
         """All suffixes in descending order, as far as the order of the given valleys determines it."""
         # Nothing induces the last suffix, which is the least of the large ones with its symbol.
         seeds = chain([(np.array([len(self._text) - 1]), np.array([_UNKNOWN]))], valleys)
-        ascending = self._sweep(self._large_or_valley_sizes, seeds, with_prefixes, descending=False)
-        return self._sweep(self._sizes[::-1], self._large_in_reverse(ascending), with_prefixes, descending=True)
+        # Only the generator holds the first queue, so its files are freed once the second one is seeded.
+        large = self._large_in_reverse(self._sweep(self._large_or_valley_sizes, seeds, with_prefixes, descending=False))
+        return self._sweep(self._sizes[::-1], large, with_prefixes, descending=True)
 
     def _sweep(self, sizes: np.ndarray, seeds: Seeds, with_prefixes: bool, descending: bool) -> SuffixQueue:
         """Pop every suffix, and push the one a position earlier: if large when ascending, if small when descending."""
