@@ -34,6 +34,14 @@ def test_marginals_and_gradient_equal_brute_force():
     assert surprise(point)[1] == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_chain_of_a_million_lines_keeps_its_precision():
+    own = np.random.default_rng(1).normal(size=1_000_000)
+    # A line whose label is certain screens off all that comes before it.
+    own[-9] = 300
+    marginals = ChainField(np.ones(1), 3.0).marginals(own[:, None], np.array([len(own)]))
+    assert marginals[-9:] == pytest.approx(enumerate_marginals(own[-9:], 3.0), abs=1e-12)
+
+
 def test_held_out_accuracy(spark, shop_dir):
     labels = {row[0]: row[1] for row in stored(shop_dir, "labels")}
     rows = queries.quality_scores(spark, shop_dir).collect()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,16 +55,27 @@ class ChainField:
         return self._forward(own, lengths), self._forward(own[::-1], lengths[::-1])[::-1]
 
     def _forward(self, own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        odds = own.copy()
-        for items in _by_position(lengths):
-            before = odds[items - 1]
-            odds[items] += np.logaddexp(0, before + self.agreement) - np.logaddexp(self.agreement, before)
-        return odds
-
-
-def _by_position(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The second items of all chains, then the third, and so on."""
-    longest_first = np.argsort(-lengths)
-    starts, positions = bounds_of(lengths)[longest_first], np.arange(1, lengths.max(initial=0))
-    for position, chains in zip(positions, np.searchsorted(-lengths[longest_first], -positions)):
-        yield starts[:chains] + position
+        # The first item of a chain is as likely to keep the label before it as to change it, which parts the chains.
+        keep, change = (np.full(len(own), sigmoid(sign * self.agreement)) for sign in (1, -1))
+        firsts, good = bounds_of(lengths)[:-1], sigmoid(own)
+        keep[firsts] = change[firsts] = 0.5
+        steps = np.array([[keep, change], [change, keep]]) * [1 - good, good]
+        after_bad, after_good = np.roll(_running_products(steps)[0], 1, axis=1)
+        return own + np.log((change * after_bad + keep * after_good) / (keep * after_bad + change * after_good))
+
+
+def _running_products(matrices: np.ndarray) -> np.ndarray:
+    """The product of the 2 x 2 matrices up to each place of the last axis, each up to a factor.
+
+    Neighbours are multiplied in pairs, which halves the problem, so a chain of any length takes few array operations.
+    """
+    products = matrices.copy()
+    if matrices.shape[-1] > 1:
+        products[..., 1::2] = _running_products(_times(matrices[..., :-1:2], matrices[..., 1::2]))
+        products[..., 2::2] = _times(products[..., 1:-1:2], matrices[..., 2::2])
+    return products
+
+
+def _times(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    products = one[:, :1] * other[:1] + one[:, 1:] * other[1:]
+    return products / products.sum(axis=(0, 1))
