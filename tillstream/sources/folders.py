@@ -69,19 +69,15 @@ class Folder:
         The executors copy the files of a large folder, provided that Arrow knows both file systems.
         """
         destination = Folder(self.spark, path)
-        if destination.exists():
-            raise FileExistsError(f"{path} already exists; choose a new path.")
-        qualified = destination._files.makeQualified(destination._at())
-        parent = Folder(self.spark, qualified.getParent().toString())
-        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-        is_reachable = {self._files.getScheme(), parent._files.getScheme()} <= _ARROW_SCHEMES
-        with parent.staged(qualified.getName()) as staging:
+        files, copy = destination._files, self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        is_reachable = {self._files.getScheme(), files.getScheme()} <= _ARROW_SCHEMES
+        with destination.staged_whole() as staging:
             if is_reachable and self._files.getContentSummary(self._at()).getLength() >= parallel_from_bytes:
                 target = Folder(self.spark, staging)
                 _copy_in_tasks(self.spark, [pair for name in self.names() for pair in self._mirror(name, target)])
             else:
                 for name in self.names():
-                    copy(self._files, self._at(name), parent._files, self._hadoop_path(staging), False, self._conf)
+                    copy(self._files, self._at(name), files, self._hadoop_path(staging), False, self._conf)
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
@@ -108,6 +104,15 @@ class Folder:
                 self.move(staging, name)
                 self._own.add(name)
 
+    @contextmanager
+    def staged_whole(self) -> Iterator[str]:
+        """Like :meth:`staged`, but for this folder itself, which must be new. The block is given a full address."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists; choose a new path.")
+        qualified = self._files.makeQualified(self._at())
+        with Folder(self.spark, qualified.getParent().toString()).staged(qualified.getName()) as staging:
+            yield staging
+
     def discard_own(self, name: str) -> None:
         """Remove an entry if this very object published it. Anything else is left alone."""
         if name in self._own:
