@@ -1,4 +1,5 @@
 import gzip
+from functools import partial
 from itertools import accumulate
 from random import Random
 
@@ -7,7 +8,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, duck, prose
-from tests.support import assert_same_rows, frame
+from tests.support import START, assert_same_rows, frame
 from tillstream.frames import materialize
 from tillstream.llm import queries, queries_sql
 from tillstream.llm.warc import PAGE_ID_FIELD, read_archives, resolve_revisits, write_archives
@@ -51,18 +52,31 @@ def test_broken_chain(spark, tmp_path, damage):
         read_archives(spark, str(tmp_path), split_bytes=118).collect()
 
 
-def test_odd_pages_survive_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("compress", [False, True])
+def test_odd_pages_survive_the_round_trip(spark, tmp_path, compress):
     large, small, long = "é" * 500, "x" * 999, prose(Random(1), 100_000) + record(b"inner").decode()
     rows = [(1, "http://a.example/\r\nWARC-Type: x", large), (3, None, large), (3, None, large), (None, "n", large)]
     rows += [(4, "s", small), (5, "s", small), (6, "", None), (7, "e", ""), (None, None, None), (8, "l", long)]
     pages = frame(spark, rows, PAGE).withColumns({name: F.lit(0) for name in (*CLASHING, "payload", "original")})
-    write_archives(pages, str(tmp_path / "out"))
+    write_archives(pages, str(tmp_path / "out"), compress=compress)
     records = resolve_revisits(materialize(read_archives(spark, str(tmp_path / "out"))))
     found = records.select(F.col("headers")[PAGE_ID_FIELD].cast("long"), "record_type", "payload")
     kinds = ["revisit" if html == large and page_id != 3 else "response" for page_id, _, html in rows]
     assert_same_rows(found, [(row[0], kind, (row[2] or "").encode()) for row, kind in zip(rows, kinds)])
 
 
-def test_empty_table(spark, tmp_path):
-    write_archives(frame(spark, [], PAGE), str(tmp_path / "out"))
+def test_compressed_archives_unpack_to_the_plain_ones_and_replace_nothing(spark, tmp_path):
+    pages = frame(spark, [(page_id, "u", prose(Random(page_id % 3), 300)) for page_id in range(9)], PAGE).coalesce(1)
+    write = partial(write_archives, pages, captured_at=START)
+    write(str(tmp_path / "plain"))
+    write(str(tmp_path / "with space"), compress=True)
+    with pytest.raises(FileExistsError):
+        write(str(tmp_path / "plain"), compress=True)
+    (plain,), (packed,) = (tmp_path / "plain").glob("part-*"), (tmp_path / "with space").iterdir()
+    assert packed.name == "part-00000.warc.gz" and gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_empty_table(spark, tmp_path, compress):
+    write_archives(frame(spark, [], PAGE), str(tmp_path / "out"), compress=compress)
     assert read_archives(spark, str(tmp_path / "out")).collect() == []

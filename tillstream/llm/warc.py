@@ -8,6 +8,7 @@ a byte range, and with joins from range to range.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -15,6 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,12 +27,14 @@ from tillstream.llm.documents import text_bytes
 from tillstream.llm.warc_format import MAX_HEADER_BYTES, RECORD_END, find_candidates, parse_record
 from tillstream.operators.skew import join_lookup
 from tillstream.session import parallelism
+from tillstream.sources.folders import Folder
 
 PAGE_ID_FIELD = "page-id"
 
 # The profile that the WARC standard gives to a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SPLITS_PER_TASK = 16
+_GZIP_LEVEL = 6
 _OFFSETS = pa.list_(pa.int64())
 _CANDIDATES = pa.schema(
     {
@@ -61,8 +65,11 @@ def write_archives(
     *,
     min_revisit_bytes: int = 1000,
     captured_at: datetime | None = None,
+    compress: bool = False,
 ) -> None:
-    """Write a WARC 1.1 record per row into the new folder ``path``, one uncompressed archive per task.
+    """Write a WARC 1.1 record per row into the new folder ``path``, one archive per task.
+
+    With ``compress`` the archives are ``.warc.gz`` files with a gzip member per record, so they can still be split.
 
     Of equal payloads of at least ``min_revisit_bytes``, the page with the largest id is stored as a response and
     the others as revisits of it. Rows that repeat that id are responses too, and a null id is the smallest.
@@ -75,7 +82,13 @@ def write_archives(
     originals = groups.agg(F.max("id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     marked = join_lookup(rows, materialize(originals.drop("copies")), ["content"])
     record = _record(captured_at or datetime.now(UTC))
-    marked.select(record).write.text(path, compression="none", lineSep=RECORD_END.decode())
+    if not compress:
+        marked.select(record).write.text(path, compression="none", lineSep=RECORD_END.decode())
+        return
+    with Folder(pages.sparkSession, path).staged_whole() as staging:
+        records = marked.select(record.cast("binary").alias("record"))
+        archives = records.mapInArrow(partial(_write_members, folder=staging), "name string")
+        archives.write.format("noop").mode("append").save()
 
 
 def read_archives(spark: SparkSession, path: str, *, split_bytes: int = 8 << 20, strict: bool = True) -> DataFrame:
@@ -151,6 +164,18 @@ def _record_id(page: str) -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _write_members(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's archive. It stays hidden until it is whole, and a repeat of the task replaces it."""
+    task, (files, root) = TaskContext.get(), locate(folder)
+    name = f"part-{task.partitionId():05d}.warc.gz"
+    hidden = f"{root}/_attempt-{task.taskAttemptId()}"
+    with files.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as archive:
+        for record in (record for batch in batches for record in batch["record"]):
+            archive.write(gzip.compress(record.as_py() + RECORD_END, _GZIP_LEVEL, mtime=0))
+    files.move(hidden, f"{root}/{name}")
+    yield pa.record_batch({"name": [name]})
+
+
 def _scan_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the candidates of each split, and for each the ``exit``: where its chain leaves them."""
     for split in (split for batch in batches for split in batch.to_pylist()):
