@@ -7,13 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import by_hand, odd_tables
-from tests.support import Inbox, assert_same_rows, stored, tuples
+from tests.support import Inbox, assert_same_rows, at, duck, stored, tuples
 from tillstream import schemas
-from tillstream.plans import topics
+from tillstream.operators.timers import ReportPolicy
+from tillstream.plans import activity_sql, topics
 from tillstream.streaming.blocks import events_and_rules
+from tillstream.streaming.current_tables import DeduplicationJob
 from tillstream.streaming.job import RunSettings
-from tillstream.streaming.user_stats import UserStatsJob
-from tillstream.streaming.windows import WindowCountJob
+from tillstream.streaming.ordered import run_in_steps
+from tillstream.streaming.user_stats import UserStatsJob, WallClockUserStatsJob
+from tillstream.streaming.windows import FinalWindowJob, WindowCountJob
 
 
 def scattered(inbox, rows, files=5):
@@ -71,6 +74,58 @@ def test_user_statistics_in_steps_over_two_topics(spark, tmp_path):
     assert_same_rows(rows, by_hand.user_stats(values, rules, lifetime=10, interval=5))
 
 
+def test_wall_clock_moves_on_with_each_step_so_that_a_backlog_is_not_live_all_at_once(spark, tmp_path):
+    settings = RunSettings(str(tmp_path / "checkpoint"), step_rows=15)
+    job = WallClockUserStatsJob(spark, str(tmp_path / "out"), settings, ReportPolicy(lifetime=1_000), reports=False)
+    backlog = [(number, at(number), 1, "login", 1.0, None) for number in range(20)]
+    values = Inbox(spark, tmp_path / "values", schemas.VALUE_EVENT).add(backlog)
+    job.run(events_and_rules(values, Inbox(spark, tmp_path / "rules", schemas.RULE).stream()))
+    steps = job.result().groupBy("emitted_at").agg({"values_count": "max"}).orderBy("emitted_at")
+    (_, first), (_, second) = tuples(steps)
+    assert first + second == 20 and job.state.read().count() == second
+
+
+def test_deduplication_in_steps_resumes_from_a_savepoint_taken_after_a_crash(spark, tmp_path, odd_dir):
+    def job(checkpoint):
+        return DeduplicationJob(spark, output, RunSettings(str(tmp_path / checkpoint), step_rows=250))
+
+    def process_and_die_in_the_second_step(step, number):
+        DeduplicationJob.process(doomed, step, number)
+        if number == 1:
+            raise OSError("crash made up for the test")
+
+    output, savepoint = str(tmp_path / "out"), str(tmp_path / "saved")
+    stream = scattered(Inbox(spark, tmp_path / "inbox", schemas.ACTIVITY), odd_tables.activity_log())
+    doomed = job("first")
+    doomed.process = process_and_die_in_the_second_step
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        run_in_steps(doomed, stream, output)
+    doomed.take_savepoint(savepoint)
+    resumed = run_in_steps(job("second").restore_savepoint(savepoint), stream, output)
+    assert resumed.last_written_batch() == 2
+    assert_same_rows(resumed.result(), duck(odd_dir, activity_sql.ACTIVITY_DEDUP_STREAM))
+
+
+def test_final_counts_close_windows_step_by_step_and_count_what_comes_too_late(spark, tmp_path):
+    def run(stream):
+        job = FinalWindowJob(spark, str(tmp_path / "out"), RunSettings(str(tmp_path / "checkpoint"), step_rows=50))
+        return run_in_steps(job, stream, job.output.path)
+
+    events = [(n, at(100 + n), None, 1, "login", at(second)) for n, second in enumerate([*range(60), 1, 2, 3, 67])]
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.ACTIVITY)
+    assert run(scattered(inbox, events[:-2])).dropped == 2
+    live = run(inbox.add(events[-2:]))
+    assert live.dropped == 1 and not any((tmp_path / "out" / "_steps").iterdir())
+    assert_same_rows(live.result(), [(at(start), at(start + 10), 10) for start in range(0, 60, 10)])
+
+
+def test_a_checkpoint_made_without_steps_is_not_fed_its_input_again(spark, tmp_path):
+    job = FinalWindowJob(spark, str(tmp_path / "out"), RunSettings(str(tmp_path / "checkpoint")))
+    job.checkpoint.create("offsets/0")
+    with pytest.raises(RuntimeError, match="without steps"):
+        run_in_steps(job, Inbox(spark, tmp_path / "inbox", schemas.ACTIVITY).stream(), job.output.path)
+
+
 def test_merged_log_is_in_arrival_order_and_no_step_exceeds_a_quarter(spark, data_dir):
     arrived = sorted(
         (time, number, partition, offset, table)

@@ -30,7 +30,7 @@ from tillstream.streaming.blocks import ThresholdRuleJob, UnblockedTotalsJob, ev
 from tillstream.streaming.ingest import ArchiveJob, AvroInvoiceJob, PriceCheckJob, SqlSummaryJob, invoice_sql_job
 from tillstream.streaming.job import RunSettings, StreamJob
 from tillstream.streaming.journeys import CheckoutMatchJob, SessionJob
-from tillstream.streaming.ordered import MergedLogJob, merged_topics
+from tillstream.streaming.ordered import MergedLogJob, merged_topics, run_in_steps
 from tillstream.streaming.user_stats import UserStatsJob, WallClockUserStatsJob
 from tillstream.streaming.windows import FinalWindowJob, LateEventJob, WindowCountJob
 
@@ -223,7 +223,7 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     stop = Event()
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        job.run(stream, until=stop.is_set)
+        run_in_steps(job, stream, args.output, until=stop.is_set)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)

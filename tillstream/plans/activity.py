@@ -9,13 +9,14 @@ from tillstream.plans.workspace import Workspace
 from tillstream.sources.parquet import read_table, stream_table
 from tillstream.streaming.current_tables import DeduplicationJob
 from tillstream.streaming.journeys import CheckoutMatchJob, SessionJob
+from tillstream.streaming.ordered import run_in_steps
 
 
 def activity_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the events that were sent more than once, keeping the first arrival of each."""
     work = Workspace(spark, "dedup")
     events = stream_table(spark, data_dir, "activity_log")
-    return DeduplicationJob(spark, work.output, work.settings).run(events).result()
+    return run_in_steps(DeduplicationJob(spark, work.output, work.settings), events, work.output).result()
 
 
 def activity_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

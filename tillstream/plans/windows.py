@@ -19,6 +19,7 @@ from tillstream.operators.lateness import WindowPolicy
 from tillstream.plans.workspace import Feed, Workspace, up_to_midpoint
 from tillstream.sources.parquet import read_table, stream_table
 from tillstream.streaming.current_tables import WindowUpdatesJob, WindowUsersJob
+from tillstream.streaming.ordered import run_in_steps
 from tillstream.streaming.windows import FinalWindowJob, LateEventJob, WindowCountJob
 
 POLICY = WindowPolicy(size=10 * SECOND, disorder=2 * SECOND, lateness=5 * SECOND)
@@ -90,7 +91,8 @@ def activity_window_count_restart(spark: SparkSession, data_dir: str) -> DataFra
 def window_final_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each window's count once, after its lateness has run out, and print how many events came too late."""
     work = Workspace(spark, "window-final")
-    job = FinalWindowJob(spark, work.output, work.settings, POLICY).run(stream_table(spark, data_dir, "activity_log"))
+    events = stream_table(spark, data_dir, "activity_log").select("received_at", "event_ts")
+    job = run_in_steps(FinalWindowJob(spark, work.output, work.settings, POLICY), events, work.output)
     print(f"dropped={job.dropped}")
     return job.result()
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -85,6 +86,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.settings = settings
         self.checkpoint = Folder(spark, settings.checkpoint)
+        self._reported = -1
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -106,34 +108,40 @@ class StreamJob(ABC):
         """The settings that give the job's state its meaning. They cannot change while the checkpoint lives."""
         return {}
 
-    def start(self, stream: DataFrame) -> StreamingQuery:
-        """Start the job in the background."""
+    def start(self, stream: DataFrame, poll_ms: int | None = None) -> StreamingQuery:
+        """Start the job in the background. With ``poll_ms`` it looks for input that often until it is stopped."""
         settings = self.settings
-        interval = f"{settings.interval_ms} milliseconds"
-        trigger = {"availableNow": True} if settings.drain else {"processingTime": interval}
+        interval = f"{poll_ms or settings.interval_ms} milliseconds"
+        trigger = {"availableNow": True} if settings.drain and not poll_ms else {"processingTime": interval}
         writer = self.writer(stream).option("checkpointLocation", settings.checkpoint).trigger(**trigger)
         if settings.name:
             writer = writer.queryName(settings.name)
-        self._claim_checkpoint()
+        self.claim_checkpoint()
         partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
         with session_defaults(self.spark, {**_STREAM_DEFAULTS, **partitions}):
             return writer.start()
 
+    @contextmanager
+    def running(self, stream: DataFrame, poll_ms: int | None = None) -> Iterator[StreamingQuery]:
+        """Start the job, and stop it when the block ends."""
+        self._reported = _last_batch(self.checkpoint, "commits")
+        query = self.start(stream, poll_ms)
+        try:
+            yield query
+        finally:
+            query.stop()
+        self.report(query)
+
     def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:
         """Run the job until its input is drained or ``until`` is true. A failed batch raises."""
-        reported = _last_batch(self.checkpoint, "commits")
-        query = self.start(stream)
-        try:
+        with self.running(stream) as query:
             while not query.awaitTermination(_POLL_SECONDS) and not until():
-                reported = self._report(query, after=reported)
+                self.report(query)
             self._await_running_batch(query)
-        finally:
-            query.stop()
-        self._report(query, after=reported)
         return self
 
     def batch_finished(self, progress: StreamingQueryProgress) -> None:
-        """Called by :meth:`run` once for every finished micro-batch."""
+        """Called by :meth:`report` once for every finished micro-batch."""
         log.info("Batch %d read %d rows in %d ms.", progress.batchId, progress.numInputRows, progress.batchDuration)
 
     def take_savepoint(self, path: str) -> None:
@@ -145,7 +153,7 @@ class StreamJob(ABC):
         Folder(self.spark, path).require("savepoint", "metadata").copy_to(self.checkpoint.path)
         return self
 
-    def _claim_checkpoint(self) -> None:
+    def claim_checkpoint(self) -> None:
         """Refuse a checkpoint with which batches would be skipped or state misread, and note the settings in it."""
         checkpoint = self.checkpoint
         if self.last_written_batch() > self.last_begun_batch():
@@ -158,17 +166,16 @@ class StreamJob(ABC):
                 raise RuntimeError(f"The checkpoint {checkpoint.path} was made with {other.pop()}, not {wanted}.")
             checkpoint.create(f"settings/{wanted}")
 
-    def _report(self, query: StreamingQuery, after: int) -> int:
-        """Pass on the batches that have finished since batch ``after``, and return the id of the last."""
+    def report(self, query: StreamingQuery) -> None:
+        """Pass on the batches that have finished since the last report."""
         last = query.lastProgress
-        if last is None or last.batchId <= after:
-            return after
-        for progress in [last] if last.batchId == after + 1 else query.recentProgress:
+        if last is None or last.batchId <= self._reported:
+            return
+        for progress in [last] if last.batchId == self._reported + 1 else query.recentProgress:
             # An idle query reports too, under the id of the batch that it is waiting for.
-            if progress.batchId > after and "addBatch" in progress.durationMs:
+            if progress.batchId > self._reported and "addBatch" in progress.durationMs:
                 self.batch_finished(progress)
-                after = progress.batchId
-        return after
+                self._reported = progress.batchId
 
     def _await_running_batch(self, query: StreamingQuery) -> None:
         """Interrupting a batch is safe, but its work would have to be done again."""

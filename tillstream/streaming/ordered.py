@@ -7,23 +7,29 @@ off in bounded steps. Each step writes its own output and state and is then mark
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from math import ceil
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.frames import union_all
 from tillstream.operators.skew import Running, with_running, with_slice
 from tillstream.schemas import MESSAGE
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import AppendTable
-from tillstream.streaming.job import BatchwiseJob, RunSettings
+from tillstream.streaming.job import BatchwiseJob, RunSettings, StreamJob
 
 # Steps are planned this full, because each of their two ends may be off by a tenth of a step.
 _PLANNED_SHARE = 0.8
 _CUT_ERROR = 0.1
+_STEP_POLL_MS = 200
+
+Job = TypeVar("Job", bound=StreamJob)
 
 
 class OrderedJob(BatchwiseJob):
@@ -42,6 +48,10 @@ class OrderedJob(BatchwiseJob):
     def last_begun_batch(self) -> int:
         return self._first_step(super().last_begun_batch() + 1) - 1
 
+    def begin_step(self, step: DataFrame, number: int) -> DataFrame:
+        """The rows to process for one of the several steps of a backlog."""
+        return step
+
     def _take_steps(self, batch: DataFrame, batch_id: int) -> None:
         backlog, name = Folder(self.spark, f"{self.checkpoint.path}/backlog"), str(batch_id)
         first, reader = self._first_step(batch_id), batch.sparkSession.read.schema(batch.schema)
@@ -59,7 +69,7 @@ class OrderedJob(BatchwiseJob):
         steps = sorted(backlog.names(name), key=lambda folder: int(folder.removeprefix("step=")))
         for number, step in enumerate(steps, start=first):
             if not self.checkpoint.exists(f"steps/done/{number}"):
-                self.process(reader.parquet(f"{backlog.path}/{name}/{step}"), number)
+                self.process(self.begin_step(reader.parquet(f"{backlog.path}/{name}/{step}"), number), number)
                 self.checkpoint.create(f"steps/done/{number}")
         backlog.discard_own(name)
 
@@ -80,6 +90,59 @@ class OrderedJob(BatchwiseJob):
         return batch_id + sum(steps - 1 for batch, steps in self._step_counts().items() if batch < batch_id)
 
 
+def run_in_steps(job: Job, stream: DataFrame, output: str, until: Callable[[], bool] = lambda: False) -> Job:
+    """Run any job so that, if it needs arrival order, it commits a backlog in bounded steps.
+
+    Spark's own watermarks and state advance only from one micro-batch to the next. For a job that uses these, a
+    second query cuts the steps and passes them through the hidden folder ``_steps`` of its ``output``, where the job
+    finds one at a time. That folder is not in the checkpoint, since the job knows files by path and savepoints move.
+    """
+    if not job.needs_order or isinstance(job, OrderedJob):
+        return job.run(stream, until)
+    steps = AppendTable(job.spark, f"{output}/_steps", ", ".join(map(" ".join, stream.dtypes)))
+    _Intake(job, steps).feed(stream, until)
+    return job
+
+
+class _Intake(OrderedJob):
+    """Hands each step to another running job and waits until that has committed it."""
+
+    _consumer: StreamingQuery
+
+    def __init__(self, job: StreamJob, steps: AppendTable):
+        super().__init__(steps, replace(job.settings, checkpoint=f"{job.checkpoint.path}/intake", name=None))
+        self._job = job
+        self._receipts = Folder(self.spark, self.state_path("receipts"))
+
+    def feed(self, stream: DataFrame, until: Callable[[], bool]) -> None:
+        """Run both jobs until the stream is drained or ``until`` is true."""
+        if self._job.last_begun_batch() >= 0 > self.last_begun_batch():
+            raise RuntimeError(f"The checkpoint {self._job.checkpoint.path} was made without steps; use a new one.")
+        self.claim_checkpoint()
+        reader = self.spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True)
+        # Unlike a plain folder, a pattern may match nothing, and a step may go while it is being listed.
+        with self._job.running(reader.parquet(f"{self.table.folder.path}/batch=*"), _STEP_POLL_MS) as self._consumer:
+            self.run(stream, until)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > self._last_receipt():
+            with self._receipts.staged(str(batch_id)):
+                self.table.append(batch, batch_id)
+                self._consumer.processAllAvailable()
+            self._job.report(self._consumer)
+        self._receipts.discard_own(str(batch_id - 1))
+        self.table.folder.discard_own(f"batch={batch_id}")
+
+    def batch_finished(self, progress: StreamingQueryProgress) -> None:
+        """The other job reports the batches."""
+
+    def last_written_batch(self) -> int:
+        return max(self.table.last_batch(), self._last_receipt())
+
+    def _last_receipt(self) -> int:
+        return max(map(int, self._receipts.names()), default=-1)
+
+
 class MergedLogJob(OrderedJob):
     """Append the messages of several topics to one log in order of arrival, numbered from 1 without gaps.
 

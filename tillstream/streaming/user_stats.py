@@ -7,6 +7,7 @@ outlive it is small and kept in the checkpoint: the live values, the timers that
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Self
@@ -127,8 +128,9 @@ class UserStatsJob(OrderedJob):
 class WallClockUserStatsJob(UserStatsJob):
     """The same statistics on processing time: values expire and reports come as the wall clock advances.
 
-    All messages of a micro-batch share its start time, which is in the checkpoint and the same on a repeat.
-    Among themselves they keep their order of arrival. ``settled`` is true while no user has a live value.
+    All messages of a micro-batch, or of one step of a backlog, share its start time. That is in the checkpoint and
+    the same on a repeat. Among themselves they keep their order of arrival. ``settled`` is true while no user has a
+    live value.
     """
 
     clock = "wall"
@@ -139,6 +141,13 @@ class WallClockUserStatsJob(UserStatsJob):
         pulse = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         return union_all(stream, pulse.select()).withColumn(CLOCK, F.current_timestamp())
 
+    def begin_step(self, step: DataFrame, number: int) -> DataFrame:
+        # Were a whole backlog given one instant, all its values would be live together.
+        begun = f"steps/begun/{number}"
+        if not self.checkpoint.names(begun):
+            self.checkpoint.create(f"{begun}/{time.time_ns() // 1_000_000}")
+        return step.withColumn(CLOCK, F.timestamp_millis(F.lit(int(self.checkpoint.names(begun)[0]))))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         now, messages = batch.agg(F.max(F.unix_micros(CLOCK)), F.count("user_id")).first()
         state = self.state.read(before=batch_id)

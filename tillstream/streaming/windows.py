@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
-from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.frames import cached, literal_rows, union_all
@@ -134,15 +135,16 @@ class FinalWindowJob(FileSinkJob):
         events = stream.select("event_ts").observe("received", F.count("*").alias("records"))
         return aggregate_windows(events.withWatermark("event_ts", delay), self.policy.size)
 
-    def run(self, stream: DataFrame, until: Callable[[], bool] = lambda: False) -> Self:
+    @contextmanager
+    def running(self, stream: DataFrame, poll_ms: int | None = None) -> Iterator[StreamingQuery]:
         self._received = self.dropped = 0
         counted_before = self._counted()
-        super().run(stream, until)
+        with super().running(stream, poll_ms) as query:
+            yield query
         # Spark's own counter of late rows sees partial aggregates, not records. Unless it is 0, strike a balance.
         if self.dropped and (counted := self._counted()) is not None:
             self.dropped = self._received - (counted - counted_before)
         log.info("This run dropped %d records as too late.", self.dropped)
-        return self
 
     def batch_finished(self, progress: StreamingQueryProgress) -> None:
         super().batch_finished(progress)
