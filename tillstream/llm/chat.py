@@ -1,8 +1,8 @@
 """Turn logged conversations into training text.
 
 A chat service often logs the whole conversation again after every turn. Each turn therefore gets a rolling hash
-of the turns before it. A conversation whose own hash is among these is the beginning of a longer one, and an
-anti-join drops it. Only the remaining, maximal conversations are rendered.
+of the conversation up to it. If the hash of a last turn is also that of a turn which others follow, its conversation
+is the beginning of a longer one, and an anti-join drops it. Only the remaining, maximal conversations are rendered.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tillstream.operators.skew import Rows, Running, join_lookup, with_running
 _ORDER = ["unnumbered", "turn", "digest"]
 # The rolling hash is two independent sums, each of a 64-bit hash per turn and its position.
 _LANES = ["hash_0", "hash_1"]
+_DIGEST_BYTES = 12
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,7 @@ def format_conversations(
     an empty table gives no rows.
     """
     messages = _messages(turns, columns)
-    outline = materialize(messages.select("id", *_ORDER).distinct())
-    outline = materialize(with_running(outline, ["id"], _ORDER, position=Running("sum", F.lit(1))))
+    outline = materialize(_outline(messages))
     later_parts = outline.where(F.col("position") > turns_per_part).select(
         "id", *_ORDER, F.floor((F.col("position") - 1) / turns_per_part).alias("part")
     )
@@ -78,15 +78,24 @@ def _messages(turns: DataFrame, columns: TurnColumns) -> DataFrame:
         F.coalesce(F.col(columns.role).cast("string"), F.lit("unknown")).alias("role"),
         valid_text(columns.text).alias("text"),
     )
-    return messages.withColumn("digest", F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    return messages.withColumn("digest", F.base64(F.substring(digest, 1, _DIGEST_BYTES)))
+
+
+def _outline(messages: DataFrame) -> DataFrame:
+    """The distinct turns without their texts: ``position``, whether it ``is_last``, and the rolling hash so far."""
+    turns = materialize(messages.select("id", *_ORDER).distinct())
+    counts = {"position": Running("sum", F.lit(1)), "later": Running("sum", F.lit(1), Rows.AFTER)}
+    terms = {lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20, 0)") for lane in _LANES}
+    sums = {lane: Running("sum", term) for lane, term in terms.items()}
+    rolled = with_running(with_running(turns, ["id"], _ORDER, **counts), ["id"], _ORDER, bulk=turns, **sums)
+    hashes = (F.xxhash64(lane).alias(lane) for lane in _LANES)
+    return rolled.select(*turns.columns, "position", F.isnull("later").alias("is_last"), *hashes)
 
 
 def _superseded(outline: DataFrame) -> DataFrame:
     """The ``id`` of each conversation that begins a longer one or equals one with a smaller id."""
-    terms = {lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20, 0)") for lane in _LANES}
-    whole = materialize(outline.groupBy("id").agg(*(F.sum(term).alias(lane) for lane, term in terms.items())))
-    before = {lane: Running("sum", term, Rows.BEFORE) for lane, term in terms.items()}
-    beginnings = with_running(outline, ["id"], ["position"], **before).select(*_LANES).dropna().distinct()
+    whole, beginnings = outline.where("is_last"), outline.where("NOT is_last").select(*_LANES).distinct()
     distinct = whole.groupBy(*_LANES).agg(F.min("id").alias("id"))
     return whole.select("id").join(distinct.join(beginnings, _LANES, "left_anti"), "id", "left_anti")
 
