@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from tillstream.frames import literal_rows
 from tillstream.session import session_defaults
@@ -191,13 +191,16 @@ class KeyedTable(_BatchedTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._stored_schema = f"{schema}, {DELETED} boolean, changed_in bigint"
+        # Rows are stored in the order of these keys, so that a look at recent ones skips other files and pages.
+        self._times = [key.name for key in self.fields if key.name in keys and key.dataType == TimestampType()]
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply at most one change per key: its new row, or its removal where ``is_deleted`` is true."""
         batch = self.last_batch() + 1 if batch is None else batch
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamp = F.lit(batch).cast("bigint").alias("changed_in")
-        self._write(changes.select(*self._declared(), deleted.alias(DELETED), stamp), batch)
+        rows = changes.select(*self._declared(), deleted.alias(DELETED), stamp)
+        self._write(rows.sortWithinPartitions(*self._times) if self._times else rows, batch)
         self._fold(before=batch)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -212,11 +215,6 @@ class KeyedTable(_BatchedTable):
         last = F.max_by(F.struct(*others), "changed_in").alias("last")
         return changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
 
-    def _by_time(self, rows: DataFrame) -> DataFrame:
-        """Keep each file of a fold to a short time, so that a look at recent keys skips the others."""
-        times = [name for name, kind in rows.dtypes if kind == "timestamp" and name in self.keys]
-        return rows.orderBy(*times) if times else rows
-
     def _layers(self, before: int | None) -> list[_Layer]:
         """The folders of the batches before ``before``, newest and most folded first."""
         layers = map(_Layer.parse, self.folder.names())
@@ -239,7 +237,8 @@ class KeyedTable(_BatchedTable):
             self.folder.discard_own(covered.name)
         while len(live) >= self.FOLD and live[0].folds == live[self.FOLD - 1].folds:
             with self.folder.staged(_Layer(live[0].last_batch, live[0].folds + 1).name) as path:
-                _save(self._by_time(self._latest(self._changes(live[: self.FOLD]))), path)
+                rows = self._latest(self._changes(live[: self.FOLD]))
+                _save(rows.orderBy(*self._times) if self._times else rows, path)
             live = self._live_layers(before)
 
 
