@@ -52,6 +52,16 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark, as_if_huge):
     assert_same_rows(find_overlaps(docs, Benchmark(frame(spark, [(5, " ".join(item))], ITEM))), expected)
 
 
+def test_a_passage_in_most_documents_is_found_in_each_without_a_broadcast(spark, as_if_huge):
+    random = Random(2)
+    shared = prose(random, 12)
+    items = [(item_id, f"{shared} {prose(random, 9)}") for item_id in range(3)] + [(3, prose(random, 20))]
+    rows = [(doc_id, f"{prose(random, 5)} {shared}") for doc_id in range(300)]
+    rows += [(300, items[3][1]), (301, prose(random, 40))]
+    found = contamination(documents(spark, rows), Benchmark(frame(spark, items, ITEM)))
+    assert_same_rows(found, brute_force(rows, items))
+
+
 def test_odd_rows_and_odd_items(spark):
     random, rows = Random(1), odd_rows()
     short, tiny = prose(random, 7), prose(random, 6)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import evaluate_once, materialize
 from tillstream.llm.documents import drop_rows, row_key, valid_text
-from tillstream.operators.skew import fits_broadcast, join_lookup
+from tillstream.operators.skew import find_hot_keys, fits_broadcast, join_lookup
+from tillstream.session import parallelism
 
 # The sieve of benchmark seeds has at most this many rows of 64 bits, however large the benchmark is.
 _SIEVE_ROWS = 1 << 20
@@ -100,8 +101,7 @@ def _overlaps(docs: DataFrame, benchmark: Benchmark, id_col: str, text_col: str)
     first = F.greatest(F.col("place") + rule.around.start, F.lit(0))
     nearby = [F.slice("words", first + 1, len(rule.around)).alias("words"), (F.col("place") - first).alias("place")]
     hits = materialize(likely.select("id", "key", "seed", first.alias("first"), *nearby))
-    # Beyond the broadcast size this is a plain shuffle join, in which Spark splits the partitions of hot seeds.
-    hits = hits.join(F.broadcast(index) if fits_broadcast(index) else index, "seed")
+    hits = _join_index(hits, index)
 
     equal = (F.when(_word(offset) == F.get("theirs", n), 1 << n).otherwise(0) for n, offset in enumerate(rule.around))
     hits = evaluate_once(hits.withColumn("equal", sum(equal, F.lit(0).cast("long"))), ["equal"])
@@ -133,6 +133,18 @@ def _sift(seeds: DataFrame, index: DataFrame) -> DataFrame:
     return seeds.join(F.broadcast(sieve), (row == F.col("sieve_row")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0))
 
 
+def _join_index(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """Each hit with the benchmark's rows for its seed. If these cannot be broadcast, hot seeds are salted."""
+    if fits_broadcast(index):
+        return hits.join(F.broadcast(index), "seed")
+    is_hot = find_hot_keys(hits, ["seed"])
+    if is_hot is None:
+        return hits.join(index, "seed")
+    salts = F.when(is_hot, parallelism(hits.sparkSession)).otherwise(1)
+    copies = index.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return hits.withColumn("salt", F.pmod(F.hash("key", "first"), salts)).join(copies, ["seed", "salt"])
+
+
 def _words(text_col: str, rule: OverlapRule) -> Column:
     return F.regexp_extract_all(F.lower(valid_text(text_col)), F.lit(rule.word_pattern), 0).alias("words")
 
