@@ -8,6 +8,7 @@ joined to seeds of the benchmark, and the words around each hit are compared to
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from tillstream.session import parallelism
 
 # The sieve of benchmark seeds has at most this many rows of 64 bits, however large the benchmark is.
 _SIEVE_ROWS = 1 << 20
+_BITS_PER_SEED = 4
 
 
 @dataclass(frozen=True)
@@ -126,11 +128,16 @@ def _index(benchmark: Benchmark) -> DataFrame:
 
 
 def _sift(seeds: DataFrame, index: DataFrame) -> DataFrame:
-    """Drop nearly all seeds that the benchmark lacks, and none that it has, without a shuffle."""
-    row = F.shiftrightunsigned("seed", 6) % _SIEVE_ROWS
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("seed").bitwiseAND(63).cast("int"))
-    sieve = index.groupBy(row.alias("sieve_row")).agg(F.bit_or(bit).alias("sieve_bits"))
-    return seeds.join(F.broadcast(sieve), (row == F.col("sieve_row")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0))
+    """Drop nearly all seeds that the benchmark lacks, and none that it has, without a shuffle.
+
+    The sieve is a blocked Bloom filter: a seed picks one row and a few bits in it.
+    """
+    row = F.shiftrightunsigned("seed", 6 * _BITS_PER_SEED) % _SIEVE_ROWS
+    picks = (F.shiftrightunsigned("seed", 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_SEED))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), pick) for pick in picks)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), single_bits)
+    sieve = index.groupBy(row.alias("sieve_row")).agg(F.bitwise_not(F.bit_or(bits)).alias("unset"))
+    return seeds.join(F.broadcast(sieve), (row == F.col("sieve_row")) & (bits.bitwiseAND(F.col("unset")) == 0))
 
 
 def _join_index(hits: DataFrame, index: DataFrame) -> DataFrame:
