@@ -28,6 +28,7 @@ from tillstream.session import parallelism
 _BITS = 64
 _COMPARISONS_PER_SHUFFLED_ROW = 400
 _ROWS_PER_TASK = 4_000_000
+_SAMPLES_PER_TILE = 32
 
 
 def spanning_links(
@@ -78,8 +79,10 @@ def _embed(fingerprint: Column, segment_bits: int) -> Column:
 
 
 def _tiled(cells: DataFrame, tile_rows: int) -> DataFrame:
-    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).where("tiles > 2")
-    crowded = materialize(crowded)
+    """Cut the crowded cells into pairs of tiles. A sample sizes the cells; it steers the cuts and hides no pair."""
+    one_in = ceil(tile_rows / _SAMPLES_PER_TILE)
+    sampled = cells.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0).groupBy("cell")
+    crowded = materialize(sampled.agg(F.ceil(F.count("*") * one_in / tile_rows).alias("tiles")).where("tiles > 2"))
     if crowded.isEmpty():
         return cells
     tiles = F.coalesce("tiles", F.lit(2))
