@@ -1,15 +1,19 @@
 import codecs
 from hashlib import sha256
+from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.corpus import documents, odd_rows, stored_texts
 from tests.support import assert_same_rows, frame, tuples
 from tillstream.llm import queries
 from tillstream.llm.bpe import decode, encode
+from tillstream.llm.pieces import SPLIT_PATTERN, split
 from tillstream.llm.transducer import StreamDecoder, Transducer, compile_merges
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -34,14 +38,26 @@ def test_query_equals_tiktoken(spark, shop_dir, tokenizer):
     assert_same_rows(queries.bpe_round_trip(spark, shop_dir), expected)
 
 
-def test_transducer_equals_tiktoken_on_unsplit_text_while_its_table_overflows(tokenizer):
+@pytest.mark.parametrize(("max_transitions", "at_once"), [(1, 100), (500, 1), (500, 3000), (1 << 19, 3000)])
+def test_transducer_equals_tiktoken_on_unsplit_text_whatever_its_table_holds(tokenizer, max_transitions, at_once):
     random, ids = Random(1), library_encoder(tokenizer.ranks, r"(?s).+")
-    transducer = Transducer(tokenizer.ranks, compile_merges(tokenizer.ranks), max_transitions=500)
+    transducer = Transducer(tokenizer.ranks, compile_merges(tokenizer.ranks), max_transitions)
     words = [token.decode(errors="ignore") for token in tokenizer.ranks]
-    for _ in range(3000):
-        parts = random.choice([words, words, "ab", "a", ".- ", "0o", "éß日😀"])
-        text = "".join(random.choices(parts, k=random.randint(0, 12)))
-        assert transducer.encode(text.encode()) == ids(text)
+    alphabets = random.choices([words, words, "ab", "a", ".- ", "0o", "éß日😀"], k=3000)
+    texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for parts in alphabets]
+    for some in (texts[start : start + at_once] for start in range(0, len(texts), at_once)):
+        assert transducer.encode(pa.array(some)).to_pylist() == list(map(ids, some))
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(\w)(\w?)|\s"], ids=["usual", "with groups and gaps"])
+def test_pieces_are_the_matches_of_the_pattern(pattern):
+    random = Random(1)
+    parts = [*"'''   \n\t\x1c\x85\xa0\u2003stmdlS1½.-é日😀\u0301\0", "re", "ve", "ll"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 9))) for _ in range(30_000)]
+    values, bounds = split(pa.array(["not this one", *texts])[1:], pattern)
+    values = values.cast(pa.string()).to_pylist()
+    expected = [[match[0] for match in regex.finditer(pattern, text)] for text in texts]
+    assert [values[start:stop] for start, stop in pairwise(bounds)] == expected
 
 
 def test_vocabulary_that_is_no_series_of_merges_is_refused():
@@ -62,7 +78,9 @@ def test_stream_decoder_gives_each_character_when_it_is_complete():
         assert "".join(pieces) + decoder.finish() == data.decode(errors="replace")
 
 
-@pytest.mark.parametrize("rows", [[], [*odd_rows(), (9, "a" * 20_000 + " it's  <|endoftext|>\n\n 12")]], ids=len)
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None)], [*odd_rows(), (9, "a" * 20_000 + " it's  <|endoftext|>\n\n 12")]], ids=len
+)
 def test_round_trip_of_odd_rows_and_of_none(spark, tokenizer, rows):
     ids = library_encoder(tokenizer.ranks, tokenizer.pattern)
     found = decode(encode(documents(spark, rows), tokenizer), tokenizer)

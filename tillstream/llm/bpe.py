@@ -9,19 +9,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.llm.batches import byte_slices, map_texts, prefer_small_batches
+from tillstream.llm.batches import bounds_of, byte_lengths, byte_slices, map_texts, pack, prefer_small_batches, unpack
 from tillstream.llm.documents import valid_text
+from tillstream.llm.pieces import SPLIT_PATTERN, Pieces, split
 from tillstream.llm.transducer import StreamDecoder, Transducer, compile_merges
 
-# The split pattern that the public 50k byte-level vocabularies were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_LONGEST_CACHED_PIECE = 48
 _IDS_AT_ONCE = 1 << 16
 
 
@@ -29,13 +25,12 @@ _IDS_AT_ONCE = 1 << 16
 class Tokenizer:
     """A vocabulary, as the rank of each token, and the pattern whose matches are encoded separately.
 
-    A worker remembers at most ``max_transitions`` of about 300 bytes and ``max_pieces`` of about 170.
+    A worker remembers at most ``max_transitions``, which with their states take about 120 bytes each.
     """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
-    max_transitions: int = 300_000
-    max_pieces: int = 80_000
+    max_transitions: int = 1 << 19
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:
@@ -54,17 +49,17 @@ def encode(
     ignored, and an empty table gives no rows.
     """
     prefer_small_batches(docs.sparkSession)
-    # A worker keeps a broadcast value from task to task, and with it the encoder that its first task adds.
+    # A worker keeps a broadcast value from task to task, and with it the transducer that its first task adds.
     shared = docs.sparkSession.sparkContext.broadcast({"compiled": (tokenizer.ranks, compile_merges(tokenizer.ranks))})
-    pattern, max_transitions, max_pieces = tokenizer.pattern, tokenizer.max_transitions, tokenizer.max_pieces
+    pattern, max_transitions = tokenizer.pattern, tokenizer.max_transitions
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, halves = shared.value["compiled"]
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(Transducer(ranks, halves, max_transitions), pattern, max_pieces)
+        if "transducer" not in shared.value:
+            shared.value["transducer"] = Transducer(ranks, halves, max_transitions)
             shared.value["spellings"] = StreamDecoder.spellings(ranks)
         for part in (batch[rows] for batch in batches for rows in byte_slices(batch["text"])):
-            columns = {"id": part["id"], "token_ids": shared.value["encoder"].encode(part["text"])}
+            columns = {"id": part["id"], "token_ids": _encode(split(part["text"], pattern), shared.value["transducer"])}
             if round_trip:
                 columns["decoded"] = _decode(columns["token_ids"], shared.value["spellings"])
             yield pa.record_batch(columns)
@@ -85,25 +80,11 @@ def decode(tokens: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids",
     return tokens.withColumn(text_col, map_texts(lambda ids: _decode(ids, spellings), packed, "string"))
 
 
-class _Encoder(dict):
-    """The ids of recently seen pieces. A piece that is missing goes through the transducer."""
-
-    def __init__(self, transducer: Transducer, pattern: str, max_pieces: int):
-        super().__init__()
-        self._transducer, self._split, self._max_pieces = transducer, regex.compile(pattern).findall, max_pieces
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
-        pieces = map(self._split, texts.to_numpy(zero_copy_only=False))
-        return pa.array([b"".join(map(self.__getitem__, of_text)) for of_text in pieces], pa.binary())
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        if len(self) >= self._max_pieces:
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = ids
-        return ids
+def _encode(pieces: Pieces, transducer: Transducer) -> pa.Array:
+    """The packed ids of each text. Only the distinct pieces go through the transducer."""
+    coded = pieces.values.dictionary_encode()
+    ids = transducer.encode(coded.dictionary).take(coded.indices)
+    return pack(unpack(ids, np.uint8), bounds_of(byte_lengths(ids))[pieces.bounds])
 
 
 def _decode(packed: pa.Array, spellings: pa.Array) -> pa.Array:

@@ -18,7 +18,8 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 
-from tillstream.llm.batches import unpack
+from tillstream.llm.batches import bounds_of, byte_lengths, pack, ranges, unpack
+from tillstream.llm.transition_table import TransitionTable
 
 # The tokens that a guess has not emitted yet, and the bytes read of its next token.
 Guess = tuple[tuple[int, ...], bytes]
@@ -26,6 +27,11 @@ Guess = tuple[tuple[int, ...], bytes]
 _BYTES = [bytes([byte]) for byte in range(256)]
 # The last marshal format in which equal values always give equal bytes.
 _CANONICAL_FORMAT = 2
+_START = marshal.dumps([((), b"")], _CANONICAL_FORMAT)
+# After the bytes of a piece the machine reads one more symbol, on which it emits what it still holds.
+_END, _SYMBOLS = 256, 257
+# For so few pieces a plain loop is faster than steps on arrays.
+_FEW_PIECES = 64
 
 
 def compile_merges(ranks: Mapping[bytes, int]) -> dict[int, tuple[int, int]]:
@@ -49,30 +55,76 @@ class Transducer:
     """Turns bytes into token ids with one table lookup per byte. The table starts afresh at ``max_transitions``."""
 
     def __init__(self, ranks: Mapping[bytes, int], halves: Mapping[int, tuple[int, int]], max_transitions: int):
-        self._ranks, self._halves, self._max_transitions = ranks, halves, max_transitions
+        self._ranks, self._halves = ranks, halves
         self._merges = {pair: token for token, pair in halves.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
-        # A state's number is a multiple of 256, so that adding a byte gives the key of a transition.
-        self._transitions: dict[int, tuple[bytes, int]] = {}
+        self._table = TransitionTable(max_transitions)
         # States are kept serialised, which takes a fraction of the memory of their tuples.
-        self._numbers: dict[bytes, int] = {}
-        self._states: list[bytes] = []
-        self._final_outputs: list[bytes] = []
-        self._forget()
-
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of ``piece`` as unsigned 32-bit integers."""
-        transitions, state, output = self._transitions, 0, bytearray()
-        for byte in piece:
-            emitted, state = transitions.get(state + byte) or self._determinise(state, byte)
-            output += emitted
-        return bytes(output + self._final_outputs[state >> 8])
-
-    def _determinise(self, state: int, byte: int) -> tuple[bytes, int]:
-        """Work out a transition. The last guess of a state is always the one in which a token has just ended."""
+        self._states, self._numbers = [_START], {_START: 0}
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as unsigned 32-bit integers. The pieces go through the machine side by side."""
+        lengths = byte_lengths(pieces)
+        symbols = np.insert(unpack(pieces, np.uint8).astype(np.int16), bounds_of(lengths)[1:], _END)
+        # A piece has no more tokens than bytes, so its ids can be written from the offset of its first symbol.
+        ids, starts = np.empty(len(symbols), "<u4"), bounds_of(lengths + 1)[:-1]
+        stops, longest_first = starts.copy(), np.argsort(-lengths, kind="stable")
+        for first in range(0, len(pieces), self._table.capacity):
+            lanes = longest_first[first : first + self._table.capacity]
+            stops[lanes] = self._run_together(symbols, starts[lanes], lengths[lanes] + 1, ids)
+        return pack(ids[ranges(starts, stops - starts)], bounds_of(stops - starts))
+
+    def _run_together(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Read stretches of descending ``sizes`` in step, write their ``ids``, and return where those stop."""
+        stops, states, step = starts.copy(), np.zeros(len(starts), np.int64), 0
+        while (active := np.count_nonzero(sizes[: len(states)] > step)) > _FEW_PIECES:
+            slots = self._transitions(states[:active], symbols[step:][starts[:active]])
+            states, counts, tokens = self._table.follow(slots)
+            ids[ranges(stops[:active], counts)] = tokens
+            stops[:active] += counts
+            step += 1
+        for lane, state in enumerate([self._states[state] for state in states[:active]]):
+            rest = self._run_alone(state, symbols[starts[lane] + step : starts[lane] + sizes[lane]])
+            ids[stops[lane] : stops[lane] + len(rest)] = rest
+            stops[lane] += len(rest)
+        return stops
+
+    def _transitions(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The slots of the transitions from ``states`` on ``symbols``. Those not yet known are worked out."""
+        keys = states * _SYMBOLS + symbols
+        slots, missing = self._table.find_all(keys)
+        unknown = np.unique(keys[missing]).tolist()
+        if len(unknown) > self._table.room:
+            live = [self._states[state] for state in states]
+            self._forget()
+            return self._transitions(np.fromiter(map(self._number, live), np.int64), symbols)
+        for key in unknown:
+            self._table.add(key, *self._determinise(*divmod(key, _SYMBOLS)))
+        slots[missing], _ = self._table.find_all(keys[missing])
+        return slots
+
+    def _run_alone(self, serialised: bytes, symbols: np.ndarray) -> array:
+        state, output = self._number(serialised), array("I")
+        for symbol in symbols.data:
+            if not self._table.room:
+                serialised = self._states[state]
+                self._forget()
+                state = self._number(serialised)
+            if not (transition := self._table.get(state * _SYMBOLS + symbol)):
+                transition = self._determinise(state, symbol)
+                self._table.add(state * _SYMBOLS + symbol, *transition)
+            state, emitted = transition
+            output.extend(emitted)
+        return output
+
+    def _determinise(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
+        """The next state and the tokens emitted. The last guess of a state is the one whose token has just ended."""
+        before: list[Guess] = marshal.loads(self._states[state])
+        if symbol == _END:
+            return 0, before[-1][0]
         guesses, ended = [], None
-        for held, partial in marshal.loads(self._states[state >> 8]):
-            partial += _BYTES[byte]
+        for held, partial in before:
+            partial += _BYTES[symbol]
             if partial in self._unfinished:
                 guesses.append((held, partial))
             if ended is None and (token := self._ranks.get(partial)) is not None:
@@ -84,12 +136,7 @@ class Transducer:
                 agreed -= 1
         guesses.append((ended, b""))
         following = [(held[agreed:], partial) for held, partial in guesses]
-        emitted = array("I", ended[:agreed]).tobytes()
-        if len(self._transitions) >= self._max_transitions:
-            self._forget()
-            return emitted, self._number(following)
-        self._transitions[state + byte] = transition = emitted, self._number(following)
-        return transition
+        return self._number(marshal.dumps(following, _CANONICAL_FORMAT)), ended[:agreed]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Undo the merges at the seam of two tokens, latest first, and look for one across it that came sooner."""
@@ -104,18 +151,15 @@ class Transducer:
                 return True
         return False
 
-    def _number(self, guesses: list[Guess]) -> int:
-        state = marshal.dumps(guesses, _CANONICAL_FORMAT)
-        number = self._numbers.setdefault(state, len(self._states) << 8)
-        if len(self._numbers) > len(self._states):
+    def _number(self, state: bytes) -> int:
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
             self._states.append(state)
-            self._final_outputs.append(array("I", guesses[-1][0]).tobytes())
         return number
 
     def _forget(self) -> None:
-        for table in (self._transitions, self._numbers, self._states, self._final_outputs):
-            table.clear()
-        self._number([((), b"")])
+        self._table = TransitionTable(self._table.capacity)
+        self._states, self._numbers = [_START], {_START: 0}
 
 
 class StreamDecoder:
