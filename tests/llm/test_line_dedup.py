@@ -49,6 +49,25 @@ def test_threshold_keys_and_odd_rows(spark, tmp_path, resident_bytes):
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), brute_force(rows))
 
 
+@pytest.mark.parametrize("resident_bytes", [0, 1000], ids=["probes travel", "frequent lines are resident"])
+def test_index_beyond_memory_with_one_row_repeated_throughout(spark, as_if_huge, resident_bytes):
+    # So many rare lines that some would pass a short fingerprint.
+    rare = ("\n".join(["menu", *(f"line {n}.{line}" for line in range(10_000))]) for n in range(40))
+    rows = [*odd_rows(), *enumerate(rare, 100), *[(None, "again\n\nand again")] * 300]
+    cleaned = remove_frequent_lines(documents(spark, rows), resident_bytes=resident_bytes)
+    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), brute_force(rows))
+
+
+def test_only_an_index_beyond_memory_leaves_out_rare_lines(spark, tmp_path):
+    docs = documents(spark, [(n, f"menu\n{n}") for n in range(12)])
+    assert build_line_index(docs, str(tmp_path / "whole"), needed_from=10).lines == 13
+    index = build_line_index(docs, str(tmp_path / "frequent"), needed_from=10, resident_bytes=50)
+    assert index.lines == 1 and index.size <= 50
+    assert with_line_counts(docs, index, "found", "doc_id", "text").first().found == [12, 0]
+    with pytest.raises(ValueError, match="no counts below 10"):
+        remove_frequent_lines(docs, min_documents=2, index=index)
+
+
 def test_lines_of_another_corpus_are_not_found(spark, tmp_path):
     index = build_line_index(documents(spark, [(1, "a\nb\nc\nd"), (2, "A")]), str(tmp_path / "index"), shard_lines=1)
     other = documents(spark, [(1, "\n".join(["a", *map(str, range(200))]))])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.documents import unused_name
-from tillstream.llm.line_index import LineIndex, build_line_index, with_line_counts
+from tillstream.llm.line_index import RESIDENT_BYTES, LineIndex, build_line_index, with_line_counts
 from tillstream.session import work_folder
 
 
@@ -18,18 +18,22 @@ def remove_frequent_lines(
     min_documents: int = 10,
     min_characters: int = 1,
     index: LineIndex | None = None,
-    resident_bytes: int = 128 << 20,
+    resident_bytes: int = RESIDENT_BYTES,
 ) -> DataFrame:
     """``docs`` without the lines found in at least ``min_documents`` rows, plus ``n_lines`` and ``n_dropped``.
 
     Lines shorter than ``min_characters`` once stripped always stay. Counts come from ``index``, which is built from
-    ``docs`` unless given; see :func:`tillstream.llm.line_index.with_line_counts` for ``resident_bytes``.
+    ``docs`` unless given; a task holds at most ``resident_bytes`` of it, which shapes the plan but not the result.
 
     A null or empty text is one empty line and comes out empty, as does a text that loses every line. Every row
     counts as a document, whatever its id. Columns named ``n_lines`` or ``n_dropped`` are replaced and all others
     are kept. An empty table gives no rows.
     """
-    index = index or build_line_index(docs, work_folder(docs.sparkSession, "line-index"), text_col)
+    if index is None:
+        path = work_folder(docs.sparkSession, "line-index")
+        index = build_line_index(docs, path, text_col, needed_from=min_documents, resident_bytes=resident_bytes)
+    if index.min_count > max(min_documents, 1):
+        raise ValueError(f"The index has no counts below {index.min_count}, and min_documents is {min_documents}.")
     counts, kept = unused_name(docs, "line_counts"), unused_name(docs, "kept_lines")
     lines = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n")
 

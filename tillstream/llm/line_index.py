@@ -1,7 +1,7 @@
 """In how many documents each line occurs, as a sharded index of a few bytes per distinct line.
 
-A shard is a minimal perfect hash over its line hashes and two arrays in slot order: a 16-bit fingerprint and the
-count. The lines themselves are not stored.
+A shard is a minimal perfect hash over its line hashes and two arrays in slot order: a fingerprint and the count. The
+lines themselves are not stored.
 """
 
 from __future__ import annotations
@@ -24,46 +24,80 @@ from tillstream.frames import materialize
 from tillstream.llm.batches import bounds_of, group_starts, locate, map_texts, prefer_small_batches
 from tillstream.llm.documents import row_key, text_bytes, unused_name
 from tillstream.llm.perfect_hash import ABSENT, PerfectHash
+from tillstream.operators.skew import join_lookup
+
+# How much of an index a task holds in memory.
+RESIDENT_BYTES = 128 << 20
 
 _HASHES = "array<struct<high: long, low: long>>"
 _SHARD = "shard long, level_bits array<long>, bitmap binary, fingerprints binary, counts binary"
-_BYTES_PER_LINE = 8
+_BYTES_BESIDE_FINGERPRINT = 6
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """An index of ``lines`` distinct lines in ``shards`` shards, stored under ``path``.
+    """An index of the ``lines`` distinct lines with a count of ``min_count`` or more, in ``shards`` under ``path``.
 
     Lines are equal if they are after stripping ASCII white space from both ends and putting A-Z in lower case.
     Counts are exact for the indexed corpus. A line of another corpus gets 0, or once in 65,536 times a wrong count.
+    Lines below ``min_count`` get 0 too; to be sure of that, such an index has fingerprints of 64 bits instead of 16.
     """
 
     path: str
     shards: int
     lines: int
-
-
-def build_line_index(docs: DataFrame, path: str, text_col: str = "text", shard_lines: int = 500_000) -> LineIndex:
-    """Count the rows of ``docs`` that have each line, and write the index into the new folder ``path``."""
+    min_count: int = 1
+
+    @property
+    def fingerprint_type(self) -> np.dtype:
+        """The integer type of a fingerprint."""
+        return np.dtype("<u8" if self.min_count > 1 else "<u2")
+
+    @property
+    def size(self) -> int:
+        """About how many bytes all shards take in a task's memory."""
+        return self.lines * (self.fingerprint_type.itemsize + _BYTES_BESIDE_FINGERPRINT)
+
+
+def build_line_index(
+    docs: DataFrame,
+    path: str,
+    text_col: str = "text",
+    *,
+    shard_lines: int = 500_000,
+    needed_from: int = 1,
+    resident_bytes: int = RESIDENT_BYTES,
+) -> LineIndex:
+    """Count the rows of ``docs`` that have each line, and write the index into the new folder ``path``.
+
+    An index of all lines that would exceed ``resident_bytes`` leaves out those with a count below ``needed_from``.
+    Most lines are rare, so tasks can then hold the index of a far larger corpus.
+    """
     prefer_small_batches(docs.sparkSession)
     hashes = docs.select(F.inline(map_texts(_distinct_hashes, text_bytes(text_col), _HASHES)))
     counts = materialize(hashes.groupBy("high", "low").count())
-    lines = counts.count()
-    index = LineIndex(path, max(1, ceil(lines / shard_lines)), lines)
-    shards = counts.withColumn("shard", _shard(index)).groupBy("shard").applyInArrow(_build_shard, _SHARD)
+
+    def index_from(min_count: int) -> LineIndex:
+        lines = counts.where(F.col("count") >= min_count).count()
+        return LineIndex(path, max(1, ceil(lines / shard_lines)), lines, min_count)
+
+    if (index := index_from(1)).size > resident_bytes:
+        index = index_from(needed_from)
+    sharded = counts.where(F.col("count") >= index.min_count).withColumn("shard", _shard(index))
+    shards = sharded.groupBy("shard").applyInArrow(lambda rows: _build_shard(rows, index.fingerprint_type), _SHARD)
     shards.write.partitionBy("shard").parquet(path)
     return index
 
 
 def with_line_counts(
-    docs: DataFrame, index: LineIndex, name: str, id_col: str, text_col: str, resident_bytes: int = 128 << 20
+    docs: DataFrame, index: LineIndex, name: str, id_col: str, text_col: str, resident_bytes: int = RESIDENT_BYTES
 ) -> DataFrame:
     """Add the array ``name`` with the count of each line of the text.
 
     If the index fits in ``resident_bytes``, every task loads it and the documents stay where they are. Otherwise
     the hashes are sorted by shard, so that a task holds one shard at a time, and the counts are joined back.
     """
-    if index.lines * _BYTES_PER_LINE <= resident_bytes:
+    if index.size <= resident_bytes:
         prober = _Prober(index, keep_all=True)
         return docs.withColumn(name, map_texts(prober.counts_of_texts, text_bytes(text_col), "array<long>"))
 
@@ -74,8 +108,8 @@ def with_line_counts(
     probes = hashes.select(key, "pos", "col.*").withColumn("shard", _shard(index)).orderBy("shard", "high", key)
     count = F.arrow_udf(lambda high, low: pa.array(prober.counts(high, low)), "long")("high", "low")
     answers = probes.select(key, F.struct("pos", count.alias("count")).alias("answer"))
-    per_doc = materialize(answers).groupBy(key).agg(F.sort_array(F.collect_set("answer"))["count"].alias(name))
-    return docs.join(per_doc, key).drop(key)
+    per_doc = answers.groupBy(key).agg(F.sort_array(F.collect_set("answer"))["count"].alias(name))
+    return join_lookup(docs, materialize(per_doc), [key], "inner").drop(key)
 
 
 class _Prober:
@@ -100,14 +134,14 @@ class _Prober:
             perfect_hash, fingerprints, counts = self._shard(int(shards[rows[0]]))
             slots = perfect_hash.slots(high[rows], low[rows])
             rows, slots = rows[slots != ABSENT], slots[slots != ABSENT]
-            found[rows] = counts[slots] * (fingerprints[slots] == high[rows].astype("<u2"))
+            found[rows] = counts[slots] * (fingerprints[slots] == high[rows].astype(fingerprints.dtype))
         return found
 
     def _shard(self, number: int) -> tuple[PerfectHash, np.ndarray, np.ndarray]:
         if number not in self._loaded:
             if not self._keep_all:
                 self._loaded.clear()
-            self._loaded[number] = _read_shard(self._index.path, number)
+            self._loaded[number] = _read_shard(self._index, number)
         return self._loaded[number]
 
 
@@ -115,7 +149,7 @@ def _shard(index: LineIndex) -> Column:
     return F.pmod("low", F.lit(index.shards))
 
 
-def _build_shard(rows: pa.Table) -> pa.Table:
+def _build_shard(rows: pa.Table, fingerprint_type: np.dtype) -> pa.Table:
     high, low = _unsigned(rows["high"]), _unsigned(rows["low"])
     perfect_hash = PerfectHash.build(high, low)
     by_slot = perfect_hash.slots(high, low).argsort()
@@ -124,20 +158,20 @@ def _build_shard(rows: pa.Table) -> pa.Table:
         "shard": rows["shard"][0].as_py(),
         "level_bits": perfect_hash.level_bits,
         "bitmap": perfect_hash.bitmap.tobytes(),
-        "fingerprints": high[by_slot].astype("<u2").tobytes(),
+        "fingerprints": high[by_slot].astype(fingerprint_type).tobytes(),
         "counts": rows["count"].to_numpy()[by_slot].astype(narrowest).tobytes(),
     }
     return pa.Table.from_pylist([shard])
 
 
-def _read_shard(index_path: str, number: int) -> tuple[PerfectHash, np.ndarray, np.ndarray]:
-    files, root = locate(index_path)
+def _read_shard(index: LineIndex, number: int) -> tuple[PerfectHash, np.ndarray, np.ndarray]:
+    files, root = locate(index.path)
     index_info, shard_info = files.get_file_info([root, f"{root}/shard={number}"])
     if index_info.type == FileType.Directory and shard_info.type == FileType.NotFound:
         nothing = np.empty(0, np.uint64)
         return PerfectHash([], nothing), nothing, nothing
     (shard,) = pq.read_table(shard_info.path, filesystem=files, partitioning=None).to_pylist()
-    fingerprints = np.frombuffer(shard["fingerprints"], "<u2")
+    fingerprints = np.frombuffer(shard["fingerprints"], index.fingerprint_type)
     counts = np.frombuffer(shard["counts"], f"<u{len(shard['counts']) // len(fingerprints)}")
     return PerfectHash(shard["level_bits"], np.frombuffer(shard["bitmap"], "<u8")), fingerprints, counts
 
