@@ -11,6 +11,7 @@ from tests.support import frame, stored, tuples
 from tillstream.llm import queries
 from tillstream.llm.label_model import UNLABELLED, LabelModel
 from tillstream.llm.toxicity import fit_toxicity, toxicity
+from tillstream.llm.training import SampleSize, draw_sample
 from tillstream.llm.voters import Panel
 
 
@@ -52,6 +53,22 @@ def test_learns_from_votes_alone_and_scores_odd_rows(spark):
     assert dict(scored)[1] == dict(scored)[2]
 
 
+def test_repeated_ids_do_not_crowd_out_the_sample(spark):
+    rows = [(n, 0) for n in range(20)] * 30 + [(None, 0)] * 30 + [(20, 0), (20, 1)]
+    eligible = frame(spark, rows, "id bigint, label int")
+    sample = draw_sample(eligible.selectExpr("id", "'text' AS text"), eligible, SampleSize(documents=300))
+    assert sorted(row.id for row in sample.collect()) == list(range(20))
+
+
+def test_one_id_on_half_the_rows_and_labels_with_narrower_ids(spark, as_if_huge):
+    random = Random(1)
+    rows = [(n, prose(random, 30) + " snarfle" * 3 * (n % 5 == 0)) for n in range(200)] + [(1, "hello")] * 200
+    docs = documents(spark, rows)
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(150)], "doc_id int, toxic int")
+    scored = tuples(docs.select("doc_id", toxicity(fit_toxicity(docs, labels))))
+    assert {doc_id for doc_id, score in scored if score >= 0.7} == set(range(0, 200, 5))
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_odd_labels(spark, rows):
     docs = documents(spark, rows)

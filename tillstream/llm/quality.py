@@ -66,7 +66,7 @@ def fit_quality(
     """
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
-    labelled = known_labels(labels, id_col, label_col).join(texts.select("id"), "id", "left_semi")
+    labelled = known_labels(texts, labels, id_col, label_col)
     described = map_texts(_features_by_document, F.col("text"), "array<float>").alias("lines")
     rows = draw_sample(texts, labelled, sample).select("draw", "label", described).toArrow().sort_by("draw")
     counts = pc.list_value_length(rows["lines"]).to_numpy() // _OWN_FEATURES

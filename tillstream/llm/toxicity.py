@@ -24,6 +24,7 @@ from tillstream.llm.label_model import UNLABELLED, LabelModel
 from tillstream.llm.lexicon_mining import mine_lexicon
 from tillstream.llm.training import SampleSize, SparseRows, draw_sample, known_labels, minimise, sigmoid
 from tillstream.llm.voters import Panel, hit_weight, lower_case_words
+from tillstream.operators.skew import join_lookup
 
 _MINED_LEXICONS = 4
 _WORD_FEATURES = 1 << 18
@@ -64,10 +65,10 @@ def fit_toxicity(
     if labels is None:
         known = texts.select("id", F.lit(0).alias("label")).limit(0)
     else:
-        known = materialize(known_labels(labels, id_col, label_col).join(texts.select("id"), "id", "left_semi"))
+        known = known_labels(texts, labels, id_col, label_col)
         panel = _with_mined(panel, mine_lexicon(draw_sample(texts, known, sample)))
-    voted = texts.select("id", map_texts(panel.ballots, F.col("text"), "long").alias("ballot"))
-    voted = materialize(voted.join(known, "id", "left").fillna({"label": UNLABELLED}))
+    voted = materialize(texts.select("id", map_texts(panel.ballots, F.col("text"), "long").alias("ballot")))
+    voted = materialize(join_lookup(voted, known, ["id"]).fillna({"label": UNLABELLED}))
 
     tally = voted.groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])

@@ -29,13 +29,15 @@ class SampleSize:
 def draw_sample(texts: DataFrame, eligible: DataFrame, size: SampleSize) -> DataFrame:
     """Rows of ``eligible``, chosen by a hash of their ``id``, each with its whole ``text`` from ``texts``.
 
-    An id is drawn once, and a null id never. A text over a sixteenth of the byte bound is passed over.
-    The column ``draw`` gives the sample a repeatable order.
+    An id is drawn once, however many rows have it, and never if it is null or its ``eligible`` rows differ. A text
+    over a sixteenth of the byte bound is passed over. The column ``draw`` gives the sample a repeatable order.
     """
     # Only the lowest hashes can be among the first, so no task has to merge the best of every partition.
     share = (2 * size.documents + 100) / max(eligible.count(), 1)
     lowest = eligible.withColumn("draw", F.xxhash64("id")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    chosen = lowest.orderBy("draw").limit(size.documents)
+    row = F.struct(*lowest.columns)
+    per_id = lowest.where("id IS NOT NULL").groupBy("id").agg(F.min(row).alias("least"), F.max(row).alias("most"))
+    chosen = per_id.where("least = most").select("least.*").orderBy("draw").limit(size.documents)
     drawn = texts.join(F.broadcast(chosen), "id").groupBy(*chosen.columns).agg(F.min("text").alias("text"))
     cost = F.octet_length("text") + _BYTES_PER_LINE * (F.regexp_count("text", F.lit("\n")).cast("long") + 1)
     drawn = materialize(drawn.withColumn("cost", cost).where(F.col("cost") <= size.text_bytes // _LEAST_DOCUMENTS))
@@ -45,11 +47,12 @@ def draw_sample(texts: DataFrame, eligible: DataFrame, size: SampleSize) -> Data
     return (drawn.where(F.col("draw") < too_late[0]) if too_late else drawn).drop("cost")
 
 
-def known_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``id``. Nulls and ids whose labels disagree are left out."""
+def known_labels(texts: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """One ``label`` of 0 or 1 per labelled ``id`` of ``texts``. Nulls and ids whose labels disagree are left out."""
     label = F.col(label_col).cast("int") > 0
     per_id = labels.groupBy(F.col(id_col).alias("id")).agg(F.min(label).alias("least"), F.max(label).alias("most"))
-    return per_id.where("id IS NOT NULL AND least = most").select("id", F.col("most").cast("int").alias("label"))
+    agreed = per_id.where("least = most").select("id", F.col("most").cast("int").alias("label"))
+    return materialize(texts.select("id").distinct().join(agreed, "id"))
 
 
 class SparseRows(NamedTuple):
