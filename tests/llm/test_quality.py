@@ -1,6 +1,9 @@
+import tracemalloc
 from itertools import pairwise, product
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from tests.llm.corpus import documents, odd_rows, stored_texts
 from tests.support import frame, stored
 from tillstream.llm import queries
 from tillstream.llm.crf import ChainField
-from tillstream.llm.quality import fit_quality, quality
+from tillstream.llm.quality import QualityModel, _line_features, _with_neighbours, fit_quality, quality
 from tillstream.llm.training import SampleSize, draw_sample
 
 LABEL = "doc_id bigint, quality int"
@@ -42,6 +45,24 @@ def test_a_chain_of_a_million_lines_keeps_its_precision():
     assert marginals[-9:] == pytest.approx(enumerate_marginals(own[-9:], 3.0), abs=1e-12)
 
 
+def test_every_item_of_a_long_even_chain_gets_the_same_marginal():
+    marginals = ChainField(np.ones(1), 1.0).smooth(np.full(100_000, 0.2), np.array([100_000]))
+    assert np.ptp(marginals[100:-100]) < 1e-12 < marginals[100] - marginals[0]
+
+
+def test_scoring_in_blocks_uses_the_features_of_training_and_little_memory():
+    random, counts = Random(1), np.array([1, 300_000, 2, 40])
+    texts = [random.choices(["", "A line.", "$$ 1", "so so"], k=count) for count in counts]
+    features = _with_neighbours(_line_features(pa.array(texts).flatten()), counts)
+    field = ChainField(np.random.default_rng(1).normal(size=features.shape[1]), 0.7)
+    tracemalloc.start()
+    assessed = QualityModel(field).assess(pa.array(map("\n".join, texts)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(assessed.field("line_scores").flatten(), field.marginals(features, counts), rtol=0, atol=1e-12)
+    assert peak < 100 * counts.sum()
+
+
 def test_held_out_accuracy(spark, shop_dir):
     labels = {row[0]: row[1] for row in stored(shop_dir, "labels")}
     rows = queries.quality_scores(spark, shop_dir).collect()

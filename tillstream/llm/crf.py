@@ -9,6 +9,8 @@ import numpy as np
 from tillstream.llm.batches import bounds_of
 from tillstream.llm.training import minimise, sigmoid
 
+_ITEMS_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True, eq=False)
 class ChainField:
@@ -33,7 +35,10 @@ class ChainField:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability that each item has label 1, given its whole chain."""
-        own = features @ self.weights
+        return self.smooth(features @ self.weights, lengths)
+
+    def smooth(self, own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The marginals of items whose features are already weighted and summed."""
         forward, backward = self._forward_backward(own, lengths)
         return sigmoid(forward + backward - own)
 
@@ -55,10 +60,18 @@ class ChainField:
         return self._forward(own, lengths), self._forward(own[::-1], lengths[::-1])[::-1]
 
     def _forward(self, own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        forward, is_first = own.copy(), np.zeros(len(own), bool)
+        is_first[bounds_of(lengths)[:-1]] = True
+        # A block begins with the last item of the one before, whose result stands for the whole chain up to there.
+        for start in range(0, len(own), _ITEMS_AT_ONCE):
+            block, is_first[start] = slice(start, start + _ITEMS_AT_ONCE + 1), True
+            forward[block] = self._scan(forward[block], is_first[block])
+        return forward
+
+    def _scan(self, own: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         # The first item of a chain is as likely to keep the label before it as to change it, which parts the chains.
-        keep, change = (np.full(len(own), sigmoid(sign * self.agreement)) for sign in (1, -1))
-        firsts, good = bounds_of(lengths)[:-1], sigmoid(own)
-        keep[firsts] = change[firsts] = 0.5
+        keep, change = (np.where(is_first, 0.5, sigmoid(sign * self.agreement)) for sign in (1, -1))
+        good = sigmoid(own)
         steps = np.array([[keep, change], [change, keep]]) * [1 - good, good]
         after_bad, after_good = np.roll(_running_products(steps)[0], 1, axis=1)
         return own + np.log((change * after_bad + keep * after_good) / (keep * after_bad + change * after_good))

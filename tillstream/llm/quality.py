@@ -30,7 +30,8 @@ _WORD_KINDS = {
     "ends a clause": r"[.,;:!?]$",
 }
 _SENTENCE_END = r"[.!?。！？][\"'»”)]*\s*$"
-_OWN_FEATURES = len(_WORD_KINDS) + 7
+_OWN_FEATURES = len(_WORD_KINDS) + 8
+_LINES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,12 +44,19 @@ class QualityModel:
         """The ``score`` of each text and the ``line_scores`` it is made of."""
         lines = pc.split_pattern(texts, "\n")
         counts, flat = pc.list_value_length(lines).to_numpy(), lines.flatten()
-        good = self.field.marginals(_with_neighbours(_line_features(flat), counts), counts)
+        good = self.field.smooth(self._evidence(flat, counts), counts)
         weights, bounds = pc.utf8_length(flat).to_numpy() + 1.0, bounds_of(counts)
         scores = np.add.reduceat(good * weights, bounds[:-1]) / np.add.reduceat(weights, bounds[:-1])
         per_line = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), good)
         return pa.StructArray.from_arrays([scores.clip(0, 1), per_line], ["score", "line_scores"])
 
+    def _evidence(self, lines: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """The weighted features of each line and its neighbours. Only a block of lines has its features at a time."""
+        weights = self.field.weights.reshape(3, _OWN_FEATURES)
+        blocks = (lines[start : start + _LINES_AT_ONCE] for start in range(0, len(lines), _LINES_AT_ONCE))
+        for_itself, for_next, for_previous = np.hstack([weights @ _line_features(block).T for block in blocks])
+        return for_itself + _of_previous(for_next, counts) + _of_next(for_previous, counts)
+
 
 def fit_quality(
     docs: DataFrame,
@@ -105,7 +113,7 @@ def _line_features(lines: pa.Array) -> np.ndarray:
     word_length = np.log1p(per_word(rows, pc.utf8_length(vocabulary).to_numpy()[codes])) / 2
     length = np.log1p(pc.utf8_length(lines).to_numpy()) / 6
     form = [stutters, repeats, word_length, length, np.log1p(words) / 4, words == 0, _matches(lines, _SENTENCE_END)]
-    return np.column_stack(kinds + form).astype(np.float32)
+    return np.column_stack([*kinds, *form, np.ones(len(lines))]).astype(np.float32)
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
@@ -114,7 +122,14 @@ def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
 
 def _with_neighbours(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each line's features beside those of the line before and after it, which are zero at the ends of a chain."""
-    own, bounds = np.column_stack([own, np.ones(len(own))]), bounds_of(lengths)
-    before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
-    before[bounds[:-1]] = after[bounds[1:] - 1] = 0
-    return np.hstack([own, before, after])
+    return np.hstack([own, _of_previous(own, lengths), _of_next(own, lengths)], dtype=float)
+
+
+def _of_previous(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    moved = np.roll(values, 1, axis=0)
+    moved[bounds_of(lengths)[:-1]] = 0
+    return moved
+
+
+def _of_next(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return _of_previous(values[::-1], lengths[::-1])[::-1]
