@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from io import BytesIO
 from itertools import pairwise
 from math import ceil
 
@@ -181,18 +182,19 @@ def _unsigned(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _line_digests(text: bytes) -> Iterable[bytes]:
-    return map(xxh3_128_digest, map(bytes.strip, text.lower().split(b"\n")))
+    return map(xxh3_128_digest, map(bytes.strip, BytesIO(text.lower() + b"\n")))
 
 
 def _all_hashes(texts: pa.Array) -> pa.Array:
-    return _hash_lists([b"".join(_line_digests(text)) for text in texts.to_numpy(zero_copy_only=False)])
+    return _hash_lists(map(_line_digests, texts.to_numpy(zero_copy_only=False)))
 
 
 def _distinct_hashes(texts: pa.Array) -> pa.Array:
-    return _hash_lists([b"".join(set(_line_digests(text))) for text in texts.to_numpy(zero_copy_only=False)])
+    return _hash_lists(set(_line_digests(text)) for text in texts.to_numpy(zero_copy_only=False))
 
 
-def _hash_lists(digests: list[bytes]) -> pa.Array:
+def _hash_lists(digests_by_text: Iterable[Iterable[bytes]]) -> pa.Array:
+    digests = [np.fromiter(of_text, "S16").tobytes() for of_text in digests_by_text]
     high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
     bounds = pa.array(bounds_of([len(joined) // 16 for joined in digests]), pa.int32())
     return pa.ListArray.from_arrays(bounds, pa.record_batch({"high": high, "low": low}).to_struct_array())
