@@ -1,13 +1,14 @@
-"""A micro-batch reads the stored rows near its own time, however long the job has been running."""
+"""A micro-batch reads the stored rows near its own time and users, however long the job has been running."""
 
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START
+from tests.support import START, frame
 from tillstream.operators.journeys import CHECKOUT, PURCHASE
-from tillstream.streaming.blocks import UnblockedTotalsJob
+from tillstream.sources.tables import KeyedTable
+from tillstream.streaming.blocks import BlockList, UnblockedTotalsJob
 from tillstream.streaming.job import RunSettings
 from tillstream.streaming.journeys import CheckoutMatchJob, SessionJob
 
@@ -61,3 +62,25 @@ def test_rows_read_per_batch_stay_flat_as_history_grows(spark, tmp_path, job_cla
     process(2, second=3_600, users=5_000)
     late = cost_of_second_batch(3, second=7_200)
     assert 0 < late <= 2 * early < 5_000
+
+
+def test_a_small_batch_reads_a_small_part_of_a_long_block_list(spark, tmp_path):
+    blocks, found = BlockList(spark, str(tmp_path / "blocks")), []
+
+    def update(batch, number):
+        with blocks.updated(batch, number) as entries:
+            found.append(entries.count())
+
+    update(traffic(spark, 0, users=1_000_000).withColumn("is_rule", F.lit(True)), 0)
+    at_both_ends = traffic(spark, 1, users=20).withColumn("user_id", F.expr("pmod(user_id - 10, 1000001)"))
+    assert rows_read(spark, tmp_path / "log", lambda: update(at_both_ends, 1)) < 50_000
+    assert found == [1_000_000, 19]
+
+
+@pytest.mark.parametrize("wanted", [[], [None, -(2**63), -4, -4, 2, 3, 7], range(512), range(-500, 500)], ids=len)
+def test_a_lookup_gives_the_last_change_of_few_keys_and_of_many(spark, tmp_path, wanted):
+    table = KeyedTable(spark, str(tmp_path / "table"), "id bigint, version int", ["id"])
+    table.merge(spark.range(-600, 600, 2).withColumn("version", F.lit(0)))
+    table.merge(frame(spark, [(2, 1, True), (3, 1, False), (-4, 1, False)], f"{table.schema}, is_deleted boolean"))
+    found = table.look_up(frame(spark, [(key,) for key in wanted], "key bigint"))
+    assert sorted(found.collect()) == sorted(row for row in table.read().collect() if row.id in wanted)

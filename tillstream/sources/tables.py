@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from tillstream.frames import literal_rows
 from tillstream.session import session_defaults
@@ -23,6 +23,9 @@ DELETED = "is_deleted"
 
 # Spark's default type for timestamps has no statistics in Parquet, so a filter on time could skip nothing.
 _WITH_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A page is the least that a filter reads, and each key in a filter is compared with every row that is read.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+_MAX_FILTERED_KEYS = 512
 
 
 class PlainTable:
@@ -114,10 +117,10 @@ class _BatchedTable:
     def _declared(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.fields]
 
-    def _write(self, rows: DataFrame, batch: int) -> None:
+    def _write(self, rows: DataFrame, batch: int, **options: str) -> None:
         if not self.has_batch(batch):
             with self.staged(batch) as path:
-                _save(rows, path)
+                _save(rows, path, **options)
 
     def _batches(self, before: int | None = None) -> list[int]:
         numbers = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
@@ -191,8 +194,10 @@ class KeyedTable(_BatchedTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._stored_schema = f"{schema}, {DELETED} boolean, changed_in bigint"
-        # Rows are stored in the order of these keys, so that a look at recent ones skips other files and pages.
-        self._times = [key.name for key in self.fields if key.name in keys and key.dataType == TimestampType()]
+        # Rows are stored in the order of these keys, so that a look at a few of them skips other files and pages.
+        sortable = (TimestampType(), LongType()) if len(keys) == 1 else (TimestampType(),)
+        self._order = [key.name for key in self.fields if key.name in keys and key.dataType in sortable]
+        self._options = _SMALL_PAGES if self._order else {}
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply at most one change per key: its new row, or its removal where ``is_deleted`` is true."""
@@ -200,7 +205,7 @@ class KeyedTable(_BatchedTable):
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamp = F.lit(batch).cast("bigint").alias("changed_in")
         rows = changes.select(*self._declared(), deleted.alias(DELETED), stamp)
-        self._write(rows.sortWithinPartitions(*self._times) if self._times else rows, batch)
+        self._write(rows.sortWithinPartitions(*self._order) if self._order else rows, batch, **self._options)
         self._fold(before=batch)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -210,6 +215,18 @@ class KeyedTable(_BatchedTable):
         latest = self._latest(changes) if len(layers) > 1 else changes
         return latest.where(~F.col(DELETED)).select(*self.columns)
 
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose key, a single integer, is in the one column of ``wanted``.
+
+        Up to 512 keys become a filter, so only their pages are read. For more, the table is scanned once.
+        """
+        (key,) = self.keys
+        rows, wanted = self.read(before), wanted.toDF(key).dropna().distinct()
+        if self._layers(before) and len(few := wanted.take(_MAX_FILTERED_KEYS + 1)) <= _MAX_FILTERED_KEYS:
+            # Of a long IN list, Parquet's page index would use only the least and the greatest value.
+            rows = rows.where(" OR ".join(f"`{key}` = {value:d}" for (value,) in few) or "false")
+        return rows.join(wanted, key, "left_semi")
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         others = [column for column in changes.columns if column not in self.keys]
         last = F.max_by(F.struct(*others), "changed_in").alias("last")
@@ -238,10 +255,10 @@ class KeyedTable(_BatchedTable):
         while len(live) >= self.FOLD and live[0].folds == live[self.FOLD - 1].folds:
             with self.folder.staged(_Layer(live[0].last_batch, live[0].folds + 1).name) as path:
                 rows = self._latest(self._changes(live[: self.FOLD]))
-                _save(rows.orderBy(*self._times) if self._times else rows, path)
+                _save(rows.orderBy(*self._order) if self._order else rows, path, **self._options)
             live = self._live_layers(before)
 
 
-def _save(rows: DataFrame, path: str) -> None:
+def _save(rows: DataFrame, path: str, **options: str) -> None:
     with session_defaults(rows.sparkSession, _WITH_TIME_STATISTICS):
-        rows.write.mode("append").parquet(path)
+        rows.write.mode("append").options(**options).parquet(path)

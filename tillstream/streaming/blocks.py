@@ -41,12 +41,12 @@ class BlockList:
 
     @contextmanager
     def updated(self, batch: DataFrame, batch_id: int, also_of: DataFrame | None = None) -> Iterator[DataFrame]:
-        """Take in the rules of a batch of :func:`events_and_rules`, reading the list once.
+        """Take in the rules of a batch of :func:`events_and_rules`, looking its users up once.
 
         The block is given the entries of the batch's users, and of those in ``also_of``.
         """
-        users = (batch if also_of is None else union_all(batch, also_of)).select("user_id").distinct()
-        known = self.table.read(before=batch_id).join(users, "user_id", "left_semi")
+        users = (batch if also_of is None else union_all(batch, also_of)).select("user_id")
+        known = self.table.look_up(users, before=batch_id)
         rules = batch.where("is_rule").select("user_id", F.col("received_at").alias("blocked_since"))
         both = union_all(rules, known.withColumn("known_since", F.col("blocked_since")))
         firsts = (F.min(name).alias(name) for name in ("blocked_since", "known_since"))
@@ -135,14 +135,20 @@ class ThresholdRuleJob(OrderedJob):
             return
         carried = self._values.read(before=batch_id)
         values = union_all(batch, carried)
-        published = self.table.read(before=batch_id).select(F.col("blocked_user").alias("user_id"))
-        with cached(may_breach(values, self.limit, self.lifetime).join(published, "user_id", "left_anti")) as suspects:
+        with (
+            cached(may_breach(values, self.limit, self.lifetime)) as busy_users,
+            cached(self._without_rule(busy_users, batch_id)) as suspects,
+        ):
             watched = join_lookup(batch, suspects, ["user_id"], "left_semi")
             totals = live_totals(watched, "received_at", self.lifetime, carried)
             self.table.merge(first_breaches(totals, self.limit), batch_id)
         self._values.replace(values.where(F.unix_micros("received_at") > span.last - self.lifetime), batch_id)
         self._publish(batch_id)
 
+    def _without_rule(self, users: DataFrame, batch_id: int) -> DataFrame:
+        published = self.table.look_up(users.select("user_id"), before=batch_id)
+        return users.join(published.select(F.col("blocked_user").alias("user_id")), "user_id", "left_anti")
+
     def _publish(self, batch_id: int) -> None:
         breaches = self.table.read_batch(batch_id)
         if not breaches.isEmpty():
