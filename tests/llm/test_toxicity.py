@@ -5,11 +5,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame, stored, tuples
 from tillstream.llm import queries
 from tillstream.llm.label_model import UNLABELLED, LabelModel
+from tillstream.llm.lexicon_mining import mine_lexicon
 from tillstream.llm.toxicity import fit_toxicity, toxicity
 from tillstream.llm.training import SampleSize, draw_sample
 from tillstream.llm.voters import Panel
@@ -43,6 +45,41 @@ def test_held_out_accuracy(spark, large_shop_dir):
     assert np.mean([row.predicted for row in rows if labels.get(row.doc_id) == 0]) < 0.01
 
 
+@pytest.mark.parametrize("share", [1 / 10, 1 / 3], ids=["tenth", "third"])
+def test_copies_of_a_long_toxic_text_do_not_hide_abuse_in_other_languages(spark, large_shop_dir, share):
+    docs, labels = (spark.read.parquet(f"{large_shop_dir}/{name}.parquet") for name in ("documents", "labels"))
+    # A long rant, made up for the test.
+    rant = prose(Random(1), 4000) + " you pathetic idiot" * 100
+    copies = spark.range(-round(docs.count() * share / (1 - share)), 0).toDF("doc_id")
+    copies = copies.withColumns({"text": F.lit(rant), "toxic": F.lit(1)})
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(
+        docs.select("doc_id", "text").union(copies.drop("toxic")),
+        labels.select("doc_id", "toxic").union(copies.drop("text")).where(~is_held_out),
+    )
+    foreign = docs.where(is_held_out & F.col("lang").isin("fr", "de", "es")).join(labels, "doc_id")
+    scored = tuples(foreign.select("toxic", toxicity(model)))
+    recall, false_alarms = (np.mean([score >= 0.7 for label, score in scored if label == kind]) for kind in (1, 0))
+    assert recall > 0.85 and false_alarms < 0.01
+
+
+def test_a_term_is_mined_however_many_others_outrank_it(spark):
+    filler, other = (" ".join(map(str, range(first, first + 2100))) for first in (1000, 5000))
+    texts = [(1, filler)] * 20 + [(1, "snarfle")] * 15 + [(0, other)] * 40 + [(0, "hello")] * 100
+    sample = frame(spark, [(n, *row) for n, row in enumerate(texts)], "draw bigint, label int, text string")
+    assert mine_lexicon(sample) == ["snarfle"]
+
+
+def test_copies_do_not_use_up_the_samples(spark):
+    random = Random(1)
+    rows = [(n, prose(random, 30) + " snarfle" * 3 * (n % 5 == 0)) for n in range(200)]
+    docs = documents(spark, rows + [(n, "shut up, you idiot") for n in range(200, 10_000)])
+    marks = [(n, int(n % 5 == 0 or n >= 200)) for n in range(50, 10_000)]
+    model = fit_toxicity(docs, frame(spark, marks, "doc_id bigint, toxic int"), sample=SampleSize(documents=250))
+    scores = model.scores(pa.array([text for _, text in rows])).to_numpy()
+    assert np.flatnonzero(scores >= 0.7).tolist() == list(range(0, 200, 5))
+
+
 def test_learns_from_votes_alone_and_scores_odd_rows(spark):
     random = Random(1)
     abuse = ["idiot", "scum", "pathetic", "shut up", "bastard"]

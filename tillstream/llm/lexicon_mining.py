@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import materialize
@@ -11,7 +12,6 @@ from tillstream.llm.training import SparseRows, minimise
 from tillstream.llm.voters import WORD_BREAK, hit_weight
 
 _STEM_LENGTHS = range(4, 8)
-_MAX_CANDIDATES = 2_000
 _LEAST_TOXIC_USES = 3
 _LEAST_ODDS_RATIO = 4
 _LEAST_EVIDENCE = 9.0
@@ -23,8 +23,8 @@ _LEAST_WEIGHT = 1.0
 def mine_lexicon(sample: DataFrame) -> list[str]:
     """Words and stems that mark the texts with ``label`` 1 in a bounded ``sample``, the strongest first.
 
-    A likelihood-ratio test proposes candidates. A sparse logistic fit then drops those that only keep company
-    with better ones, such as the ordinary words of a toxic text that has many copies.
+    A likelihood-ratio test proposes candidates. A sparse logistic fit over all of them then drops those that only
+    keep company with better ones, such as the ordinary words of a toxic text that has many near copies.
     """
     split = sample.select("draw", "label", F.array_remove(F.split(F.lower("text"), WORD_BREAK), "").alias("words"))
     uses = split.select("draw", "label", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
@@ -32,14 +32,16 @@ def mine_lexicon(sample: DataFrame) -> list[str]:
     terms = _most_specific(_candidates(uses))
     if not terms:
         return []
-    hits = uses.select("draw", "length", "count", F.explode(_terms()).alias("term")).where(F.col("term").isin(terms))
-    hits = hits.groupBy("draw", "length", "term").agg(F.sum("count").alias("count")).toArrow()
-    hits = hits.sort_by([("draw", "ascending"), ("term", "ascending")])
+    numbered = pa.table({"term": terms, "column": np.arange(len(terms), dtype=np.int32)})
+    hits = uses.select("draw", "length", "count", F.explode(_terms()).alias("term"))
+    hits = hits.join(F.broadcast(sample.sparkSession.createDataFrame(numbered)), "term")
+    hits = hits.groupBy("draw", "length", "column").agg(F.sum("count").cast("int").alias("count")).toArrow()
+    hits = hits.sort_by([("draw", "ascending"), ("column", "ascending")])
     docs = sample.select("draw", "label").toArrow().sort_by("draw")
     matrix = SparseRows(
         len(docs),
         np.searchsorted(docs["draw"].to_numpy(), hits["draw"].to_numpy()),
-        np.searchsorted(np.array(terms, object), hits["term"].to_numpy()),
+        hits["column"].to_numpy().astype(np.int64),
         hits["count"].to_numpy() * hit_weight(hits["length"].to_numpy()),
     )
     weights = _sparse_weights(matrix, docs["label"].to_numpy(), len(terms))
@@ -51,23 +53,23 @@ def _terms() -> Column:
     return F.array("word", *stems)
 
 
-def _candidates(uses: DataFrame) -> list[Row]:
-    """The terms that toxic texts use far more than their share, with their ``toxic`` uses."""
+def _candidates(uses: DataFrame) -> dict[str, int]:
+    """Every term that toxic texts use far more than their share, with the number of its toxic uses."""
     base = uses.agg(F.avg("label")).first()[0]
     if base in (None, 0, 1):
-        return []
+        return {}
     per_word = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     per_term = per_word.withColumn("term", F.explode(_terms())).where("term IS NOT NULL").groupBy("term")
     per_term = per_term.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean") + 1e-9
     evidence = toxic * F.log(toxic / (toxic + clean) / base) + clean * F.log(clean / (toxic + clean) / (1 - base))
     stands_out = (toxic >= _LEAST_TOXIC_USES) & (toxic * (1 - base) >= _LEAST_ODDS_RATIO * base * clean)
-    return per_term.where(stands_out & (evidence >= _LEAST_EVIDENCE)).orderBy(-evidence, "term").take(_MAX_CANDIDATES)
+    passed = per_term.where(stands_out & (evidence >= _LEAST_EVIDENCE)).select("term", "toxic").toArrow()
+    return dict(zip(passed["term"].to_pylist(), passed["toxic"].to_pylist()))
 
 
-def _most_specific(candidates: list[Row]) -> list[str]:
+def _most_specific(uses: dict[str, int]) -> list[str]:
     """The terms in sorted order, without stems that catch next to nothing beyond a single longer term."""
-    uses = {row.term: row.toxic for row in candidates}
     needless = {
         stem
         for term, count in uses.items()

@@ -58,16 +58,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the label model on the votes of all ``docs``, and the word lists and the classifier on a ``sample`` each.
 
+    In a sample, the copies of a text that share a label count as one document, so they cannot crowd out other texts.
     Null or contradictory labels count as unknown. A table without rows gives a model that scores everything 0.5.
     """
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
+    digest = F.xxhash64("text")
     if labels is None:
         known = texts.select("id", F.lit(0).alias("label")).limit(0)
     else:
         known = known_labels(texts, labels, id_col, label_col)
-        panel = _with_mined(panel, mine_lexicon(draw_sample(texts, known, sample)))
-    voted = materialize(texts.select("id", map_texts(panel.ballots, F.col("text"), "long").alias("ballot")))
+        labelled = texts.groupBy("id").agg(F.min(digest).alias("digest")).join(known, "id")
+        panel = _with_mined(panel, mine_lexicon(draw_sample(texts, _without_copies(labelled), sample)))
+    ballot = map_texts(panel.ballots, F.col("text"), "long")
+    voted = materialize(texts.select("id", digest.alias("digest"), ballot.alias("ballot")))
     voted = materialize(join_lookup(voted, known, ["id"]).fillna({"label": UNLABELLED}))
 
     tally = voted.groupBy("ballot", "label").count().toArrow()
@@ -75,7 +79,8 @@ def fit_toxicity(
     label_model = LabelModel.fit(_votes(tally, panel), tally["count"].to_numpy(), tally["label"].to_numpy())
 
     described = map_texts(partial(_feature_lists, panel=panel), F.col("text"), _FEATURE_LIST).alias("features")
-    rows = draw_sample(texts, voted, sample).select("draw", "ballot", "label", described).toArrow().sort_by("draw")
+    drawn = draw_sample(texts, _without_copies(voted), sample)
+    rows = drawn.select("draw", "ballot", "label", described).toArrow().sort_by("draw")
     targets = label_model.posterior(_votes(rows, panel), rows["label"].to_numpy())
     return ToxicityModel(panel, label_model, _fit_classifier(rows["features"].combine_chunks(), targets, panel))
 
@@ -85,6 +90,11 @@ def toxicity(model: ToxicityModel, text_col: str = "text") -> Column:
     return map_texts(model.scores, valid_text(text_col), "double")
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Of the rows that have the same ``digest`` of their text and differ only in ``id``, the one with the least."""
+    return materialize(rows.groupBy(*rows.drop("id").columns).agg(F.min("id").alias("id")).drop("digest"))
+
+
 def _with_mined(panel: Panel, terms: list[str]) -> Panel:
     terms = panel.unlisted(terms)
     mined = {f"mined_{number}": terms[number::_MINED_LEXICONS] for number in range(min(_MINED_LEXICONS, len(terms)))}
