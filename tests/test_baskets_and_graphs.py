@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, duck, frame, stored, tuples
+from tests.support import assert_same_rows, duck, frame, session_settings, stored, task_metrics, tuples
 from tillstream.operators.baskets import Baskets
 from tillstream.operators.graphs import connected_components, reach_probabilities
-from tillstream.operators.product_graph import page_rank
+from tillstream.operators.product_graph import page_rank, product_groups
 from tillstream.plans import activity, sales_sql
+from tillstream.session import MIN_SLICE_ROWS, PAIRS_PER_TASK
 from tillstream.sources.parquet import read_table
 
 
@@ -46,6 +47,31 @@ def test_giant_baskets_cost_their_lines_not_their_pairs(spark):
     assert_same_rows(products_by_neighbours, [(size - 1, size - 2), (size, 2), (2, 1)])
 
 
+def test_more_pairs_are_counted_by_more_tasks_not_by_larger_ones(spark, tmp_path):
+    kits, size, limit = 40, 100, 15_000
+    codes = [f"{number:04d}" for number in range(kits * size)]
+    sold = [(f"{int(code) // size}-{sale}", code, 1) for code in codes for sale in range(3)]
+    lines, found = frame(spark, sold, "invoice_no string, stock_code string, quantity int"), []
+    with session_settings(spark, {PAIRS_PER_TASK: str(limit)}):
+        tasks = task_metrics(spark, tmp_path / "log", lambda: found.extend(tuples(product_groups(Baskets(lines)))))
+    assert_same_rows(found, [(code, codes[int(code) // size * size], size) for code in codes])
+    # Every pair is frequent here, so a task that gathers pairs from a shuffle writes all the counts that it held.
+    gathering = [task for task in tasks if task["Shuffle Read Metrics"]["Total Records Read"]]
+    written = [task["Output Metrics"]["Records Written"] for task in gathering]
+    assert sum(written) >= kits * size * (size - 1) // 2
+    assert max(written) <= limit
+
+
+def test_pairs_of_a_best_seller_are_shared_among_tasks_and_added_up(spark):
+    others, limit = 20_000, 1_500
+    sales = spark.range(2 * others).selectExpr("string(id) AS invoice_no", f"concat('p', id % {others}) AS other")
+    baskets = Baskets(sales.selectExpr("invoice_no", "explode(array('bag', other)) AS stock_code", "1 AS quantity"))
+    with session_settings(spark, {PAIRS_PER_TASK: str(limit), MIN_SLICE_ROWS: "10"}):
+        found = tuples(baskets._small_basket_pairs(baskets.members).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in found], [("bag", f"p{number}", 2) for number in range(others)])
+    assert max(Counter(row[3] for row in found).values()) <= limit
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = Random(1).sample(range(1000), 300)
     chains = nodes[:250], nodes[250:298], nodes[298:]

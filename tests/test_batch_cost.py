@@ -1,11 +1,9 @@
 """A micro-batch reads the stored rows near its own time and users, however long the job has been running."""
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, frame
+from tests.support import START, frame, task_metrics
 from tillstream.operators.journeys import CHECKOUT, PURCHASE
 from tillstream.sources.tables import KeyedTable
 from tillstream.streaming.blocks import BlockList, UnblockedTotalsJob
@@ -15,22 +13,7 @@ from tillstream.streaming.journeys import CheckoutMatchJob, SessionJob
 
 def rows_read(spark, folder, action):
     """The rows that the tasks of ``action`` read from files and caches, by an event log in the new ``folder``."""
-    folder.mkdir()
-    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
-    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
-    )
-    log.start()
-    context.addSparkListener(log)
-    try:
-        action()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, action))
 
 
 def traffic(spark, second, users):

@@ -8,13 +8,15 @@ Larger ones never are: :mod:`tillstream.operators.large_baskets` adds what they
 from __future__ import annotations
 
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import materialize, union_all
 from tillstream.operators.large_baskets import LargeBaskets
-from tillstream.operators.skew import find_hot_keys, join_lookup
+from tillstream.operators.skew import SLICES_PER_TASK, join_lookup
+from tillstream.session import MIN_SLICE_ROWS, PAIRS_PER_TASK, parallelism, setting
 
 
 class Baskets:
@@ -85,27 +87,49 @@ class Baskets:
         """How many small baskets (``together``) each pair of their ``members`` shares.
 
         Most pairs occur once, so counting them before a shuffle would shrink nothing. Instead each product's
-        lists of companions travel to one task and are counted there. Only the best sellers, too busy for one
-        task, are counted where they lie; their pairs repeat, so this does shrink them.
+        lists of companions travel to one task and are counted there. A task keeps its counts in memory, so there
+        is one for every ``spark.tillstream.pairsPerTask`` pairs. The lists of a best seller, too busy for one task,
+        are counted in slices that are then added up.
         """
-        lists = members.groupBy("basket").agg(F.sort_array(F.collect_list("stock_code")).alias("codes"))
-        later_codes = F.slice("codes", F.col("place") + 2, F.size("codes"))
-        companions = (
-            lists.select("codes", F.posexplode("codes").alias("place", "stock_code"))
-            .where(F.col("place") + 1 < F.size("codes"))
-            .select("stock_code", later_codes.alias("companions"))
+        spark = members.sparkSession
+        lists = materialize(members.groupBy("basket").agg(F.sort_array(F.collect_list("stock_code")).alias("codes")))
+        loads = materialize(_companions(lists).groupBy("code_a").agg(F.sum("pairs").alias("pairs")))
+        total, busiest = (value or 0 for value in loads.agg(F.sum("pairs"), F.max("pairs")).first())
+        tasks = max(parallelism(spark), ceil(total / setting(spark, PAIRS_PER_TASK)))
+        slice_pairs = max(total // (SLICES_PER_TASK * tasks), setting(spark, MIN_SLICE_ROWS))
+
+        # A basket's companions are far larger than its list, so the tasks that write them out follow the pairs too.
+        companions = _companions(lists.repartition(tasks, "basket"))
+        if busiest <= slice_pairs:
+            return _count_companions(companions, tasks, "code_a")
+        # There are about SLICES_PER_TASK best sellers per task at most, which is few enough to broadcast.
+        slices = F.ceil(F.col("pairs") / slice_pairs).alias("slices")
+        best_sellers = F.broadcast(loads.where(F.col("pairs") > slice_pairs).select("code_a", slices))
+        usual = companions.join(best_sellers, "code_a", "left_anti")
+        sliced = companions.join(best_sellers, "code_a").withColumn("slice", F.pmod(F.xxhash64("basket"), "slices"))
+        added_up = (
+            _count_companions(sliced, tasks, "code_a", "slice")
+            .repartition(tasks, "code_a", "code_b")
+            .groupBy("code_a", "code_b")
+            .agg(F.sum("together").alias("together"))
         )
-        is_best_seller = find_hot_keys(self.members, ["stock_code"])
-        if is_best_seller is None:
-            return _count_companions(companions.repartition("stock_code"))
-        usual = companions.where(~is_best_seller).repartition("stock_code")
-        return _count_companions(usual).unionByName(_count_companions(companions.where(is_best_seller)))
+        return _count_companions(usual, tasks, "code_a").unionByName(added_up)
 
 
-def _count_companions(companions: DataFrame) -> DataFrame:
+def _companions(lists: DataFrame) -> DataFrame:
+    """For each basket and code_a in its sorted ``codes``, the later ones (``companions``) and how many (``pairs``)."""
     return (
-        companions.withColumn("companion", F.explode("companions"))
-        .groupBy("stock_code", "companion")
-        .count()
-        .toDF("code_a", "code_b", "together")
+        lists.select("basket", "codes", F.posexplode("codes").alias("place", "code_a"))
+        .withColumn("pairs", F.size("codes") - F.col("place") - 1)
+        .where(F.col("pairs") > 0)
+        .select("basket", "code_a", "pairs", F.slice("codes", F.col("place") + 2, F.col("pairs")).alias("companions"))
+    )
+
+
+def _count_companions(companions: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    return (
+        companions.repartition(tasks, *keys)
+        .withColumn("code_b", F.explode("companions"))
+        .groupBy(*keys, "code_b")
+        .agg(F.count("*").alias("together"))
     )

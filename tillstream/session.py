@@ -15,11 +15,13 @@ from tillstream.sources.folders import Folder
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
 MIN_SLICE_ROWS = "spark.tillstream.minSliceRows"
 BATCH_BYTES_PER_CORE = "spark.tillstream.batchBytesPerCore"
+PAIRS_PER_TASK = "spark.tillstream.pairsPerTask"
 
 _DEFAULTS = {
     BROADCAST_BYTES: 32 << 20,
     MIN_SLICE_ROWS: 20_000,
     BATCH_BYTES_PER_CORE: 512 << 20,
+    PAIRS_PER_TASK: 1_000_000,
 }
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
