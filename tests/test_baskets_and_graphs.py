@@ -72,6 +72,20 @@ def test_pairs_of_a_best_seller_are_shared_among_tasks_and_added_up(spark):
     assert max(Counter(row[3] for row in found).values()) <= limit
 
 
+def test_one_large_basket_does_not_gather_the_rare_pairs_of_all_others(spark, tmp_path):
+    # The rows, columns and diagonals of a grid: each product is in three baskets, and no two meet twice.
+    side, limit = 41, 10_000
+    cells = [(row, column, f"{row:02d}{column:02d}") for row in range(side) for column in range(side)]
+    sold = [(basket, code, 1) for r, c, code in cells for basket in (f"r{r}", f"c{c}", f"d{(r + c) % side}")]
+    sold += [("large", code, 1) for code in ("0000", "0001", *(f"new{number}" for number in range(side)))]
+    sold += [("small", "0000", 1), ("small", "0001", 1)]
+    baskets, found = Baskets(frame(spark, sold, "invoice_no string, stock_code string, quantity int"), side), []
+    with session_settings(spark, {PAIRS_PER_TASK: str(limit)}):
+        tasks = task_metrics(spark, tmp_path / "log", lambda: found.extend(tuples(baskets.affinity())))
+    assert_same_rows(found, [("0000", "0001", 3, 5, 5, 3 * (3 * side + 2) / 25)])
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= limit
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = Random(1).sample(range(1000), 300)
     chains = nodes[:250], nodes[250:298], nodes[298:]

@@ -44,17 +44,20 @@ class LargeBaskets:
         pairs = materialize(pairs)
         one = self._products.selectExpr("stock_code AS code_a", "bloc AS bloc_a", "home")
         other = self._products.selectExpr("stock_code AS code_b", "bloc AS bloc_b")
-        known = join_lookup(pairs.select("code_a", "code_b"), one, ["code_a"], "inner")
-        known = materialize(join_lookup(known, other, ["code_b"], "inner"))
+        placed = join_lookup(join_lookup(pairs, one, ["code_a"]), other, ["code_b"])
+        # A pair shares no large basket unless both of its products lie in one, so the others are only passed on.
+        is_known = F.col("bloc_a").isNotNull() & F.col("bloc_b").isNotNull()
+        known = materialize(placed.where(is_known))
         away = self._meetings.select("bloc_a", "bloc_b", "away")
         met = join_lookup(self._with_at_home(known), away, ["bloc_a", "bloc_b"])
-        shared = met.selectExpr("code_a", "code_b", "coalesce(away, 0) + at_home AS shared")
-        return pairs.join(shared, ["code_a", "code_b"], "left").fillna(0)
+        shared = met.selectExpr(*pairs.columns, "coalesce(away, 0) + at_home AS shared")
+        return union_all(shared, placed.where(~is_known).selectExpr(*pairs.columns, "0 AS shared"))
 
     def add_to_pairs(self, pairs: DataFrame, min_together: int) -> DataFrame:
         """Count the large baskets into ``together``, and add the pairs that reach ``min_together`` in them alone.
 
-        ``min_together`` is at least 2, so such a pair meets away from home at least once.
+        ``min_together`` is at least 2, so such a pair meets away from home at least once. Pairs that stay below it
+        are left out before the two kinds are merged, as merging holds its pairs in memory.
         """
         counted = self.with_shared(pairs).withColumn("together", F.col("together") + F.col("shared"))
         implied = self._with_at_home(self._meetings).withColumn("together", F.col("away") + F.col("at_home"))
@@ -62,7 +65,7 @@ class LargeBaskets:
         for side in "ab":
             codes = self._products.selectExpr(f"stock_code AS code_{side}", f"bloc AS bloc_{side}")
             implied = implied.hint("rebalance").join(codes, f"bloc_{side}")
-        both = union_all(counted, implied.where("code_a < code_b"))
+        both = union_all(counted.where(F.col("together") >= min_together), implied.where("code_a < code_b"))
         return both.groupBy("code_a", "code_b").agg(F.max("together").alias("together"))
 
     def neighbour_counts(self) -> DataFrame:
