@@ -1,7 +1,7 @@
 """Baskets too large to list in pairs, long chains of links, and paths to a purchase."""
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -14,9 +14,29 @@ from tillstream.operators.baskets import Baskets
 from tillstream.operators.graphs import connected_components, reach_probabilities
 from tillstream.operators.product_graph import page_rank, product_groups
 from tillstream.plans import activity, sales_sql
-from tillstream.session import MIN_SLICE_ROWS, PAIRS_PER_TASK
+from tillstream.session import BROADCAST_BYTES, MIN_SLICE_ROWS, PAIRS_PER_TASK
 from tillstream.sources.parquet import read_table
 
+LINES = "invoice_no string, stock_code string, quantity int"
+
+
+def affinity_by_hand(sold):
+    baskets = defaultdict(set)
+    for invoice, code, quantity in sold:
+        if None not in (invoice, code, quantity) and quantity > 0:
+            baskets[invoice].add(code)
+    alone = Counter(code for codes in baskets.values() for code in codes)
+    pairs = Counter(pair for codes in baskets.values() for pair in combinations(sorted(codes), 2))
+    return [
+        (a, b, together, alone[a], alone[b], together * len(baskets) / (alone[a] * alone[b]))
+        for (a, b), together in pairs.items()
+        if together >= 3
+    ]
+
+
+def shuffled(tasks, unit):
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
 
 def test_large_baskets_give_the_same_results_without_listing_their_pairs(spark, odd_dir):
     baskets = Baskets(read_table(spark, odd_dir, "invoice_lines"), pair_limit=2)
@@ -86,6 +106,33 @@ def test_one_large_basket_does_not_gather_the_rare_pairs_of_all_others(spark, tm
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= limit
 
 
+def test_a_code_is_not_shuffled_once_for_each_of_its_pairs(spark, tmp_path):
+    random, invoices, size, code_bytes = Random(1), 40, 200, 64
+    codes = [random.randbytes(code_bytes // 2).hex() for _ in range(1000)]
+    sold = [(str(invoice), code, 1) for invoice in range(invoices) for code in random.sample(codes, size)]
+    baskets, found = Baskets(frame(spark, sold, LINES)), []
+    tasks = task_metrics(spark, tmp_path / "log", lambda: found.extend(tuples(baskets.affinity())))
+    assert_same_rows(found, affinity_by_hand(sold))
+    assert shuffled(tasks, "Bytes") <= 4 * len(sold) * code_bytes
+
+
+@pytest.mark.parametrize(("pair_limit", "settings"), [(512, {}), (4, {}), (4, {BROADCAST_BYTES: "0"})])
+def test_pairs_of_null_repeated_and_odd_lines(spark, pair_limit, settings):
+    # Made up for the test: codes that differ in case, padding or zeros, and sell in another order than they sort.
+    codes = ["a", "", "\U0001f600", "A", None, "007", "\uffee", "a ", "7", "é"]
+    invoices, quantities, random = [None, "", *map(str, range(60))], [1, 1, 1, 5, 0, -1, None], Random(2)
+    sales = random.choices(codes, range(len(codes), 0, -1), k=700)
+    sold = [(random.choice(invoices), code, random.choice(quantities)) for code in sales]
+    sold += sold[::3] + [("repeats", code, 1) for code in ("a", "7")] * 600 + [("alone", "rare", 1)]
+    with session_settings(spark, settings):
+        assert_same_rows(Baskets(frame(spark, sold, LINES), pair_limit).affinity(), affinity_by_hand(sold))
+
+
+@pytest.mark.parametrize("sold", [[], [(None, "a", 1), ("1", None, 1)], [(invoice, "a", 1) for invoice in "123"]])
+def test_no_pairs_without_two_products(spark, sold):
+    assert tuples(Baskets(frame(spark, sold, LINES)).affinity()) == []
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = Random(1).sample(range(1000), 300)
     chains = nodes[:250], nodes[250:298], nodes[298:]

product_pair_affinity: count pairs by product number

Symptom: On 700,000 invoice lines (8 MB) the query wrote 83 MB of shuffle and read 90 MB.
Evidence: 50 MB of that fed the pair count: a stock code travelled as text once per pair, and the pairs of best sellers were shuffled again to add up their slices.
Fix: Number the products from the rarest up, count the pairs on those numbers, and put the codes back on the frequent pairs only. Lookups are still broadcast only below their measured size limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 425 -> 370 s, shuffle 1.14 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1468 -> 1021 s, shuffle 7.51 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 446 -> 322 s, shuffle 0.97 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.19 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import materialize, union_all
 from tillstream.operators.large_baskets import LargeBaskets
-from tillstream.operators.skew import SLICES_PER_TASK, join_lookup
+from tillstream.operators.skew import SLICES_PER_TASK, Running, join_lookup, with_running
 from tillstream.session import MIN_SLICE_ROWS, PAIRS_PER_TASK, parallelism, setting
 
 
@@ -50,18 +50,31 @@ class Baskets:
         return materialize(join_lookup(self.members, self.large_sizes, ["basket"], "left_semi"))
 
     def pairs(self, min_together: int = 3) -> DataFrame:
-        """Pairs code_a < code_b in at least ``min_together`` baskets: that number, and each code's baskets."""
+        """Pairs code_a < code_b in at least ``min_together`` baskets: that number, and each code's baskets.
+
+        A code is shuffled once for each pair that it is part of, so a short number stands in for it until the pairs
+        are counted.
+        """
         if min_together < 2:
             raise ValueError("min_together must be at least 2, or one large basket alone gives all its pairs.")
         # A product in fewer baskets than that is in no such pair.
-        products = materialize(self.products.where(F.col("baskets") >= min_together))
-        pairs = self._small_basket_pairs(join_lookup(self.small_members, products, ["stock_code"], "left_semi"))
+        products = _number_products(materialize(self.products.where(F.col("baskets") >= min_together)))
+        pairs = self._small_basket_pairs(_by_number(self.small_members, products))
         if self.has_large:
-            pairs = self._large.add_to_pairs(pairs, min_together)
+            large = LargeBaskets(materialize(_by_number(self.large_members, products)), strip_width=self.pair_limit)
+            pairs = large.add_to_pairs(pairs, min_together)
         pairs = materialize(pairs.where(F.col("together") >= min_together))
-        for side in "ab":
-            pairs = join_lookup(pairs, products.toDF(f"code_{side}", f"baskets_{side}"), [f"code_{side}"], "inner")
-        return pairs.select("code_a", "code_b", "together", "baskets_a", "baskets_b")
+        pairs = pairs.withColumnsRenamed({"code_a": "number_1", "code_b": "number_2"})
+        for side in "12":
+            named = products.toDF(f"number_{side}", f"code_{side}", f"baskets_{side}")
+            pairs = join_lookup(pairs, named, [f"number_{side}"], "inner")
+        return pairs.selectExpr(
+            "least(code_1, code_2) AS code_a",
+            "greatest(code_1, code_2) AS code_b",
+            "together",
+            "if(code_1 < code_2, baskets_1, baskets_2) AS baskets_a",
+            "if(code_1 < code_2, baskets_2, baskets_1) AS baskets_b",
+        )
 
     def affinity(self, min_together: int = 3) -> DataFrame:
         """:meth:`pairs` with their ``lift``: how much more often they meet than by chance."""
@@ -116,6 +129,22 @@ class Baskets:
         return _count_companions(usual, tasks, "code_a").unionByName(added_up)
 
 
+def _number_products(products: DataFrame) -> DataFrame:
+    """A ``number`` for each stock_code, rising with its ``baskets``.
+
+    A pair is counted under its lower number. Best sellers come last, so few pairs are left to count in slices.
+    """
+    numbered = with_running(products, [], ["baskets", "stock_code"], number=Running("sum", F.lit(1)))
+    kind = "int" if products.count() < 2**31 else "bigint"
+    return materialize(numbered.select(F.col("number").cast(kind), "stock_code", "baskets"))
+
+
+def _by_number(members: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``members`` that are among the numbered ``products``, with that number as their stock_code."""
+    numbered = join_lookup(members, products.select("stock_code", "number"), ["stock_code"], "inner")
+    return numbered.select("basket", F.col("number").alias("stock_code"))
+
+
 def _companions(lists: DataFrame) -> DataFrame:
     """For each basket and code_a in its sorted ``codes``, the later ones (``companions``) and how many (``pairs``)."""
     return (
