@@ -18,6 +18,7 @@ from tillstream.session import BROADCAST_BYTES, MIN_SLICE_ROWS, PAIRS_PER_TASK
 from tillstream.sources.parquet import read_table
 
 LINES = "invoice_no string, stock_code string, quantity int"
+NO_BROADCAST = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def affinity_by_hand(sold):
@@ -116,7 +117,26 @@ def test_a_code_is_not_shuffled_once_for_each_of_its_pairs(spark, tmp_path):
     assert shuffled(tasks, "Bytes") <= 4 * len(sold) * code_bytes
 
 
-@pytest.mark.parametrize(("pair_limit", "settings"), [(512, {}), (4, {}), (4, {BROADCAST_BYTES: "0"})])
+def test_baskets_are_gathered_and_sized_without_shuffling_a_row_per_line(spark, tmp_path):
+    invoices, size, found = 500, 40, []
+    lines = spark.range(invoices * size).selectExpr(
+        f"string(id div {size}) AS invoice_no", "string(id % 1000) AS stock_code", "1 AS quantity"
+    )
+    tasks = task_metrics(spark, tmp_path / "log", lambda: found.extend(tuples(Baskets(lines).sizes)))
+    assert_same_rows(found, [(str(invoice), size) for invoice in range(invoices)])
+    assert shuffled(tasks, "Records") <= 4 * invoices
+
+
+def test_a_long_invoice_is_gathered_by_several_tasks(spark, tmp_path):
+    size, found = 50_000, []
+    lines = spark.range(2 * size).selectExpr("'1' AS invoice_no", f"string(id % {size}) AS stock_code", "1 AS quantity")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = task_metrics(spark, tmp_path / "log", lambda: found.extend(tuples(Baskets(lines).large_sizes)))
+    assert found == [("1", size)]
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) <= size // 4
+
+
+@pytest.mark.parametrize(("pair_limit", "settings"), [(512, {}), (4, {}), (4, NO_BROADCAST)])
 def test_pairs_of_null_repeated_and_odd_lines(spark, pair_limit, settings):
     # Made up for the test: codes that differ in case, padding or zeros, and sell in another order than they sort.
     codes = ["a", "", "\U0001f600", "A", None, "007", "\uffee", "a ", "7", "é"]

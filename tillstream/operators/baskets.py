product_pair_affinity: keep the lines of a basket together

Symptom: On 700,000 invoice lines, 18 of the 45 MB still shuffled only served to form, size and list the baskets.
Evidence: Dropping repeated lines by invoice and code scattered every basket over the files, so later groupings moved 288,178 rows for 75,352 baskets.
Fix: Drop repeated lines invoice by invoice and store a basket's members side by side. Lines are counted first, so that long invoices are spread over tasks and the tasks that list baskets grow in number with the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 425 -> 370 s, shuffle 1.14 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1468 -> 1021 s, shuffle 7.51 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 446 -> 322 s, shuffle 0.97 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.19 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -30,12 +30,17 @@ class Baskets:
     def __init__(self, lines: DataFrame, pair_limit: int = 512):
         self.pair_limit = pair_limit
         bought = lines.where("quantity > 0 AND invoice_no IS NOT NULL AND stock_code IS NOT NULL")
-        self.members = materialize(bought.select(F.col("invoice_no").alias("basket"), "stock_code").distinct())
+        bought = bought.select(F.col("invoice_no").alias("basket"), "stock_code")
+        invoices = materialize(bought.groupBy("basket").agg(F.count("*").alias("lines")))
+        is_long = F.col("lines") > pair_limit
+        self.count, line_count, has_long = invoices.agg(F.count("*"), F.sum("lines"), F.count_if(is_long) > 0).first()
+        self._line_count = line_count or 0
+        self.members = materialize(_distinct_by_basket(bought, invoices.where(is_long), pair_limit))
         self.sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
         self.products = self.members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-        is_large = F.col("size") > pair_limit
-        self.large_sizes = self.sizes.where(is_large)
-        self.count, self.has_large = self.sizes.agg(F.count("*"), F.count_if(is_large) > 0).first()
+        self.large_sizes = self.sizes.where(F.col("size") > pair_limit)
+        # A long invoice may only repeat a few codes.
+        self.has_large = has_long and not self.large_sizes.isEmpty()
 
     @cached_property
     def small_members(self) -> DataFrame:
@@ -105,10 +110,13 @@ class Baskets:
         are counted in slices that are then added up.
         """
         spark = members.sparkSession
-        lists = materialize(members.groupBy("basket").agg(F.sort_array(F.collect_list("stock_code")).alias("codes")))
+        per_task = setting(spark, PAIRS_PER_TASK)
+        # Listing sorts all members of a task, and one split of the stored members can hold too many for that.
+        grouped = members.repartition(max(parallelism(spark), ceil(self._line_count / per_task)), "basket")
+        lists = materialize(grouped.groupBy("basket").agg(F.sort_array(F.collect_list("stock_code")).alias("codes")))
         loads = materialize(_companions(lists).groupBy("code_a").agg(F.sum("pairs").alias("pairs")))
         total, busiest = (value or 0 for value in loads.agg(F.sum("pairs"), F.max("pairs")).first())
-        tasks = max(parallelism(spark), ceil(total / setting(spark, PAIRS_PER_TASK)))
+        tasks = max(parallelism(spark), ceil(total / per_task))
         slice_pairs = max(total // (SLICES_PER_TASK * tasks), setting(spark, MIN_SLICE_ROWS))
 
         # A basket's companions are far larger than its list, so the tasks that write them out follow the pairs too.
@@ -129,6 +137,22 @@ class Baskets:
         return _count_companions(usual, tasks, "code_a").unionByName(added_up)
 
 
+def _distinct_by_basket(bought: DataFrame, long_invoices: DataFrame, part_size: int) -> DataFrame:
+    """The distinct rows of ``bought``, those of a basket side by side.
+
+    ``distinct`` would shuffle the invoice number with every code and scatter each basket over the files, which
+    makes later groupings by basket costly too. Only ``long_invoices`` are spread, in parts of about ``part_size``
+    codes at most, so that no task has to hold one whole.
+    """
+    part = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("lines") / part_size))
+    return (
+        join_lookup(bought, long_invoices, ["basket"])
+        .groupBy("basket", F.coalesce(part, F.lit(0)).alias("part"))
+        .agg(F.collect_set("stock_code").alias("codes"))
+        .select("basket", F.explode("codes").alias("stock_code"))
+    )
+
+
 def _number_products(products: DataFrame) -> DataFrame:
     """A ``number`` for each stock_code, rising with its ``baskets``.
 
